@@ -64,49 +64,43 @@ def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
         context.removeJobTag(tag)
 
 
+def _is_query(session: SparkSession, statement: str) -> bool:
+    """Ask Spark's parser, which lets only a query be described; nothing is executed."""
+    try:
+        session.sql(f"DESCRIBE QUERY {statement}")
+    except ParseException:
+        return False
+    return True
+
+
+@dataclass(frozen=True)
 class Transformer:
-    """Builds silver tables in ``silver``.
+    """Builds silver tables in ``silver`` from bronze tables.
 
-    Stored SQL runs in a session of its own, with the caller's settings and catalog. There
-    ``silver`` is the current database, and each Parquet table of ``bronze_paths`` is a view
-    under its name. The statements are trusted like code: whoever may edit the config can run SQL.
+    A bronze table is a catalog table or one of the Parquet tables in ``bronze_paths``. Stored
+    statements are trusted like code: whoever may edit the config can run any SQL.
     """
 
-    def __init__(
-        self,
-        silver: Database,
-        bronze_paths: Mapping[str, str],
-        loaders: Mapping[str, Loader],
-        loader_timeout: float = LOADER_TIMEOUT_SECONDS,
-    ):
-        self.silver = silver
-        self._loaders = loaders
-        self._loader_timeout = loader_timeout
-        self._session = silver.spark.newSession()
-        for key, value in silver.spark.conf.getAll.items():
-            if self._session.conf.isModifiable(key):
-                self._session.conf.set(key, value)
-        self._session.catalog.setCurrentDatabase(silver.name)
-        for name, path in bronze_paths.items():
-            self._session.read.parquet(path).createTempView(name)
+    silver: Database
+    bronze_paths: Mapping[str, str]
+    loaders: Mapping[str, Loader]
+    loader_timeout: float = LOADER_TIMEOUT_SECONDS
 
     def run_sql(self, target: str, statement: str) -> None:
         """Run one statement. A query's result replaces the target's table; any other statement
         is expected to write that table itself.
         """
-        # The statement may name its target, so a table known only by its files is registered.
-        self.silver.exists(target)
-        if self._is_query(statement):
-            self.silver.replace(target, self._session.sql(statement))
-            self._session.catalog.refreshTable(self.silver.qualified(target))
+        session = self._session_for(statement)
+        if _is_query(session, statement):
+            self.silver.replace(target, session.sql(statement))
         else:
-            self._session.sql(statement)
+            session.sql(statement)
 
     def run_loader(self, target: str, path: str) -> None:
         """Run the loader that ``path`` names, within the time limit."""
-        loader = find_loader(self._loaders, path)
-        with time_limit(self._session, self._loader_timeout):
-            loader(LoadRequest(self._session.table, self.silver, target))
+        loader = find_loader(self.loaders, path)
+        with time_limit(self.silver.spark, self.loader_timeout):
+            loader(LoadRequest(self._read_bronze, self.silver, target))
 
     def run_configured(self, target: str, config: DataFrame) -> None:
         """Look up the target's current transformation and run it, without gate or audit."""
@@ -122,10 +116,22 @@ class Transformer:
         """The rows in the target's table, or None if its statement wrote somewhere else."""
         return self.silver.read(target).count() if self.silver.exists(target) else None
 
-    def _is_query(self, statement: str) -> bool:
-        """Ask Spark's parser, which lets only a query be described; nothing is executed."""
-        try:
-            self._session.sql(f"DESCRIBE QUERY {statement}")
-        except ParseException:
-            return False
-        return True
+    def _read_bronze(self, name: str) -> DataFrame:
+        spark, path = self.silver.spark, self.bronze_paths.get(name)
+        return spark.read.parquet(path) if path else spark.table(name)
+
+    def _session_for(self, statement: str) -> SparkSession:
+        """A session with the caller's settings, ``silver`` as its database and the bronze views.
+
+        A session of its own lets each statement see the tables as they are now, and keeps
+        whatever it sets or defines away from the caller and from other targets.
+        """
+        session = self.silver.spark.newSession()
+        defaults = session.conf.getAll
+        for key, value in self.silver.spark.conf.getAll.items() - defaults.items():
+            session.conf.set(key, value)
+        session.catalog.setCurrentDatabase(self.silver.name)
+        for name, path in self.bronze_paths.items():
+            if name.lower() in statement.lower():
+                session.read.parquet(path).createTempView(name)
+        return session

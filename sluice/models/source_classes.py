@@ -60,18 +60,26 @@ def _standardized(sources: DataFrame) -> Column:
     return F.array(*(F.coalesce(score, F.lit(0.0)) for score in scores))
 
 
+def _assign(sources: DataFrame, classes: int, seed: int) -> DataFrame:
+    """Add each source's class as ``prediction``."""
+    # The first centres are sampled by position, so the rows get a fixed place and order.
+    partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = sources.repartition(partitions, "table_name").sortWithinPartitions("table_name")
+    sources = materialize(placed)
+    scores = _standardized(sources)
+    if len(sources.select(scores).distinct().take(2)) < 2:
+        return sources.withColumn("prediction", F.lit(0))
+    points = sources.withColumn("features", array_to_vector(scores))
+    model = KMeans(k=classes, seed=seed, tol=0.01).fit(points)
+    return materialize(model.transform(points).drop("features"))
+
+
 def classify_sources(status: DataFrame, classes: int = 6, seed: int = 1) -> DataFrame:
     """Each source's behaviour, its k-means class, and that class's profile and alert limits.
 
     Classes are numbered from 1, the largest first.
     """
-    sources = materialize(behaviour(status).repartition("table_name").sortWithinPartitions("table_name"))
-    assigned = sources.withColumn("prediction", F.lit(0))
-    if not sources.isEmpty():
-        points = sources.withColumn("features", array_to_vector(_standardized(sources)))
-        model = KMeans(k=classes, seed=seed, tol=0.01).fit(points)
-        assigned = materialize(model.transform(points).drop("features"))
-
+    assigned = _assign(behaviour(status), classes, seed)
     interval, run_time = _geometric_mean("interval_hours"), F.log1p("typical_seconds")
     variance = F.var_pop(run_time) + F.coalesce(F.avg(F.col("log_spread") ** 2), F.lit(0.0))
     profile = {

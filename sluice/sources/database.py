@@ -14,6 +14,7 @@ from sluice.sources import folders
 from sluice.sources.parquet import empty_frame
 
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]{0,99}")
+_VERSIONS = ".versions"
 
 
 def table_identifier(name: str) -> str:
@@ -31,49 +32,42 @@ def table_identifier(name: str) -> str:
 class Database:
     """A catalog database whose Parquet tables lie below ``location``.
 
-    The files are the lasting state. A catalog without a metastore forgets its tables with the
-    session, and they are registered again from their folders when next used.
+    The files are the lasting state. A catalog without a metastore forgets everything when the
+    application ends, so a database that is new to the catalog takes in the tables it finds.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
         self.spark = spark
         self.location = folders.absolute(spark, location)
         self.name = name or table_identifier(self.location)
-        spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            args={"name": self.name, "location": self.location},
-        )
+        if not spark.catalog.databaseExists(self.name):
+            spark.sql(
+                "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
+                args={"name": self.name, "location": self.location},
+            )
+            self._register_stored_tables()
 
     def qualified(self, table: str) -> str:
         """The table's name for use in SQL."""
         return f"{self.name}.{table_identifier(table)}"
 
     def exists(self, table: str) -> bool:
-        """Whether the table is in the catalog, registering it first if only its files are."""
-        if self.spark.catalog.tableExists(self.qualified(table)):
-            return True
-        newest = [self._folder(table), *self._versions(table)][-1]
-        if not folders.exists(self.spark, f"{newest}/_SUCCESS"):
-            return False
-        self._register(table, newest)
-        return True
+        """Whether the catalog has the table."""
+        return self.spark.catalog.tableExists(self.qualified(table))
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now, including files that other writers have added."""
-        if not self.exists(table):
-            raise LookupError(f"No table {table!r} in {self.location}")
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
     def create(self, table: str, schema: StructType) -> None:
         """Create the table unless the catalog has it."""
-        if not self.spark.catalog.tableExists(self.qualified(table)):
+        if not self.exists(table):
             self._register(table, self._folder(table), schema)
 
     def drop(self, table: str, if_exists: bool = True) -> None:
         """Remove the table from the catalog. The files of a table created here stay."""
-        clause = "IF EXISTS " if if_exists else ""
-        self.spark.sql(f"DROP TABLE {clause}IDENTIFIER(:name)", args={"name": self.qualified(table)})
+        self.spark.sql(f"DROP TABLE {'IF EXISTS' if if_exists else ''} {self.qualified(table)}")
 
     def truncate(self, table: str) -> None:
         """Empty the table. ``TRUNCATE TABLE`` refuses tables that have their own location."""
@@ -95,9 +89,10 @@ class Database:
         leaves the table as it was, and ``rows`` may read the table itself. Earlier folders
         are left for running readers and for the storage's retention rules.
         """
-        versions = self._versions(table)
+        history = f"{self._folder(table)}{_VERSIONS}"
+        versions = folders.finished_writes(self.spark, history, "*")
         number = int(versions[-1].rpartition("/")[2].partition("-")[0]) + 1 if versions else 1
-        folder = f"{self._folder(table)}.versions/{number:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{history}/{number:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(folder)
         self.drop(table)
         self._register(table, folder, rows.schema)
@@ -105,8 +100,15 @@ class Database:
     def _folder(self, table: str) -> str:
         return f"{self.location}/{table_identifier(table)}"
 
-    def _versions(self, table: str) -> list[str]:
-        return folders.finished_writes(self.spark, f"{self._folder(table)}.versions")
-
-    def _register(self, table: str, folder: str, schema: StructType | None = None) -> None:
+    def _register(self, table: str, folder: str, schema: StructType) -> None:
         self.spark.catalog.createTable(self.qualified(table), folder, "parquet", schema)
+
+    def _register_stored_tables(self) -> None:
+        newest = {}
+        for pattern in ("*", f"*{_VERSIONS}/*"):
+            for folder in folders.finished_writes(self.spark, self.location, pattern):
+                below = folder.removeprefix(f"{self.location}/")
+                newest[below.partition(_VERSIONS)[0]] = folder
+        for identifier, folder in newest.items():
+            if _PLAIN_NAME.fullmatch(identifier):
+                self.spark.catalog.createTable(self.qualified(identifier), folder, "parquet")

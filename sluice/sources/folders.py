@@ -25,11 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def finished_writes(spark: SparkSession, parent: str) -> list[str]:
-    """The folders in ``parent`` whose write Spark has committed, in order of their names."""
+def finished_writes(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` below ``parent`` whose write was committed, in order."""
     literal = re.sub(r"([*?{}\[\]\\])", r"\\\1", parent)
-    file_system, pattern = _open(spark, f"{literal}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
+    file_system, location = _open(spark, f"{literal}/{pattern}/_SUCCESS")
+    markers = file_system.globStatus(location) or []
     return sorted(marker.getPath().getParent().toString() for marker in markers)
 
 

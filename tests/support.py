@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sluice.registry import AREAS, jobs_of
+from sluice.sources.database import Database
 from sluice.sources.inputs import INPUT_SCHEMAS
 
 APRIL = datetime(2025, 4, 1, tzinfo=timezone.utc)
@@ -121,3 +123,18 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
         assert all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert actual.num_rows == expected.num_rows
     return actual.num_rows
+
+
+def reopened(database: Database) -> Database:
+    """The database as a new process finds it: its files are there, but no catalog entries."""
+    return Database(database.spark, database.location, f"reopened_{uuid.uuid4().hex}")
+
+
+def edit_distance(left: str, right: str) -> int:
+    """The fewest insertions, deletions and replacements of code points between two texts."""
+    costs = list(range(len(right) + 1))
+    for row, a in enumerate(left, start=1):
+        above, costs = costs, [row]
+        for column, b in enumerate(right):
+            costs.append(min(above[column] + (a != b), above[column + 1] + 1, costs[-1] + 1))
+    return costs[-1]
