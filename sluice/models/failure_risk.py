@@ -11,12 +11,13 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.control.status_log import load_results
 from sluice.models.linear import weighted_sum
-from sluice.operators.ordered import row_number, running_sum, scan, with_history
+from sluice.operators.measures import previous, recent_sum, row_number, running_sum
+from sluice.operators.ordered import Windows, per_key
 from sluice.scratch import materialize
 
 # Imagined failures and successes that every table starts with, so that a short record counts less.
@@ -24,28 +25,34 @@ PRIOR_FAILURES = 0.25
 PRIOR_SUCCESSES = 4.0
 
 RECORD_STEPS_PER_LOGIT = 4
-RECENT_LOADS = 2
 
 
-def _with_past(loads: DataFrame) -> DataFrame:
-    """Add ``recent``, the last results as bits, and ``record``, the log odds of failure so far."""
-
-    def recent(earlier: WindowSpec) -> dict[str, Column]:
-        bits = (F.lag(failure, n + 1, 0).over(earlier) * 2**n for n in range(RECENT_LOADS))
-        return {"recent": sum(bits)}
-
-    failure, table = F.col("failed").cast("int"), ["table_name"]
-    counted = scan(loads, table, ["start_time"], number=row_number(), so_far=running_sum(failure))
+def _with_past(status: DataFrame, windows: Windows) -> DataFrame:
+    """The loads with ``recent``, the last two results as bits, and ``record``, the log odds of
+    failure so far.
+    """
+    failure = F.col("failed").cast("int")
+    loads = load_results(status, "start_time")
+    counted = windows.scan(
+        loads,
+        ["start_time"],
+        number=row_number(),
+        so_far=running_sum(failure),
+        last=previous(failure),
+        last_two=recent_sum(failure, 2),
+    )
+    before_last = F.col("last_two") - F.col("last")
+    recent = F.coalesce(2 * before_last + F.col("last"), F.lit(0))
     failures = F.col("so_far") - failure
     successes = F.col("number") - 1 - failures
     log_odds = F.ln((failures + PRIOR_FAILURES) / (successes + PRIOR_SUCCESSES))
     record = F.rint(log_odds * RECORD_STEPS_PER_LOGIT) / RECORD_STEPS_PER_LOGIT
-    return with_history(counted, table, "number", RECENT_LOADS, recent).withColumn("record", record)
+    return counted.select(*loads.columns, recent.alias("recent"), record.alias("record"))
 
 
 def _features() -> list[Column]:
     """Each pattern of recent results gets its own level and its own slope along the record."""
-    patterns = [(F.col("recent") == bits).cast("double") for bits in range(1, 2**RECENT_LOADS)]
+    patterns = [(F.col("recent") == bits).cast("double") for bits in (0b01, 0b10, 0b11)]
     return [F.col("record"), *patterns, *(pattern * F.col("record") for pattern in patterns)]
 
 
@@ -72,7 +79,7 @@ def failure_probabilities(status: DataFrame, train_before: datetime) -> DataFram
 
     A load's score uses only loads that began before it. ``failed`` is what really happened.
     """
-    loads = _with_past(load_results(status, "start_time"))
+    loads = materialize(per_key(status, ["table_name"], _with_past))
     is_training = F.col("start_time") < train_before
     probability = _fit(loads.where(is_training))
     return loads.where(~is_training).select(

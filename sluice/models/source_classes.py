@@ -12,6 +12,7 @@ from sluice.functions.status import COMPLETED, FAILED, has_status
 from sluice.functions.times import HOUR, SECOND, micros_between
 from sluice.operators.joins import lookup
 from sluice.scratch import materialize
+from sluice.session import shuffle_partitions
 
 # An alert is due after this many usual intervals of silence, or standard deviations of run time.
 SILENCE_FACTOR = 2.5
@@ -63,7 +64,7 @@ def _standardized(sources: DataFrame) -> Column:
 def _assign(sources: DataFrame, classes: int, seed: int) -> DataFrame:
     """Add each source's class as ``prediction``."""
     # The first centres are sampled by position, so the rows get a fixed place and order.
-    partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(sources.sparkSession)
     placed = sources.repartition(partitions, "table_name").sortWithinPartitions("table_name")
     sources = materialize(placed)
     scores = _standardized(sources)

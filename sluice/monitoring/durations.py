@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.control.status_log import timed_loads
 from sluice.defaults import LOADER_TIMEOUT_SECONDS
 from sluice.functions.times import SECOND, utc_day
 from sluice.operators.aggregates import exact_percentiles
-from sluice.operators.ordered import row_number, scan, with_history
+from sluice.operators.measures import recent_sum, row_number
+from sluice.operators.ordered import Windows, per_key
 
 # The rank of an approximate percentile is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2_000
@@ -21,18 +22,22 @@ def duration_statistics(
     """Exact run-time statistics per layer and table, and its loads over the timeout."""
     duration, frequency = F.col("duration"), F.col("frequency")
     too_long = F.when(duration > timeout_seconds * SECOND, frequency).otherwise(0)
-    statistics = exact_percentiles(
-        timed_loads(logs, "layer"),
-        ["layer", "table_name"],
-        "duration",
-        {"median": 50, "p95": 95},
-        others=[
-            F.sum(frequency).alias("loads"),
-            F.sum(duration.cast("decimal(20,0)") * frequency).cast("double").alias("sum"),
-            F.max(duration).alias("max"),
-            F.sum(too_long).alias("over_timeout"),
-        ],
-    ).withColumn("mean", F.col("sum") / F.col("loads"))
+
+    def in_micros(reports: DataFrame, windows: Windows) -> DataFrame:
+        return exact_percentiles(
+            timed_loads(reports, "layer"),
+            windows,
+            "duration",
+            {"median": 50, "p95": 95},
+            others=[
+                F.sum(frequency).alias("loads"),
+                F.sum(duration.cast("decimal(20,0)") * frequency).cast("double").alias("sum"),
+                F.max(duration).alias("max"),
+                F.sum(too_long).alias("over_timeout"),
+            ],
+        ).withColumn("mean", F.col("sum") / F.col("loads"))
+
+    statistics = per_key(logs, ["table_name", "layer"], in_micros)
     in_seconds = (
         (F.col(name) / SECOND).alias(f"{name}_seconds") for name in ("mean", "median", "p95", "max")
     )
@@ -57,16 +62,19 @@ def slow_loads(
     status: DataFrame, factor: float = 3, history: int = 10, min_history: int = 5
 ) -> DataFrame:
     """The loads that took over ``factor`` times the mean of the ``history`` loads before them."""
+    duration, spent = F.col("duration"), F.col("spent")
+    earlier = F.least(F.col("number") - 1, F.lit(history))
 
-    def recent(loads: WindowSpec) -> dict[str, Column]:
-        before = loads.rowsBetween(-history, -1)
-        return {"earlier": F.count("*").over(before), "spent": F.sum("duration").over(before)}
+    def with_baseline(reports: DataFrame, windows: Windows) -> DataFrame:
+        return windows.scan(
+            timed_loads(reports),
+            ["start_time", "end_time"],
+            number=row_number(),
+            spent=recent_sum(duration, history),
+        )
 
-    table = ["table_name"]
-    numbered = scan(timed_loads(status), table, ["start_time", "end_time"], number=row_number())
-    duration, earlier, spent = F.col("duration"), F.col("earlier"), F.col("spent")
     return (
-        with_history(numbered, table, "number", history, recent)
+        per_key(status, ["table_name"], with_baseline)
         .where((earlier >= min_history) & (duration * earlier > factor * spent))
         .select(
             "table_name",

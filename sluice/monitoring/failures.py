@@ -9,7 +9,8 @@ from sluice.control.status_log import distinct_reports, load_results
 from sluice.functions.status import FAILED, NO_MESSAGE, has_status
 from sluice.functions.text import mask_numbers
 from sluice.functions.times import SECOND, micros_between
-from sluice.operators.ordered import running_sum, scan
+from sluice.operators.measures import previous, running_sum
+from sluice.operators.ordered import Windows, per_key
 
 
 def failures_by_signature(logs: DataFrame) -> DataFrame:
@@ -30,14 +31,18 @@ def failures_by_signature(logs: DataFrame) -> DataFrame:
 
 def outages(status: DataFrame) -> DataFrame:
     """Each source's runs of consecutive failures, and the success that ended each, if any."""
+    return per_key(status, ["table_name"], _episodes)
+
+
+def _episodes(status: DataFrame, windows: Windows) -> DataFrame:
     failed, end = F.col("failed"), F.col("end_time")
     succeeded = (~failed).cast("int")
-    counted = scan(
+    counted = windows.scan(
         load_results(status, "end_time"),
-        ["table_name"],
         ["end_time"],
         successes=running_sum(succeeded),
-    )
+        after_failure=previous(failed),
+    ).where(failed | F.col("after_failure"))
     # A run of failures and the success after it have the same number of successes before them.
     return (
         counted.groupBy("table_name", (F.col("successes") - succeeded).alias("episode"))

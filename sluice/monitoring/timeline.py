@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.control.status_log import busy_intervals
 from sluice.functions.status import RUNNING, has_status
-from sluice.functions.times import HOUR, SECOND, micros_between, period_start, whole_units
+from sluice.functions.times import HOUR, MINUTE, SECOND, micros_between, period_start, whole_units
 from sluice.operators.aggregates import exact_percentiles
-from sluice.operators.joins import lookup
-from sluice.operators.ordered import following, running_sum, scan
-
-
-def _with_next_start(loads: DataFrame) -> DataFrame:
-    return scan(loads, ["table_name"], ["start_time"], next_start=following(F.col("start_time")))
+from sluice.operators.measures import following, running_sum
+from sluice.operators.ordered import SlicedWindows, Windows, per_key
+from sluice.scratch import materialize
 
 
 def _boundaries(intervals: DataFrame) -> DataFrame:
@@ -28,14 +25,16 @@ def _boundaries(intervals: DataFrame) -> DataFrame:
 
 def never_finished(status: DataFrame, as_of: datetime, grace: int = HOUR) -> DataFrame:
     """The loads that have only reported 'Running', more than ``grace`` microseconds ago."""
-    loads = (
-        status.where(F.isnotnull("start_time"))
-        .groupBy("table_name", "start_time")
-        .agg(F.bool_and(has_status(RUNNING)).alias("only_running"))
-    )
+
+    def with_next_start(reports: DataFrame, windows: Windows) -> DataFrame:
+        loads = reports.groupBy("table_name", "start_time").agg(
+            F.bool_and(has_status(RUNNING)).alias("only_running")
+        )
+        return windows.scan(loads, ["start_time"], next_start=following(F.col("start_time")))
+
     age = micros_between("start_time", F.lit(as_of))
     return (
-        _with_next_start(loads)
+        per_key(status.where(F.isnotnull("start_time")), ["table_name"], with_next_start)
         .where(F.col("only_running") & (age > grace))
         .select(
             "table_name", "start_time", whole_units(age, SECOND).alias("age_seconds"), "next_start"
@@ -55,24 +54,29 @@ def unusual_silences(
     The time from a source's last start to ``as_of`` counts too, with a null ``gap_end``. The gate
     cannot see any of this, because a load that never starts leaves no failed report.
     """
-    starts = status.where(F.isnotnull("start_time")).select("table_name", "start_time").distinct()
-    gaps = _with_next_start(starts).withColumn(
-        "gap", micros_between("start_time", F.coalesce("next_start", F.lit(as_of)))
-    )
-    rhythms = exact_percentiles(
-        gaps.where(F.isnotnull("next_start")),
-        ["table_name"],
-        "gap",
-        {"usual": 50},
-        others=[F.sum("frequency").alias("gaps")],
-    ).where(F.col("gaps") >= min_gaps)
+
+    def long_gaps(starts: DataFrame, windows: Windows) -> DataFrame:
+        gaps = windows.scan(
+            starts.distinct(), ["gap_start"], gap_end=following(F.col("gap_start"))
+        ).withColumn("gap", micros_between("gap_start", F.coalesce("gap_end", F.lit(as_of))))
+        rhythms = exact_percentiles(
+            gaps.where(F.isnotnull("gap_end")),
+            windows,
+            "gap",
+            {"usual": 50},
+            others=[F.sum("frequency").alias("gaps")],
+        ).where(F.col("gaps") >= min_gaps)
+        # Gaps do not overlap, so the calendar limits how many long ones a source brings here.
+        return gaps.where(F.col("gap") >= min_silence).join(rhythms, "table_name")
+
+    starts = status.select("table_name", F.col("start_time").alias("gap_start")).dropna()
     return (
-        lookup(gaps.where(F.col("gap") >= min_silence), rhythms, "table_name")
+        per_key(starts, ["table_name"], long_gaps)
         .where(F.col("gap") > factor * F.col("usual"))
         .select(
             "table_name",
-            F.col("start_time").alias("gap_start"),
-            F.col("next_start").alias("gap_end"),
+            "gap_start",
+            "gap_end",
             (F.col("gap") / SECOND).alias("gap_seconds"),
             (F.col("usual") / SECOND).alias("usual_seconds"),
         )
@@ -85,38 +89,59 @@ def overlapping_runs(audit: DataFrame) -> DataFrame:
     A run overlaps those that start before its end, less those that have ended by its start. Both
     are running counts along the time line, so runs are never paired.
     """
+    return per_key(audit, ["table_name"], _count_overlaps).where(F.col("overlapping_runs") > 0)
+
+
+def _count_overlaps(audit: DataFrame, windows: Windows) -> DataFrame:
     opens = F.col("opens")
     # At one instant, ends sort before starts.
-    counted = scan(
+    counted = windows.scan(
         _boundaries(busy_intervals(audit)),
-        ["table_name"],
         ["time", "opens", "start_time", "end_time"],
         started=running_sum(opens),
         ended=running_sum(1 - opens),
     )
     term = F.when(opens == 1, -F.col("ended")).otherwise(F.col("started"))
-    return (
-        counted.groupBy("table_name", "start_time", "end_time")
-        .agg((F.sum(term) - 1).alias("overlapping_runs"))
-        .where(F.col("overlapping_runs") > 0)
+    return counted.groupBy("table_name", "start_time", "end_time").agg(
+        (F.sum(term) - 1).alias("overlapping_runs")
     )
 
 
 def hourly_peaks(logs: DataFrame) -> DataFrame:
-    """Per layer and UTC hour, the most loads active at any of that hour's starts, and when."""
+    """Per layer and UTC hour, the most loads active at any of that hour's starts, and when.
+
+    The count of active loads is followed within each minute, which has a fixed number of
+    instants at most. Only one row per minute then takes part in the count along the whole log.
+    """
+    starts, change = F.col("starts"), F.col("change")
     instants = (
         _boundaries(busy_intervals(logs, "layer"))
         .groupBy("layer", "time")
         .agg(F.sum("opens").alias("starts"), F.sum(2 * F.col("opens") - 1).alias("change"))
+        .withColumn("minute", period_start("time", MINUTE))
+    )
+    in_minute = Window.partitionBy("minute", "layer").orderBy("time")
+    # Of equal heights the earliest wins, so times are negated.
+    height = F.struct("rise", (-F.unix_micros("time")).alias("earliness"))
+    minutes = (
+        instants.withColumn("rise", F.sum(change).over(in_minute))
+        .groupBy("minute", "layer")
+        .agg(
+            F.sum(starts).alias("starts"),
+            F.sum(change).alias("change"),
+            F.max(F.when(starts > 0, height)).alias("top"),
+        )
     )
-    highest_first = F.struct((-F.col("active")).alias("depth"), "time")
+    active = F.col("closing") - change + F.col("top.rise")
+    peak = F.max(F.struct(active.alias("active"), "top.earliness"))
     return (
-        scan(instants, ["layer"], ["time"], active=running_sum(F.col("change")))
-        .where(F.col("starts") > 0)
-        .groupBy("layer", period_start("time", HOUR).alias("hour_start"))
+        SlicedWindows("layer")
+        .scan(materialize(minutes), ["minute"], closing=running_sum(change))
+        .where(starts > 0)
+        .groupBy("layer", period_start("minute", HOUR).alias("hour_start"))
         .agg(
-            F.sum("starts").alias("loads_started"),
-            F.max("active").alias("peak_active"),
-            F.min(highest_first)["time"].alias("peak_at"),
+            F.sum(starts).alias("loads_started"),
+            peak["active"].alias("peak_active"),
+            F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
         )
     )

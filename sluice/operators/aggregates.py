@@ -1,4 +1,4 @@
-"""Per-key selections that combine on the map side instead of sorting a key in one task."""
+"""Per-key selections that never hold all rows of a large key in one task."""
 
 from __future__ import annotations
 
@@ -7,33 +7,37 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.operators.ordered import running_sum, scan, total
+from sluice.operators.measures import running_sum, total
+from sluice.operators.ordered import Windows
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the ``order`` columns of the row that is greatest by them, nulls lowest."""
+    """Per key, the ``order`` columns of the row that is greatest by them, nulls lowest.
+
+    Unlike a ranking window, this keeps one row per key and task before the shuffle.
+    """
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_row"))
     return winners.select(*keys, "_row.*")
 
 
 def exact_percentiles(
     rows: DataFrame,
-    keys: Sequence[str],
+    windows: Windows,
     value: str,
     percents: Mapping[str, int],
     others: Sequence[Column] = (),
 ) -> DataFrame:
-    """Per key, the nearest-rank percentiles of ``value``, named as in ``percents``.
+    """Per key of ``windows``, the nearest-rank percentiles of ``value``, named as in ``percents``.
 
     Spark's own exact percentile holds all values of a key in one buffer; this ranks a
-    histogram in slices instead. ``others`` are further aggregates over that histogram, which
-    has the columns ``value`` and ``frequency``.
+    histogram instead. ``others`` are further aggregates over that histogram, which has the
+    columns ``value`` and ``frequency``.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
+    histogram = rows.groupBy(*windows.keys, value).agg(F.count("*").alias("frequency"))
     frequency = F.col("frequency")
-    ranked = scan(histogram, keys, [value], _rank=running_sum(frequency), _count=total(frequency))
+    ranked = windows.scan(histogram, [value], _rank=running_sum(frequency), _count=total(frequency))
     picks = [
         F.min(F.when(F.col("_rank") * 100 >= F.col("_count") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    return ranked.groupBy(*keys).agg(*picks, *others)
+    return ranked.groupBy(*windows.keys).agg(*picks, *others)

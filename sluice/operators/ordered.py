@@ -1,153 +1,134 @@
 """Window computations over keys of any size.
 
 A plain window sorts all rows of a key in one task, and one busy table can own a third of a
-status log. Here the rows are cut into slices of equal size along (key, order). Windows run
-inside each slice, and a summary of one row per key and slice carries the result across the cuts.
+status log. :func:`per_key` finds such keys in a sample and cuts their rows into slices. All other
+keys get plain windows, and share one shuffle between all steps of the computation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.operators.measures import Carried, Measure, Trailing, row_number
 from sluice.scratch import materialize
+from sluice.session import shuffle_partitions
 
-HISTORY_BLOCK_ROWS = 10_000
+# A key with fewer rows than this is not worth cutting.
+MIN_LARGE_KEY_ROWS = 50_000
+# The rows of a key of that size that the sample is expected to hold.
+SAMPLED_ROWS_PER_LARGE_KEY = 100
 
-_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+TRAILING_BLOCK_ROWS = 10_000
 
 
-@dataclass(frozen=True)
-class Measure:
-    """A window function, split into the steps that compute it slice by slice."""
+class Windows:
+    """Windows over ``keys`` whose rows each fit one task."""
 
-    within: Callable[[WindowSpec], Column]
-    """Its value among the rows of one key in one slice."""
-    summary: Callable[[Column], Column]
-    """What other slices need to know about those rows, given the rows' sort key."""
-    carry: Callable[[Column, WindowSpec], Column]
-    """What a slice takes from the summaries of the key's other slices."""
-    combine: Callable[[Column, Column], Column]
-    """The final value from the first and the third, either of which may be null."""
+    def __init__(self, *keys: str):
+        self.keys = list(keys)
 
+    def scan(self, rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
+        """Add one column per measure, computed per key in ascending ``order``.
 
-def _add(own: Column, carried: Column) -> Column:
-    return F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0))
+        Keys must not be null, and ``order`` must tell the rows of a key apart.
+        """
+        return _apply(rows, self.keys, order, measures)
 
 
-def running_sum(value: Column) -> Measure:
-    """The sum of ``value`` up to and including the row."""
-    return Measure(
-        within=lambda rows: F.sum(value).over(rows.rowsBetween(_FIRST, 0)),
-        summary=lambda _: F.sum(value),
-        carry=lambda sums, slices: F.sum(sums).over(slices.rowsBetween(_FIRST, -1)),
-        combine=_add,
-    )
-
-
-def row_number() -> Measure:
-    """The row's position within its key, from 1."""
-    return running_sum(F.lit(1))
-
-
-def running_max(value: Column) -> Measure:
-    """The greatest non-null ``value`` up to and including the row."""
-    return Measure(
-        within=lambda rows: F.max(value).over(rows.rowsBetween(_FIRST, 0)),
-        summary=lambda _: F.max(value),
-        carry=lambda maxima, slices: F.max(maxima).over(slices.rowsBetween(_FIRST, -1)),
-        combine=F.greatest,
-    )
-
-
-def total(value: Column) -> Measure:
-    """The sum of a non-null ``value`` over all rows of the key."""
-    return Measure(
-        within=lambda rows: F.sum(value).over(rows.rowsBetween(_FIRST, _LAST)),
-        summary=lambda _: F.sum(value),
-        carry=lambda sums, slices: F.sum(sums).over(slices.rowsBetween(_FIRST, _LAST)) - sums,
-        combine=_add,
-    )
-
-
-def previous(value: Column) -> Measure:
-    """A non-null ``value`` of the row before; null in a key's first row."""
-    return Measure(
-        within=lambda rows: F.lag(value).over(rows),
-        summary=lambda order: F.max_by(value, order),
-        carry=lambda lasts, slices: F.lag(lasts).over(slices),
-        combine=F.coalesce,
-    )
-
-
-def following(value: Column) -> Measure:
-    """A non-null ``value`` of the row after; null in a key's last row."""
-    return Measure(
-        within=lambda rows: F.lead(value).over(rows),
-        summary=lambda order: F.min_by(value, order),
-        carry=lambda firsts, slices: F.lead(firsts).over(slices),
-        combine=F.coalesce,
-    )
-
+class SlicedWindows(Windows):
+    """Windows over ``keys`` of any size; without keys, over all rows.
 
-def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
-) -> DataFrame:
-    """Add one column per measure, computed per key in ascending ``order``.
-
-    Keys must not be null, and ``order`` must tell the rows of a key apart. The cuts come from
-    a sample, so the sliced rows are checkpointed: windows and summaries have to see the same
-    slices, also after an executor is lost.
+    The rows are cut into slices of equal size along (key, order). Windows run inside each slice,
+    and a summary of one row per key and slice carries the result across the cuts.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    piece = [*keys, "_slice"]
-    in_piece = Window.partitionBy(*piece).orderBy(*order)
-    over_slices = Window.partitionBy(*keys).orderBy("_slice")
 
-    summaries = sliced.groupBy(*piece).agg(
-        *(m.summary(F.struct(*order)).alias(name) for name, m in measures.items())
-    )
-    carried = summaries.select(
-        *piece,
-        *(m.carry(F.col(name), over_slices).alias(f"_carry_{name}") for name, m in measures.items()),
-        F.count("*").over(over_slices.rowsBetween(_FIRST, _LAST)).alias("_pieces"),
-    ).where(F.col("_pieces") > 1)
-
-    local = sliced.withColumns({name: m.within(in_piece) for name, m in measures.items()})
-    return local.join(carried, piece, "left").select(
-        *rows.columns,
-        *(
+    def scan(self, rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
+        carried = {name: m for name, m in measures.items() if isinstance(m, Carried)}
+        trailing = {name: m for name, m in measures.items() if isinstance(m, Trailing)}
+        if not trailing:
+            return self._in_slices(rows, order, carried)
+        numbered = self._in_slices(rows, order, {**carried, "_position": row_number()})
+        return self._in_blocks(numbered, trailing).select(*rows.columns, *measures)
+
+    def _in_slices(
+        self, rows: DataFrame, order: Sequence[str], measures: Mapping[str, Carried]
+    ) -> DataFrame:
+        # Spark draws the cuts at random. The checkpoint makes windows and summaries see the same
+        # slices, also after an executor is lost.
+        sliced = materialize(
+            rows.repartitionByRange(*self.keys, *order).withColumn("_slice", F.spark_partition_id())
+        )
+        piece = ["_slice", *self.keys]
+        summaries = sliced.groupBy(*piece).agg(
+            *(m.summary(F.struct(*order)).alias(name) for name, m in measures.items())
+        )
+        slices = Window.partitionBy(*self.keys).orderBy("_slice")
+        carries = summaries.select(
+            *piece,
+            *(m.carry(F.col(name), slices).alias(f"_carry_{name}") for name, m in measures.items()),
+            F.count("*").over(Window.partitionBy(*self.keys)).alias("_pieces"),
+        )
+        # Only the first and the last key of a slice can cross a cut: two rows per partition.
+        crossing = F.broadcast(carries.where(F.col("_pieces") > 1))
+        combined = (
             m.combine(F.col(name), F.col(f"_carry_{name}")).alias(name)
             for name, m in measures.items()
-        ),
-    )
+        )
+        # Left to itself, Spark would merge slices that compress well back into one task.
+        apart = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        local = _apply(apart, piece, order, measures)
+        return local.join(crossing, piece, "left").select(*rows.columns, *combined)
+
+    def _in_blocks(self, numbered: DataFrame, measures: Mapping[str, Trailing]) -> DataFrame:
+        """Run windows over blocks of rows, each of which borrows the end of the block before."""
+        depth = max(measure.depth for measure in measures.values())
+        size = F.lit(max(TRAILING_BLOCK_ROWS, depth))
+        home = F.call_function("div", F.col("_position"), size)
+        last_reader = F.call_function("div", F.col("_position") + depth, size)
+        blocks = numbered.withColumn("_block", F.explode(F.sequence(home, last_reader)))
+        measured = _apply(blocks, ["_block", *self.keys], ["_position"], measures)
+        return measured.where(F.col("_block") == home)
+
+
+def _apply(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
 
 
-def with_history(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    depth: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
-    block_rows: int = HISTORY_BLOCK_ROWS,
+def per_key(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Windows], DataFrame]
 ) -> DataFrame:
-    """Add window ``columns`` that look back at most ``depth`` rows.
+    """Run a computation that treats each key on its own, with the windows that suit the key.
 
-    ``position`` numbers each key's rows, as :func:`row_number` does. The window runs over
-    blocks of ``block_rows`` rows, and each block borrows the last ``depth`` rows of the one
-    before it.
+    ``compute`` gets the rows of the ordinary keys, already partitioned by key, and is called once
+    more if some keys are large. The sample only chooses between two ways to the same result. It
+    costs a pass over the key columns of ``rows``, so these should be cheap to read.
     """
-    size = max(block_rows, depth)
-    home = F.call_function("div", F.col(position), F.lit(size))
-    last_reader = F.call_function("div", F.col(position) + depth, F.lit(size))
-    return (
-        rows.withColumn("_block", F.explode(F.sequence(home, last_reader)))
-        .withColumns(columns(Window.partitionBy(*keys, "_block").orderBy(position)))
-        .where(F.col("_block") == home)
-        .drop("_block")
+    fingerprint = F.xxhash64(*keys)
+    large = _large_keys(rows, fingerprint)
+    ordinary = compute(rows.where(~fingerprint.isin(large)).repartition(*keys), Windows(*keys))
+    if not large:
+        return ordinary
+    return ordinary.unionByName(compute(rows.where(fingerprint.isin(large)), SlicedWindows(*keys)))
+
+
+def _large_keys(rows: DataFrame, key: Column) -> list[int]:
+    """The keys that would fill half a shuffle partition, so at most two per partition."""
+    fraction = min(1.0, SAMPLED_ROWS_PER_LARGE_KEY / MIN_LARGE_KEY_ROWS)
+    most = 2 * shuffle_partitions(rows.sparkSession)
+    sizes = dict(
+        rows.select(key.alias("key"))
+        .sample(fraction, seed=0)
+        .rollup("key")
+        .count()
+        .where(F.col("count") >= fraction * MIN_LARGE_KEY_ROWS)
+        .orderBy(F.desc("count"))
+        .take(most + 1)
     )
+    sampled = sizes.pop(None, 0)
+    return [key for key, size in sizes.items() if size * most >= sampled]

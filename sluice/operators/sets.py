@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.joins import block_join, lookup
-from sluice.operators.ordered import row_number, running_sum, scan
+from sluice.operators.measures import row_number, running_sum
+from sluice.operators.ordered import SlicedWindows
 from sluice.scratch import materialize
 
 
@@ -86,9 +87,11 @@ def _similar_distinct_sets(members: DataFrame, threshold: Fraction) -> DataFrame
     few items. Popular items therefore pair nothing up, and no similar pair is missed.
     """
     popularity = members.groupBy("item").agg(F.count("*").alias("sets"))
-    ordered = scan(
-        lookup(members, popularity, "item"), ["owner"], ["sets", "item"], position=row_number()
-    ).where(F.col("sets") > 1)
+    ordered = materialize(
+        SlicedWindows("owner")
+        .scan(lookup(members, popularity, "item"), ["sets", "item"], position=row_number())
+        .where(F.col("sets") > 1)
+    )
     items_left = F.col("size") - F.col("position") + 1
     overlap = threshold / (1 + threshold)
 
@@ -135,11 +138,12 @@ def association_rules(members: DataFrame, min_together: int, min_confidence: flo
     owners = materialize(equal_sets(members))
     weighted = _representative_members(members, owners)
     supports = weighted.groupBy("item").agg(F.sum("copies").alias("support"))
-    frequent = scan(
-        lookup(weighted, supports.where(F.col("support") >= min_together), "item"),
-        ["item"],
-        ["size", "owner"],
-        seen=running_sum(F.col("copies")),
+    frequent = materialize(
+        SlicedWindows("item").scan(
+            lookup(weighted, supports.where(F.col("support") >= min_together), "item"),
+            ["size", "owner"],
+            seen=running_sum(F.col("copies")),
+        )
     )
     premises = frequent.select("owner", F.col("item").alias("if_item"), "copies", "support", "seen")
     outcomes = frequent.select(

@@ -13,7 +13,8 @@ from sluice.functions.status import COMPLETED, has_status
 from sluice.functions.times import utc_day
 from sluice.operators.aggregates import greatest_row
 from sluice.operators.joins import lookup, union_all
-from sluice.operators.ordered import running_max, scan
+from sluice.operators.measures import running_max
+from sluice.operators.ordered import Windows, per_key
 
 MAX_BACKFILL_DAYS = 62
 
@@ -99,24 +100,11 @@ def replay_completed_loads(
         .distinct()
     )
     questions = lookup(loads, target_sources(dependencies), "silver_table_name")
-    # Of reports with the same end, the greatest status decides.
-    stands_completed = F.bool_or(has_status(COMPLETED)) & (
-        F.count_if(F.col("load_status") > COMPLETED) == 0
+    reports = status.where(F.isnotnull("end_time")).select(
+        F.col("table_name").alias("bronze_table"), F.col("end_time").alias("time"), "load_status"
     )
-    reports = (
-        status.where(F.isnotnull("end_time"))
-        .groupBy(F.col("table_name").alias("bronze_table"), F.col("end_time").alias("time"))
-        .agg(stands_completed.alias("completed"))
-    )
-    is_report = F.isnull("silver_table_name")
-    # Nulls sort first, so a report comes before the questions of the same instant.
-    answers = scan(
-        union_all([reports, questions]),
-        ["bronze_table"],
-        ["time", "silver_table_name"],
-        state=running_max(F.when(is_report, F.struct("time", "completed"))),
-    ).where(~is_report)
-    sources, completed = F.count("*"), F.count_if("state.completed")
+    answers = per_key(union_all([reports, questions]), ["bronze_table"], _answer_questions)
+    sources, completed = F.count("*"), F.count_if(F.col("state.load_status") == COMPLETED)
     return answers.groupBy(
         F.col("silver_table_name").alias("table_name"), F.col("time").alias("start_time")
     ).agg(
@@ -125,3 +113,14 @@ def replay_completed_loads(
         F.count_if(F.isnull("state")).alias("unreported_sources"),
         (sources == completed).alias("was_ready"),
     )
+
+
+def _answer_questions(events: DataFrame, windows: Windows) -> DataFrame:
+    """The questions, each with the ``state`` of the greatest report up to its time."""
+    is_report = F.isnull("silver_table_name")
+    # Nulls sort first, so a report comes before the questions of the same instant.
+    return windows.scan(
+        events.distinct(),
+        ["time", "silver_table_name", "load_status"],
+        state=running_max(F.when(is_report, F.struct("time", "load_status"))),
+    ).where(~is_report)

@@ -13,7 +13,8 @@ from sluice.control.dependencies import sources_or_none, target_sources
 from sluice.control.status_log import REPORT_ORDER, latest_status
 from sluice.functions.status import COMPLETED, has_status
 from sluice.operators.joins import lookup
-from sluice.operators.ordered import running_sum, scan, total
+from sluice.operators.measures import running_sum, total
+from sluice.operators.ordered import SlicedWindows
 from sluice.scratch import materialize
 
 
@@ -80,8 +81,8 @@ def rank_blockers(dependencies: DataFrame, status: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("freed_targets"))
     )
     ties = blocked.groupBy("blocked_targets").count()
-    ranks = scan(
-        ties, [], ["blocked_targets"], up_to=running_sum(F.col("count")), of=total(F.col("count"))
+    ranks = SlicedWindows().scan(
+        ties, ["blocked_targets"], up_to=running_sum(F.col("count")), of=total(F.col("count"))
     ).select("blocked_targets", (F.col("of") - F.col("up_to") + 1).alias("impact_rank"))
     impact = blocked.join(freed, "bronze_table", "left").fillna(0, ["freed_targets"])
     return lookup(impact, ranks, "blocked_targets").select(*impact.columns, "impact_rank")

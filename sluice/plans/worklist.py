@@ -13,7 +13,8 @@ from sluice.functions.status import FAILED, has_status
 from sluice.functions.text import folded
 from sluice.functions.times import HOUR, whole_units
 from sluice.operators.joins import lookup
-from sluice.operators.ordered import row_number, running_sum, scan, total
+from sluice.operators.measures import row_number, running_sum, total
+from sluice.operators.ordered import SlicedWindows
 from sluice.plans.gate import readiness
 
 # Hours between two refreshes, by the config's refresh frequency.
@@ -46,7 +47,7 @@ def as_batches(worklist: DataFrame, batch_size: int = 500) -> DataFrame:
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     counted = worklist.groupBy("silver_table_name").agg(F.count("*").alias("copies"))
-    placed = scan(counted, [], ["silver_table_name"], end=running_sum(F.col("copies")))
+    placed = SlicedWindows().scan(counted, ["silver_table_name"], end=running_sum(F.col("copies")))
     start, end, batch = F.col("end") - F.col("copies"), F.col("end"), F.col("batch")
     batches = F.sequence(whole_units(start, batch_size), whole_units(end - 1, batch_size))
     inside = F.least(end, (batch + 1) * batch_size) - F.greatest(start, batch * batch_size)
@@ -71,8 +72,8 @@ def from_lists(handed_over: DataFrame) -> DataFrame:
 
 def leading_share(worklist: DataFrame, share: float) -> DataFrame:
     """The first ``share`` of the distinct targets in name order, to load a worklist in stages."""
-    ordered = scan(
-        worklist.distinct(), [], ["silver_table_name"], place=row_number(), of=total(F.lit(1))
+    ordered = SlicedWindows().scan(
+        worklist.distinct(), ["silver_table_name"], place=row_number(), of=total(F.lit(1))
     )
     return entries(ordered.where(F.col("place") <= F.col("of") * share))
 

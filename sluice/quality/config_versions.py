@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.control.config import TRANSFORMATION
+from sluice.functions.text import digest
 from sluice.operators.aggregates import greatest_row
-from sluice.operators.ordered import following, previous, row_number, scan
+from sluice.operators.measures import following, previous, row_number
+from sluice.operators.ordered import Windows, per_key
 
 
 def transformation_versions(config: DataFrame) -> DataFrame:
@@ -17,18 +19,24 @@ def transformation_versions(config: DataFrame) -> DataFrame:
     Edits to other columns open no version. ``valid_to`` is null for the current one.
     """
     effective = F.coalesce("updated_at", "created_at", F.timestamp_seconds(F.lit(0)))
-    target, time = ["silver_table_name"], ["valid_from"]
-    edits = greatest_row(config.withColumn("valid_from", effective), target + time, TRANSFORMATION)
+    versions = per_key(config.withColumn("valid_from", effective), ["silver_table_name"], _versions)
+    return versions.select(
+        "silver_table_name",
+        F.col("version_no").cast("int"),
+        *TRANSFORMATION,
+        "valid_from",
+        "valid_to",
+    )
+
 
-    transformation = F.struct(*TRANSFORMATION)
+def _versions(config: DataFrame, windows: Windows) -> DataFrame:
+    edits = greatest_row(config, ["silver_table_name", "valid_from"], TRANSFORMATION)
+    transformation = F.concat(*map(digest, TRANSFORMATION))
     changes = (
-        scan(edits, target, time, before=previous(transformation))
+        windows.scan(edits, ["valid_from"], before=previous(transformation))
         .where(~transformation.eqNullSafe(F.col("before")))
         .drop("before")
     )
-    versions = scan(
-        changes, target, time, version_no=row_number(), valid_to=following(F.col("valid_from"))
-    )
-    return versions.select(
-        *target, F.col("version_no").cast("int"), *TRANSFORMATION, "valid_from", "valid_to"
+    return windows.scan(
+        changes, ["valid_from"], version_no=row_number(), valid_to=following(F.col("valid_from"))
     )

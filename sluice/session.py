@@ -23,3 +23,8 @@ def build_session(
     """Start or reuse a session; without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("sluice").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

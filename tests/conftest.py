@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from sluice.operators import ordered
 from sluice.session import build_session
 from tests.support import settings
 
@@ -31,8 +32,9 @@ def data_dir() -> str:
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Make a few rows behave like many: no broadcasts, and no merging of small partitions."""
+def many_partitions(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make a few rows behave like many: busy keys are cut, and nothing is merged or broadcast."""
+    monkeypatch.setattr(ordered, "MIN_LARGE_KEY_ROWS", 20)
     with settings(
         spark,
         {

@@ -8,13 +8,15 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.operators import ordered, sets
+from sluice.operators import measures, ordered, sets
 from sluice.operators.aggregates import exact_percentiles
 from sluice.operators.joins import block_join
+from sluice.operators.ordered import SlicedWindows, Windows, per_key
 from sluice.operators.spelling import nearest_words
 from tests.support import edit_distance, frame, rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
+both_kinds = pytest.mark.parametrize("windows", [Windows("key"), SlicedWindows("key")])
 
 
 @pytest.fixture
@@ -32,18 +34,18 @@ def points(spark, series):
     return frame(spark, "key string, n bigint, value bigint", records)
 
 
-def test_scan_carries_every_measure_across_slices(series, points):
+@both_kinds
+def test_every_measure_is_carried_across_slices(series, points, windows):
     value = F.col("value")
-    result = ordered.scan(
+    result = windows.scan(
         points,
-        ["key"],
         ["n"],
-        number=ordered.row_number(),
-        running=ordered.running_sum(value),
-        highest=ordered.running_max(value),
-        everything=ordered.total(value),
-        before=ordered.previous(value),
-        after=ordered.following(value),
+        number=measures.row_number(),
+        running=measures.running_sum(value),
+        highest=measures.running_max(value),
+        everything=measures.total(value),
+        before=measures.previous(value),
+        after=measures.following(value),
     )
     expected = [
         (key, n, v, n, running, highest, sum(values), before, after)
@@ -60,22 +62,35 @@ def test_scan_carries_every_measure_across_slices(series, points):
     assert rows(result) == expected
 
 
+@both_kinds
 @pytest.mark.parametrize("block_rows", [1, 6, 1000])
-def test_history_reaches_into_the_block_before(series, points, block_rows):
-    def last_four(window):
-        return {"earlier": F.collect_list("value").over(window.rowsBetween(-4, -1))}
-
-    result = ordered.with_history(points, ["key"], "n", 4, last_four, block_rows)
-    assert rows(result) == [
-        (key, n + 1, value, values[max(0, n - 4) : n])
+def test_a_trailing_measure_reaches_into_the_block_before(
+    monkeypatch, series, points, windows, block_rows
+):
+    monkeypatch.setattr(ordered, "TRAILING_BLOCK_ROWS", block_rows)
+    last_four = measures.Trailing(lambda w: F.collect_list("value").over(w.rowsBetween(-4, -1)), 4)
+    last_two = measures.recent_sum(F.col("value"), 2)
+    assert rows(windows.scan(points, ["n"], earlier=last_four, recent=last_two)) == [
+        (key, n + 1, value, values[:n][-4:], sum(values[:n][-2:]) if n else None)
         for key, values in series.items()
         for n, value in enumerate(values)
     ]
 
 
-def test_exact_percentiles(series, points):
+def test_only_the_large_keys_are_sliced(series, points):
+    def counted(part, windows):
+        return part.groupBy("key").count().withColumn("kind", F.lit(type(windows).__name__))
+
+    assert rows(per_key(points, ["key"], counted)) == [
+        (key, len(values), "SlicedWindows" if key in ("hot", "y") else "Windows")
+        for key, values in series.items()
+    ]
+
+
+@both_kinds
+def test_exact_percentiles(series, points, windows):
     percents = {"low": 1, "median": 50, "high": 95, "top": 100}
-    assert rows(exact_percentiles(points, ["key"], "value", percents)) == [
+    assert rows(exact_percentiles(points, windows, "value", percents)) == [
         (key, *(sorted(values)[(len(values) * p + 99) // 100 - 1] for p in percents.values()))
         for key, values in series.items()
     ]
