@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from sluice.schemas import validate, with_standard_names
 from sluice.sources import folders
-from sluice.sources.parquet import empty_frame
+from sluice.sources.parquet import append_options, empty_frame
 
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]{0,99}")
 _VERSIONS = ".versions"
@@ -80,7 +80,9 @@ class Database:
         Raises :class:`~sluice.schemas.SchemaViolation` before anything is written.
         """
         schema = with_standard_names(self.read(table)).schema
-        validate(rows, schema).write.insertInto(self.qualified(table))
+        options = ", ".join(f"'{key}' = '{value}'" for key, value in append_options().items())
+        insert = f"INSERT INTO {self.qualified(table)} WITH ({options}) SELECT * FROM {{rows}}"
+        self.spark.sql(insert, rows=validate(rows, schema))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's content.

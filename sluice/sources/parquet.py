@@ -1,32 +1,38 @@
-"""Parquet tables addressed by folder: append-only ones and upserted ones."""
+"""Parquet tables addressed by folder."""
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegerType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sluice.schemas import conform
 from sluice.sources import folders
 
-DEFAULT_BUCKETS = 8
-
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan that uses it."""
     return conform(spark.range(0).limit(0).select(), schema)
 
 
+def append_options() -> dict[str, str]:
+    """Write options that give an append a staging folder of its own.
+
+    By default all appends to a table stage their files in the same folder, so the next append
+    would also commit whatever a killed one has left there.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+
+
 def replace_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]
+    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
 ) -> None:
     """Rewrite the partition folders in which ``rows`` fall, and no others.
 
-    Spark stages the files and swaps the folders in at the end, so ``rows`` may be read from the
-    same table. Rebalancing gives a small partition one file and a large one many tasks.
+    Rebalancing gives a small partition one file and a large one many tasks.
     """
     (
         rows.hint("rebalance", *partition_by)
@@ -46,76 +52,17 @@ class ParquetTable:
     path: str
     schema: StructType
 
-    def read(self) -> DataFrame:
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return folders.exists(self.spark, self.path)
+
+    def read(self, **options: str) -> DataFrame:
         """The rows stored so far."""
-        if not folders.exists(self.spark, self.path):
+        if not self.exists():
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).options(**options).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name and leaving absent ones null."""
-        conform(rows, self.schema).write.mode("append").parquet(self.path)
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """How a row's folder follows from its key."""
-
-    name: str
-    data_type: DataType
-    value: Column
-
-
-def by_day(day: Column) -> Partitioning:
-    """One folder per day, for tables that grow with time and change mostly at their end."""
-    return Partitioning("day", DateType(), day)
-
-
-def by_hash(key: str, buckets: int = DEFAULT_BUCKETS) -> Partitioning:
-    """A fixed number of folders, for tables with one row per name."""
-    return Partitioning("bucket", IntegerType(), F.pmod(F.xxhash64(key), F.lit(buckets)))
-
-
-class KeyedTable:
-    """A partitioned Parquet table whose upserts rewrite only the partitions they touch."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        partitioning: Partitioning,
-    ):
-        folder_field = StructField(partitioning.name, partitioning.data_type)
-        fields = [*StructType.fromDDL(schema), folder_field]
-        self._files = ParquetTable(spark, path, StructType(fields))
-        self._keys = list(keys)
-        self._folder_name = partitioning.name
-        self._folder = partitioning.value.cast(partitioning.data_type)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._files.read().drop(self._folder_name)
-
-    def read_near(self, changes: DataFrame) -> DataFrame:
-        """The current rows of the partitions in which ``changes`` fall."""
-        if not folders.exists(self._files.spark, self._files.path):
-            return self.read()
-        touched = [row[0] for row in changes.select(self._folder).distinct().collect()]
-        stored = self._files.read().where(F.col(self._folder_name).isin(touched))
-        return stored.drop(self._folder_name)
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Replace the stored rows that share a key with ``changes``, and add the rest."""
-        kept = self.read_near(changes).join(changes, self._keys, "left_anti")
-        self._rewrite(kept.unionByName(changes))
-
-    def merge(self, changes: DataFrame, *aggregates: Column) -> None:
-        """Upsert where the stored row has a say: each key's old and new rows are aggregated."""
-        rows = self.read_near(changes).unionByName(changes)
-        self._rewrite(rows.groupBy(*self._keys).agg(*aggregates))
-
-    def _rewrite(self, rows: DataFrame) -> None:
-        located = conform(rows.withColumn(self._folder_name, self._folder), self._files.schema)
-        replace_partitions(located, self._files.path, [self._folder_name], self._keys)
+        writer = conform(rows, self.schema).write.options(**append_options())
+        writer.mode("append").parquet(self.path)

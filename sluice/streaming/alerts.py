@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.status import COMPLETED, FAILED, has_status
 from sluice.functions.times import MINUTE, micros_between, period_start, utc_day
-from sluice.sources.parquet import KeyedTable, by_day
+from sluice.sources.keyed_table import KeyedTable, by_day
 from sluice.streaming.live_table import LiveTable
 
 
@@ -43,7 +43,7 @@ class FailureRate(LiveTable):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._rates.upsert(batch)
+        self._rates.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self._rates.read()
@@ -63,32 +63,28 @@ class FailureBursts(LiveTable):
         self._slots = KeyedTable(
             spark,
             f"{folder}/failure_slots",
-            "table_name string, slot timestamp, first timestamp, last timestamp, reports bigint, "
-            "batch_id bigint",
+            "table_name string, slot timestamp, first timestamp, last timestamp, reports bigint",
             ["table_name", "slot"],
             by_day(utc_day("slot")),
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         failures = stream.where(has_status(FAILED) & F.isnotnull("end_time"))
-        return failures.select("table_name", "end_time")
+        return failures.select(
+            "table_name",
+            period_start("end_time", self._max_gap).alias("slot"),
+            F.col("end_time").alias("first"),
+            F.col("end_time").alias("last"),
+            F.lit(1).alias("reports"),
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        slot = period_start("end_time", self._max_gap)
-        arrived = batch.groupBy("table_name", slot.alias("slot")).agg(
-            F.min("end_time").alias("first"),
-            F.max("end_time").alias("last"),
-            F.count("*").alias("reports"),
-            F.lit(None).cast("long").alias("batch_id"),
-        )
-        # A stored slot that carries this batch's number has counted the batch already.
-        counted = F.max(F.when(F.col("batch_id") == batch_id, F.col("reports")))
         self._slots.merge(
-            arrived,
+            batch,
+            batch_id,
             F.min("first").alias("first"),
             F.max("last").alias("last"),
-            F.coalesce(counted, F.sum("reports")).alias("reports"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.sum("reports").alias("reports"),
         )
 
     def read(self) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from sluice.control.dependencies import listings, target_sources
 from sluice.control.status_log import first_completions
-from sluice.functions.status import COMPLETED, has_status
 from sluice.operators.joins import lookup
 from sluice.plans.gate import gate_from_totals, source_totals
-from sluice.scratch import write_out
-from sluice.sources.parquet import KeyedTable, by_day, by_hash
+from sluice.scratch import materialize, write_out
+from sluice.sources.keyed_table import KeyedTable, by_day, by_hash
 from sluice.streaming.live_table import LiveTable
 
 
@@ -53,9 +52,10 @@ class LiveGate(LiveTable):
         return source_totals(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.upsert(batch)
+        self._totals.upsert(batch, batch_id)
         affected = _of_affected_targets(self._listed, batch)
-        self._verdicts.upsert(gate_from_totals(affected, self._totals.read()))
+        verdicts = gate_from_totals(affected, self._totals.read())
+        self._verdicts.upsert(materialize(verdicts), batch_id)
 
     def read(self) -> DataFrame:
         return self._verdicts.read()
@@ -89,17 +89,14 @@ class DailyReleases(LiveTable):
             by_day(F.col("load_day")),
         )
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.where(has_status(COMPLETED)).select("table_name", "load_status", "end_time")
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = first_completions(batch)
-        self._completions.merge(arrived, F.min("completed_at").alias("completed_at"))
+        arrived = materialize(first_completions(batch))
+        self._completions.merge(arrived, batch_id, F.min("completed_at").alias("completed_at"))
 
         latest_first = F.struct(-F.unix_micros("completed_at"), "bronze_table")
         affected = _of_affected_targets(self._sources, arrived)
-        self._releases.upsert(
-            lookup(affected, self._completions.read_near(arrived), "bronze_table")
+        releases = (
+            lookup(affected, self._completions.read(near=arrived), "bronze_table")
             .groupBy("silver_table_name", "load_day", "sources")
             .agg(
                 F.max("completed_at").alias("released_at"),
@@ -109,6 +106,7 @@ class DailyReleases(LiveTable):
             .where(F.col("completed") == F.col("sources"))
             .drop("completed")
         )
+        self._releases.upsert(materialize(releases), batch_id)
 
     def read(self) -> DataFrame:
         return self._releases.read()

@@ -53,7 +53,8 @@ class LiveTable(ABC):
         return self.read()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A stateful batch commits its state when it is computed, so compute it once and whole.
-        batch = materialize(batch)
+        if self.output_mode == "update":
+            # A stateful batch commits its state when it is computed, so compute it once and whole.
+            batch = materialize(batch)
         if not batch.isEmpty():
             self.store(batch, batch_id)

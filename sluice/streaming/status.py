@@ -9,7 +9,7 @@ from sluice.control.status_log import REPORT_ORDER
 from sluice.functions.status import COMPLETED, FAILED, RUNNING, has_status
 from sluice.functions.times import DAY, micros_between, utc_day
 from sluice.loading.ingest import StatusIntake
-from sluice.sources.parquet import KeyedTable, by_day, by_hash
+from sluice.sources.keyed_table import KeyedTable, by_day, by_hash
 from sluice.streaming.live_table import LiveTable
 
 
@@ -55,7 +55,7 @@ class StatusBoard(LiveTable):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._board.upsert(batch)
+        self._board.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self._board.read()
@@ -75,7 +75,7 @@ class LoadPairs(LiveTable):
             spark,
             f"{folder}/loads",
             "table_name string, start_time timestamp, announced boolean, "
-            "result struct<end_time:timestamp,load_status:string>",
+            "completed_at timestamp, failed_at timestamp",
             ["table_name", "start_time"],
             by_day(utc_day("start_time")),
         )
@@ -87,15 +87,29 @@ class LoadPairs(LiveTable):
             "table_name",
             "start_time",
             has_status(RUNNING).alias("announced"),
-            F.when(is_result, F.struct("end_time", "load_status")).alias("result"),
+            F.when(has_status(COMPLETED), F.col("end_time")).alias("completed_at"),
+            F.when(has_status(FAILED), F.col("end_time")).alias("failed_at"),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._loads.merge(
-            batch, F.bool_or("announced").alias("announced"), F.max("result").alias("result")
+            batch,
+            batch_id,
+            F.bool_or("announced").alias("announced"),
+            F.max("completed_at").alias("completed_at"),
+            F.max("failed_at").alias("failed_at"),
         )
 
     def read(self) -> DataFrame:
-        status = F.coalesce("result.load_status", F.lit(RUNNING)).alias("load_status")
-        announced = self._loads.read().where("announced")
-        return announced.select("table_name", "start_time", status, "result.end_time")
+        end = F.greatest("completed_at", "failed_at")
+        status = F.when(end.isNull(), RUNNING).when(end == F.col("failed_at"), FAILED)
+        return (
+            self._loads.read()
+            .where("announced")
+            .select(
+                "table_name",
+                "start_time",
+                status.otherwise(COMPLETED).alias("load_status"),
+                end.alias("end_time"),
+            )
+        )

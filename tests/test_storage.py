@@ -1,5 +1,6 @@
 """Stored tables: the catalog, upserts, and jobs that are run a second time."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,10 +18,14 @@ from sluice.quality import dependency_lists
 from sluice.schemas import CONFIG, DEPENDENCIES, STATUS_FEED, STATUS_LOG, SchemaViolation
 from sluice.scratch import shared_folder
 from sluice.sources.database import Database
-from sluice.sources.parquet import KeyedTable, by_day
+from sluice.sources.keyed_table import KeyedTable, by_day
+from sluice.sources.parquet import ParquetTable
 from tests.odd_tables import odd_tables
 from tests.support import at, frame, reopened, rows, write_inputs
 
+COUNTS = "name string, on date, n bigint"
+MONDAY, TUESDAY = date(2025, 4, 7), date(2025, 4, 8)
+
 
 @pytest.fixture
 def database(spark, tmp_path):
@@ -120,22 +125,58 @@ def test_a_run_works_on_existing_tables_with_camel_case_columns(spark, database)
     assert rows(database.read("history"), "TableName", "LoadStatus") == [("S1", "Completed")]
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    schema, monday, tuesday = "name string, on date, n bigint", date(2025, 4, 7), date(2025, 4, 8)
-    table = KeyedTable(spark, f"{tmp_path}/t", schema, ["name", "on"], by_day(F.col("on")))
-    table.upsert(frame(spark, schema, [("a", monday, 1), ("a", tuesday, 5), ("b", tuesday, 1)]))
+@pytest.fixture
+def counts(spark, tmp_path):
+    return KeyedTable(spark, f"{tmp_path}/t", COUNTS, ["name", "on"], by_day(F.col("on")))
+
+
+def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path, counts):
+    counts.upsert(frame(spark, COUNTS, [("a", MONDAY, 1), ("a", TUESDAY, 5), ("b", TUESDAY, 1)]), 0)
     mondays_files = files_below(tmp_path / "t" / "day=2025-04-07")
-    table.upsert(frame(spark, schema, [("a", tuesday, 2), ("c", tuesday, 1)]))
-    table.merge(frame(spark, schema, [("b", tuesday, 2)]), F.sum("n").alias("n"))
-    assert rows(table.read()) == [
-        ("a", monday, 1),
-        ("a", tuesday, 2),
-        ("b", tuesday, 3),
-        ("c", tuesday, 1),
+    counts.upsert(frame(spark, COUNTS, [("a", TUESDAY, 2), ("c", TUESDAY, 1)]), 1)
+    counts.merge(frame(spark, COUNTS, [("b", TUESDAY, 2)]), 2, F.sum("n").alias("n"))
+    assert rows(counts.read()) == [
+        ("a", MONDAY, 1),
+        ("a", TUESDAY, 2),
+        ("b", TUESDAY, 3),
+        ("c", TUESDAY, 1),
     ]
     assert mondays_files and files_below(tmp_path / "t" / "day=2025-04-07") == mondays_files
 
 
+def test_a_batch_that_died_between_two_partitions_counts_once_when_repeated(spark, tmp_path, counts):
+    def count_up(batch_id):
+        ones = frame(spark, COUNTS, [("a", MONDAY, 1), ("a", TUESDAY, 1)])
+        counts.merge(ones, batch_id, F.sum("n").alias("n"))
+
+    count_up(0)
+    count_up(1)
+    earlier_files = files_below(tmp_path)
+    count_up(2)
+    for unwritten in files_below(tmp_path / "t" / "day=2025-04-08").keys() - earlier_files.keys():
+        unwritten.unlink()
+    assert rows(counts.read()) == [("a", MONDAY, 3), ("a", TUESDAY, 2)]
+    count_up(2)
+    assert rows(counts.read()) == [("a", MONDAY, 3), ("a", TUESDAY, 3)]
+
+
+@pytest.mark.parametrize("by_name", [False, True])
+def test_files_staged_by_a_killed_append_never_join_the_table(spark, tmp_path, database, by_name):
+    folder, report = tmp_path / "control" / "log", frame(spark, STATUS_LOG, [("b", "Completed")])
+    database.create("log", STATUS_LOG)
+    database.append("log", report)
+    [written] = files_below(folder)
+    staged = folder / "_temporary" / "0" / "task_202504010000_0001_m_000000"
+    staged.mkdir(parents=True)
+    shutil.copy(written, staged / "part-killed.parquet")
+
+    if by_name:
+        database.append("log", report)
+    else:
+        ParquetTable(spark, str(folder), STATUS_LOG).append(report)
+    assert database.read("log").count() == 2
+
+
 def test_the_intake_adds_each_message_once_to_the_control_table(spark, database, content):
     set_up(database, content)
     intake = StatusIntake(spark, database.location)

@@ -7,7 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from sluice.registry import jobs_of
 from sluice.sources.inputs import Inputs
-from sluice.sources.parquet import KeyedTable, ParquetTable
+from sluice.sources.keyed_table import KeyedTable
+from sluice.sources.parquet import ParquetTable
 from sluice.streaming.alerts import FailureBursts
 from sluice.streaming.status import StatusBoard
 from tests.odd_tables import odd_tables
