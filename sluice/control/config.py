@@ -14,6 +14,9 @@ NOTEBOOK = "Notebook"
 
 TRANSFORMATION = ["transformation_logic_type", "transformation_logic"]
 
+# Hours between two refreshes, by refresh frequency.
+REFRESH_HOURS = {"hourly": 1, "daily": 24, "weekly": 168, "monthly": 720}
+
 
 def current_values(config: DataFrame, *columns: str) -> DataFrame:
     """``columns`` from each target's last edit; the greatest values win a tie."""

@@ -9,6 +9,8 @@ from sluice.functions.status import COMPLETED, FAILED, has_status
 from sluice.functions.text import digest
 from sluice.functions.times import micros_between, utc_day
 from sluice.operators.aggregates import greatest_row
+from sluice.operators.measures import previous
+from sluice.operators.ordered import Windows, per_key
 
 # Reports are ordered by the load they describe, not by arrival, so a late one never wins.
 REPORT_ORDER = ["start_time", "end_time", "load_status"]
@@ -57,6 +59,25 @@ def first_completions(status: DataFrame) -> DataFrame:
     )
 
 
+def state_changes(status: DataFrame) -> DataFrame:
+    """(bronze_table, time, is_completed, was_completed) for each source's first result, and for
+    each later one that turns its state to or from 'Completed'.
+
+    The state is the status of the report that ended last, the greatest status on a tie.
+    ``was_completed`` is null for the first result.
+    """
+    outranked = F.count_if(F.col("load_status") > COMPLETED) > 0
+    is_completed = (F.bool_or(has_status(COMPLETED)) & ~outranked).alias("is_completed")
+
+    def changes(reports: DataFrame, windows: Windows) -> DataFrame:
+        states = reports.groupBy("table_name", "end_time").agg(is_completed)
+        paired = windows.scan(states, ["end_time"], was_completed=previous(F.col("is_completed")))
+        return paired.where(~F.col("is_completed").eqNullSafe(F.col("was_completed")))
+
+    found = per_key(status.where(F.isnotnull("end_time")), ["table_name"], changes)
+    return found.withColumnsRenamed({"table_name": "bronze_table", "end_time": "time"})
+
+
 def load_results(log: DataFrame, time: str) -> DataFrame:
     """(table_name, ``time``, failed) per finished load; of conflicting reports, failure wins."""
     return (

@@ -20,7 +20,9 @@ from sluice.loading.control_tables import ControlTables
 from sluice.loading.ingest import StatusIntake
 from sluice.loading.metering import LOADERS
 from sluice.loading.outcomes import LoadFailed
+from sluice.loading.reconciliation import reconcile_readings
 from sluice.loading.restart import RestartableRun
+from sluice.loading.site_usage import load_site_usage
 from sluice.loading.transformations import LoadRequest, Transformer, find_loader
 from sluice.loading.workflow import Workflow
 from sluice.plans import worklist
@@ -176,6 +178,26 @@ def named_load_meters(
     return silver.read("silver_meters")
 
 
+def named_load_site_usage(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run the loader ``load_site_usage`` and return the daily consumption that it stores."""
+    silver = _database(spark, work_dir, "silver")
+    load_site_usage(LoadRequest(Inputs(spark, data_dir).read, silver, "silver_site_usage"))
+    return silver.read("silver_site_usage")
+
+
+def readings_reconciliation(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Account for every bronze reading in the silver table, which is loaded if it is absent."""
+    transformer = _transformer(Inputs(spark, data_dir), work_dir, "bronze_readings")
+    if not transformer.silver.exists("silver_readings"):
+        transformer.run_loader("silver_readings", "load_readings")
+    deliveries = Inputs(spark, data_dir).read("bronze_readings")
+    return reconcile_readings(deliveries, transformer.silver.read("silver_readings"))
+
+
 def bronze_status_ingest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

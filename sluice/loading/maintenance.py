@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sluice.control.status_log import REPORT_ORDER
 from sluice.functions.status import COMPLETED, FAILED, RUNNING, has_status
 from sluice.functions.times import utc_day
+from sluice.operators.day_sets import pack_days, unpack_days
 from sluice.operators.joins import lookup, union_all
 from sluice.sources.database import Database
 from sluice.sources.parquet import ParquetTable, replace_partitions
@@ -33,16 +34,24 @@ def upsert_current_status(database: Database, table: str, reports: DataFrame) ->
     merged = candidates.groupBy("table_name").agg(
         F.greatest(old, new).alias("latest"), action.alias("merge_action")
     )
-    fields = (f"latest.{name}" for name in ("load_status", "start_time", "end_time", "error_message"))
-    database.replace(table, merged.select("table_name", *fields, "merge_action"))
+    fields = ("load_status", "start_time", "end_time", "error_message")
+    latest = (F.col("latest")[name].alias(name) for name in fields)
+    database.replace(table, merged.select("table_name", *latest, "merge_action"))
 
 
 def compacted(logs: DataFrame) -> DataFrame:
     """Both layers' logs without repeats, and without 'Running' rows of loads that have ended."""
     load = ["table_name", "layer", "start_time"]
-    ended = logs.where(has_status(COMPLETED, FAILED)).select(*load).distinct()
-    still_running = lookup(logs.where(has_status(RUNNING)).distinct(), ended, load, "left_anti")
-    return logs.where(~has_status(RUNNING)).distinct().unionByName(still_running)
+    is_announcement = has_status(RUNNING) & F.isnotnull("start_time")
+    # Nearly all loads end, so the ones that have not are the small side to join with.
+    unfinished = (
+        logs.where(is_announcement | has_status(COMPLETED, FAILED))
+        .groupBy(*load)
+        .agg(F.bool_and(is_announcement).alias("is_unfinished"))
+        .where("is_unfinished")
+    )
+    still_running = lookup(logs.where(is_announcement), unfinished, load, "left_semi")
+    return logs.where(~is_announcement).unionByName(still_running).distinct()
 
 
 def compact_logs(logs: DataFrame, path: str) -> DataFrame:
@@ -55,9 +64,9 @@ def compact_logs(logs: DataFrame, path: str) -> DataFrame:
     replace_partitions(compacted(dated), path, _FOLDERS, ["table_name", "start_time"])
 
     stored = ParquetTable(logs.sparkSession, path, dated.schema).read()
-    before = dated.groupBy(*_FOLDERS).agg(F.count("*").alias("rows_before"))
-    after = stored.groupBy(*_FOLDERS).agg(
-        F.count("*").alias("rows_after"), F.count_distinct("table_name").alias("table_count")
+    tables = unpack_days(pack_days(stored, "load_day", "layer", "table_name"), "load_day")
+    counted = {"rows_before": dated, "rows_after": stored, "table_count": tables}
+    counts = union_all(
+        rows.groupBy(*_FOLDERS).agg(F.count("*").alias(name)) for name, rows in counted.items()
     )
-    same_folder = [before[name].eqNullSafe(after[name]) for name in _FOLDERS]
-    return before.join(after, same_folder).select(before["*"], "rows_after", "table_count")
+    return counts.groupBy(*_FOLDERS).agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in counted))

@@ -85,6 +85,30 @@ NAMED_LOAD_METERS = """
     FROM bronze_meters WHERE meter_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY change_id DESC) = 1"""
 
+NAMED_LOAD_SITE_USAGE = f"""
+    WITH placed AS (
+        SELECT read_at, kwh, site, tariff
+        FROM ({NAMED_LOAD_READINGS}) r
+        LEFT JOIN bronze_meters m ON m.meter_id = r.meter_id AND changed_at <= read_at
+        QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY change_id DESC) = 1)
+    SELECT {utc_date("read_at")} AS usage_day, lower(trim(site, ' ')) AS site,
+           lower(trim(tariff, ' ')) AS tariff, count(*) AS readings,
+           sum(kwh)::DECIMAL(22, 3) AS kwh
+    FROM placed GROUP BY 1, 2, 3"""
+
+READINGS_RECONCILIATION = f"""
+    WITH delivered AS (
+        SELECT {utc_date("ingested_at")} AS ingest_day, count(*) AS deliveries,
+               count(*) FILTER (reading_id IS NULL) AS without_id
+        FROM bronze_readings GROUP BY 1)
+    SELECT ingest_day, deliveries, without_id,
+           deliveries - without_id - count(reading_id) AS superseded,
+           count(reading_id) AS stored, 0::BIGINT AS missing,
+           count(reading_id) FILTER (read_at IS NULL) AS stored_without_time,
+           count(reading_id) FILTER (kwh IS NULL) AS stored_without_kwh
+    FROM delivered LEFT JOIN ({NAMED_LOAD_READINGS}) ON {utc_date("ingested_at")} = ingest_day
+    GROUP BY ingest_day, deliveries, without_id"""
+
 MESSAGES = f"""
     bodies AS (
         SELECT DISTINCT message_id, sent_at,

@@ -2,15 +2,15 @@
 
 On a logarithmic scale, run time is the table's own level plus a calendar effect that all tables
 share: the day of the week, and growth over time. The calendar effect is a regression within
-tables, so it is not confused by which tables happen to run on which days.
+tables, so it is not confused by which tables happen to run on which days. It needs only
+sums per table and per day, so one aggregation of the log trains the whole model.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +26,11 @@ PRIOR_LOADS = 0.2
 # Growth is followed for this many days on either side of the training cut, and is flat beyond.
 TREND_DAYS = 180
 
+# Keeps the regression solvable when the history is too short to show some calendar effect.
+RIDGE = 0.01
 
-def _exact_sum(value: Column) -> Column:
-    """A sum that does not depend on the order of the rows."""
-    return F.sum(value.cast("decimal(28,9)")).cast("double")
+# Multiples of a power of two add up without rounding, whatever the order of the rows.
+_STEP = 2.0**-16
 
 
 def _calendar(day: Column, train_before: datetime) -> list[Column]:
@@ -38,25 +39,28 @@ def _calendar(day: Column, train_before: datetime) -> list[Column]:
     return [trend, *((F.weekday(day) == weekday).cast("double") for weekday in range(1, 7))]
 
 
-def _calendar_weights(days: DataFrame, features: list[Column]) -> list[float]:
-    """Regress log run time on ``features``, both measured from their mean within each table."""
-    values = [F.col("log_time"), *features]
-    means = days.groupBy("table_name").agg(
-        F.array(*(F.sum(value * F.col("loads")) / F.sum("loads") for value in values)).alias("mean"),
-        F.count("*").alias("days"),
-    )
-    label, *centred = (value - F.col("mean")[n] for n, value in enumerate(values))
-    examples = materialize(
-        lookup(days, means.where(F.col("days") > 1), "table_name").select(
-            label.alias("label"), array_to_vector(F.array(*centred)).alias("features"), "loads"
-        )
-    )
-    if examples.where(F.abs("label") > 1e-6).isEmpty():
-        return [0.0] * len(features)
-    regression = LinearRegression(
-        weightCol="loads", solver="normal", regParam=1e-6, fitIntercept=False, standardization=False
+def _totals(loads: DataFrame, values: list[Column]) -> DataFrame:
+    """The ``loads`` and the ``sums`` of ``values``: per table, and with a null table per day."""
+    sums = (F.sum(F.rint(value / _STEP) * _STEP) for value in values)
+    groups = loads.groupingSets([["table_name"], ["load_day"]], "table_name", "load_day")
+    return groups.agg(F.count("*").alias("loads"), F.array(*sums).alias("sums"))
+
+
+def _calendar_weights(totals: DataFrame, features: int) -> np.ndarray:
+    """Regress the last of the summed values on the ``features`` before it, within tables.
+
+    Features are constant within a day, so the days' totals give the products over all loads. The
+    tables' totals give the part of them that lies between tables, which is taken off.
+    """
+    sums = F.col("sums")
+    weight = F.when(F.isnull("table_name"), 1).otherwise(-1) / F.col("loads")
+    products = (
+        F.zeroifnull(F.sum(sums[row] * sums[column] * weight))
+        for row in range(features)
+        for column in range(features + 1)
     )
-    return list(regression.fit(examples).coefficients)
+    equations = np.reshape(totals.select(*products).first(), (features, features + 1))
+    return np.linalg.solve(equations[:, :-1] + RIDGE * np.eye(features), equations[:, -1])
 
 
 def predicted_run_times(status: DataFrame, train_before: datetime) -> DataFrame:
@@ -64,27 +68,19 @@ def predicted_run_times(status: DataFrame, train_before: datetime) -> DataFrame:
 
     A table without training loads gets the level of the average table.
     """
-    loads = timed_loads(status).withColumns(
-        {"day": utc_day("start_time"), "actual_seconds": F.col("duration") / SECOND}
-    )
-    is_training = F.col("start_time") < train_before
-    days = materialize(
-        loads.where(is_training)
-        .groupBy("table_name", "day")
-        .agg(
-            F.count("*").alias("loads"),
-            (_exact_sum(F.log1p("actual_seconds")) / F.count("*")).alias("log_time"),
-        )
-    )
-    features = _calendar(F.col("day"), train_before)
-    calendar_effect = weighted_sum(_calendar_weights(days, features), features)
-
-    levels = days.groupBy("table_name").agg(
-        _exact_sum((F.col("log_time") - calendar_effect) * F.col("loads")).alias("level_sum"),
-        F.sum("loads").alias("loads"),
-    )
-    average = _exact_sum(F.col("level_sum") / F.col("loads")) / F.count("*")
-    prior = levels.select(average).first()[0] or 0.0
+    loads = timed_loads(status).withColumn("actual_seconds", F.col("duration") / SECOND)
+    is_training, day = F.col("start_time") < train_before, utc_day("start_time")
+    features = _calendar(day, train_before)
+    training = loads.where(is_training).withColumn("load_day", day)
+    totals = materialize(_totals(training, [*features, F.log1p("actual_seconds")]))
+    weights = _calendar_weights(totals, len(features))
+    calendar_effect = weighted_sum(weights, features)
+
+    *feature_sums, log_time_sum = (F.col("sums")[n] for n in range(len(features) + 1))
+    level_sum = (log_time_sum - weighted_sum(weights, feature_sums)).alias("level_sum")
+    levels = totals.where(F.isnotnull("table_name")).select("table_name", "loads", level_sum)
+    average = F.avg((F.col("level_sum") / F.col("loads")).cast("decimal(18,9)"))
+    prior = float(levels.select(average).first()[0] or 0)
     level = (F.col("level_sum") + PRIOR_LOADS * prior) / (F.col("loads") + PRIOR_LOADS)
     return (
         lookup(loads.where(~is_training), levels, "table_name", "left")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.defaults import AS_OF
-from sluice.monitoring import durations, failures, summaries, timeline
+from sluice.monitoring import durations, failures, service_levels, summaries, timeline
 from sluice.sources.inputs import Inputs
 
 
@@ -70,3 +70,14 @@ def overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_concurrency_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each hour's greatest number of simultaneous loads, for sizing the cluster."""
     return timeline.hourly_peaks(Inputs(spark, data_dir).logs)
+
+
+def source_availability(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Measure the share of the time in which each source's latest result was a success."""
+    return service_levels.availability(Inputs(spark, data_dir).bronze_status, as_of)
+
+
+def silver_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Measure how many bronze loads each target has yet to take in, and how long they wait."""
+    tables = Inputs(spark, data_dir)
+    return service_levels.freshness(tables.dependencies, tables.bronze_status, tables.audit, as_of)

@@ -1,6 +1,6 @@
 """The monitoring jobs' exact results, stated in plain DuckDB SQL for the tests to compare with."""
 
-from sluice.control.sql import LOGS, TIMED, utc_date
+from sluice.control.sql import LOGS, SOURCES, TIMED, utc_date
 
 _AS_OF = "TIMESTAMPTZ '2025-05-01 00:00:00+00'"
 
@@ -127,3 +127,34 @@ LOAD_CONCURRENCY_PEAKS = f"""
            count(*) AS loads_started, max(active)::BIGINT AS peak_active,
            first(moment ORDER BY active DESC, moment) AS peak_at
     FROM moments WHERE step = 1 GROUP BY layer, hour_start"""
+
+SOURCE_AVAILABILITY = f"""
+    WITH states AS (
+        SELECT table_name, end_time, max(load_status) IS DISTINCT FROM 'Completed' AS down
+        FROM bronze_load_status WHERE end_time < {_AS_OF} GROUP BY ALL),
+    spans AS (
+        SELECT *, lag(down, 1, false) OVER w AS was_down,
+               epoch_us(lead(end_time, 1, {_AS_OF}) OVER w) - epoch_us(end_time) AS micros
+        FROM states WINDOW w AS (PARTITION BY table_name ORDER BY end_time))
+    SELECT table_name AS bronze_table, min(end_time) AS first_result,
+           count(*) FILTER (down AND NOT was_down) AS outages,
+           sum(if(down, micros, 0)) / 1e6 AS down_seconds,
+           sum(if(down, 0, micros)) / sum(micros) AS availability,
+           arg_max(down, end_time) AS is_down
+    FROM spans GROUP BY table_name"""
+
+SILVER_FRESHNESS = f"""
+    WITH {SOURCES},
+    successes AS (
+        SELECT table_name AS silver_table_name, max(start_time) AS last_success
+        FROM silver_load_status WHERE load_status = 'Completed' AND start_time <= {_AS_OF}
+        GROUP BY ALL),
+    loads AS (
+        SELECT DISTINCT table_name, end_time
+        FROM bronze_load_status WHERE load_status = 'Completed' AND end_time <= {_AS_OF})
+    SELECT silver_table_name, last_success, count(DISTINCT table_name) AS changed_sources,
+           count(end_time) AS pending_loads,
+           coalesce(epoch_us({_AS_OF}) - epoch_us(min(end_time)), 0) / 1e6 AS lag_seconds
+    FROM sources LEFT JOIN successes USING (silver_table_name)
+    LEFT JOIN loads ON table_name = bronze_table AND end_time > coalesce(last_success, '-infinity')
+    GROUP BY silver_table_name, last_success"""

@@ -10,7 +10,9 @@ from sluice.control.status_log import distinct_reports
 from sluice.functions.status import COMPLETED, FAILED, GATE_MESSAGE, has_status
 from sluice.functions.text import folded, is_blank
 from sluice.functions.times import utc_day, utc_week
+from sluice.operators.day_sets import pack_days, unpack_days
 from sluice.operators.joins import lookup, union_all
+from sluice.scratch import materialize
 
 UNOWNED = "(unowned)"
 
@@ -19,31 +21,47 @@ HLL_LG_REGISTERS = 14
 
 
 def daily_summary(logs: DataFrame) -> DataFrame:
-    """Distinct reports, results and tables at the ``grain`` of 'day', 'layer' and 'all'."""
-    per_table = (
-        distinct_reports(logs)
-        .groupBy("layer", utc_day("start_time").alias("load_day"), "table_name")
-        .agg(
-            F.count("*").alias("reports"),
-            F.count_if(has_status(COMPLETED)).alias("completed"),
-            F.count_if(has_status(FAILED)).alias("failed"),
-        )
+    """Distinct reports, results and tables at the ``grain`` of 'day', 'layer' and 'all'.
+
+    Reports add up from days to totals, and tables do not. Counting the two apart keeps the rollup
+    from tripling every row of the log.
+    """
+    dated = logs.withColumn("load_day", utc_day("start_time"))
+    counts = ["reports", "completed", "failed", "table_count"]
+    return (
+        union_all([_report_counts(dated), _table_counts(dated)])
+        .groupBy("grain", "layer", "load_day")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+        .withColumn("failure_rate", F.try_divide("failed", F.col("completed") + F.col("failed")))
     )
-    counts = ["reports", "completed", "failed"]
-    # A rollup of nothing has no total, so a row of zeros keeps it there for empty logs.
-    zeros = logs.sparkSession.range(0, 1, 1, 1).select(*(F.lit(0).alias(name) for name in counts))
+
+
+def _report_counts(logs: DataFrame) -> DataFrame:
+    counts = {
+        "reports": F.count("*"),
+        "completed": F.count_if(has_status(COMPLETED)),
+        "failed": F.count_if(has_status(FAILED)),
+    }
     grain = F.get(F.lit(["day", "layer", "all"]), F.bit_count(F.grouping_id()))
     return (
-        union_all([per_table, zeros])
+        distinct_reports(logs)
+        .groupBy("layer", "load_day")
+        .agg(*(count.alias(name) for name, count in counts.items()))
         .rollup("layer", "load_day")
-        .agg(
-            grain.alias("grain"),
-            *(F.sum(name).alias(name) for name in counts),
-            F.count_distinct("table_name").alias("table_count"),
-        )
-        .where(F.isnotnull("layer") | (F.col("grain") == "all"))
-        .select("grain", "layer", "load_day", *counts, "table_count")
-        .withColumn("failure_rate", F.try_divide("failed", F.col("completed") + F.col("failed")))
+        .agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in counts))
+    )
+
+
+def _table_counts(logs: DataFrame) -> DataFrame:
+    active = materialize(pack_days(logs, "load_day", "layer", "table_name"))
+    grains = {
+        "day": unpack_days(active, "load_day").groupBy("layer", "load_day"),
+        "layer": active.select("layer", "table_name").distinct().groupBy("layer"),
+        "all": active.select("table_name").distinct().groupBy(),
+    }
+    return union_all(
+        tables.agg(F.lit(grain).alias("grain"), F.count("*").alias("table_count"))
+        for grain, tables in grains.items()
     )
 
 

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from sluice.control.status_log import busy_intervals
 from sluice.functions.status import RUNNING, has_status
 from sluice.functions.times import HOUR, MINUTE, SECOND, micros_between, period_start, whole_units
-from sluice.operators.aggregates import exact_percentiles
-from sluice.operators.measures import following, running_sum
-from sluice.operators.ordered import SlicedWindows, Windows, per_key
-from sluice.scratch import materialize
+from sluice.operators.measures import following, row_number, running_sum, total
+from sluice.operators.ordered import Windows, per_key
 
 
 def _boundaries(intervals: DataFrame) -> DataFrame:
@@ -54,30 +52,35 @@ def unusual_silences(
     The time from a source's last start to ``as_of`` counts too, with a null ``gap_end``. The gate
     cannot see any of this, because a load that never starts leaves no failed report.
     """
+    gap = F.col("gap")
+    is_median = F.col("rank") == whole_units(F.col("starts"), 2)
+
+    def long_and_median_gaps(starts: DataFrame, windows: Windows) -> DataFrame:
+        gaps = windows.scan(starts.distinct(), ["gap_start"], gap_end=following(F.col("gap_start")))
+        lengths = {
+            "gap": micros_between("gap_start", F.coalesce("gap_end", F.lit(as_of))),
+            "is_open": F.isnull("gap_end"),
+        }
+        # The open gap ranks last, so the median of the others is at half the number of starts.
+        ranked = windows.scan(
+            gaps.withColumns(lengths), ["is_open", "gap"], rank=row_number(), starts=total(F.lit(1))
+        )
+        return ranked.where((F.col("starts") > min_gaps) & (is_median | (gap >= min_silence)))
 
-    def long_gaps(starts: DataFrame, windows: Windows) -> DataFrame:
-        gaps = windows.scan(
-            starts.distinct(), ["gap_start"], gap_end=following(F.col("gap_start"))
-        ).withColumn("gap", micros_between("gap_start", F.coalesce("gap_end", F.lit(as_of))))
-        rhythms = exact_percentiles(
-            gaps.where(F.isnotnull("gap_end")),
-            windows,
-            "gap",
-            {"usual": 50},
-            others=[F.sum("frequency").alias("gaps")],
-        ).where(F.col("gaps") >= min_gaps)
+    def with_usual(starts: DataFrame, windows: Windows) -> DataFrame:
         # Gaps do not overlap, so the calendar limits how many long ones a source brings here.
-        return gaps.where(F.col("gap") >= min_silence).join(rhythms, "table_name")
+        usual = F.max(F.when(is_median, gap)).over(Window.partitionBy("table_name"))
+        return long_and_median_gaps(starts, windows).withColumn("usual", usual)
 
-    starts = status.select("table_name", F.col("start_time").alias("gap_start")).dropna()
+    starts = status.select("table_name", F.col("start_time").alias("gap_start"))
     return (
-        per_key(starts, ["table_name"], long_gaps)
-        .where(F.col("gap") > factor * F.col("usual"))
+        per_key(starts.where(F.isnotnull("gap_start")), ["table_name"], with_usual)
+        .where((gap >= min_silence) & (gap > factor * F.col("usual")))
         .select(
             "table_name",
             "gap_start",
             "gap_end",
-            (F.col("gap") / SECOND).alias("gap_seconds"),
+            (gap / SECOND).alias("gap_seconds"),
             (F.col("usual") / SECOND).alias("usual_seconds"),
         )
     )
@@ -111,7 +114,8 @@ def hourly_peaks(logs: DataFrame) -> DataFrame:
     """Per layer and UTC hour, the most loads active at any of that hour's starts, and when.
 
     The count of active loads is followed within each minute, which has a fixed number of
-    instants at most. Only one row per minute then takes part in the count along the whole log.
+    instants at most. Only one row per minute then takes part in the count along the whole log, so
+    that window is bounded by the calendar and not by the number of loads.
     """
     starts, change = F.col("starts"), F.col("change")
     instants = (
@@ -134,9 +138,9 @@ def hourly_peaks(logs: DataFrame) -> DataFrame:
     )
     active = F.col("closing") - change + F.col("top.rise")
     peak = F.max(F.struct(active.alias("active"), "top.earliness"))
+    in_layer = Window.partitionBy("layer").orderBy("minute")
     return (
-        SlicedWindows("layer")
-        .scan(materialize(minutes), ["minute"], closing=running_sum(change))
+        minutes.withColumn("closing", F.sum(change).over(in_layer))
         .where(starts > 0)
         .groupBy("layer", period_start("minute", HOUR).alias("hour_start"))
         .agg(

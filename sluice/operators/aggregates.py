@@ -29,11 +29,10 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per key of ``windows``, the nearest-rank percentiles of ``value``, named as in ``percents``.
 
-    Spark's own exact percentile holds all values of a key in one buffer; this ranks a
-    histogram instead. ``others`` are further aggregates over that histogram, which has the
-    columns ``value`` and ``frequency``.
+    Spark's own exact percentile holds all values of a key in one buffer; this ranks them by
+    sorting instead. ``others`` are further aggregates over the columns ``value`` and ``frequency``.
     """
-    histogram = rows.groupBy(*windows.keys, value).agg(F.count("*").alias("frequency"))
+    histogram = windows.tally(rows.select(*windows.keys, value))
     frequency = F.col("frequency")
     ranked = windows.scan(histogram, [value], _rank=running_sum(frequency), _count=total(frequency))
     picks = [

@@ -39,11 +39,11 @@ class Trailing(Measure):
 
 
 def _add(own: Column, carried: Column) -> Column:
-    return own + F.coalesce(carried, F.lit(0))
+    return F.coalesce(own + carried, own, carried)
 
 
 def running_sum(value: Column) -> Measure:
-    """The sum of a non-null ``value`` up to and including the row."""
+    """The sum of the non-null ``value`` up to and including the row."""
     return Carried(
         within=lambda rows: F.sum(value).over(rows.rowsBetween(_FIRST, 0)),
         summary=lambda _: F.sum(value),

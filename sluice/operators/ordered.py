@@ -33,10 +33,14 @@ class Windows:
     def scan(self, rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
         """Add one column per measure, computed per key in ascending ``order``.
 
-        Keys must not be null, and ``order`` must tell the rows of a key apart.
+        Keys must not be null. Rows that ``order`` does not tell apart come in any order.
         """
         return _apply(rows, self.keys, order, measures)
 
+    def tally(self, rows: DataFrame) -> DataFrame:
+        """Make rows that may repeat fit for a scan; each then stands for ``frequency`` rows."""
+        return rows.withColumn("frequency", F.lit(1))
+
 
 class SlicedWindows(Windows):
     """Windows over ``keys`` of any size; without keys, over all rows.
@@ -53,6 +57,10 @@ class SlicedWindows(Windows):
         numbered = self._in_slices(rows, order, {**carried, "_position": row_number()})
         return self._in_blocks(numbered, trailing).select(*rows.columns, *measures)
 
+    def tally(self, rows: DataFrame) -> DataFrame:
+        # No cut can fall between equal rows, so they have to become one.
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("frequency"))
+
     def _in_slices(
         self, rows: DataFrame, order: Sequence[str], measures: Mapping[str, Carried]
     ) -> DataFrame:

@@ -6,12 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.joins import lookup
+from sluice.scratch import write_out
+from sluice.session import shuffle_partitions
 
 
 def _key(position: Column, rest: Column) -> Column:
     return F.struct(position.alias("cut"), rest.alias("rest"))
 
 
+def _at_each_position(words: DataFrame, beyond_end: int = 0) -> DataFrame:
+    # Spark sizes tasks by their input, which here is a small part of what they produce.
+    spread = words.repartition(shuffle_partitions(words.sparkSession), "word")
+    positions = F.sequence(F.lit(0), F.length("word") + beyond_end)
+    return spread.withColumn("position", F.explode(positions))
+
+
 def nearest_words(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """For each ``wanted`` word, the closest of the ``known`` (word, label) within one edit.
 
@@ -22,24 +31,26 @@ def nearest_words(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """
     word, position = F.col("word"), F.col("position")
     shortened = F.concat(F.left(word, position - 1), F.substr(word, position + 1))
-    index = (
-        known.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(word))))
-        .groupBy(position.alias("cut"), shortened.alias("rest"))
-        .agg(F.min("label").alias("label"))
-    )
-
     replaced = _key(position, shortened)
     inserted = _key(position, word)
     deleted = _key(F.lit(0), shortened)
-    probes = wanted.select(
-        word, F.explode(F.sequence(F.lit(0), F.length(word) + 1)).alias("position")
-    ).select(
-        word,
-        F.least(position, F.lit(1)).alias("distance"),
-        F.inline(F.array(replaced, inserted, deleted)),
+    probes = write_out(
+        _at_each_position(wanted, beyond_end=1).select(
+            word,
+            F.least(position, F.lit(1)).alias("distance"),
+            F.inline(F.array(replaced, inserted, deleted)),
+        )
+    )
+
+    key = ["cut", "rest"]
+    entries = _at_each_position(known).select("label", F.inline(F.array(replaced)))
+    index = (
+        lookup(entries, probes.select(*key).distinct(), key, "left_semi")
+        .groupBy(*key)
+        .agg(F.min("label").alias("label"))
     )
     return (
-        lookup(probes, index, ["cut", "rest"])
+        lookup(probes, index, key)
         .groupBy("word")
         .agg(F.min(F.struct("distance", "label")).alias("best"))
         .select("word", "best.*")

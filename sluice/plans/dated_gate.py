@@ -1,4 +1,4 @@
-"""The gate at a point in time: for a requested day, for past days, and for past loads."""
+"""The gate at a point in time: for a requested day, and for each day of a past period."""
 
 from __future__ import annotations
 
@@ -12,9 +12,7 @@ from sluice.control.status_log import first_completions
 from sluice.functions.status import COMPLETED, has_status
 from sluice.functions.times import utc_day
 from sluice.operators.aggregates import greatest_row
-from sluice.operators.joins import lookup, union_all
-from sluice.operators.measures import running_max
-from sluice.operators.ordered import Windows, per_key
+from sluice.operators.joins import lookup
 
 MAX_BACKFILL_DAYS = 62
 
@@ -84,43 +82,3 @@ def ready_days(
             F.date_add(F.lit(first_day), F.array_max("offsets")).alias("last_ready_day"),
         )
     )
-
-
-def replay_completed_loads(
-    audit: DataFrame, dependencies: DataFrame, status: DataFrame
-) -> DataFrame:
-    """Per completed silver load, the state that its sources were in when it started.
-
-    This is an as-of join done by sorting: the questions are merged into each source's reports,
-    and each takes the last report before it. Reports and loads are never paired up.
-    """
-    loads = (
-        audit.where(has_status(COMPLETED) & F.isnotnull("start_time"))
-        .select(F.col("table_name").alias("silver_table_name"), F.col("start_time").alias("time"))
-        .distinct()
-    )
-    questions = lookup(loads, target_sources(dependencies), "silver_table_name")
-    reports = status.where(F.isnotnull("end_time")).select(
-        F.col("table_name").alias("bronze_table"), F.col("end_time").alias("time"), "load_status"
-    )
-    answers = per_key(union_all([reports, questions]), ["bronze_table"], _answer_questions)
-    sources, completed = F.count("*"), F.count_if(F.col("state.load_status") == COMPLETED)
-    return answers.groupBy(
-        F.col("silver_table_name").alias("table_name"), F.col("time").alias("start_time")
-    ).agg(
-        sources.alias("sources"),
-        completed.alias("completed_sources"),
-        F.count_if(F.isnull("state")).alias("unreported_sources"),
-        (sources == completed).alias("was_ready"),
-    )
-
-
-def _answer_questions(events: DataFrame, windows: Windows) -> DataFrame:
-    """The questions, each with the ``state`` of the greatest report up to its time."""
-    is_report = F.isnull("silver_table_name")
-    # Nulls sort first, so a report comes before the questions of the same instant.
-    return windows.scan(
-        events.distinct(),
-        ["time", "silver_table_name", "load_status"],
-        state=running_max(F.when(is_report, F.struct("time", "load_status"))),
-    ).where(~is_report)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice.control.dependencies import list_elements
 from sluice.defaults import AS_OF
 from sluice.functions.status import COMPLETED, FAILED
-from sluice.plans import actions, dated_gate, gate, strict_gate, worklist
+from sluice.plans import actions, dated_gate, gate, replay, strict_gate, worklist
 from sluice.scratch import job_folder
 from sluice.sources.database import Database
 from sluice.sources.inputs import Inputs
@@ -130,9 +130,7 @@ def readiness_backfill(
 def audit_gate_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for every completed silver load whether its sources were ready when it began."""
     tables = Inputs(spark, data_dir)
-    return dated_gate.replay_completed_loads(
-        tables.audit, tables.dependencies, tables.bronze_status
-    )
+    return replay.replay_completed_loads(tables.audit, tables.dependencies, tables.bronze_status)
 
 
 def transformation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

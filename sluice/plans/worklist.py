@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.control.config import REFRESH_HOURS
 from sluice.control.dependencies import target_sources
 from sluice.control.status_log import last_completed
 from sluice.functions.status import FAILED, has_status
@@ -17,9 +18,6 @@ from sluice.operators.measures import row_number, running_sum, total
 from sluice.operators.ordered import SlicedWindows
 from sluice.plans.gate import readiness
 
-# Hours between two refreshes, by the config's refresh frequency.
-REFRESH_HOURS = {"hourly": 1, "daily": 24, "weekly": 168, "monthly": 720}
-
 
 def entries(dependencies: DataFrame) -> DataFrame:
     """The full worklist: one entry per dependency row, so a target can come several times."""

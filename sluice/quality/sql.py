@@ -63,6 +63,28 @@ SQL_UNDECLARED_SOURCES = f"""
     FROM mentioned ANTI JOIN sources USING (silver_table_name, bronze_table)
     GROUP BY ALL"""
 
+CONFIG_VALIDATION = f"""
+    WITH {CURRENT_CONFIG},
+    last_edits AS (
+        SELECT silver_table_name, max(refresh_frequency) AS frequency, max(owner_team) AS team,
+               count(DISTINCT (transformation_logic_type, transformation_logic)) AS variants
+        FROM (FROM silver_config QUALIFY rank() OVER (
+                  PARTITION BY silver_table_name ORDER BY updated_at DESC NULLS LAST) = 1)
+        GROUP BY ALL),
+    edits AS (
+        SELECT last_edits.*, transformation_logic_type AS kind, transformation_logic AS logic,
+               lower(trim(kind, ' ')) IN ('sql', 'notebook') AS looks_runnable
+        FROM last_edits JOIN current_config USING (silver_table_name))
+    SELECT silver_table_name, 'misspelt_type' AS issue, kind AS found
+    FROM edits WHERE looks_runnable AND kind NOT IN ('SQL', 'Notebook')
+    UNION ALL SELECT silver_table_name, 'unsupported_type', kind FROM edits WHERE NOT looks_runnable
+    UNION ALL SELECT silver_table_name, 'blank_logic', logic FROM edits WHERE trim(logic, ' ') = ''
+    UNION ALL SELECT silver_table_name, 'tied_edits', NULL FROM edits WHERE variants > 1
+    UNION ALL SELECT silver_table_name, 'unknown_frequency', frequency FROM edits
+    WHERE coalesce(lower(trim(frequency, ' ')), '') NOT IN ('hourly', 'daily', 'weekly', 'monthly')
+    UNION ALL SELECT silver_table_name, 'no_owner', team FROM edits
+    WHERE coalesce(trim(team, ' '), '') = ''"""
+
 CONFIG_HISTORY = """
     WITH edits AS (
         SELECT silver_table_name, transformation_logic_type, transformation_logic,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.control.dependencies import listings, target_sources
 from sluice.control.status_log import first_completions
+from sluice.operators.day_sets import pack_days, unpack_days
 from sluice.operators.joins import lookup
 from sluice.plans.gate import gate_from_totals, source_totals
 from sluice.scratch import materialize, write_out
@@ -20,6 +21,17 @@ def _of_affected_targets(listed: DataFrame, changed: DataFrame) -> DataFrame:
     return lookup(listed, hit.select("silver_table_name").distinct(), "silver_table_name")
 
 
+def _complete_days(sources: DataFrame, completions: DataFrame) -> DataFrame:
+    """Per target, the packed days on which every one of its ``sources`` has completed."""
+    return (
+        lookup(sources, pack_days(completions, "load_day", "bronze_table"), "bronze_table")
+        .groupBy("silver_table_name", "sources", "period")
+        .agg(F.bit_and("days").alias("days"), F.count("*").alias("active"))
+        .where((F.col("active") == F.col("sources")) & (F.col("days") != 0))
+        .select("silver_table_name", "period", "days")
+    )
+
+
 class LiveGate(LiveTable):
     """The gate for all targets, equal at any time to the batch gate over the reports so far.
 
@@ -93,18 +105,17 @@ class DailyReleases(LiveTable):
         arrived = materialize(first_completions(batch))
         self._completions.merge(arrived, batch_id, F.min("completed_at").alias("completed_at"))
 
+        completions = self._completions.read(near=arrived)
+        affected = materialize(_of_affected_targets(self._sources, arrived))
+        released = lookup(affected, _complete_days(affected, completions), "silver_table_name")
         latest_first = F.struct(-F.unix_micros("completed_at"), "bronze_table")
-        affected = _of_affected_targets(self._sources, arrived)
         releases = (
-            lookup(affected, self._completions.read(near=arrived), "bronze_table")
+            lookup(unpack_days(released, "load_day"), completions, ["bronze_table", "load_day"])
             .groupBy("silver_table_name", "load_day", "sources")
             .agg(
                 F.max("completed_at").alias("released_at"),
                 F.min(latest_first)["bronze_table"].alias("last_source"),
-                F.count("*").alias("completed"),
             )
-            .where(F.col("completed") == F.col("sources"))
-            .drop("completed")
         )
         self._releases.upsert(materialize(releases), batch_id)
 
