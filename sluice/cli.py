@@ -7,22 +7,22 @@ import inspect
 import logging
 import pkgutil
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
+from sluice.defaults import CONCURRENCY, LOADER_TIMEOUT_SECONDS
 from sluice.loading.audit import AuditLog, with_record_text
 from sluice.loading.control_tables import ControlTables, TableNames, describe, set_up
+from sluice.loading.ingest import StatusIntake
 from sluice.loading.outcomes import LoadFailed
 from sluice.loading.restart import RestartableRun
 from sluice.loading.transformations import Transformer
-from sluice.loading.workflow import Workflow
-from sluice.plans.actions import plan_actions
-from sluice.plans.gate import readiness
-from sluice.plans.worklist import entries, from_lists
+from sluice.loading.workflow import NEEDS, Workflow
+from sluice.plans.worklist import from_lists
 from sluice.registry import AREAS, Job, all_jobs, jobs_of
-from sluice.schemas import with_standard_names
+from sluice.schemas import STATUS_FEED, with_standard_names
 from sluice.session import build_session
 from sluice.sources.database import Database
 
@@ -63,32 +63,49 @@ def _setup(options: argparse.Namespace) -> None:
     _deliver(describe(database, names), options)
 
 
+def _workflow(options: argparse.Namespace, transformer: Transformer | None) -> Workflow:
+    database, names = _control(options)
+    control, audit = ControlTables.read(database, names), AuditLog(database, names.audit)
+    return Workflow(control, audit, transformer, options.concurrency, options.strict)
+
+
+def _worklist(options: argparse.Namespace, workflow: Workflow) -> DataFrame | None:
+    if options.worklist:
+        return from_lists(build_session().read.parquet(options.worklist))
+    return workflow.targets_in_need(options.only) if options.only else None
+
+
+def _transformer(options: argparse.Namespace) -> Transformer:
+    silver = Database(build_session(), options.silver, options.silver_database)
+    loaders = pkgutil.resolve_name(options.loaders)
+    return Transformer(silver, dict(options.bronze), loaders, options.loader_timeout)
+
+
 def _plan(options: argparse.Namespace) -> None:
-    control = ControlTables.read(*_control(options))
-    gate = readiness(control.dependencies, control.bronze_status)
-    _deliver(plan_actions(entries(control.dependencies), gate, control.config), options)
+    workflow = _workflow(options, transformer=None)
+    _deliver(workflow.plan(_worklist(options, workflow)), options)
 
 
 def _run(options: argparse.Namespace) -> None:
-    database, names = _control(options)
-    transformer = None
-    if not options.stubs:
-        silver = Database(database.spark, options.silver, options.silver_database)
-        loaders = pkgutil.resolve_name(options.loaders)
-        transformer = Transformer(silver, dict(options.bronze), loaders)
-    control, audit = ControlTables.read(database, names), AuditLog(database, names.audit)
-    workflow = Workflow(control, audit, transformer, options.concurrency)
-
-    worklist = from_lists(database.spark.read.parquet(options.worklist)) if options.worklist else None
+    if options.target is not None and (options.worklist or options.only):
+        raise SystemExit("--target cannot be combined with --worklist or --only")
+    workflow = _workflow(options, None if options.stubs else _transformer(options))
     if options.target is not None:
         outcomes = workflow.run_one(options.target)
     elif options.run_id:
-        outcomes = RestartableRun(workflow, options.run_id).attempt(worklist)
+        outcomes = RestartableRun(workflow, options.run_id).attempt(_worklist(options, workflow))
     else:
-        outcomes = workflow.run(worklist)
+        outcomes = workflow.run(_worklist(options, workflow))
     _deliver(outcomes, options)
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    spark = build_session()
+    intake = StatusIntake(spark, options.control)
+    intake.record(spark.read.schema(STATUS_FEED).parquet(options.feed))
+    _deliver(intake.verdicts().groupBy("verdict").count(), options)
+
+
 def _audit(options: argparse.Namespace) -> None:
     database, names = _control(options)
     _deliver(with_record_text(AuditLog(database, names.audit).read()), options)
@@ -133,52 +150,78 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    repeatable = {"type": _assignment, "action": "append", "default": []}
+_ASSIGNMENTS = {"type": _assignment, "action": "append", "default": []}
 
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--out", help="new folder for the whole result; else its start is shown")
 
-    control = argparse.ArgumentParser(add_help=False, parents=[output])
-    control.add_argument("--control", required=True, help="folder of the control database")
-    control.add_argument("--control-database", help="its name in the catalog")
-    roles = ", ".join(vars(TableNames()))
-    control.add_argument("--table", metavar="ROLE=NAME", help=f"rename {roles}", **repeatable)
+def _add_output(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--out", help="new folder for the whole result; else its start is shown")
 
-    parser = argparse.ArgumentParser(prog="sluice", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command, summary: str, *parents) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
-        added.set_defaults(command=command)
-        return added
+def _add_control(command: argparse.ArgumentParser) -> None:
+    roles = ", ".join(vars(TableNames()))
+    command.add_argument("--control", required=True, help="folder of the control database")
+    command.add_argument("--control-database", help="its name in the catalog")
+    command.add_argument("--table", metavar="ROLE=NAME", help=f"rename {roles}", **_ASSIGNMENTS)
+
 
-    setup = add("setup", _setup, "create and fill the control tables", control)
+def _add_content(command: argparse.ArgumentParser) -> None:
     for table in ("--dependencies", "--config", "--bronze-status"):
-        setup.add_argument(table, required=True, metavar="PARQUET", help="this table's content")
+        command.add_argument(table, required=True, metavar="PARQUET", help="this table's content")
+
+
+def _add_feed(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--control", required=True, help="folder of the control database")
+    command.add_argument("--feed", required=True, metavar="PARQUET", help="the raw messages")
 
-    add("plan", _plan, "say what a run would do", control)
 
-    run = add("run", _run, "gate, transform and audit", control)
-    destination = run.add_mutually_exclusive_group(required=True)
+def _add_selection(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--strict", action="store_true", help="gate on the latest reports")
+    targets = command.add_mutually_exclusive_group()
+    targets.add_argument("--worklist", metavar="PARQUET", help="targets from a worklist job")
+    targets.add_argument("--only", choices=NEEDS, help="only the targets that need a load")
+    command.set_defaults(concurrency=CONCURRENCY)
+
+
+def _add_execution(command: argparse.ArgumentParser) -> None:
+    destination = command.add_mutually_exclusive_group(required=True)
     destination.add_argument("--silver", help="folder of the silver database")
     destination.add_argument("--stubs", action="store_true", help="audit without transforming")
-    run.add_argument("--silver-database", help="its name in the catalog")
-    run.add_argument("--bronze", metavar="NAME=PARQUET", help="a bronze table", **repeatable)
-    run.add_argument(
+    command.add_argument("--silver-database", help="its name in the catalog")
+    command.add_argument("--bronze", metavar="NAME=PARQUET", help="a bronze table", **_ASSIGNMENTS)
+    command.add_argument(
         "--loaders", default="sluice.loading.metering:LOADERS", help="MODULE:NAME of the loaders"
     )
-    run.add_argument("--concurrency", type=int, default=2, help="transformations at a time")
-    run.add_argument("--worklist", metavar="PARQUET", help="lists of targets from a worklist job")
-    scope = run.add_mutually_exclusive_group()
+    command.add_argument(
+        "--loader-timeout", type=float, default=LOADER_TIMEOUT_SECONDS, metavar="SECONDS"
+    )
+    command.add_argument("--concurrency", type=int, help="transformations at a time")
+    scope = command.add_mutually_exclusive_group()
     scope.add_argument("--target", help="handle this silver table instead of a worklist")
     scope.add_argument("--run-id", help="skip the targets that this run has completed already")
 
-    add("audit", _audit, "read the audit table", control)
-    add("jobs", _list_jobs, "list the jobs")
 
-    job = add("job", _job, "run one job", output)
-    job.add_argument("name", choices=all_jobs(), metavar="NAME")
-    job.add_argument("--data", required=True, help="folder of the input tables")
-    job.add_argument("--set", metavar="NAME=VALUE", help="a parameter of the job", **repeatable)
+def _add_job(command: argparse.ArgumentParser) -> None:
+    command.add_argument("name", choices=all_jobs(), metavar="NAME")
+    command.add_argument("--data", required=True, help="folder of the input tables")
+    command.add_argument("--set", metavar="NAME=VALUE", help="a job parameter", **_ASSIGNMENTS)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="sluice", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Callable, summary: str, *option_groups: Callable) -> None:
+        added = commands.add_parser(name, help=summary, description=summary)
+        added.set_defaults(command=command)
+        for add_options in option_groups:
+            add_options(added)
+
+    common = (_add_control, _add_output)
+    add("setup", _setup, "create and fill the control tables", *common, _add_content)
+    add("ingest", _ingest, "record loader messages in the status log", _add_feed, _add_output)
+    add("plan", _plan, "say what a run would do", *common, _add_selection)
+    add("run", _run, "gate, transform and audit", *common, _add_selection, _add_execution)
+    add("audit", _audit, "read the audit table", *common)
+    add("jobs", _list_jobs, "list the jobs")
+    add("job", _job, "run one job", _add_job, _add_output)
     return parser

@@ -7,3 +7,6 @@ AS_OF = datetime(2025, 5, 1, tzinfo=timezone.utc)
 
 LOADER_TIMEOUT_SECONDS = 1000
 """How long a named loader may run."""
+
+CONCURRENCY = 2
+"""How many transformations a workflow runs at a time."""

@@ -1,9 +1,8 @@
-"""Column lineage, read from the text of the stored SQL.
+"""Column lineage: which bronze columns feed each column of the targets that SQL builds.
 
-The statements are data here: there are very many, and their tables need not exist where this
-runs, so they are matched with patterns on the executors instead of being analysed one by one.
-That covers a SELECT over joined tables, or a UNION of such, with any expressions. A statement
-with a subquery, a WITH clause or the like is reported as 'unresolved' rather than guessed at.
+A statement and each of its subqueries is a block. Every select item becomes rows that link it to
+the columns it mentions. Links that lead into another block are then joined to that block's links,
+until all of them end at a table.
 """
 
 from __future__ import annotations
@@ -12,191 +11,177 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.control.config import current_statements
+from sluice.lineage import sql_text
+from sluice.operators.joins import union_all
+from sluice.scratch import materialize
+from sluice.session import shuffle_partitions
+
+COLUMNS = [
+    "silver_table_name",
+    "select_position",
+    "silver_column",
+    "source_schema",
+    "source_table",
+    "source_column",
+    "derivation",
+    "is_ambiguous",
+]
 
-# SQL words that can stand in a select list without naming a column.
-_EXPRESSION_WORDS = (
-    "all and as asc between by case current current_date current_timestamp desc distinct div else "
-    "end false following from ignore ilike in is like not null or order over partition preceding "
-    "range rlike row rows then true unbounded when where"
-).split()
-
-# SQL words that can follow a table without being its alias.
-_CLAUSE_WORDS = (
-    "anti cluster cross distribute full group having inner join left limit natural on order right "
-    "semi sort tablesample using where window"
-).split()
-
-_MAX_NESTING = 12
-
-_NAME = r"(?:`[^`]++`|[\p{L}_][\p{L}\p{N}_]*+)"
-_PATH = rf"{_NAME}(?:\.{_NAME})*+"
-_WORD_START = r"(?<![\p{L}\p{N}_.`])"
-_WORD_END = r"(?![\p{L}\p{N}_.`])"
-
-
-def _words(*words: str) -> str:
-    return rf"{_WORD_START}(?i:{'|'.join(words)}){_WORD_END}"
-
-
-def _brackets(depth: int) -> str:
-    """A pattern for balanced parentheses, nested up to ``depth`` deep."""
-    inner = f"|{_brackets(depth - 1)}" if depth > 1 else ""
-    return rf"\((?:[^()`]++|`[^`]*+`{inner})*+\)"
-
-
-_OPAQUE = rf"`[^`]*+`|{_brackets(_MAX_NESTING)}"
-_STRING = r"""(['"])(?:\\.|(?!\2)[^\\])*+\2"""
-_QUOTED_OR_COMMENT = rf"(?s)(`[^`]*+`)|{_STRING}|--[^\n]*+|/\*.*?\*/"
-_SELECT_LIST = rf"{_words('select')}((?:{_OPAQUE}|(?!{_words('from')})[^()`])*+)"
-_ITEM = rf"(?:[^(),`]++|{_OPAQUE})++"
-_ALIASED_TABLE = rf"{_PATH}(?:\s++(?:{_words('as')}\s*+)?+(?!{_words(*_CLAUSE_WORDS)}){_NAME})?+"
-_TABLE_LIST = rf"{_words('from', 'join')}\s*+({_ALIASED_TABLE}(?:\s*+,\s*+{_ALIASED_TABLE})*+)"
-_INSERT_COLUMNS = rf"\A\s*+(?i:insert\s++\w++\s++(?:table\s++)?+){_PATH}\s*+\(([^()]*+)\)"
-_OPERATOR = _words(*(word for word in _EXPRESSION_WORDS if word not in ("end", "null")))
-_ITEM_ALIAS = (
-    rf"(?:{_words('as')}\s*+|(?<=[\p{{L}}\p{{N}}_`)\]'\"])(?<!{_OPERATOR})\s++)"
-    rf"(?!{_words(*_EXPRESSION_WORDS)})({_NAME})\z"
-)
-_NOT_A_COLUMN = (
-    rf"{_words('as')}\s*+\w++(?:<[^()]*>)?|{_words('interval')}[\s'\d-]++\w++"
-    rf"|{_words('nulls')}(?:\s++\w++)?|{_words('date', 'timestamp')}\s*+''"
-    rf"|{_words('extract')}\s*+\(\s*+\w++|{_words(*_EXPRESSION_WORDS)}"
-)
-_COLUMN = rf"{_WORD_START}{_PATH}(?!\s*+\()"
-_STAR = rf"\A(?:{_PATH}\.)?\*\z"
-_UNION = rf"{_words('union')}(?:\s*+{_words('all', 'distinct')})?"
-_BEYOND_PATTERNS = _words("with", "lateral", "pivot", "unpivot", "except", "merge") + "|->"
-
-
-def _find_all(text: Column, pattern: str, group: int = 0) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), group)
-
-
-def _names(text: Column) -> Column:
-    """The identifiers in ``text``, without their backticks."""
-    return F.transform(_find_all(text, _NAME), lambda name: F.btrim(name, F.lit("`")))
-
-
-def _last(values: Column) -> Column:
-    return F.try_element_at(values, F.lit(-1))
-
-
-def _tables(text: Column) -> Column:
-    """(schema, table, alias) for each table after a FROM or JOIN."""
-
-    def described(mention: Column) -> Column:
-        path = _names(F.regexp_extract(mention, _PATH, 0))
-        return F.struct(
-            F.lower(F.try_element_at(path, F.lit(-2))).alias("schema"),
-            _last(path).alias("table"),
-            F.lower(_last(_names(mention))).alias("alias"),
-        )
-
-    listed = F.array_join(_find_all(text, _TABLE_LIST, 1), ",")
-    return F.transform(_find_all(listed, _ALIASED_TABLE), described)
-
-
-def _items(select: Column) -> Column:
-    """The expressions of a select list, split at the commas outside parentheses."""
-    listed = F.regexp_extract(select, _SELECT_LIST, 1)
-    edges = rf"\A\s*+(?:{_words('distinct', 'all')}\s*+)?|[\s;]++\z"
-    return F.transform(_find_all(listed, _ITEM), lambda item: F.regexp_replace(item, edges, ""))
-
-
-def _output_name(item: Column) -> Column:
-    """An item's alias, or the name of a bare column; null for an expression without alias."""
-    bare = F.when(item.rlike(rf"\A{_PATH}\z"), item)
-    return _last(_names(F.coalesce(bare, F.regexp_extract(item, _ITEM_ALIAS, 1))))
 
+def column_lineage(config: DataFrame) -> DataFrame:
+    """One row per select item of a target's current statement and source column that feeds it.
 
-def _is_plain_select(select: Column) -> Column:
-    has_one_list = F.regexp_count(select, F.lit(_words("select"))) == 1
-    return has_one_list & select.rlike(rf"{_SELECT_LIST}(?:{_words('from')}|\z)")
+    ``derivation`` is 'copy', 'expression', 'constant' (no source column) or 'star' (all columns of
+    the table). A column without a qualifier in a join is listed under each table that could have
+    it, with ``is_ambiguous`` set. A statement with MERGE, PIVOT, a lambda or the like is not
+    guessed at: its rows are 'unresolved' and name only the tables.
+    """
+    # Matching costs far more than the size of the text suggests, so all partitions are kept.
+    texts = (
+        current_statements(config)
+        .select("silver_table_name", sql_text.bare("statement").alias("text"))
+        .repartition(shuffle_partitions(config.sparkSession), "silver_table_name")
+    )
+    is_plain = F.forall(F.flatten("blocks.selects"), sql_text.is_plain)
+    statements = materialize(
+        texts.withColumn("blocks", sql_text.blocks(F.col("text"))).withColumn("is_plain", is_plain)
+    )
+    links = materialize(_links(_select_items(statements.where("is_plain"))))
+    unresolved = _tables_only(statements.where("NOT is_plain"))
+    return union_all([_follow(links), unresolved]).select(*COLUMNS).distinct()
+
+
+def _tables_only(statements: DataFrame) -> DataFrame:
+    return statements.withColumn("source", F.explode_outer(sql_text.tables(F.col("text")))).select(
+        "silver_table_name",
+        F.col("source.schema").alias("source_schema"),
+        F.col("source.table").alias("source_table"),
+        F.lit("unresolved").alias("derivation"),
+        F.lit(True).alias("is_ambiguous"),
+    )
 
 
 def _select_items(statements: DataFrame) -> DataFrame:
-    """One row per select item: its place, its silver name, its expression and the tables."""
-    inserted = _names(F.regexp_extract("text", _INSERT_COLUMNS, 1))
-    # In a UNION the first SELECT names the columns.
-    names = F.when(F.size(inserted) > 0, inserted).otherwise(
-        F.transform(_items(F.col("selects")[0]), _output_name)
+    """One row per select item of each block: its place, its name, its expression, the tables."""
+    select, name = F.col("select"), F.get("names", "offset")
+    defined = F.flatten(F.transform(F.flatten("blocks.selects"), sql_text.named_blocks))
+    tables = F.transform(
+        sql_text.tables(sql_text.without_items(select)),
+        lambda table: table.withField("block", _block_of(table)),
     )
-    branch = F.col("branch")
     return (
-        statements.select("silver_table_name", names.alias("names"), "selects")
-        .select("silver_table_name", "names", F.explode("selects").alias("branch"))
-        .withColumn("tables", _tables(F.regexp_replace(branch, _SELECT_LIST, " ")))
-        .select("*", F.posexplode(_items(branch)).alias("offset", "item"))
+        statements.select("silver_table_name", "blocks", defined.alias("defined"))
+        .select("silver_table_name", "defined", F.posexplode("blocks").alias("place", "block"))
+        # In a UNION the first SELECT names the columns.
+        .withColumn("names", sql_text.output_names(F.col("block.selects")[0]))
+        .withColumn("select", F.explode("block.selects"))
+        .withColumn("tables", tables)
+        .select("*", F.posexplode(sql_text.items(select)).alias("offset", "item"))
         .select(
             "silver_table_name",
+            F.when(F.col("place") > 0, F.col("block.number")).alias("block"),
             (F.col("offset") + 1).alias("select_position"),
-            F.get("names", "offset").alias("silver_column"),
-            F.trim(F.regexp_replace("item", _ITEM_ALIAS, "")).alias("expression"),
+            name.alias("silver_column"),
+            sql_text.without_alias("item").alias("expression"),
+            F.when(name == "*", F.transform("names", lambda n: F.lower(n))).alias("beside_star"),
             "tables",
         )
     )
 
 
-def _resolve(items: DataFrame) -> DataFrame:
+def _block_of(table: Column) -> Column:
+    """The block that a table stands for: a subquery, or the last WITH definition of its name."""
+    visible = F.filter(
+        "defined",
+        lambda d: (d["name"] == F.lower(table["table"])) & (d["number"] < F.col("block.number")),
+    )
+    by_name = F.when(table["schema"].isNull(), F.array_max(visible["number"]))
+    return F.coalesce(sql_text.block_number(table["table"]), by_name)
+
+
+def _links(items: DataFrame) -> DataFrame:
     """One row per select item, column that it mentions and table that the column can be in."""
     expression, path, tables = F.col("expression"), F.col("path"), F.col("tables")
-    is_star = expression.rlike(_STAR)
-    mentions = F.when(is_star, F.array(F.replace(expression, F.lit("*"), F.lit("`*`")))).otherwise(
-        _find_all(F.regexp_replace(expression, _NOT_A_COLUMN, " 0 "), _COLUMN)
-    )
+    is_star = sql_text.is_star(expression)
+    # A subquery that is used as a value passes on whatever it selects.
+    scalar = F.col("scalar_block")
     # A column is written as column, alias.column or schema.table.column, and fields may follow.
     qualifiers = F.transform(F.slice(path, 1, F.size(path) - 1), lambda name: F.lower(name))
     owner = F.get(F.filter(tables, lambda table: F.array_contains(qualifiers, table["alias"])), 0)
     offset = F.coalesce(F.array_position(qualifiers, F.col("owner.alias")), F.lit(0))
-    candidates = F.when(F.isnotnull("owner"), F.array("owner")).when(path.isNotNull(), tables)
+    column = F.when(scalar.isNull(), F.get(path, offset.cast("int"))).otherwise("*")
+    in_any_table = F.isnull("owner") & path.isNotNull() & scalar.isNull()
+    candidates = _either(in_any_table, tables, F.array("owner"))
+    stars = F.size(F.filter("beside_star", lambda name: name == "*"))
     derivation = (
         F.when(is_star, "star")
         .when(F.isnull("mention"), "constant")
-        .when(F.col("mention") == expression, "copy")
+        .when((F.col("mention") == expression) & scalar.isNull(), "copy")
         .otherwise("expression")
     )
     return (
-        items.withColumn("mention", F.explode_outer(mentions))
-        .withColumn("path", _names(F.col("mention")))
-        .withColumn("owner", owner)
+        items.withColumn("mention", F.explode_outer(sql_text.column_mentions(expression)))
+        .withColumn("path", sql_text.identifiers(F.col("mention")))
+        .withColumns({"owner": owner, "scalar_block": sql_text.block_number(F.col("mention"))})
         .withColumn("source", F.explode_outer(candidates))
         .select(
             "silver_table_name",
+            "block",
             "select_position",
             F.when(is_star, "*").otherwise(F.col("silver_column")).alias("silver_column"),
+            F.coalesce(scalar, "source.block").alias("source_block"),
             F.col("source.schema").alias("source_schema"),
             F.col("source.table").alias("source_table"),
-            F.get(path, offset.cast("int")).alias("source_column"),
+            column.alias("source_column"),
             derivation.alias("derivation"),
-            (~is_star & path.isNotNull() & (F.size(candidates) > 1)).alias("is_ambiguous"),
+            (~is_star & (F.size(candidates) > 1)).alias("is_ambiguous"),
+            (F.greatest(F.size(candidates), stars) > 1).alias("has_rival_star"),
+            "beside_star",
         )
     )
 
 
-def column_lineage(config: DataFrame) -> DataFrame:
-    """Which source columns feed each column of the targets that are built by SQL.
+def _follow(links: DataFrame) -> DataFrame:
+    """The links of the statements themselves, carried through the blocks that they read."""
+    ended, current = [], links.where(F.isnull("block"))
+    while True:
+        ended.append(current.where(F.isnull("source_block")))
+        unfinished = current.where(F.isnotnull("source_block"))
+        if unfinished.isEmpty():
+            return union_all(ended)
+        current = materialize(_one_block_deeper(unfinished, links))
 
-    ``derivation`` is 'copy', 'expression', 'constant' (no source column), 'star' (all columns of
-    the table) or 'unresolved' (only the tables are known). A column without a qualifier in a
-    join is listed under each of the tables, with ``is_ambiguous`` set.
-    """
-    bare_text = F.regexp_replace("statement", _QUOTED_OR_COMMENT, "$1$2$2")
-    statements = (
-        current_statements(config)
-        .withColumn("text", F.regexp_replace(bare_text, r"\s++", " "))
-        .withColumn("selects", F.split("text", _UNION))
+
+def _one_block_deeper(unfinished: DataFrame, links: DataFrame) -> DataFrame:
+    inner, wanted, derivation = F.col("inner"), F.col("source_column"), F.col("derivation")
+    inner_links = links.select(
+        "silver_table_name", F.col("block").alias("source_block"), F.struct("*").alias("inner")
     )
-    is_plain = F.forall("selects", _is_plain_select) & ~F.col("text").rlike(_BEYOND_PATTERNS)
-    unresolved = (
-        statements.where(~is_plain)
-        .select("silver_table_name", F.explode_outer(_tables(F.col("text"))).alias("source"))
-        .select(
-            "silver_table_name",
-            F.col("source.schema").alias("source_schema"),
-            F.col("source.table").alias("source_table"),
-            F.lit("unresolved").alias("derivation"),
-            F.lit(True).alias("is_ambiguous"),
+    # A star supplies the columns that no other item of its select names.
+    is_named = F.array_contains(inner["beside_star"], F.lower(wanted)).eqNullSafe(True)
+    through_star = (inner["derivation"] == "star") & ~is_named
+    matches = (wanted == "*") | (F.lower(inner["silver_column"]) == F.lower(wanted)) | through_star
+    takes_all = derivation == "star"
+    is_decided_inside = takes_all | inner["derivation"].isin("expression", "constant")
+    is_guess = through_star & (wanted != "*") & inner["has_rival_star"]
+    return (
+        unfinished.join(inner_links, ["silver_table_name", "source_block"])
+        .where(matches)
+        .withColumns(
+            {
+                "silver_column": _either(takes_all, inner["silver_column"], F.col("silver_column")),
+                "source_block": inner["source_block"],
+                "source_schema": inner["source_schema"],
+                "source_table": inner["source_table"],
+                "source_column": _either(through_star, wanted, inner["source_column"]),
+                "derivation": _either(is_decided_inside, inner["derivation"], derivation),
+                "is_ambiguous": F.col("is_ambiguous") | inner["is_ambiguous"] | is_guess,
+            }
         )
+        .select(*COLUMNS, "source_block")
+        .distinct()
     )
-    resolved = _resolve(_select_items(statements.where(is_plain)))
-    return resolved.unionByName(unresolved, allowMissingColumns=True).distinct()
+
+
+def _either(condition: Column, if_true: Column, otherwise: Column) -> Column:
+    return F.when(condition, if_true).otherwise(otherwise)

@@ -36,7 +36,7 @@ class TableGraph:
 
     def __init__(self, config: DataFrame):
         self._targets = config.select(F.col("silver_table_name").alias("node")).distinct()
-        marks = self._targets.select(F.col("node").alias("upstream"), F.lit(True).alias("is_target"))
+        marks = self._targets.toDF("upstream").withColumn("is_target", F.lit(True))
         links = declared_upstreams(config).toDF("node", "upstream")
         self._links = write_out(lookup(links, marks, "upstream", "left").fillna(False))
         self._between_targets = self._links.where("is_target").select("node", "upstream")
@@ -71,7 +71,8 @@ class TableGraph:
         ``held_up_by`` is the upstream target that finishes last. Targets behind a cycle never
         finish and have no row.
         """
-        last_loads = greatest_row(audit.where(is_timed()), ["table_name"], ["start_time", "end_time"])
+        timed = audit.where(is_timed())
+        last_loads = greatest_row(timed, ["table_name"], ["start_time", "end_time"])
         seconds = whole_units(micros_between("start_time", "end_time"), SECOND)
         weights = last_loads.select(F.col("table_name").alias("node"), seconds.alias("weight"))
         paths = traversal.longest_paths(
@@ -86,14 +87,16 @@ class TableGraph:
     def independent_groups(self) -> DataFrame:
         """Every target with the group of targets that links connect it to, in any direction."""
         connected = components.connected_components(self._between_targets)
-        members = self._targets.join(connected, "node", "left")
-        return _named_groups(members.withColumn("component", F.coalesce("component", "node")), "group")
+        component = F.coalesce("component", "node")
+        members = self._targets.join(connected, "node", "left").withColumn("component", component)
+        return _named_groups(members, "group")
 
     def behind_failures(self, status: DataFrame) -> DataFrame:
         """The targets that depend on tables whose latest load failed, and the nearest of those."""
         failed = latest_status(status).where(has_status(FAILED))
         failed_names = failed.select(F.col("bronze_table").alias("upstream"))
-        seeds = lookup(self._links, failed_names, "upstream").withColumnRenamed("upstream", "origin")
+        broken_links = lookup(self._links, failed_names, "upstream")
+        seeds = broken_links.withColumnRenamed("upstream", "origin")
         nearest = F.min(F.struct("distance", "origin"))
         return (
             traversal.spread(self._between_targets, seeds)

@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from sluice.defaults import CONCURRENCY
 from sluice.loading import outcomes
 from sluice.loading.audit import AuditLog, with_record_text
 from sluice.loading.control_tables import ControlTables
 from sluice.loading.transformations import Transformer
 from sluice.operators.joins import lookup
 from sluice.plans.actions import RUN_SQL, RUNNABLE, plan_actions
-from sluice.plans.gate import readiness
-from sluice.plans.worklist import entries
+from sluice.plans.gate import narrow_to, readiness
+from sluice.plans.strict_gate import strict_verdicts
+from sluice.plans.worklist import changed_targets, due_targets, entries, failed_targets
 from sluice.scratch import materialize, new_folder
 from sluice.sources.parquet import ParquetTable
 
@@ -31,12 +33,16 @@ log = logging.getLogger(__name__)
 
 RESULTS_PER_WRITE = 1_000
 
+# Why a run may handle only some targets.
+NEEDS = ("changed", "failed", "due")
+
 
 class Workflow:
     """Loads the targets of ``control`` and records each outcome in ``audit``.
 
     ``concurrency`` transformations run at a time. Without a ``transformer`` they are all stubs
     that do nothing and succeed, which exercises the gate and the audit for any number of targets.
+    ``strict`` puts the gate of :mod:`sluice.plans.strict_gate` in place of the standard one.
     """
 
     def __init__(
@@ -44,39 +50,66 @@ class Workflow:
         control: ControlTables,
         audit: AuditLog,
         transformer: Transformer | None,
-        concurrency: int = 2,
+        concurrency: int = CONCURRENCY,
+        strict: bool = False,
     ):
         self.control = control
         self.audit = audit
         self._transformer = transformer
         self._concurrency = concurrency
+        self._gate = strict_verdicts if strict else readiness
         self._spark = audit.database.spark
 
+    def plan(self, worklist: DataFrame | None = None) -> DataFrame:
+        """What :meth:`run` would do with each target, without running or writing anything."""
+        return self._plan(self._entries(worklist), self.control)
+
+    def targets_in_need(self, need: str) -> DataFrame:
+        """A worklist of the targets whose sources have 'changed' since their last success, that
+        have 'failed' since then, or whose refresh is 'due'.
+        """
+        control, audit = self.control, self.audit.read()
+        if need == "changed":
+            found = changed_targets(control.dependencies, control.bronze_status, audit)
+        elif need == "failed":
+            failed = failed_targets(audit, control.dependencies, control.bronze_status)
+            found = failed.withColumnRenamed("table_name", "silver_table_name")
+        elif need == "due":
+            due = due_targets(control.config, audit, self.audit.clock()).where("is_due")
+            found = due.join(entries(control.dependencies).distinct(), "silver_table_name")
+        else:
+            raise ValueError(f"The need must be one of {', '.join(NEEDS)}, not {need!r}")
+        # The run appends to the audit, which must not change the list under its feet.
+        return materialize(entries(found))
+
     def run(self, worklist: DataFrame | None = None) -> DataFrame:
         """Handle a worklist of ``silver_table_name`` entries, by default all dependency rows.
 
         A target that is listed twice is transformed once and audited twice. Returns one outcome
         per entry, or raises :class:`~sluice.loading.outcomes.LoadFailed` once all is audited.
         """
-        control = self.control
-        gate = readiness(control.dependencies, control.bronze_status)
-        listed = entries(control.dependencies if worklist is None else worklist)
-        return self._handle(listed, gate, control.config)
+        return self._handle(self._entries(worklist), self.control)
 
     def run_one(self, target: str) -> DataFrame:
         """Like :meth:`run` for one target, reading only what concerns it."""
         if not target or target.isspace():
             raise ValueError("The name of the silver table must not be empty")
+        worklist = self._spark.createDataFrame(pa.table({"silver_table_name": [target]}))
         control = self.control
-        return self._handle(
-            self._spark.createDataFrame(pa.table({"silver_table_name": [target]})),
-            readiness(control.dependencies, control.bronze_status, targets=[target]),
-            control.config.where(F.col("silver_table_name") == target),
-        )
+        dependencies, status = narrow_to(control.dependencies, control.bronze_status, [target])
+        config = control.config.where(F.col("silver_table_name") == target)
+        return self._handle(worklist, ControlTables(dependencies, config, status))
+
+    def _entries(self, worklist: DataFrame | None) -> DataFrame:
+        return entries(self.control.dependencies if worklist is None else worklist)
+
+    def _plan(self, worklist: DataFrame, control: ControlTables) -> DataFrame:
+        gate = self._gate(control.dependencies, control.bronze_status)
+        return plan_actions(worklist, gate, control.config)
 
-    def _handle(self, worklist: DataFrame, gate: DataFrame, config: DataFrame) -> DataFrame:
+    def _handle(self, worklist: DataFrame, control: ControlTables) -> DataFrame:
         started = self.audit.clock()
-        plan = materialize(plan_actions(worklist, gate, config))
+        plan = materialize(self._plan(worklist, control))
         has_work = F.col("planned_action").isin(*RUNNABLE) & F.lit(self._transformer is not None)
 
         settled = outcomes.without_running(plan.where(~has_work), started, self.audit.clock())

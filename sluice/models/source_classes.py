@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from sluice.control.status_log import is_timed
 from sluice.functions.status import COMPLETED, FAILED, has_status
 from sluice.functions.times import HOUR, SECOND, micros_between
-from sluice.operators.joins import lookup
 from sluice.scratch import materialize
 from sluice.session import shuffle_partitions
 
@@ -36,9 +35,10 @@ def behaviour(status: DataFrame) -> DataFrame:
     A measure is null where the source has too few loads to show it.
     """
     seconds = micros_between("start_time", "end_time") / SECOND
+    failed = F.when(has_status(COMPLETED, FAILED), has_status(FAILED).cast("int"))
     loads = status.groupBy("table_name", "start_time").agg(
         F.max(F.when(is_timed(), seconds)).alias("seconds"),
-        F.max(F.when(has_status(COMPLETED, FAILED), has_status(FAILED).cast("int"))).alias("failed"),
+        F.max(failed).alias("failed"),
     )
     hours = micros_between(F.min("start_time"), F.max("start_time")) / HOUR
     measures = {

@@ -164,7 +164,8 @@ def association_rules(members: DataFrame, min_together: int, min_confidence: flo
     candidates = materialize(
         lookup(hits, probed, "if_item").where(F.col("probed") - F.col("copies") <= spare)
     )
-    checks = lookup(premises.where(~is_probed), candidates.select("if_item", "then_item"), "if_item")
+    unprobed = premises.where(~is_probed)
+    checks = lookup(unprobed, candidates.select("if_item", "then_item"), "if_item")
     later_hits = lookup(checks, outcomes, ["owner", "then_item"])
 
     confidence = F.col("together") / F.col("support")

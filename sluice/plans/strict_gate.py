@@ -39,6 +39,12 @@ def strict_readiness(dependencies: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
+def strict_verdicts(dependencies: DataFrame, status: DataFrame) -> DataFrame:
+    """The verdicts of :func:`strict_readiness` alone, under the name that a load plan expects."""
+    verdict = F.col("is_ready").alias("all_dependent_tables_loaded")
+    return strict_readiness(dependencies, status).select("silver_table_name", verdict)
+
+
 def gate_disagreements(dependencies: DataFrame, status: DataFrame) -> DataFrame:
     """The targets that only one gate passes, with the sources that cause it.
 

@@ -25,12 +25,13 @@ def count_faults(logs: DataFrame, late_after: int = HOUR) -> DataFrame:
         "late_rows": micros_between("end_time", "last_updated") > late_after,
     }
     copies = F.col("copies")
+    counts = {name: F.sum(F.when(is_faulty, copies)) for name, is_faulty in faults.items()}
     return (
         distinct_reports(logs, no_message=is_blank("error_message"))
         .groupBy("layer", "table_name")
         .agg(
             F.sum(copies).alias("row_count"),
             F.sum(copies - 1).alias("repeated_rows"),
-            *(F.sum(F.when(test, copies).otherwise(0)).alias(name) for name, test in faults.items()),
+            *(F.zeroifnull(count).alias(name) for name, count in counts.items()),
         )
     )

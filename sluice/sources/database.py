@@ -96,8 +96,13 @@ class Database:
         number = int(versions[-1].rpartition("/")[2].partition("-")[0]) + 1 if versions else 1
         folder = f"{history}/{number:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(folder)
-        self.drop(table)
-        self._register(table, folder, rows.schema)
+        if versions and self.exists(table) and self.read(table).dtypes == rows.dtypes:
+            # In one step, so that a load that runs beside this one never misses the table.
+            switch = f"ALTER TABLE {self.qualified(table)} SET LOCATION :folder"
+            self.spark.sql(switch, args={"folder": folder})
+        else:
+            self.drop(table)
+            self._register(table, folder, rows.schema)
 
     def _folder(self, table: str) -> str:
         return f"{self.location}/{table_identifier(table)}"

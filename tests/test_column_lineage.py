@@ -13,10 +13,8 @@ from tests.support import frame, rows, sql_rows
 
 # Each statement with its lineage, written as "silver_column derivation table.column".
 CASES = {
-    "INSERT OVERWRITE TABLE silver.`it's` SELECT a.x, B.y AS z FROM bronze.t a JOIN bronze.`ü v` b": [
-        "x copy t.x",
-        "z copy ü v.y",
-    ],
+    "INSERT OVERWRITE TABLE silver.`it's` "
+    "SELECT a.x, B.y AS z FROM bronze.t a JOIN bronze.`ü v` b": ["x copy t.x", "z copy ü v.y"],
     "select distinct x total, `odd, name` from bronze.t where y > 1;": [
         "total copy t.x",
         "odd, name copy t.odd, name",
@@ -49,7 +47,31 @@ CASES = {
     "CREATE TABLE s AS SELECT * FROM t JOIN u USING (k)": ["* star t.*", "* star u.*"],
     "INSERT INTO s (p, q) SELECT x, y FROM t": ["p copy t.x", "q copy t.y"],
     "SELECT x AS v FROM t UNION ALL SELECT y FROM u": ["v copy t.x", "v copy u.y"],
-    "SELECT x FROM (SELECT y AS x FROM bronze.t) q": ["None unresolved t.None ?"],
+    "SELECT x FROM (SELECT y AS x FROM bronze.t) q": ["x copy t.y"],
+    "SELECT q.x + 1 AS v FROM (SELECT x, z FROM (SELECT a * b AS X, c z FROM t)) AS q": [
+        "v expression t.a",
+        "v expression t.b",
+    ],
+    "WITH t AS (SELECT y AS x FROM t), u AS (SELECT x AS z FROM t) SELECT z FROM U": ["z copy t.y"],
+    "WITH a AS (SELECT x FROM b), b AS (SELECT y AS x FROM a) SELECT x FROM a": ["x copy b.x"],
+    "WITH t AS (SELECT 1 AS x) SELECT x FROM bronze.t": ["x copy t.x"],
+    "INSERT INTO s (p) WITH a AS (SELECT x FROM t UNION SELECT y FROM u) SELECT x FROM a": [
+        "p copy t.x",
+        "p copy u.y",
+    ],
+    "SELECT x, n FROM (SELECT *, rank() OVER (ORDER BY d) AS n FROM t) WHERE n = 1": [
+        "x copy t.x",
+        "n expression t.d",
+    ],
+    "SELECT x FROM (SELECT * FROM t JOIN u USING (k))": ["x copy t.x ?", "x copy u.x ?"],
+    "SELECT x FROM (SELECT t.*, u.y FROM t JOIN u USING (k))": ["x copy t.x"],
+    "CREATE TABLE s AS (SELECT x AS a, 1 AS b FROM t)": ["a copy t.x", "b constant None.None"],
+    "SELECT x, (SELECT max(y) FROM u) AS top FROM t WHERE EXISTS (SELECT z FROM w)": [
+        "x copy t.x",
+        "top expression u.y",
+    ],
+    "SELECT a FROM (SELECT x FROM t) q (a)": ["None unresolved t.None ?"],
+    "WITH RECURSIVE r AS (SELECT n FROM r) SELECT n FROM r": ["None unresolved r.None ?"],
     "SELECT sum(x FROM t": ["None unresolved t.None ?"],
     "": ["None unresolved None.None ?"],
 }
@@ -90,9 +112,11 @@ def test_the_stored_statements_deliver_the_columns_that_were_traced(spark, data_
         connection.execute("PRAGMA disable_optimizer")
         for target, statement in sql_rows(data_dir, statements):
             query = re.sub(r"ON \S+ = \S+", "ON true", statement[statement.index("SELECT") :])
-            values = ", ".join(rf"'\1.{c}' AS {c}" for c in set(re.findall(r"\bt\d+\.(\w+)", query)))
-            result = connection.execute(re.sub(r"(?i)bronze\.`?([\w']+)`?", f"(SELECT {values})", query))
+            columns = set(re.findall(r"\bt\d+\.(\w+)", query))
+            values = ", ".join(rf"'\1.{column}' AS {column}" for column in columns)
+            over_one_row = re.sub(r"(?i)bronze\.`?([\w']+)`?", f"(SELECT {values})", query)
+            result = connection.execute(over_one_row)
             delivered = zip((column[0] for column in result.description), result.fetchone())
-            expected += [(target, n, c, *v.split(".")) for n, (c, v) in enumerate(delivered, start=1)]
+            expected += [(target, n, c, *v.split(".")) for n, (c, v) in enumerate(delivered, 1)]
     lineage = sql_column_lineage(spark, data_dir)
     assert rows(lineage.drop("source_schema", "derivation", "is_ambiguous")) == expected

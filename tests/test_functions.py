@@ -13,9 +13,8 @@ from tests.support import frame, rows
 
 few_large_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
-json_texts = st.lists(st.none() | st.integers() | st.text(max_size=3) | st.lists(st.booleans())).map(
-    json.dumps
-)
+elements = st.none() | st.integers() | st.text(max_size=3) | st.lists(st.booleans())
+json_texts = st.lists(elements).map(json.dumps)
 # Made-up broken lists: fragments of JSON in any order, and good lists with something after them.
 fragments = st.lists(st.sampled_from([*"[]{},:' ", '"a"', "1", "null"]), max_size=6).map("".join)
 list_texts = json_texts | fragments | st.tuples(json_texts, fragments).map("".join)
@@ -36,7 +35,7 @@ def names_in(text):
 @few_large_examples
 @given(st.lists(list_texts, min_size=40, unique=True))
 def test_json_names(spark, texts):
-    parsed = frame(spark, "text string", zip(texts)).select("text", json_names("text").alias("names"))
+    parsed = frame(spark, "text string", zip(texts)).withColumn("names", json_names("text"))
     assert rows(parsed) == [(text, names_in(text)) for text in sorted(texts)]
 
 

@@ -51,7 +51,8 @@ def test_a_failure_score_ignores_the_load_itself_and_later_ones(status):
     moment = status.where("load_status = 'Completed'").where(F.col("start_time") > at(days=20))
     [(start,)] = rows(moment.select(F.min("start_time")))
     turned = (F.col("start_time") >= start) & (F.col("load_status") == "Completed")
-    altered = status.withColumn("load_status", F.when(turned, "Failed").otherwise(status.load_status))
+    other_status = F.when(turned, "Failed").otherwise(status.load_status)
+    altered = status.withColumn("load_status", other_status)
     scores = [
         rows(failure_probabilities(log, CUT).where(F.col("start_time") <= start).drop("failed"))
         for log in (status, altered.repartition(5))

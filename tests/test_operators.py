@@ -143,7 +143,8 @@ def test_association_rules_finds_exactly_the_confident_rules(spark, seed, thresh
 
 
 def test_nearest_words_on_all_short_words(spark):
-    words = ["".join(letters) for size in range(5) for letters in product("a\U0001f600é", repeat=size)]
+    alphabet = "a\U0001f600é"
+    words = ["".join(letters) for size in range(5) for letters in product(alphabet, repeat=size)]
     known = {word: f"{999 - n}" for n, word in enumerate(Random(5).sample(words, 12))}
     closest = {w: min((edit_distance(w, k), label) for k, label in known.items()) for w in words}
     result = nearest_words(

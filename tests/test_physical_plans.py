@@ -33,7 +33,8 @@ def final_plan(spark, capsys):
 @pytest.fixture
 def skewed(spark):
     source = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
-    return spark.range(0, 30_000, 1, 8).select(F.md5(F.bin("id")).alias("name"), source.alias("key"))
+    name = F.md5(F.bin("id"))
+    return spark.range(0, 30_000, 1, 8).select(name.alias("name"), source.alias("key"))
 
 
 def test_the_gate_reads_two_columns_of_each_table(spark, data_dir, final_plan):

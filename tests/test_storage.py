@@ -74,7 +74,9 @@ def test_free_text_names_get_their_own_tables_inside_the_database(spark, tmp_pat
 def test_a_database_can_lie_in_a_folder_with_an_awkward_name(spark, tmp_path, content):
     database = Database(spark, f"{tmp_path}/o'brien's 100% données")
     set_up(database, content)
-    database.replace("t", spark.range(3))
+    for size in (2, 3):
+        database.replace("t", spark.range(size))
+        assert database.read("t").count() == size
     database = reopened(database)
     assert database.read("t").count() == 3
     assert ControlTables.read(database).bronze_status.count() == 2
@@ -97,8 +99,9 @@ def test_setup_is_repeatable_and_keeps_history(spark, database, content, new_pro
 def test_setup_refuses_bad_content_before_it_drops_anything(spark, database, content):
     set_up(database, content)
     no_logic = frame(spark, CONFIG, [("t", None, "SQL", None)])
+    bad_content = ControlTables(content.dependencies.limit(0), no_logic, content.bronze_status)
     with pytest.raises(SchemaViolation, match="transformation_logic"):
-        set_up(database, ControlTables(content.dependencies.limit(0), no_logic, content.bronze_status))
+        set_up(database, bad_content)
     assert database.read("silver_dependencies").count() == 1
 
 
@@ -144,7 +147,9 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path, coun
     assert mondays_files and files_below(tmp_path / "t" / "day=2025-04-07") == mondays_files
 
 
-def test_a_batch_that_died_between_two_partitions_counts_once_when_repeated(spark, tmp_path, counts):
+def test_a_batch_that_died_between_two_partitions_counts_once_when_repeated(
+    spark, tmp_path, counts
+):
     def count_up(batch_id):
         ones = frame(spark, COUNTS, [("a", MONDAY, 1), ("a", TUESDAY, 1)])
         counts.merge(ones, batch_id, F.sum("n").alias("n"))
@@ -198,7 +203,10 @@ def test_repaired_lists_keep_their_other_columns_and_need_no_second_repair(spark
     repaired = [("a", '["x","y"]', *lists[0][2:])]
     assert rows(database.read(dependency_lists.REPAIRED_TABLE)) == repaired
     quarantine = database.read(dependency_lists.QUARANTINE_TABLE)
-    assert rows(quarantine, "bronze_tables", "list_format") == [(" ", "missing"), ('["x', "malformed")]
+    assert rows(quarantine, "bronze_tables", "list_format") == [
+        (" ", "missing"),
+        ('["x', "malformed"),
+    ]
 
     dependency_lists.repair_lists(database.read(dependency_lists.REPAIRED_TABLE), database)
     assert rows(database.read(dependency_lists.REPAIRED_TABLE)) == repaired
@@ -221,11 +229,11 @@ def test_a_second_run_changes_nothing(spark, data_dir, tmp_path, job):
 
 
 def test_the_current_status_does_not_depend_on_where_the_reports_are_split(spark, data_dir):
-    results = [
-        rows(loading.current_status_upsert(spark, data_dir, increment_from=cut).drop("merge_action"))
+    early, late = (
+        loading.current_status_upsert(spark, data_dir, increment_from=cut).drop("merge_action")
         for cut in (at(days=-20), at(days=99))
-    ]
-    assert results[0] == results[1]
+    )
+    assert rows(early) == rows(late)
 
 
 def test_compaction_writes_daily_folders_and_is_complete_after_one_run(spark, tmp_path):

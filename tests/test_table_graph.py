@@ -56,7 +56,9 @@ def test_lineage_cycles_and_groups(spark, links):
 
     neighbours = {t: [o for o in links if o == t or o in links[t] or t in links[o]] for t in links}
     groups = {target: distances_from(neighbours, target) for target in links}
-    assert rows(graph.independent_groups()) == sorted((t, min(g), len(g)) for t, g in groups.items())
+    assert rows(graph.independent_groups()) == sorted(
+        (target, min(group), len(group)) for target, group in groups.items()
+    )
 
     named = {name for target in links for name in links[target] if name != target}
     assert rows(graph.blast_radius()) == sorted(
@@ -74,7 +76,8 @@ def test_a_chain_may_be_longer_than_any_recursion_limit_of_sql(spark):
 
 
 def test_the_blast_radius_of_a_hub_beyond_the_sketch_size(spark):
-    links = {f"t{n}": [f"t{n // 30}", f"t{n // 40}"] for n in range(1, 20_000)} | {"t0": ["t5", "bz"]}
+    links = {f"t{n}": [f"t{n // 30}", f"t{n // 40}"] for n in range(1, 20_000)}
+    links["t0"] = ["t5", "bz"]
     estimates = dict(rows(graph_of(spark, links).blast_radius(), "table_name", "affected_targets"))
     assert estimates["bz"] == pytest.approx(20_000, rel=0.1)
     assert estimates["t5"] == pytest.approx(19_999, rel=0.1)

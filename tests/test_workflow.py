@@ -15,7 +15,7 @@ from sluice.loading.control_tables import ControlTables
 from sluice.loading.outcomes import LoadFailed
 from sluice.loading.restart import RestartableRun
 from sluice.loading.transformations import Transformer
-from sluice.loading.workflow import Workflow
+from sluice.loading.workflow import NEEDS, Workflow
 from sluice.schemas import CONFIG, DEPENDENCIES, STATUS_LOG, SchemaViolation
 from sluice.sources.database import Database
 from tests.support import at, frame, reopened, rows, settings, sql_rows, write_file
@@ -33,20 +33,21 @@ class Site:
         self.meters = folder / "meters.parquet"
         write_file(self.meters, "bronze_meters", [(n, n % 2, "insert") for n in range(3)])
         self.loaders = {"copy_meters": self._copy_meters}
+        self.reports = [("fine", "Completed"), ("broken", "Failed")]
 
     def _copy_meters(self, request):
         self.calls.append(request.target)
         request.silver.replace(request.target, request.bronze("meters"))
 
-    def workflow(self, *targets, concurrency=2, timeout=1000):
+    def workflow(self, *targets, timeout=1000, **options):
         """Targets are (name, list, type, logic); one without a type has no config row."""
         control = ControlTables(
             frame(self.spark, DEPENDENCIES, [target[:2] for target in targets]),
             frame(self.spark, CONFIG, [(t[0], None, *t[2:]) for t in targets if t[2:]]),
-            frame(self.spark, STATUS_LOG, [("fine", "Completed"), ("broken", "Failed")]),
+            frame(self.spark, STATUS_LOG, self.reports),
         )
         transformer = Transformer(self.silver, {"meters": str(self.meters)}, self.loaders, timeout)
-        return Workflow(control, self.audit, transformer, concurrency)
+        return Workflow(control, self.audit, transformer, **options)
 
     def audited(self):
         return rows(self.audit.read(), "table_name", "load_status")
@@ -171,6 +172,45 @@ def test_one_target(site):
     assert site.audited() == [("held", "Failed"), ("wanted", "Completed")]
 
 
+def test_the_strict_gate_decides_a_run_and_its_plan(site):
+    site.reports.append(("broken", "Completed", at()))
+    targets = [copied("repaired", CLOSED), copied("misspelt", '["fine", "fien"]')]
+    standard, strict = site.workflow(*targets), site.workflow(*targets, strict=True)
+    decisions = ("silver_table_name", "planned_action")
+    assert rows(standard.plan(), *decisions) == [
+        ("misspelt", "run_notebook"),
+        ("repaired", "blocked"),
+    ]
+    assert rows(strict.plan(), *decisions) == [
+        ("misspelt", "blocked"),
+        ("repaired", "run_notebook"),
+    ]
+    assert site.audited() == site.calls == []
+
+    strict.run_one("repaired")
+    with pytest.raises(LoadFailed, match="misspelt"):
+        strict.run()
+    assert site.calls == ["repaired", "repaired"]
+
+
+def test_a_run_can_be_limited_to_the_targets_in_need(spark, site):
+    site.reports.append(("fine", "Completed", at(days=1), at(days=2)))
+    history = [
+        ("changed", "Completed", at(days=1), at(days=1)),
+        ("failed", "Completed", at(days=3), at(days=3)),
+        ("failed", "Failed", at(days=4), at(days=4)),
+        ("due", "Completed", at(days=3), at(days=3)),
+    ]
+    site.audit.append(frame(spark, STATUS_LOG, history))
+    workflow = site.workflow(copied("changed"), copied("failed"), (*copied("due"), "daily"))
+    for need in NEEDS:
+        workflow.run(workflow.targets_in_need(need))
+    assert site.calls == list(NEEDS)
+    assert all(workflow.targets_in_need(need).isEmpty() for need in NEEDS)
+    with pytest.raises(ValueError, match="changed, failed, due"):
+        workflow.targets_in_need("late")
+
+
 def test_the_audit_refuses_a_null_name_and_writes_nothing(spark, site):
     with pytest.raises(SchemaViolation, match="table_name"):
         site.audit.append(frame(spark, STATUS_LOG, [("a", "Completed"), (None, "Completed")]))
@@ -228,8 +268,9 @@ def core_outcomes(data_dir):
         if logic is None:
             return "no_config", None
         query = {"SQL": logic, "Notebook": loaders.get(logic.split("/")[-1])}.get(logic_type)
-        creates = query and query.startswith("CREATE")
-        counting = f"{query}; SELECT count(*) FROM {target}" if creates else f"SELECT count(*) FROM ({query})"
+        counting = f"SELECT count(*) FROM ({query})"
+        if query and query.startswith("CREATE"):
+            counting = f"{query}; SELECT count(*) FROM {target}"
         try:
             return "loaded", sql_rows(data_dir, counting)[0][0]
         except duckdb.Error:
