@@ -22,9 +22,10 @@ from sluice.loading.transformations import Transformer
 from sluice.loading.workflow import NEEDS, Workflow
 from sluice.plans.worklist import from_lists
 from sluice.registry import AREAS, Job, all_jobs, jobs_of
-from sluice.schemas import STATUS_FEED, with_standard_names
+from sluice.schemas import CONFIG, DEPENDENCIES, STATUS_FEED, STATUS_LOG
 from sluice.session import build_session
 from sluice.sources.database import Database
+from sluice.sources.inputs import read_file
 
 SHOWN_ROWS = 50
 
@@ -57,9 +58,12 @@ def _control(options: argparse.Namespace) -> tuple[Database, TableNames]:
 
 def _setup(options: argparse.Namespace) -> None:
     database, names = _control(options)
-    paths = (options.dependencies, options.config, options.bronze_status)
-    content = (with_standard_names(database.spark.read.parquet(path)) for path in paths)
-    set_up(database, ControlTables(*content), names)
+    content = ControlTables(
+        read_file(database.spark, options.dependencies, DEPENDENCIES),
+        read_file(database.spark, options.config, CONFIG),
+        read_file(database.spark, options.bronze_status, STATUS_LOG),
+    )
+    set_up(database, content, names)
     _deliver(describe(database, names), options)
 
 
@@ -102,7 +106,7 @@ def _run(options: argparse.Namespace) -> None:
 def _ingest(options: argparse.Namespace) -> None:
     spark = build_session()
     intake = StatusIntake(spark, options.control)
-    intake.record(spark.read.schema(STATUS_FEED).parquet(options.feed))
+    intake.record(read_file(spark, options.feed, STATUS_FEED))
     _deliver(intake.verdicts().groupBy("verdict").count(), options)
 
 
@@ -166,12 +170,12 @@ def _add_control(command: argparse.ArgumentParser) -> None:
 
 def _add_content(command: argparse.ArgumentParser) -> None:
     for table in ("--dependencies", "--config", "--bronze-status"):
-        command.add_argument(table, required=True, metavar="PARQUET", help="this table's content")
+        command.add_argument(table, required=True, metavar="PATH", help="Parquet, .csv or .jsonl")
 
 
 def _add_feed(command: argparse.ArgumentParser) -> None:
     command.add_argument("--control", required=True, help="folder of the control database")
-    command.add_argument("--feed", required=True, metavar="PARQUET", help="the raw messages")
+    command.add_argument("--feed", required=True, metavar="PATH", help="the raw messages")
 
 
 def _add_selection(command: argparse.ArgumentParser) -> None:
@@ -187,7 +191,7 @@ def _add_execution(command: argparse.ArgumentParser) -> None:
     destination.add_argument("--silver", help="folder of the silver database")
     destination.add_argument("--stubs", action="store_true", help="audit without transforming")
     command.add_argument("--silver-database", help="its name in the catalog")
-    command.add_argument("--bronze", metavar="NAME=PARQUET", help="a bronze table", **_ASSIGNMENTS)
+    command.add_argument("--bronze", metavar="NAME=PATH", help="a bronze table", **_ASSIGNMENTS)
     command.add_argument(
         "--loaders", default="sluice.loading.metering:LOADERS", help="MODULE:NAME of the loaders"
     )
@@ -202,7 +206,7 @@ def _add_execution(command: argparse.ArgumentParser) -> None:
 
 def _add_job(command: argparse.ArgumentParser) -> None:
     command.add_argument("name", choices=all_jobs(), metavar="NAME")
-    command.add_argument("--data", required=True, help="folder of the input tables")
+    command.add_argument("--data", required=True, help="folder of the tables, or catalog:DATABASE")
     command.add_argument("--set", metavar="NAME=VALUE", help="a job parameter", **_ASSIGNMENTS)
 
 

@@ -107,8 +107,8 @@ def _links(items: DataFrame) -> DataFrame:
     scalar = F.col("scalar_block")
     # A column is written as column, alias.column or schema.table.column, and fields may follow.
     qualifiers = F.transform(F.slice(path, 1, F.size(path) - 1), lambda name: F.lower(name))
-    owner = F.get(F.filter(tables, lambda table: F.array_contains(qualifiers, table["alias"])), 0)
-    offset = F.coalesce(F.array_position(qualifiers, F.col("owner.alias")), F.lit(0))
+    owner = F.get(F.filter(tables, lambda table: F.array_contains("qualifiers", table["alias"])), 0)
+    offset = F.coalesce(F.array_position("qualifiers", F.col("owner.alias")), F.lit(0))
     column = F.when(scalar.isNull(), F.get(path, offset.cast("int"))).otherwise("*")
     in_any_table = F.isnull("owner") & path.isNotNull() & scalar.isNull()
     candidates = _either(in_any_table, tables, F.array("owner"))
@@ -122,6 +122,7 @@ def _links(items: DataFrame) -> DataFrame:
     return (
         items.withColumn("mention", F.explode_outer(sql_text.column_mentions(expression)))
         .withColumn("path", sql_text.identifiers(F.col("mention")))
+        .withColumn("qualifiers", qualifiers)
         .withColumns({"owner": owner, "scalar_block": sql_text.block_number(F.col("mention"))})
         .withColumn("source", F.explode_outer(candidates))
         .select(

@@ -31,7 +31,9 @@ _WORD_END = r"(?![\p{L}\p{N}_.`])"
 
 
 def _words(*words: str) -> str:
-    return rf"{_WORD_START}(?i:{'|'.join(words)}){_WORD_END}"
+    """A pattern for any of ``words``; testing the first letter spares most of the slower tests."""
+    initials = "".join(sorted({word[0] for word in words}))
+    return rf"(?i:(?=[{initials}]){_WORD_START}(?:{'|'.join(words)})){_WORD_END}"
 
 
 def _brackets(depth: int) -> str:
@@ -129,7 +131,7 @@ def blocks(text: Column) -> Column:
 
 def block_number(name: Column) -> Column:
     """The number of the block that ``name`` stands for; null for any other name."""
-    return F.regexp_extract(name, rf"\A{_BLOCK}\z", 1).try_cast("int")
+    return F.when(name.rlike(rf"\A{_BLOCK}\z"), F.regexp_extract(name, _BLOCK, 1).try_cast("int"))
 
 
 def named_blocks(select: Column) -> Column:

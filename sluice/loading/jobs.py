@@ -40,8 +40,8 @@ def _database(spark: SparkSession, work_dir: str | None, name: str) -> Database:
 
 
 def _transformer(tables: Inputs, work_dir: str | None, *bronze_tables: str) -> Transformer:
-    bronze_paths = {name: tables.path(name) for name in bronze_tables}
-    return Transformer(_database(tables.spark, work_dir, "silver"), bronze_paths, LOADERS)
+    locations = {name: tables.location(name) for name in bronze_tables}
+    return Transformer(_database(tables.spark, work_dir, "silver"), locations, LOADERS)
 
 
 def _core_workflow(tables: Inputs, work_dir: str | None, concurrency: int) -> Workflow:

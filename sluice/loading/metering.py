@@ -9,19 +9,23 @@ from sluice.functions.times import parse_utc
 from sluice.loading.transformations import Loader, LoadRequest
 from sluice.operators.aggregates import greatest_row
 
+# Of the deliveries of one reading, the greatest by these columns counts.
+DELIVERY_ORDER = ["ingested_at", "kwh", "read_at", "meter_id"]
+
 _KWH_TEXT = r"\A-?[0-9]{1,9}(\.[0-9]{1,3})?\z"
 _METER_STATE = ["change_id", "site", "tariff", "changed_at", "is_deleted"]
 
 
 def typed_readings(deliveries: DataFrame) -> DataFrame:
-    """The last delivery of each reading, typed. A value that cannot be read becomes null."""
-    latest = greatest_row(
-        deliveries.where(F.isnotnull("reading_id")),
-        ["reading_id"],
-        ["ingested_at", "kwh", "read_at", "meter_id"],
-    )
+    """The last delivery of each reading, typed."""
+    identified = deliveries.where(F.isnotnull("reading_id"))
+    return with_types(greatest_row(identified, ["reading_id"], DELIVERY_ORDER))
+
+
+def with_types(deliveries: DataFrame) -> DataFrame:
+    """Deliveries with their time and amount typed. A value that cannot be read becomes null."""
     kwh = F.trim("kwh")
-    return latest.select(
+    return deliveries.select(
         "reading_id",
         "meter_id",
         parse_utc(F.col("read_at")).alias("read_at"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sluice.control.config import NOTEBOOK, SQL, current_transformations
 from sluice.defaults import LOADER_TIMEOUT_SECONDS
 from sluice.sources.database import Database
+from sluice.sources.inputs import read_location
 
 UNSUPPORTED_MESSAGE = "Unsupported transformation type"
 
@@ -77,12 +78,12 @@ def _is_query(session: SparkSession, statement: str) -> bool:
 class Transformer:
     """Builds silver tables in ``silver`` from bronze tables.
 
-    A bronze table is a catalog table or one of the Parquet tables in ``bronze_paths``. Stored
+    A bronze table is a catalog table, or has its name and location in ``bronze_locations``. Stored
     statements are trusted like code: whoever may edit the config can run any SQL.
     """
 
     silver: Database
-    bronze_paths: Mapping[str, str]
+    bronze_locations: Mapping[str, str]
     loaders: Mapping[str, Loader]
     loader_timeout: float = LOADER_TIMEOUT_SECONDS
 
@@ -117,8 +118,8 @@ class Transformer:
         return self.silver.read(target).count() if self.silver.exists(target) else None
 
     def _read_bronze(self, name: str) -> DataFrame:
-        spark, path = self.silver.spark, self.bronze_paths.get(name)
-        return spark.read.parquet(path) if path else spark.table(name)
+        spark, location = self.silver.spark, self.bronze_locations.get(name)
+        return read_location(spark, location) if location else spark.table(name)
 
     def _session_for(self, statement: str) -> SparkSession:
         """A session with the caller's settings, ``silver`` as its database and the bronze views.
@@ -131,7 +132,7 @@ class Transformer:
         for key, value in self.silver.spark.conf.getAll.items() - defaults.items():
             session.conf.set(key, value)
         session.catalog.setCurrentDatabase(self.silver.name)
-        for name, path in self.bronze_paths.items():
+        for name, location in self.bronze_locations.items():
             if name.lower() in statement.lower():
-                session.read.parquet(path).createTempView(name)
+                read_location(session, location).createTempView(name)
         return session

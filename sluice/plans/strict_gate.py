@@ -6,15 +6,13 @@ These functions offer the alternative and show where the two differ.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.control.dependencies import sources_or_none, target_sources
 from sluice.control.status_log import REPORT_ORDER, latest_status
 from sluice.functions.status import COMPLETED, has_status
 from sluice.operators.joins import lookup
-from sluice.operators.measures import running_sum, total
-from sluice.operators.ordered import SlicedWindows
 from sluice.scratch import materialize
 
 
@@ -86,9 +84,9 @@ def rank_blockers(dependencies: DataFrame, status: DataFrame) -> DataFrame:
         .groupBy("bronze_table")
         .agg(F.count("*").alias("freed_targets"))
     )
+    # It takes n * n / 2 links to make n different counts, so few rows meet in this window.
     ties = blocked.groupBy("blocked_targets").count()
-    ranks = SlicedWindows().scan(
-        ties, ["blocked_targets"], up_to=running_sum(F.col("count")), of=total(F.col("count"))
-    ).select("blocked_targets", (F.col("of") - F.col("up_to") + 1).alias("impact_rank"))
+    ahead = F.sum("count").over(Window.orderBy(F.desc("blocked_targets"))) - F.col("count")
+    ranks = ties.select("blocked_targets", (ahead + 1).alias("impact_rank"))
     impact = blocked.join(freed, "bronze_table", "left").fillna(0, ["freed_targets"])
     return lookup(impact, ranks, "blocked_targets").select(*impact.columns, "impact_rank")

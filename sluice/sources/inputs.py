@@ -1,13 +1,17 @@
-"""The input tables of the jobs, as Parquet files or folders below one data folder."""
+"""The input tables of the jobs: Parquet below one folder, or the tables of a catalog database."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sluice import schemas
 from sluice.control.status_log import both_layers
+from sluice.sources import folders
+
+CATALOG_PREFIX = "catalog:"
 
 INPUT_SCHEMAS = {
     "bronze_load_status": schemas.STATUS_LOG,
@@ -22,27 +26,61 @@ INPUT_SCHEMAS = {
 }
 
 
+def read_location(
+    spark: SparkSession, location: str, schema: StructType | None = None
+) -> DataFrame:
+    """The Parquet table at a path, or the catalog table ``catalog:<database>.<table>``."""
+    if location.startswith(CATALOG_PREFIX):
+        return spark.table(location.removeprefix(CATALOG_PREFIX))
+    return spark.read.load(location, "parquet", schema)
+
+
+def read_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table kept as Parquet or, for editing by hand, as ``.csv`` with a header or ``.jsonl``.
+
+    A row that does not fit ``schema`` is an error and does not turn into nulls.
+    """
+    strictly = spark.read.schema(schema).options(mode="FAILFAST", timeZone="UTC")
+    if path.endswith(".csv"):
+        return strictly.csv(path, header=True, enforceSchema=False, multiLine=True, escape='"')
+    if path.endswith(".jsonl"):
+        return strictly.json(path)
+    return schemas.with_standard_names(spark.read.parquet(path))
+
+
 @dataclass(frozen=True)
 class Inputs:
-    """A data folder that holds each table of ``INPUT_SCHEMAS`` as ``<name>.parquet``."""
+    """The tables of ``INPUT_SCHEMAS`` at ``data_dir``.
+
+    That is a folder with each table as ``<name>.parquet`` or, like the folder of the control
+    database, as ``<name>``. ``catalog:<database>`` reads the tables or views of a database instead.
+    """
 
     spark: SparkSession
     data_dir: str
 
-    def path(self, name: str) -> str:
-        """Where the table ``name`` lies."""
-        return f"{self.data_dir}/{name}.parquet"
+    def location(self, name: str) -> str:
+        """Where the table ``name`` lies, in the form that :func:`read_location` takes."""
+        if self.data_dir.startswith(CATALOG_PREFIX):
+            return f"{self.data_dir}.{name}"
+        folder = f"{self.data_dir}/{name}"
+        is_bare = folders.exists(self.spark, folder)
+        return folder if is_bare else f"{folder}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """One table. Its schema is declared, so no job runs to infer it."""
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+        """One table. The schema of files is declared, so no job runs to infer it."""
+        table = read_location(self.spark, self.location(name), INPUT_SCHEMAS[name])
+        return schemas.with_standard_names(table)
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """One table as a stream of its files; a backlog is worked off batch by batch."""
+        location = self.location(name)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        if location.startswith(CATALOG_PREFIX):
+            return schemas.with_standard_names(reader.table(location.removeprefix(CATALOG_PREFIX)))
         # A file stream takes a folder or a pattern; the braces make a single file a pattern too.
-        pattern = self.path(f"{{{name}}}")
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        parent, _, last = location.rpartition("/")
+        return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{parent}/{{{last}}}")
 
     @property
     def bronze_status(self) -> DataFrame:

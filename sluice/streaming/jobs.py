@@ -12,6 +12,7 @@ from sluice.scratch import job_folder
 from sluice.sources.inputs import Inputs
 from sluice.streaming.alerts import FailureBursts, FailureRate
 from sluice.streaming.gates import DailyReleases, LiveGate
+from sluice.streaming.readings import LiveReadings
 from sluice.streaming.status import LiveIntake, LoadPairs, StatusBoard
 
 
@@ -73,3 +74,11 @@ def stream_failure_bursts(
     """Turn a source's failures that come within half an hour of each other into one alert."""
     bursts = FailureBursts(spark, job_folder(spark, work_dir, "failure_bursts"))
     return bursts.catch_up(_reports(spark, data_dir))
+
+
+def stream_load_readings(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Merge only the newly arrived bronze readings into the stored silver readings."""
+    readings = LiveReadings(spark, job_folder(spark, work_dir, "live_readings"))
+    return readings.catch_up(Inputs(spark, data_dir).stream("bronze_readings"))

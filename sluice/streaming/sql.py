@@ -1,11 +1,13 @@
 """The streams' final results, stated in plain DuckDB SQL for the tests to compare with."""
 
 from sluice.control.sql import LATEST, SOURCES, utc_date
-from sluice.loading.sql import MESSAGES
+from sluice.loading.sql import MESSAGES, NAMED_LOAD_READINGS
 from sluice.plans.sql import READINESS_ALL
 
 STREAM_READINESS = READINESS_ALL
 
+STREAM_LOAD_READINGS = NAMED_LOAD_READINGS
+
 STREAM_RELEASE_TRIGGERS = f"""
     WITH {SOURCES},
     sized AS (SELECT *, count(*) OVER (PARTITION BY silver_table_name) AS n FROM sources),

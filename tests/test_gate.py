@@ -1,11 +1,13 @@
 """The gate and the worklists on rows small enough to work out by hand."""
 
+import json
 from datetime import date
 
 import pytest
 
 from sluice.plans import gate, worklist
 from sluice.plans.dated_gate import MAX_BACKFILL_DAYS, ready_days
+from sluice.plans.replay import replay_completed_loads
 from sluice.plans.strict_gate import gate_disagreements, strict_readiness
 from sluice.schemas import DEPENDENCIES, STATUS_LOG
 from tests.support import at, frame, rows
@@ -97,6 +99,24 @@ def test_the_backfill_covers_its_longest_period_and_refuses_a_longer_one(spark):
         ready_days(dependencies, status, first, date(2025, 9, 1))
 
 
+def test_the_replay_copes_with_a_busy_target_and_a_restless_source_at_once(spark):
+    """Pairing loads with sources, or changes with targets, would make 400 million rows."""
+    numbers = range(20_000)
+    lists = [("busy", json.dumps([f"b{n}" for n in numbers]))]
+    lists += [(f"t{n}", '["restless"]') for n in numbers]
+    reports = [(f"b{n}", "Completed", None, at(seconds=n)) for n in numbers]
+    reports += [("restless", ("Completed", "Failed")[n % 2], None, at(seconds=n)) for n in numbers]
+    loads = [(name, "Completed", at(seconds=n)) for n in numbers for name in ("busy", f"t{n}")]
+    replayed = replay_completed_loads(
+        frame(spark, STATUS_LOG, loads),
+        frame(spark, DEPENDENCIES, lists),
+        frame(spark, STATUS_LOG, reports),
+    )
+    of_busy = [("busy", at(seconds=n), 20_000, n + 1, 19_999 - n, n == 19_999) for n in numbers]
+    of_others = [(f"t{n}", at(seconds=n), 1, 1 - n % 2, 0, n % 2 == 0) for n in numbers]
+    assert rows(replayed) == sorted(of_busy + of_others)
+
+
 def test_a_repeated_name_straddles_batches_and_nothing_is_lost(spark, many_partitions):
     names = sorted(["a", "Z", "é", "c", "d"] + ["b"] * 8)
     entries = frame(spark, "silver_table_name string", [(name,) for name in reversed(names)])

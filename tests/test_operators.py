@@ -1,6 +1,7 @@
 """The general operators against brute force, on rows that are cut into many partitions."""
 
 from collections import Counter
+from datetime import date, timedelta
 from fractions import Fraction
 from itertools import accumulate, combinations, permutations, product
 from random import Random
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from sluice.operators import measures, ordered, sets
 from sluice.operators.aggregates import exact_percentiles
+from sluice.operators.as_of import as_of_join
+from sluice.operators.day_sets import pack_days, unpack_days
 from sluice.operators.joins import block_join
 from sluice.operators.ordered import SlicedWindows, Windows, per_key
 from sluice.operators.spelling import nearest_words
@@ -96,6 +99,29 @@ def test_exact_percentiles(series, points, windows):
     ]
 
 
+def test_an_as_of_join_accumulates_the_history_up_to_each_question(spark, series, points):
+    asked = [(key, n) for key in [*series, "no history"] for n in (0, 1, 2, 2, 80, 500)]
+    asked += [("hot", n) for n in range(200, 300)]
+    questions = frame(spark, "key string, n bigint", asked)
+    history = points.withColumn("top", F.col("value"))
+    running = {"value": measures.running_sum, "top": measures.running_max}
+
+    def answer(key, n):
+        known = series.get(key, [])[:n]
+        return (sum(known), max(known)) if known else (None, None)
+
+    assert rows(as_of_join(questions, history, ["key"], "n", **running)) == [
+        (*question, *answer(*question)) for question in sorted(asked)
+    ]
+
+
+def test_packed_days_come_back_once_each(spark):
+    days = [date(1970, 1, 1) + timedelta(offset) for offset in (-65, -64, -1, 0, 63, 64, 20_000)]
+    records = [("a", day) for day in [*days, None, date.max]] * 2 + [("b", days[0])]
+    dated = frame(spark, "key string, day date", records)
+    assert rows(unpack_days(pack_days(dated, "day", "key"), "day")) == rows(dated.distinct())
+
+
 def test_a_block_join_equals_a_plain_join(points):
     left, right = points.select("key", "value"), points.where("key > 'a'").select("key", "n")
     assert rows(block_join(left, right, "key", block_rows=16)) == rows(left.join(right, "key"))

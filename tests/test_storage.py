@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from sluice.loading import jobs as loading
@@ -62,6 +63,17 @@ def test_an_insert_that_does_not_fit_is_refused(spark, database, columns):
     assert database.read("log").isEmpty()
 
 
+def test_truncate_keeps_the_table_and_drop_can_insist_on_it(spark, database):
+    database.create("log", STATUS_LOG)
+    database.append("log", frame(spark, STATUS_LOG, [("b",)]))
+    database.truncate("log")
+    assert database.read("log").isEmpty()
+    database.drop("log", if_exists=False)
+    database.drop("log")
+    with pytest.raises(AnalysisException, match="NOT_FOUND"):
+        database.drop("log", if_exists=False)
+
+
 def test_free_text_names_get_their_own_tables_inside_the_database(spark, tmp_path, database):
     names = ["orders", "Orders", "../orders", "it's 在庫", "x" * 300]
     for number, name in enumerate(names):
@@ -228,6 +240,19 @@ def test_a_second_run_changes_nothing(spark, data_dir, tmp_path, job):
     assert rows(job(spark, data_dir, work_dir=str(tmp_path))) == first
 
 
+def test_reconciliation_shows_readings_that_the_silver_table_lacks(spark, tmp_path):
+    first = [(1, 7, None, "1", at()), (1, 7, None, "2", at(hours=1)), (None, 7, None, "3", at())]
+    loading.named_load_readings(
+        spark, write_inputs(tmp_path / "then", bronze_readings=first), str(tmp_path)
+    )
+    now = write_inputs(tmp_path / "now", bronze_readings=[*first, (2, 7, None, "4", at(days=1))])
+    report = loading.readings_reconciliation(spark, now, str(tmp_path))
+    assert rows(report, "ingest_day", "without_id", "superseded", "stored", "missing") == [
+        (date(2025, 4, 1), 1, 1, 1, 0),
+        (date(2025, 4, 2), 0, 0, 0, 1),
+    ]
+
+
 def test_the_current_status_does_not_depend_on_where_the_reports_are_split(spark, data_dir):
     early, late = (
         loading.current_status_upsert(spark, data_dir, increment_from=cut).drop("merge_action")

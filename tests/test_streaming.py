@@ -15,7 +15,7 @@ from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, at, job_statements, rows, write_file, write_inputs
 
 STREAMS = jobs_of("streaming")
-STREAMED_TABLES = ("bronze_load_status", "status_feed")
+STREAMED_TABLES = ("bronze_load_status", "status_feed", "bronze_readings")
 
 
 def deliver(folder, number, table, records):
