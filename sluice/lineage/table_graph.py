@@ -16,6 +16,7 @@ from sluice.functions.times import SECOND, micros_between, whole_units
 from sluice.operators import components, traversal
 from sluice.operators.aggregates import greatest_row
 from sluice.operators.joins import lookup
+from sluice.operators.paths import longest_paths
 from sluice.scratch import write_out
 
 # Sketches of 2 ** 11 hashes are exact up to that many targets and about 2% off beyond.
@@ -57,9 +58,7 @@ class TableGraph:
 
     def waves(self) -> DataFrame:
         """Each target's ``wave``: one after the last target it builds on, null behind a cycle."""
-        paths = traversal.longest_paths(
-            self._between_targets, self._targets.withColumn("weight", F.lit(1))
-        )
+        paths = longest_paths(self._between_targets, self._targets.withColumn("weight", F.lit(1)))
         return self._targets.join(paths, "node", "left").select(
             F.col("node").alias("silver_table_name"),
             (F.col("length") - 1).cast("int").alias("wave"),
@@ -75,10 +74,18 @@ class TableGraph:
         last_loads = greatest_row(timed, ["table_name"], ["start_time", "end_time"])
         seconds = whole_units(micros_between("start_time", "end_time"), SECOND)
         weights = last_loads.select(F.col("table_name").alias("node"), seconds.alias("weight"))
-        paths = traversal.longest_paths(
-            self._between_targets, self._targets.join(weights, "node", "left").fillna(0)
+        own = write_out(self._targets.join(weights, "node", "left").fillna(0))
+        finishes = longest_paths(self._between_targets, own)
+        last_upstream = (
+            lookup(self._between_targets, finishes.toDF("upstream", "length"), "upstream")
+            .groupBy("node")
+            .agg(F.min(F.struct(-F.col("length"), "upstream"))["upstream"])
+        )
+        return (
+            own.join(finishes, "node")
+            .join(last_upstream, "node", "left")
+            .toDF("silver_table_name", "own_seconds", "finish_seconds", "held_up_by")
         )
-        return paths.toDF("silver_table_name", "own_seconds", "finish_seconds", "held_up_by")
 
     def cycles(self) -> DataFrame:
         """The targets that depend on themselves, grouped with those they share a cycle with."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.joins import lookup, union_all
+from sluice.operators.traversal import lowest_labels
 from sluice.scratch import materialize, write_out
 
 
@@ -110,22 +111,21 @@ def _rank(name: str) -> Column:
 
 def _lowest_in_reach(links: DataFrame) -> DataFrame:
     """(node, ahead, behind): the lowest-ranked node along the links and against them."""
-    arcs = write_out(
-        links.select(F.lit(True).alias("along"), "node", F.col("upstream").alias("sender")).union(
-            links.select(F.lit(False), "upstream", "node")
-        )
-    )
-    ends = arcs.select("along", F.explode(F.array("node", "sender")).alias("node")).distinct()
-    labels = materialize(ends.withColumns({"label": _rank("node"), "fell": F.lit(True)}))
-    while not labels.where("fell").isEmpty():
-        senders = labels.where("fell").withColumnRenamed("node", "sender")
-        offers = lookup(arcs, senders, ["sender", "along"]).select("along", "node", "label")
-        labels = materialize(
-            union_all([labels.withColumn("before", F.col("label")), offers])
-            .groupBy("along", "node")
-            .agg(F.min("label").alias("label"), (F.min("label") < F.min("before")).alias("fell"))
+
+    def in_copy(along: bool, name: str) -> Column:
+        return F.struct(F.lit(along).alias("along"), F.col(name).alias("name"))
+
+    # One walk serves both directions, over the graph and a reversed copy of it.
+    forwards = links.select(in_copy(True, "node"), in_copy(True, "upstream"))
+    backwards = links.select(in_copy(False, "upstream"), in_copy(False, "node"))
+    arcs = write_out(forwards.union(backwards).toDF("node", "upstream"))
+    ends = arcs.select(F.explode(F.array("node", "upstream")).alias("node")).distinct()
+    along, label = F.col("node.along"), F.col("label.name")
+    return (
+        lowest_labels(arcs, ends.withColumn("label", _rank("node.name")))
+        .groupBy(F.col("node.name").alias("node"))
+        .agg(
+            F.max(F.when(along, label)).alias("ahead"),
+            F.max(F.when(~along, label)).alias("behind"),
         )
-    return labels.groupBy("node").agg(
-        F.max(F.when(F.col("along"), F.col("label.name"))).alias("ahead"),
-        F.max(F.when(~F.col("along"), F.col("label.name"))).alias("behind"),
     )

@@ -1,18 +1,47 @@
-"""Walks along a directed graph, one join per link of depth and without a depth limit.
+"""Walks along a directed graph, by repeated joins and without a depth limit.
 
 A graph is a frame of distinct links with the columns ``node`` and ``upstream``: the node
 depends on the upstream node. Every step reads the links again, so pass them materialized.
+
+A link to a node that has a single upstream can be moved on to that upstream. This never adds a
+link and halves every chain, so a long chain takes far fewer steps than it has links.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.joins import lookup, union_all
-from sluice.scratch import materialize
+from sluice.scratch import materialize, write_out
+
+# Moving links costs as much as a step, so it begins only when a graph proves deeper than this.
+PLAIN_STEPS = 16
+
+
+def propagate(
+    links: DataFrame, known: DataFrame, absorb: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Pass what each ``node`` of ``known`` knows on to its dependants, until nothing is new.
+
+    ``absorb`` gets what is known and the offers: rows of that frame, addressed to a ``node`` that
+    lies ``hops`` links downstream. It merges them and marks the rows that changed as ``fresh``.
+    An offer may come more than once.
+    """
+    links = links.withColumn("hops", F.lit(1))
+    known = materialize(known.withColumn("fresh", F.lit(True)))
+    for step in count():
+        if known.where("fresh").isEmpty():
+            return known.drop("fresh")
+        if step < PLAIN_STEPS:
+            offers = _send(links, known.where("fresh"))
+        else:
+            links = write_out(_move_links_on(links))
+            offers = _send(links, known).where("fresh OR has_moved")
+        known = materialize(absorb(known, offers))
 
 
 def _send(links: DataFrame, senders: DataFrame) -> DataFrame:
@@ -20,89 +49,77 @@ def _send(links: DataFrame, senders: DataFrame) -> DataFrame:
     return lookup(links, senders.withColumnRenamed("node", "upstream"), "upstream")
 
 
+def _move_links_on(links: DataFrame) -> DataFrame:
+    """Skip the nodes that have one upstream, and drop those with none: they have said all."""
+    onward = links.groupBy("node").agg(
+        (F.count("*") == 1).alias("has_moved"),
+        F.min("upstream").alias("next"),
+        F.min("hops").alias("more_hops"),
+    )
+    moves = F.col("has_moved")
+    upstream = F.when(moves, F.col("next")).otherwise(F.col("upstream"))
+    # Only a link that keeps going round a cycle can overflow, and it has nothing new to bring.
+    hops = F.when(moves, F.try_add("hops", "more_hops")).otherwise(F.col("hops"))
+    return (
+        _send(links.select("node", "upstream", "hops"), onward)
+        .groupBy("node", upstream.alias("upstream"))
+        .agg(F.min(hops).alias("hops"), F.bool_or(moves).alias("has_moved"))
+        .where((F.col("node") != F.col("upstream")) & F.isnotnull("hops"))
+    )
+
+
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Carry each seed's ``origin`` to everything downstream of its ``node``, breadth first.
+    """Carry each seed's ``origin`` to everything downstream of its ``node``.
 
     Returns (node, origin, distance) with the shortest distance, which is 1 for the seeds.
     Cycles are allowed.
     """
-    reached = materialize(seeds.select("node", "origin", F.lit(1).alias("distance")))
-    for distance in count(1):
-        frontier = reached.where(F.col("distance") == distance)
-        if frontier.isEmpty():
-            return reached
-        arrivals = _send(links, frontier).select(
-            "node", "origin", (F.col("distance") + 1).alias("distance")
-        )
-        reached = materialize(
-            reached.unionByName(arrivals)
+
+    def keep_shortest(known: DataFrame, offers: DataFrame) -> DataFrame:
+        arrivals = offers.withColumn("distance", F.try_add("distance", "hops"))
+        shortest = F.min("distance")
+        return (
+            union_all([known.withColumn("before", F.col("distance")), arrivals])
             .groupBy("node", "origin")
-            .agg(F.min("distance").alias("distance"))
+            .agg(shortest.alias("distance"), (~shortest.eqNullSafe(F.min("before"))).alias("fresh"))
         )
 
+    first = seeds.select("node", "origin", F.lit(1).alias("distance"))
+    return propagate(links, first, keep_shortest)
 
-def longest_paths(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The heaviest chain that ends in each of ``nodes`` (node, weight), in topological order.
 
-    Returns (node, weight, length, via): ``length`` includes the node's own weight, and ``via``
-    is the upstream node on that chain, the smallest on ties. Nodes that lie on a cycle or
-    depend on one are left out. Each step works only on the nodes that still wait.
-    """
-    incoming = union_all([nodes, links.select("node", F.lit(1).alias("pending"))])
-    waiting = materialize(
-        incoming.groupBy("node")
-        .agg(F.max("weight").alias("weight"), F.count("pending").alias("pending"))
-        .withColumn("best", F.lit(None).cast("struct<negated_length:bigint,via:string>"))
-    )
-    length = F.col("weight") - F.coalesce("best.negated_length", F.lit(0))
-    settled = []
-    while True:
-        ready = waiting.where(F.col("pending") == 0).select(
-            "node", "weight", length.alias("length"), "best.via"
-        )
-        settled.append(ready)
-        if ready.isEmpty():
-            return union_all(settled)
-        offers = _send(links, ready).select(
-            "node",
-            F.lit(-1).alias("pending"),
-            F.struct(
-                (-F.col("length")).alias("negated_length"), F.col("upstream").alias("via")
-            ).alias("best"),
-        )
-        waiting = materialize(
-            union_all([waiting.where(F.col("pending") > 0), offers])
+def lowest_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each (node, label) of ``labels``, the lowest label of itself and all that it reaches."""
+
+    def keep_lowest(known: DataFrame, offers: DataFrame) -> DataFrame:
+        return (
+            union_all([known.withColumn("before", F.col("label")), offers])
             .groupBy("node")
-            .agg(
-                F.max("weight").alias("weight"),
-                F.sum("pending").alias("pending"),
-                F.min("best").alias("best"),
-            )
+            .agg(F.min("label").alias("label"), (F.min("label") < F.min("before")).alias("fresh"))
         )
 
+    return propagate(links, labels, keep_lowest)
+
 
 def downstream_sketches(links: DataFrame, nodes: DataFrame, lg_entries: int) -> DataFrame:
     """For each of ``nodes``, a theta ``sketch`` of itself and everything that depends on it.
 
     A sketch keeps at most ``2 ** lg_entries`` hashes, so the state grows with the nodes and not
-    with the pairs that reach each other. Only sketches that gained a hash are passed on.
+    with the pairs that reach each other.
     """
-    reversed_links = links.select(F.col("upstream").alias("node"), F.col("node").alias("upstream"))
-    state = materialize(
-        nodes.groupBy("node")
-        .agg(F.theta_sketch_agg(F.xxhash64("node"), lg_entries).alias("sketch"))
-        .withColumn("grew", F.lit(True))
-    )
-    while not state.where("grew").isEmpty():
-        offers = _send(reversed_links, state.where("grew")).select("node", "sketch")
-        merged = (
-            union_all([state.select("node", "sketch", F.col("sketch").alias("before")), offers])
+
+    def unite(known: DataFrame, offers: DataFrame) -> DataFrame:
+        gained = F.theta_sketch_estimate(F.theta_difference("sketch", "before"))
+        return (
+            union_all([known.withColumn("before", F.col("sketch")), offers])
             .groupBy("node")
             .agg(
                 F.theta_union_agg("sketch", lg_entries).alias("sketch"),
                 F.first("before", ignorenulls=True).alias("before"),
             )
+            .select("node", "sketch", (gained > 0).alias("fresh"))
         )
-        gained = F.theta_sketch_estimate(F.theta_difference("sketch", "before"))
-        state = materialize(merged.select("node", "sketch", (gained > 0).alias("grew")))
-    return state.drop("grew")
+
+    reversed_links = links.select(F.col("upstream").alias("node"), F.col("node").alias("upstream"))
+    itself = F.theta_sketch_agg(F.xxhash64("node"), lg_entries).alias("sketch")
+    return propagate(reversed_links, nodes.groupBy("node").agg(itself), unite)

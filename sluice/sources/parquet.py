@@ -21,10 +21,14 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 def append_options() -> dict[str, str]:
     """Write options that give an append a staging folder of its own.
 
-    By default all appends to a table stage their files in the same folder, so the next append
-    would also commit whatever a killed one has left there.
+    By default all appends to a table stage their files in the same folder. The next append would
+    then commit whatever a killed one has left there, and the first of two simultaneous appends
+    would clear away the files of the second.
     """
-    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+    return {
+        "mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30)),
+        "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
+    }
 
 
 def replace_partitions(

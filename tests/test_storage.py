@@ -1,6 +1,7 @@
 """Stored tables: the catalog, upserts, and jobs that are run a second time."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -194,6 +195,15 @@ def test_files_staged_by_a_killed_append_never_join_the_table(spark, tmp_path, d
     assert database.read("log").count() == 2
 
 
+def test_appends_that_run_at_the_same_time_all_arrive(spark, database):
+    database.create("log", STATUS_LOG)
+    names = [f"t{n:02d}" for n in range(24)]
+    reports = [frame(spark, STATUS_LOG, [(name,)]) for name in names]
+    with ThreadPoolExecutor(6) as writers:
+        list(writers.map(lambda report: database.append("log", report), reports))
+    assert rows(database.read("log"), "table_name") == list(zip(names))
+
+
 def test_the_intake_adds_each_message_once_to_the_control_table(spark, database, content):
     set_up(database, content)
     intake = StatusIntake(spark, database.location)

@@ -5,7 +5,10 @@ from random import Random
 import pytest
 
 from sluice.lineage.table_graph import TableGraph
+from sluice.operators import traversal
+from sluice.operators.paths import longest_paths
 from sluice.schemas import CONFIG
+from sluice.scratch import materialize
 from tests.support import frame, rows
 
 
@@ -40,8 +43,17 @@ def chained_cycles():
     return links | {"a5": ["r0"]} | {f"r{n}": [f"r{(n + 1) % 12}"] for n in range(12)}
 
 
-@pytest.mark.parametrize("links", [tangle(1), tangle(2), chained_cycles()])
-def test_lineage_cycles_and_groups(spark, links):
+@pytest.mark.parametrize(
+    ("links", "plain_steps"),
+    [
+        (tangle(1), traversal.PLAIN_STEPS),
+        (tangle(2), traversal.PLAIN_STEPS),
+        (chained_cycles(), traversal.PLAIN_STEPS),
+        (tangle(3) | chained_cycles(), 1),
+    ],
+)
+def test_lineage_cycles_and_groups(monkeypatch, spark, links, plain_steps):
+    monkeypatch.setattr(traversal, "PLAIN_STEPS", plain_steps)
     graph = graph_of(spark, links)
     reach = {target: distances_from(links, target) for target in links}
     assert rows(graph.upstream_tables()) == sorted(
@@ -75,6 +87,33 @@ def test_a_chain_may_be_longer_than_any_recursion_limit_of_sql(spark):
     assert rows(graph.cycles()) == []
 
 
+def test_a_long_ring_is_walked_in_few_steps(monkeypatch, spark):
+    steps = []
+    monkeypatch.setattr(traversal, "materialize", lambda f: steps.append(f) or materialize(f))
+    size = 1_000
+    ring = frame(spark, "node int, upstream int", [(n, (n - 1) % size) for n in range(size)])
+    reached = traversal.spread(ring, frame(spark, "node int, origin string", [(0, "bz")]))
+    assert rows(reached) == [(n, "bz", n + 1) for n in range(size)]
+    assert len(steps) < 2 * traversal.PLAIN_STEPS
+
+
+def test_longest_paths_through_forks_and_past_cycles(spark):
+    random = Random(6)
+    weights = {n: random.choice([0, 1, 7, 10**15]) for n in range(300)}
+    links = {(n, random.randrange(max(0, n - 40), n)) for n in range(1, 300) for _ in range(n % 3)}
+    lengths = {}
+    for n, weight in weights.items():
+        lengths[n] = weight + max((lengths[up] for node, up in links if node == n), default=0)
+
+    circular = {(300, 301), (301, 302), (302, 300), (302, 7), (303, 300), (304, 304)}
+    weights |= dict.fromkeys(range(300, 305), 2**62)
+    found = longest_paths(
+        frame(spark, "node int, upstream int", links | circular),
+        frame(spark, "node int, weight bigint", weights.items()),
+    )
+    assert dict(rows(found)) == lengths
+
+
 def test_the_blast_radius_of_a_hub_beyond_the_sketch_size(spark):
     links = {f"t{n}": [f"t{n // 30}", f"t{n // 40}"] for n in range(1, 20_000)}
     links["t0"] = ["t5", "bz"]
