@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.times import format_utc
 from sluice.loading.control_tables import STANDARD_NAMES
-from sluice.schemas import STATUS_LOG, with_standard_names
+from sluice.schemas import STATUS_LOG, validate, with_standard_names
 from sluice.sources.database import Database
 
 Clock = Callable[[], datetime]
@@ -34,7 +34,8 @@ class AuditLog:
 
     def append(self, records: DataFrame) -> None:
         """Add records in one write, stamped with its time. A null ``table_name`` is refused."""
-        self.database.append(self.table, records.withColumn("last_updated", F.lit(self.clock())))
+        stamped = records.withColumn("last_updated", F.lit(self.clock()))
+        self.database.insert(self.table, validate(stamped, STATUS_LOG))
 
     def read(self) -> DataFrame:
         """All records."""

@@ -59,12 +59,13 @@ def set_up(database: Database, content: ControlTables, names: TableNames = STAND
         database.drop(table)
         database.create(table, schema)
         database.truncate(table)
-        database.append(table, rows)
+        database.insert(table, rows)
 
     database.create(names.audit, schemas.STATUS_LOG)
     database.create(names.bronze_status, schemas.STATUS_LOG)
-    stored = database.read(names.bronze_status)
-    database.append(names.bronze_status, reports if stored.isEmpty() else reports.exceptAll(stored))
+    stored = schemas.only_declared(database.read(names.bronze_status), schemas.STATUS_LOG)
+    lacking = content.bronze_status if stored.isEmpty() else reports.exceptAll(stored)
+    database.insert(names.bronze_status, lacking)
 
 
 def describe(database: Database, names: TableNames = STANDARD_NAMES) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -17,6 +20,10 @@ ACCEPTED = "accepted"
 # The text fields of a message's JSON body.
 REPORT_FIELDS = ["table_name", "load_status", "start_time", "end_time", "error_message"]
 
+# Stored messages are looked up by blocks of 2 ** 20 ids, or by one range if there are too many.
+ID_BLOCK_BITS = 20
+MAX_ID_RANGES = 64
+
 _RECORDED = StructType([*STATUS_LOG, STATUS_FEED["message_id"], STATUS_FEED["sent_at"]])
 _QUARANTINED = StructType([*STATUS_FEED, StructField("verdict", StringType())])
 
@@ -49,6 +56,20 @@ def judge_messages(feed: DataFrame) -> DataFrame:
     )
 
 
+def _near_ids(messages: DataFrame) -> Column:
+    """A few ranges that cover the messages' ids, by which a scan can skip other deliveries.
+
+    A single range would span the whole log as soon as one old message is redelivered.
+    """
+    message_id = F.col("message_id")
+    bounds = (F.min(message_id).alias("first"), F.max(message_id).alias("last"))
+    blocks = messages.groupBy(F.shiftright(message_id, ID_BLOCK_BITS)).agg(*bounds)
+    ranges = blocks.take(MAX_ID_RANGES + 1)
+    if len(ranges) > MAX_ID_RANGES:
+        ranges = messages.select(*bounds).collect()
+    return reduce(or_, (message_id.between(row.first, row.last) for row in ranges), F.lit(False))
+
+
 class StatusIntake:
     """Appends each message once: to the status log if it is accepted, else to a quarantine.
 
@@ -64,14 +85,12 @@ class StatusIntake:
     def record(self, feed: DataFrame) -> None:
         """Store the messages of ``feed`` that are not stored yet."""
         messages = materialize(judge_messages(feed.distinct()))
-        first, last = messages.select(F.min("message_id"), F.max("message_id")).first()
+        is_near = _near_ids(messages)
         is_accepted = F.col("verdict") == ACCEPTED
         reports = messages.where(is_accepted).drop("body", "verdict")
         rejects = messages.where(~is_accepted).drop(*REPORT_FIELDS)
         for table, rows in ((self.log, reports), (self.quarantine, rejects)):
-            # The range lets Parquet's statistics skip the files of other deliveries.
-            known = table.read().where(F.col("message_id").between(first, last))
-            table.append(rows.join(known, "message_id", "left_anti"))
+            table.append(rows.join(table.read().where(is_near), "message_id", "left_anti"))
 
     def accepted(self) -> DataFrame:
         """The recorded reports, without the rows that reached the log in other ways."""

@@ -64,7 +64,9 @@ def as_batches(worklist: DataFrame, batch_size: int = 500) -> DataFrame:
 
 
 def from_lists(handed_over: DataFrame) -> DataFrame:
-    """The entries in rows of :func:`as_single_list` or :func:`as_batches`, ready for a run."""
+    """The entries of :func:`as_single_list`, :func:`as_batches` or any report on targets."""
+    if "silver_table_name" in handed_over.columns:
+        return entries(handed_over)
     return handed_over.select(F.explode("silver_table_names").alias("silver_table_name"))
 
 

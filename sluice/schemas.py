@@ -118,22 +118,28 @@ def with_standard_names(table: DataFrame) -> DataFrame:
     )
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Lay ``rows`` out as ``schema`` says, matching by name and leaving absent columns null.
+def only_declared(table: DataFrame, schema: StructType) -> DataFrame:
+    """A stored table under standard names, without the columns that ``schema`` does not know."""
+    standard = with_standard_names(table)
+    return standard.select(*(name for name in schema.names if name in standard.columns))
 
-    Raises :class:`SchemaViolation` for a column that the schema lacks or types differently.
-    """
+
+def check_columns(rows: DataFrame, schema: StructType) -> None:
+    """Raise :class:`SchemaViolation` for a column that the schema lacks or types differently."""
     declared = {field.name: field.dataType for field in schema}
     misfits = [
         field.simpleString() for field in rows.schema if declared.get(field.name) != field.dataType
     ]
     if misfits:
         raise SchemaViolation(f"{', '.join(misfits)} not declared in {schema.simpleString()}")
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Lay ``rows`` out as ``schema`` says, matching by name and leaving absent columns null."""
+    check_columns(rows, schema)
+    given = set(rows.columns)
     return rows.select(
-        *(
-            name if name in rows.columns else F.lit(None).cast(data_type).alias(name)
-            for name, data_type in declared.items()
-        )
+        *(f.name if f.name in given else F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
     )
 
 

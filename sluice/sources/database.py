@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sluice.schemas import validate, with_standard_names
+from sluice.schemas import check_columns, validate, with_standard_names
 from sluice.sources import folders
 from sluice.sources.parquet import append_options, empty_frame
 
@@ -75,14 +75,22 @@ class Database:
         no_rows.write.insertInto(self.qualified(table), overwrite=True)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Insert the columns of ``rows`` by name, leaving the table's other columns null.
+        """:meth:`insert`, after refusing a null in any column that the table requires."""
+        self.insert(table, validate(rows, with_standard_names(self.read(table)).schema))
+
+    def insert(self, table: str, rows: DataFrame) -> None:
+        """Insert ``rows`` by the list of their columns, leaving the table's other columns null.
 
         Raises :class:`~sluice.schemas.SchemaViolation` before anything is written.
         """
-        schema = with_standard_names(self.read(table)).schema
+        stored = self.read(table)
+        standard = with_standard_names(stored)
+        check_columns(rows, standard.schema)
+        stored_name = dict(zip(standard.columns, stored.columns, strict=True))
+        columns = ", ".join(f"`{stored_name[name]}`" for name in rows.columns)
         options = ", ".join(f"'{key}' = '{value}'" for key, value in append_options().items())
-        insert = f"INSERT INTO {self.qualified(table)} WITH ({options}) SELECT * FROM {{rows}}"
-        self.spark.sql(insert, rows=validate(rows, schema))
+        into = f"INSERT INTO {self.qualified(table)} WITH ({options}) ({columns})"
+        self.spark.sql(into + " SELECT * FROM {rows}", rows=rows)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's content.

@@ -64,23 +64,23 @@ class Inputs:
         if self.data_dir.startswith(CATALOG_PREFIX):
             return f"{self.data_dir}.{name}"
         folder = f"{self.data_dir}/{name}"
-        is_bare = folders.exists(self.spark, folder)
-        return folder if is_bare else f"{folder}.parquet"
+        return folder if folders.exists(self.spark, folder) else f"{folder}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """One table. The schema of files is declared, so no job runs to infer it."""
-        table = read_location(self.spark, self.location(name), INPUT_SCHEMAS[name])
-        return schemas.with_standard_names(table)
+        schema = INPUT_SCHEMAS[name]
+        return schemas.only_declared(read_location(self.spark, self.location(name), schema), schema)
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """One table as a stream of its files; a backlog is worked off batch by batch."""
-        location = self.location(name)
+        location, schema = self.location(name), INPUT_SCHEMAS[name]
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         if location.startswith(CATALOG_PREFIX):
-            return schemas.with_standard_names(reader.table(location.removeprefix(CATALOG_PREFIX)))
+            table = reader.table(location.removeprefix(CATALOG_PREFIX))
+            return schemas.only_declared(table, schema)
         # A file stream takes a folder or a pattern; the braces make a single file a pattern too.
         parent, _, last = location.rpartition("/")
-        return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{parent}/{{{last}}}")
+        return reader.schema(schema).parquet(f"{parent}/{{{last}}}")
 
     @property
     def bronze_status(self) -> DataFrame:

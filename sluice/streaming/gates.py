@@ -1,4 +1,7 @@
-"""The load gate as a stream: its current verdicts, and a release per target and day."""
+"""The load gate as a stream: its current verdicts, and a release per target and day.
+
+Both take the dependency lists as fixed. After editing those, start in a new folder.
+"""
 
 from __future__ import annotations
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from sluice.loading import ingest
 from sluice.loading import jobs as loading
 from sluice.loading.audit import AuditLog
 from sluice.loading.control_tables import ControlTables, TableNames, describe, set_up
@@ -137,7 +138,10 @@ def test_a_run_works_on_existing_tables_with_camel_case_columns(spark, database)
     for table, content in existing.items():
         content.write.saveAsTable(database.qualified(table))
     control = ControlTables.read(database, TableNames(*existing))
-    Workflow(control, AuditLog(database, "history"), transformer=None).run()
+    audit = AuditLog(database, "history")
+    Workflow(control, audit, transformer=None).run()
+    with pytest.raises(SchemaViolation, match="table_name"):
+        audit.append(frame(spark, STATUS_LOG, [(None, "Completed")]))
     assert rows(database.read("history"), "TableName", "LoadStatus") == [("S1", "Completed")]
 
 
@@ -219,6 +223,27 @@ def test_the_intake_adds_each_message_once_to_the_control_table(spark, database,
     assert rows(intake.quarantine.read()) == [(*bad, "malformed")]
 
 
+@pytest.mark.parametrize("max_ranges", [1, 64])
+def test_redeliveries_are_recognised_however_far_apart_the_ids(
+    monkeypatch, spark, tmp_path, max_ranges
+):
+    monkeypatch.setattr(ingest, "MAX_ID_RANGES", max_ranges)
+    ids = [-(2**63), -1, 0, 2**20, 2**40, 2**63 - 1]
+    intake = StatusIntake(spark, str(tmp_path))
+    for delivered in (ids[::2], ids, ids[1:]):
+        intake.record(frame(spark, STATUS_FEED, [(number, at()) for number in delivered]))
+    assert rows(intake.verdicts(), "message_id") == list(zip(ids))
+
+
+def test_setup_accepts_a_log_that_the_intake_has_begun(spark, tmp_path, content):
+    # The loader message is made up for the test.
+    feed = frame(spark, STATUS_FEED, [(1, at(), '{"table_name": "a"}')])
+    StatusIntake(spark, f"{tmp_path}/control").record(feed)
+    database = Database(spark, f"{tmp_path}/control")
+    set_up(database, content)
+    assert rows(database.read("bronze_load_status"), "table_name") == [("a",), ("b",), ("b",)]
+
+
 def test_repaired_lists_keep_their_other_columns_and_need_no_second_repair(spark, database):
     lists = [("a", "y, x ,x", True, at(), date(2025, 4, 1), "note"), ("b", '["x'), ("c", " ")]
     dependency_lists.repair_lists(frame(spark, DEPENDENCIES, lists), database)
