@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.status import COMPLETED, FAILED, has_status
+from sluice.functions.status import COMPLETED, FAILED, has_status, status_rank
 from sluice.functions.text import digest
 from sluice.functions.times import micros_between, utc_day
 from sluice.operators.aggregates import greatest_row
@@ -66,8 +66,7 @@ def state_changes(status: DataFrame) -> DataFrame:
     The state is the status of the report that ended last, the greatest status on a tie.
     ``was_completed`` is null for the first result.
     """
-    outranked = F.count_if(F.col("load_status") > COMPLETED) > 0
-    is_completed = (F.bool_or(has_status(COMPLETED)) & ~outranked).alias("is_completed")
+    is_completed = (F.max(status_rank()) == 1).alias("is_completed")
 
     def changes(reports: DataFrame, windows: Windows) -> DataFrame:
         states = reports.groupBy("table_name", "end_time").agg(is_completed)

@@ -21,3 +21,12 @@ NO_MESSAGE = "(none)"
 def has_status(*statuses: str) -> Column:
     """Whether ``load_status`` is one of ``statuses``; false, not null, for a null status."""
     return F.col("load_status").isNotNull() & F.col("load_status").isin(*statuses)
+
+
+def status_rank() -> Column:
+    """0 for a status that sorts before 'Completed' or is null, 1 for that one, 2 for any after.
+
+    It tells whether the greatest of several statuses is 'Completed'. Spark finds the greatest
+    number by hashing, but has to sort its input to find the greatest text.
+    """
+    return F.when(F.col("load_status") > COMPLETED, 2).otherwise(has_status(COMPLETED).cast("int"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(whole_units(F.unix_micros(time), DAY).cast("int"))
 
 
+def utc_midnight(day: date, days_later: int = 0) -> Column:
+    """The instant at which a UTC day begins. Unlike :func:`utc_day`, it can filter a scan."""
+    return F.timestamp_micros(F.lit(((day - date(1970, 1, 1)).days + days_later) * DAY))
+
+
 def utc_week(time: Column | str) -> Column:
     """The Monday of an instant's UTC week."""
     day = utc_day(time)

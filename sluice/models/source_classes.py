@@ -11,12 +11,13 @@ from sluice.control.status_log import is_timed
 from sluice.functions.status import COMPLETED, FAILED, has_status
 from sluice.functions.times import HOUR, SECOND, micros_between
 from sluice.scratch import materialize
-from sluice.session import shuffle_partitions
 
 # An alert is due after this many usual intervals of silence, or standard deviations of run time.
 SILENCE_FACTOR = 2.5
 SLOW_DEVIATIONS = 3
 
+SOURCES_PER_TASK = 20_000
+
 _DECIMALS = 4
 
 
@@ -64,7 +65,7 @@ def _standardized(sources: DataFrame) -> Column:
 def _assign(sources: DataFrame, classes: int, seed: int) -> DataFrame:
     """Add each source's class as ``prediction``."""
     # The first centres are sampled by position, so the rows get a fixed place and order.
-    partitions = shuffle_partitions(sources.sparkSession)
+    partitions = 1 + sources.count() // SOURCES_PER_TASK
     placed = sources.repartition(partitions, "table_name").sortWithinPartitions("table_name")
     sources = materialize(placed)
     scores = _standardized(sources)
@@ -80,7 +81,7 @@ def classify_sources(status: DataFrame, classes: int = 6, seed: int = 1) -> Data
 
     Classes are numbered from 1, the largest first.
     """
-    assigned = _assign(behaviour(status), classes, seed)
+    assigned = _assign(materialize(behaviour(status)), classes, seed)
     interval, run_time = _geometric_mean("interval_hours"), F.log1p("typical_seconds")
     variance = F.var_pop(run_time) + F.coalesce(F.avg(F.col("log_spread") ** 2), F.lit(0.0))
     profile = {

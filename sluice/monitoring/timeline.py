@@ -63,7 +63,10 @@ def unusual_silences(
         }
         # The open gap ranks last, so the median of the others is at half the number of starts.
         ranked = windows.scan(
-            gaps.withColumns(lengths), ["is_open", "gap"], rank=row_number(), starts=total(F.lit(1))
+            gaps.withColumns(lengths),
+            ["is_open", "gap", "gap_start"],
+            rank=row_number(),
+            starts=total(F.lit(1)),
         )
         return ranked.where((F.col("starts") > min_gaps) & (is_median | (gap >= min_silence)))
 

@@ -33,7 +33,7 @@ class Windows:
     def scan(self, rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
         """Add one column per measure, computed per key in ascending ``order``.
 
-        Keys must not be null. Rows that ``order`` does not tell apart come in any order.
+        Keys must not be null. Rows that tie in ``order`` come in any order, and always in one task.
         """
         return _apply(rows, self.keys, order, measures)
 

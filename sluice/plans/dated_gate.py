@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from sluice.control.dependencies import sources_or_none, target_sources
 from sluice.control.status_log import first_completions
-from sluice.functions.status import COMPLETED, has_status
-from sluice.functions.times import utc_day
-from sluice.operators.aggregates import greatest_row
+from sluice.functions.status import status_rank
+from sluice.functions.times import utc_day, utc_midnight
 from sluice.operators.joins import lookup
 
 MAX_BACKFILL_DAYS = 62
@@ -23,7 +22,8 @@ def load_date_readiness(dependencies: DataFrame, status: DataFrame) -> DataFrame
     ``ready_at`` is when the last of them first did. A failure on the same day undoes nothing.
     """
     requests = sources_or_none(dependencies.where(F.isnotnull("load_date")), "load_date")
-    completions = first_completions(status).withColumnRenamed("load_day", "load_date")
+    relevant = status.where(_ends_in_requested_period(dependencies))
+    completions = first_completions(relevant).withColumnRenamed("load_day", "load_date")
     sources, loaded = F.count("bronze_table"), F.count("completed_at")
     is_ready = (sources > 0) & (sources == loaded)
     return (
@@ -38,6 +38,14 @@ def load_date_readiness(dependencies: DataFrame, status: DataFrame) -> DataFrame
     )
 
 
+def _ends_in_requested_period(dependencies: DataFrame) -> Column:
+    first, last = dependencies.select(F.min("load_date"), F.max("load_date")).first()
+    if first is None:
+        return F.lit(False)
+    end = F.col("end_time")
+    return (end >= utc_midnight(first)) & (end < utc_midnight(last, days_later=1))
+
+
 def _bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)
 
@@ -45,13 +53,17 @@ def _bit(position: Column) -> Column:
 def _completed_days(status: DataFrame, first_day: date, days: int) -> DataFrame:
     """(bronze_table, mask): bit n is set if the source stood at 'Completed' after day n."""
     offset = F.date_diff(utc_day("end_time"), F.lit(first_day))
-    reports = status.where(offset < days).withColumn("day", F.greatest(offset, F.lit(0)))
-    closing = greatest_row(reports, ["table_name", "day"], ["end_time", "load_status"])
+    last_report = F.max(F.unix_micros("end_time") * 3 + status_rank())
+    closing = (
+        status.where(F.col("end_time") < utc_midnight(first_day, days_later=days))
+        .groupBy("table_name", F.greatest(offset, F.lit(0)).alias("day"))
+        .agg((F.pmod(last_report, F.lit(3)) == 1).alias("is_completed"))
+    )
     # This window sees at most one row per source and day of the period.
     until = F.lead("day", default=days).over(Window.partitionBy("table_name").orderBy("day"))
     return (
         closing.withColumn("span", _bit(until) - _bit(F.col("day")))
-        .where(has_status(COMPLETED))
+        .where("is_completed")
         .groupBy(F.col("table_name").alias("bronze_table"))
         .agg(F.bit_or("span").alias("mask"))
     )

@@ -32,7 +32,7 @@ def read_location(
     """The Parquet table at a path, or the catalog table ``catalog:<database>.<table>``."""
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
-    return spark.read.load(location, "parquet", schema)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(location)
 
 
 def read_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

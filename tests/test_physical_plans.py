@@ -51,6 +51,11 @@ def test_the_gate_for_one_target_filters_both_scans(spark, data_dir, final_plan)
     assert "In(table_name, [" in plan
 
 
+@pytest.mark.parametrize("job", [jobs.readiness_for_load_date, jobs.readiness_backfill])
+def test_the_dated_gates_push_their_period_into_the_scan(spark, data_dir, final_plan, job):
+    assert "LessThan(end_time," in final_plan(job(spark, data_dir))
+
+
 def test_the_gate_splits_a_source_that_a_third_of_all_rows_name(spark, skewed, final_plan):
     dependencies = skewed.select("name", F.to_json(F.array("key")))
     status = skewed.select("key", F.lit("Completed")).toDF("table_name", "load_status")
