@@ -19,6 +19,10 @@ from sluice.sources.inputs import read_location
 
 UNSUPPORTED_MESSAGE = "Unsupported transformation type"
 
+# Stored SQL is not written with hot keys in mind, so a skewed join is split even at the price of
+# another shuffle. The caller's own settings take precedence.
+STATEMENT_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 @dataclass(frozen=True)
 class LoadRequest:
@@ -128,8 +132,8 @@ class Transformer:
         whatever it sets or defines away from the caller and from other targets.
         """
         session = self.silver.spark.newSession()
-        defaults = session.conf.getAll
-        for key, value in self.silver.spark.conf.getAll.items() - defaults.items():
+        wanted = STATEMENT_SETTINGS | self.silver.spark.conf.getAll
+        for key, value in wanted.items() - session.conf.getAll.items():
             session.conf.set(key, value)
         session.catalog.setCurrentDatabase(self.silver.name)
         for name, location in self.bronze_locations.items():

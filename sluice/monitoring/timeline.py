@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.control.status_log import busy_intervals
@@ -116,39 +116,46 @@ def _count_overlaps(audit: DataFrame, windows: Windows) -> DataFrame:
 def hourly_peaks(logs: DataFrame) -> DataFrame:
     """Per layer and UTC hour, the most loads active at any of that hour's starts, and when.
 
-    The count of active loads is followed within each minute, which has a fixed number of
-    instants at most. Only one row per minute then takes part in the count along the whole log, so
-    that window is bounded by the calendar and not by the number of loads.
+    The count of active loads is followed through the instants of each minute, then the minutes of
+    each hour, then the hours. The calendar bounds each of these windows, not the number of loads.
     """
-    starts, change = F.col("starts"), F.col("change")
+    change = F.sum(2 * F.col("opens") - 1)
     instants = (
         _boundaries(busy_intervals(logs, "layer"))
         .groupBy("layer", "time")
-        .agg(F.sum("opens").alias("starts"), F.sum(2 * F.col("opens") - 1).alias("change"))
-        .withColumn("minute", period_start("time", MINUTE))
-    )
-    in_minute = Window.partitionBy("minute", "layer").orderBy("time")
-    # Of equal heights the earliest wins, so times are negated.
-    height = F.struct("rise", (-F.unix_micros("time")).alias("earliness"))
-    minutes = (
-        instants.withColumn("rise", F.sum(change).over(in_minute))
-        .groupBy("minute", "layer")
         .agg(
-            F.sum(starts).alias("starts"),
-            F.sum(change).alias("change"),
-            F.max(F.when(starts > 0, height)).alias("top"),
+            F.sum("opens").alias("starts"),
+            change.alias("change"),
+            F.when(F.sum("opens") > 0, change).alias("peak"),
+            F.col("time").alias("peak_at"),
         )
     )
-    active = F.col("closing") - change + F.col("top.rise")
-    peak = F.max(F.struct(active.alias("active"), "top.earliness"))
-    in_layer = Window.partitionBy("layer").orderBy("minute")
+    hours = _in_periods(_in_periods(instants, MINUTE), HOUR)
+    return (
+        hours.select("layer", "time", "starts", _peak_within("layer"), "peak_at")
+        .toDF("layer", "hour_start", "loads_started", "peak_active", "peak_at")
+        .where(F.col("loads_started") > 0)
+    )
+
+
+def _peak_within(*span: str) -> Column:
+    """A period's ``peak``, counted from the start of a longer span instead of from its own."""
+    so_far = Window.partitionBy(*span).orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("change").over(so_far) - F.col("change") + F.col("peak")
+
+
+def _in_periods(shorter: DataFrame, length: int) -> DataFrame:
+    """Join periods into longer ones, each with its net ``change`` and its ``peak`` rise."""
+    # Of equal peaks the earliest wins, so times are negated.
+    top = F.max(F.struct("peak", (-F.unix_micros("peak_at")).alias("earliness")))
     return (
-        minutes.withColumn("closing", F.sum(change).over(in_layer))
-        .where(starts > 0)
-        .groupBy("layer", period_start("minute", HOUR).alias("hour_start"))
+        shorter.withColumn("period", period_start("time", length))
+        .withColumn("peak", _peak_within("period", "layer"))
+        .groupBy(F.col("period").alias("time"), "layer")
         .agg(
-            F.sum(starts).alias("loads_started"),
-            peak["active"].alias("peak_active"),
-            F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
+            F.sum("starts").alias("starts"),
+            F.sum("change").alias("change"),
+            top["peak"].alias("peak"),
+            F.timestamp_micros(-top["earliness"]).alias("peak_at"),
         )
     )
