@@ -110,18 +110,18 @@ _RENAMED = {"Comments": "comment_text", "Owner": "owner_team"}
 
 def with_standard_names(table: DataFrame) -> DataFrame:
     """Present a control table with CamelCase columns, such as ``TableName``, in snake case."""
-    return table.toDF(
-        *(
-            _RENAMED.get(name) or re.sub(r"(?<=[a-z])(?=[A-Z])", "_", name).lower()
-            for name in table.columns
-        )
-    )
+    names = [
+        _RENAMED.get(name) or re.sub(r"(?<=[a-z])(?=[A-Z])", "_", name).lower()
+        for name in table.columns
+    ]
+    return table if names == table.columns else table.toDF(*names)
 
 
 def only_declared(table: DataFrame, schema: StructType) -> DataFrame:
     """A stored table under standard names, without the columns that ``schema`` does not know."""
     standard = with_standard_names(table)
-    return standard.select(*(name for name in schema.names if name in standard.columns))
+    names = [name for name in schema.names if name in standard.columns]
+    return standard if names == standard.columns else standard.select(*names)
 
 
 def check_columns(rows: DataFrame, schema: StructType) -> None:
@@ -137,7 +137,9 @@ def check_columns(rows: DataFrame, schema: StructType) -> None:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Lay ``rows`` out as ``schema`` says, matching by name and leaving absent columns null."""
     check_columns(rows, schema)
-    given = set(rows.columns)
+    given = rows.columns
+    if given == schema.names:
+        return rows
     return rows.select(
         *(f.name if f.name in given else F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
     )
