@@ -68,16 +68,14 @@ def unusual_silences(
             rank=row_number(),
             starts=total(F.lit(1)),
         )
-        return ranked.where((F.col("starts") > min_gaps) & (is_median | (gap >= min_silence)))
-
-    def with_usual(starts: DataFrame, windows: Windows) -> DataFrame:
+        kept = ranked.where((F.col("starts") > min_gaps) & (is_median | (gap >= min_silence)))
         # Gaps do not overlap, so the calendar limits how many long ones a source brings here.
         usual = F.max(F.when(is_median, gap)).over(Window.partitionBy("table_name"))
-        return long_and_median_gaps(starts, windows).withColumn("usual", usual)
+        return kept.withColumn("usual", usual)
 
     starts = status.select("table_name", F.col("start_time").alias("gap_start"))
     return (
-        per_key(starts.where(F.isnotnull("gap_start")), ["table_name"], with_usual)
+        per_key(starts.where(F.isnotnull("gap_start")), ["table_name"], long_and_median_gaps)
         .where((gap >= min_silence) & (gap > factor * F.col("usual")))
         .select(
             "table_name",

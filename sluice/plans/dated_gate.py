@@ -53,6 +53,7 @@ def _bit(position: Column) -> Column:
 def _completed_days(status: DataFrame, first_day: date, days: int) -> DataFrame:
     """(bronze_table, mask): bit n is set if the source stood at 'Completed' after day n."""
     offset = F.date_diff(utc_day("end_time"), F.lit(first_day))
+    # One number orders the reports by their end and then by their status.
     last_report = F.max(F.unix_micros("end_time") * 3 + status_rank())
     closing = (
         status.where(F.col("end_time") < utc_midnight(first_day, days_later=days))
