@@ -23,8 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("node") != F.col("upstream")).select(
         F.greatest("node", "upstream").alias("node"), F.least("node", "upstream").alias("upstream")
     )
-    while not _is_star_forest(edges):
-        edges = write_out(_small_star(_large_star(edges)))
+    while not is_star_forest(edges):
+        edges = write_out(_small_star(large_star(edges)))
     return edges.withColumnRenamed("upstream", "component")
 
 
@@ -32,7 +32,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("upstream").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame) -> DataFrame:
     """Move the small end of each edge on to that end's own smallest neighbour."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "upstream")
     return lookup(edges, onward, "upstream", "left").select(
@@ -58,7 +58,8 @@ def _degrees(links: DataFrame) -> DataFrame:
     )
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
+def is_star_forest(edges: DataFrame) -> bool:
+    """Whether each edge leads from a node without other edges to the centre of its component."""
     is_centre = F.col("upstreams") == 0
     is_leaf = (F.col("upstreams") == 1) & (F.col("dependants") == 0)
     return _degrees(edges).where(~is_centre & ~is_leaf).isEmpty()

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.session import default_setting
 from sluice.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_step_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,10 +52,21 @@ def write_out(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but through Parquet files that go when the application ends.
 
     A checkpoint inherits the size estimate of its plan, which a loop of self-joins squares at
-    every step. Files have a true size, so Spark can still choose joins well afterwards.
+    every step. Files have a true size, so Spark can still choose joins well afterwards. The
+    shuffles that led to them are freed at once.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    with default_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(folder, compression="zstd")
     folders.discard_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _step_folders[stored] = folder
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the files of frames that :func:`write_out` returned; other frames are left alone."""
+    for step in steps:
+        if folder := _step_folders.pop(step, None):
+            folders.discard(step.sparkSession, folder)

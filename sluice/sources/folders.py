@@ -37,3 +37,10 @@ def discard_at_exit(spark: SparkSession, scratch_folder: str) -> None:
     """Have a scratch folder that this application has just made removed when it ends."""
     file_system, location = _open(spark, scratch_folder)
     file_system.deleteOnExit(location)
+
+
+def discard(spark: SparkSession, scratch_folder: str) -> None:
+    """Remove a scratch folder that this application has made and no longer needs."""
+    file_system, location = _open(spark, scratch_folder)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
