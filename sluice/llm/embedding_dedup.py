@@ -134,9 +134,12 @@ def _find_links(
             _INDEX.format(vector=distinct.schema["vector"].dataType.simpleString()),
         )
     )
+    # Each length of vector has its own copy of the lists.
+    first_cell = F.size("vector").cast("long") * len(quantizer.centres)
+    visits = index.select("node", "copies", "vector", "home", F.explode("lists").alias("cell"))
     return compare_in_tiles(
-        index.withColumnRenamed("home", "cell"),
-        index.select("node", "copies", "vector", "home", F.explode("lists").alias("cell")),
+        index.withColumn("cell", first_cell + F.col("home")),
+        visits.withColumn("cell", first_cell + F.col("cell")),
         partial(_compare, shared, threshold, radius),
         _FINDINGS,
         TILE_ROWS,
@@ -176,7 +179,7 @@ def _compare(
     probes: pa.RecordBatch,
 ) -> Batches:
     """Screen a tile by code distance and rerank what is left by exact cosine."""
-    quantizer, cell = shared.value, members["cell"][0].as_py()
+    quantizer, home = shared.value, members["home"][0].as_py()
     codes = arrays.flat_bytes(members["code"])[0].reshape(members.num_rows, -1)
     reach = np.square(radius + members["error"].to_numpy())[:, None]
     vectors = _unit_vectors(members["vector"])
@@ -184,7 +187,7 @@ def _compare(
     for part in arrays.slices(np.full(probes.num_rows, cost), DISTANCES_AT_ONCE // 4):
         visitors = probes[part]
         queries = _unit_vectors(visitors["vector"])
-        distances = quantizer.code_distances(to_width(queries, quantizer.width), cell, codes)
+        distances = quantizer.code_distances(to_width(queries, quantizer.width), home, codes)
         pairs = np.argwhere(distances <= reach)
         pairs = pairs[_is_counted_here(members, visitors, pairs, len(quantizer.centres))]
         cosines = np.empty(len(pairs))
