@@ -30,6 +30,8 @@ MAX_PATTERNS = 200_000
 # A pattern's documents are dealt out in lots of about this many.
 LOT_DOCUMENTS = 1_024
 LOTS_PER_BAND = 4_096
+# Where a quota ends within a lot, sizes are rounded so that the lot has this many possible sums.
+SUBSET_SUMS = 1 << 19
 
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
@@ -191,21 +193,28 @@ def _needs(shares: Mapping[Source, int], begin: int, end: int) -> dict[Source, i
     return {source: words for source, words in overlaps.items() if words > 0}
 
 
-def _deal(sizes: Sequence[int], needs: dict[Source, int]) -> dict[int, Source]:
-    """Give each document of a lot to the first source that has room for it.
-
-    The others, smallest first, go to the neediest source if that brings it nearer to its share,
-    or in any case if this pass takes the whole lot.
-    """
+def _deal(sizes: Sequence[int], needs: Mapping[Source, int]) -> dict[int, Source]:
+    """Share out the documents of a lot. If this pass takes all, the last source gets the rest."""
+    rest, dealt = dict(enumerate(sizes)), {}
     takes_all = sum(needs.values()) == sum(sizes)
-    dealt = {}
-    for unit, size in enumerate(sizes):
-        for source, need in needs.items():
-            if size <= need:
-                dealt[unit], needs[source] = source, need - size
-                break
-    for size, unit in sorted((size, unit) for unit, size in enumerate(sizes) if unit not in dealt):
-        source = max(needs, key=needs.get)
-        if takes_all or size < 2 * needs[source]:
-            dealt[unit], needs[source] = source, needs[source] - size
+    for number, (source, need) in enumerate(needs.items(), start=1):
+        is_last = takes_all and number == len(needs)
+        for unit in list(rest) if is_last else _nearest_subset(rest, need):
+            dealt[unit] = source
+            del rest[unit]
     return dealt
+
+
+def _nearest_subset(sizes: Mapping[int, int], wanted: int) -> list[int]:
+    """Of the subsets whose sum is nearest to ``wanted``, the one with the earliest members."""
+    grain = 1 + sum(sizes.values()) // SUBSET_SUMS
+    weights = [max(1, round(size / grain)) for size in sizes.values()]
+    # Bit n of an entry is set if the documents from there on have a subset of weight n.
+    sums = [*accumulate(reversed(weights), lambda bits, w: bits | bits << w, initial=1)][::-1]
+    possible = (n for n, bit in enumerate(reversed(f"{sums[0]:b}")) if bit == "1")
+    goal, chosen = min(possible, key=lambda n: abs(n * grain - wanted)), []
+    for unit, weight, later in zip(sizes, weights, sums[1:]):
+        if weight <= goal and later >> (goal - weight) & 1:
+            chosen.append(unit)
+            goal -= weight
+    return chosen
