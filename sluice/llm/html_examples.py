@@ -212,6 +212,11 @@ class PageComposer:
                 is_long = tag in ("p", "div", "pre") and self._maybe(0.8)
                 text = self._prose(10, 300) if is_long else self._prose(1, 20 if tag == "p" else 12)
                 link_share = random.uniform(0, 0.4) if self._maybe(0.2) else 0.0
+                # Where the markup tells, an article may sound like anything.
+                if path & _LANDMARKS and self._maybe(0.3):
+                    phrases = random.choice([*FURNITURE.values()]).phrases.split("|")
+                    text = random.choice(phrases) if self._maybe() else self._prose(1, 2)
+                    link_share = float(self._maybe(0.05))
                 page.append((Block(text, tag, path.union(tags), link_share), True))
             if self._style != "bare":
                 page += self._some(["advert", "sidebar", "form", "notice"], path, 0.03)

@@ -30,8 +30,8 @@ PATH_NAMES = 512
 WORD_BUCKETS = 256
 PROJECTED_WIDTH = 24
 HIDDEN_UNITS = 16
-COMPOSED_PAGES = 1_200
-TRAINING_STEPS = 300
+COMPOSED_PAGES = 1_500
+TRAINING_STEPS = 400
 # Longer pages are cut into sequences of this many blocks for training, but labelled whole.
 TRAINING_BLOCKS = 64
 BLOCKS_AT_ONCE = 4_096
@@ -130,8 +130,9 @@ def _vectors(blocks: Sequence[Block], names: dict[str, int]) -> np.ndarray:
 
     words = [block.text.encode().lower().split() for block in blocks]
     counts = np.array([len(found) for found in words])
-    buckets = np.fromiter(map(zlib.crc32, chain(*words)), np.int64) % WORD_BUCKETS
-    cells = arrays.owners(counts) * WORD_BUCKETS + buckets
+    # Each half of a word's hash picks a bucket, so that few words look entirely alike.
+    buckets = np.fromiter(map(zlib.crc32, chain(*words)), np.uint32).view("<u2") % WORD_BUCKETS
+    cells = arrays.owners(2 * counts) * WORD_BUCKETS + buckets
     bags = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(len(blocks), -1)
 
     shapes = [
