@@ -48,11 +48,8 @@ def assemble_captures(records: DataFrame, *, payloads: bool = True) -> DataFrame
     captures = anchors.dropDuplicates(["record_id"]).join(
         _companions(anchors, stored.where(is_companion)), "record_id", "left"
     )
-    captures = captures.withColumns(
-        {name: F.coalesce(name, F.array()) for name in ("requests", "metadata")}
-    )
     refers = (kind == "revisit") & F.col("refers_to").isNotNull()
-    # Without this filter every payload would be shuffled once more, for the few that are revisited.
+    # Without this filter all payloads would be shuffled again for the few that are revisited.
     revisited = anchors.where(refers).select(F.col("refers_to").alias("record_id")).distinct()
     originals = captures.join(revisited, "record_id", "left_semi").select(
         F.col("record_id").alias("refers_to"),
@@ -67,7 +64,8 @@ def assemble_captures(records: DataFrame, *, payloads: bool = True) -> DataFrame
         .select(
             *("record_id", "record_type", "url", "date"),
             F.struct(status.alias("status"), "http_head", "content.*").alias("response"),
-            *("requests", "metadata", "original"),
+            *(F.coalesce(name, F.array()).alias(name) for name in ("requests", "metadata")),
+            "original",
         )
     )
 
@@ -88,9 +86,10 @@ def _companions(anchors: DataFrame, companions: DataFrame) -> DataFrame:
     def gathered(kind: str, *fields: str) -> Column:
         return F.sort_array(F.collect_set(F.when(F.col("record_type") == kind, F.struct(*fields))))
 
+    notes = gathered("metadata", "record_id", "body")
     return links.groupBy(F.col("capture").alias("record_id")).agg(
         gathered("request", "record_id", "http_head", "body").alias("requests"),
-        F.flatten(F.transform(gathered("metadata", "record_id", "body"), _fields)).alias("metadata"),
+        F.flatten(F.transform(notes, _fields)).alias("metadata"),
     )
 
 
