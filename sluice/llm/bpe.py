@@ -34,12 +34,8 @@ def word_table(
 ) -> DataFrame:
     """(word, count, ids) for each distinct word of the texts."""
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def encode_words(words: pa.Array) -> pa.Array:
-        return pa.array(shared.value.encode_words(words.to_pylist()), ID_LISTS)
-
     words = documents.select(F.explode(split_words(text_column)).alias("word"))
-    ids = batch_column(encode_words, "array<int>", "word")
+    ids = batch_column(lambda distinct: shared.value.encode_words(distinct), "array<int>", "word")
     return words.groupBy("word").count().withColumn("ids", ids)
 
 

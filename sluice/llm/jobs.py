@@ -39,11 +39,11 @@ def stored_tokens(spark: SparkSession, data_dir: str, work_dir: str | None = Non
         "doc_id", token_ids("text", tokenizer, END_OF_DOCUMENT_ID).alias("ids")
     )
     token_files.write_token_files(tokens, folder, tokenizer.vocabulary_size)
-    return token_files.read_token_files(spark, folder).select(
+    return token_files.read_token_files(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.crc32(packed_ids("ids")).alias("ids_crc32"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

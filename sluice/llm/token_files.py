@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from functools import partial
 from itertools import accumulate, chain
 from typing import BinaryIO
@@ -91,8 +92,11 @@ def write_token_files(
         out.write(json.dumps({"block_ids": block_ids, "files": parts}, indent=1).encode())
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(doc_id, start, ids) for each stored document; ``start`` counts the ids before it."""
+def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False) -> DataFrame:
+    """(doc_id, start, ids) for each stored document; ``start`` counts the ids before it.
+
+    With ``packed``, ``ids`` is not an array but little-endian 32-bit integers in a binary value.
+    """
     folder = folders.absolute(spark, folder)
     with files.read(f"{folder}/{MANIFEST}") as file:
         manifest = json.load(file)
@@ -101,15 +105,17 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     paths = [f"{folder}/{part['name']}" for part in manifest["files"]]
     starts = list(accumulate((part["ids"] for part in manifest["files"]), initial=0))
     shared = spark.sparkContext.broadcast((code, paths, starts))
+    as_values = arrays.binary_array if packed else arrays.list_array
 
     def read(batches: Batches) -> Batches:
         code, paths, starts = shared.value
         for number in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
             with files.read(paths[number]) as file:
-                yield from _read_frames(file, code, starts[number])
+                yield from _read_frames(file, code, starts[number], as_values)
 
     one_task_per_file = spark.range(len(paths), numPartitions=max(len(paths), 1))
-    return map_batches(one_task_per_file, read, "doc_id long, start long, ids array<int>")
+    schema = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
+    return map_batches(one_task_per_file, read, schema)
 
 
 def _unpacked(values: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -186,7 +192,7 @@ def _write_frame(out: BinaryIO, rows: pa.RecordBatch) -> None:
     out.write(data.tobytes())
 
 
-def _read_frames(file: BinaryIO, code: BlockCode, start: int) -> Batches:
+def _read_frames(file: BinaryIO, code: BlockCode, start: int, as_values: Callable) -> Batches:
     def exactly(size: int) -> bytes:
         data = file.read(size)
         if len(data) < size:
@@ -203,6 +209,6 @@ def _read_frames(file: BinaryIO, code: BlockCode, start: int) -> Batches:
         checkpoints = numbers(len(block_sizes))
         ids = code.decode(exactly(data_bytes), checkpoints, block_sizes)
         offsets = arrays.offsets_of(sizes)
-        lists = arrays.list_array(ids, offsets)
-        yield pa.record_batch({"doc_id": doc_ids, "start": start + offsets[:-1], "ids": lists})
+        values = as_values(ids, offsets)
+        yield pa.record_batch({"doc_id": doc_ids, "start": start + offsets[:-1], "ids": values})
         start += offsets[-1]

@@ -10,28 +10,32 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import cached_property
-from itertools import islice
+from functools import cached_property, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sluice.llm.support import arrays, files
 from sluice.llm.support.columns import readable
 from sluice.llm.support.tasks import batch_column
+from sluice.llm.word_cache import WordCache
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_LISTS = pa.list_(pa.int32())
 WORDS_AT_ONCE = 4_096
-# What one Python worker remembers while it tokenizes a column: about 100 MB.
-CACHED_WORDS = 650_000
-CACHED_WORD_BYTES = 32
+WORDS_PER_SEQUENCE = 128
 
 # White space with the letters up to a comma or full stop, or with all up to the next white space.
 _WORD = r"(?U)\s*+(?:\p{L}++(?=[\s,.])|\S++)|\s++"
+# The split pattern leaves such a word whole.
+_PLAIN_WORD = r"^ ?\pL+$"
+_SEPARATOR = "\0"
 # The first bytes of all white space characters in UTF-8.
 _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -45,7 +49,6 @@ class WordTokenizer:
             raise ValueError("Only byte-level BPE with the standard split pattern is supported")
         self._definition = definition
         self._added = [token["content"] for token in settings["added_tokens"]]
-        self._cache: dict[bytes, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str | None = None) -> WordTokenizer:
@@ -66,6 +69,23 @@ class WordTokenizer:
         library.no_padding()
         return library
 
+    @cached_property
+    def _cache(self) -> WordCache:
+        return WordCache(self.encode_words)
+
+    @cached_property
+    def _merger(self) -> Tokenizer:
+        """The library's model without the split pattern."""
+        merger = Tokenizer(self._library.model)
+        merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        return merger
+
+    @cached_property
+    def _separator_id(self) -> int | None:
+        """The id of a byte that never merges, if plain words can be strung together with it."""
+        ids = [id_ for id_, piece in self.pieces().items() if _SEPARATOR.encode() in piece]
+        return ids[0] if len(ids) == 1 and not any(map(str.isalpha, self._added)) else None
+
     @property
     def vocabulary_size(self) -> int:
         """One more than the greatest id."""
@@ -85,20 +105,36 @@ class WordTokenizer:
 
         return {id_: spelt(token) for token, id_ in self._library.get_vocab().items()}
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
+    def encode_words(self, words: pa.Array) -> pa.Array:
         """The library's ids for each word."""
+        if self._separator_id is None:
+            return self._encode_singly(words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others, plain = words.filter(~is_plain), words.filter(is_plain)
+        encoded = pa.concat_arrays([self._encode_singly(others), self._encode_strung(plain)])
+        return encoded.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_singly(self, words: pa.Array) -> pa.Array:
         parts = (words[at : at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE))
-        encode = self._library.encode_batch_fast
-        return [word.ids for part in parts for word in encode(part, add_special_tokens=False)]
+        encode = partial(self._library.encode_batch_fast, add_special_tokens=False)
+        return pa.array([word.ids for part in parts for word in encode(part.to_pylist())], ID_LISTS)
+
+    def _encode_strung(self, words: pa.Array) -> pa.Array:
+        """Plain words go to the library many to a sequence, which halves the time for each."""
+        data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(words, "", _SEPARATOR))
+        cuts = np.append(offsets[:-1:WORDS_PER_SEQUENCE], offsets[-1])
+        sequences = arrays.binary_array(data, cuts).cast(pa.string()).to_pylist()
+        encoded = (self._merger.encode_batch_fast([sequence])[0].ids for sequence in sequences)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        ends = np.flatnonzero(ids == self._separator_id)
+        return arrays.list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of whole texts. The library sees only words that are new."""
         data, text_offsets = arrays.flat_bytes(texts)
         word_offsets = self._word_offsets(data, text_offsets)
-        words = arrays.binary_array(data, word_offsets).dictionary_encode()
-        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, byte_offsets = arrays.flat_bytes(pa.array(packed, pa.binary()).take(words.indices))
-        return ids.view(np.int32), byte_offsets[np.searchsorted(word_offsets, text_offsets)] // 4
+        ids, per_word = self._cache.ids_of(data, word_offsets)
+        return ids, arrays.offsets_of(per_word)[np.searchsorted(word_offsets, text_offsets)]
 
     def _word_offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """Cut before a space that leads a word, and between a to z and a comma or full stop."""
@@ -112,17 +148,6 @@ class WordTokenizer:
         cuts[text_offsets] = True
         return np.flatnonzero(cuts)
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._cache.get, words))
-        new = [at for at, ids in enumerate(packed) if ids is None]
-        encoded = pa.array(self.encode_words([words[at].decode() for at in new]), ID_LISTS)
-        fresh = arrays.binary_array(*arrays.flat_values(encoded)).to_numpy(zero_copy_only=False)
-        for at, ids in zip(new, fresh):
-            packed[at] = ids
-        short = ((words[at], packed[at]) for at in new if len(words[at]) <= CACHED_WORD_BYTES)
-        self._cache.update(islice(short, CACHED_WORDS - len(self._cache)))
-        return packed
-
 
 def _cuts_into_words(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
@@ -130,7 +155,8 @@ def _cuts_into_words(settings: dict) -> bool:
         settings["normalizer"] is None
         and (splitter.get("type"), model["type"]) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or model.get("dropout"))
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
         and not any(
             token["lstrip"]
             or token["rstrip"]
