@@ -2,8 +2,8 @@
 
 Spark splits the texts, and each distinct word is encoded once. Joining that table back by position
 would shuffle every word of the corpus twice, so the join is made in two parts. The most frequent
-words, which are also the hot keys, are broadcast and replaced where they stand. Only the
-occurrences of the others travel to the table and from there to their document.
+words, which are also the hot keys, are broadcast and joined where they stand. Only the occurrences
+of the others travel to the table and from there back to their document.
 """
 
 from __future__ import annotations
@@ -12,20 +12,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.support import arrays
-from sluice.llm.support.columns import unwrap
-from sluice.llm.support.tasks import Batches, batch_column, map_batches
+from sluice.llm.support.tasks import batch_column
 from sluice.llm.tokenizer import ID_LISTS, WordTokenizer, split_words
 from sluice.operators.joins import lookup
 from sluice.scratch import release, write_out
 
-BROADCAST_WORDS = 250_000
+BROADCAST_WORDS = 400_000
 BROADCAST_WORD_BYTES = 32
-# In a document's outline this number holds the place of a word that was not broadcast.
+
+# A document's outline has the rank of each of its words, or this for one that is not broadcast.
 _GAP = 0
 
 
@@ -52,58 +53,52 @@ def encode(
     A null or empty text has no ids. Ids of documents may be null or repeat: each row is answered
     for its own text. Other columns are ignored. ``broadcast_words`` does not affect the result.
     """
-    spark = documents.sparkSession
-    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash"))
-    texts = documents.select(key.alias("document"), F.col(text_column).alias("text"))
-    table = write_out(word_table(texts, tokenizer))
+    broadcast = documents.sparkSession.sparkContext.broadcast
+    table = write_out(word_table(documents, tokenizer, text_column))
     frequent = _most_frequent(table, broadcast_words)
-    numbers = pa.array([_varint(n + 1) for n in range(frequent.num_rows)], pa.binary())
-    numbered = _stored(spark, pa.table({"word": frequent["word"], "number": numbers}))
-
-    words = split_words("text")
-    occurrences = texts.select("document", F.posexplode(words).alias("position", "word"))
-    rare_words = occurrences.join(F.broadcast(numbered), "word", "left_anti")
+    outlined = batch_column(
+        partial(_outline, broadcast(frequent["word"].combine_chunks())),
+        "struct<outline:binary,rare_words:array<string>>",
+        split_words(text_column),
+    )
+    outlines = write_out(
+        documents.select(F.col(id_column).alias("id"), outlined.alias("parts")).select(
+            F.monotonically_increasing_id().alias("row"), "id", "parts.*"
+        )
+    )
+    occurrences = outlines.select("row", F.posexplode("rare_words").alias("position", "word"))
     rare_ids = write_out(
-        lookup(rare_words, table, "word")
-        .groupBy("document")
-        .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
+        lookup(occurrences, table, "word")
+        # A task sees few words of any one document, so gathering before the shuffle gains nothing.
+        .repartition("row")
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
     release(table)
-    outlines = _join_in_place(texts, F.col("document"), words, numbered, _varint(_GAP))
-    parts = lookup(outlines.toDF("document", "outline"), rare_ids, "document", "left")
-    frequent_ids = spark.sparkContext.broadcast(frequent["ids"].cast(ID_LISTS).combine_chunks())
-    return map_batches(
-        parts.select("document.id", "outline", "rare"),
-        partial(_fill_outlines, frequent_ids),
-        f"id {texts.schema['document'].dataType['id'].dataType.simpleString()}, ids array<int>",
-    ).withColumnRenamed("id", id_column)
-
-
-def decode(
-    encoded: DataFrame, tokenizer: WordTokenizer, ids_column: str = "ids", text_column: str = "text"
-) -> DataFrame:
-    """Replace a column of ids by their text, through a join with the vocabulary.
+    fill = partial(_fill, broadcast(frequent["ids"].cast(ID_LISTS).combine_chunks()))
+    return outlines.join(rare_ids, "row", "left").select(
+        F.col("id").alias(id_column),
+        batch_column(fill, "array<int>", "outline", "rare_ids").alias("ids"),
+    )
+
+
+def decode(ids: Column | str, tokenizer: WordTokenizer) -> Column:
+    """The text of a list of ids, through a broadcast join of the ids with the vocabulary's pieces.
 
     Special tokens are spelt out, null and unknown ids are skipped, and bytes that form no
-    character become U+FFFD. A null list gives the empty text. All other columns are kept, but
-    one that is called ``text_column`` is replaced.
+    character become U+FFFD. A null list gives the empty text.
     """
     pieces = tokenizer.pieces()
-    vocabulary = pa.table({"id": pa.array(pieces, pa.int32()), "piece": list(pieces.values())})
-    others = [encoded[at] for at, name in enumerate(encoded.columns) if name != ids_column]
-    joined = _join_in_place(
-        encoded,
-        F.struct(*others or [F.lit("").alias(text_column)]),
-        F.col(ids_column),
-        _stored(encoded.sparkSession, vocabulary),
-        b"",
+    vocabulary = SparkSession.active().sparkContext.broadcast(
+        pa.record_batch({"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())})
     )
-    return unwrap(joined, **{text_column: F.make_valid_utf8(F.col("joined").cast("string"))})
 
+    def join_pieces(lists: pa.Array) -> pa.Array:
+        matches = pc.index_in(lists.flatten(), vocabulary.value["id"])
+        data, offsets = arrays.flat_bytes(vocabulary.value["piece"].take(matches))
+        return arrays.binary_array(data, offsets[arrays.list_offsets(lists)])
 
-def _stored(spark: SparkSession, table: pa.Table) -> DataFrame:
-    """A local table as files, so that it is not copied into every plan that uses it."""
-    return write_out(spark.createDataFrame(table))
+    return F.make_valid_utf8(batch_column(join_pieces, "binary", ids).cast("string"))
 
 
 def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
@@ -117,50 +112,33 @@ def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
     return chosen.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
 
-def _join_in_place(
-    rows: DataFrame, carried: Column, keys: Column, table: DataFrame, missing: bytes
-) -> DataFrame:
-    """(row, joined): look up each element of ``keys`` and concatenate the values by position.
-
-    ``table`` has a unique key and a binary value and must be small enough to broadcast. Such a
-    join leaves the elements of a row together and in order, so no shuffle has to gather them.
-    """
-    elements = rows.select(carried.alias("row"), keys.alias("keys")).select(
-        "row", F.posexplode_outer("keys").alias("position", "key")
-    )
-    found = elements.join(F.broadcast(table.toDF("key", "value")), "key", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.array("row")).alias("head"),
-        F.when(F.col("position").isNotNull(), F.coalesce("value", F.lit(missing))).alias("value"),
-    )
-    schema = elements.select("row", F.lit(b"").alias("joined")).schema.toNullable()
-    return map_batches(found, _concatenate, schema)
+def _outline(frequent_words: Broadcast[pa.Array], documents: pa.Array) -> pa.Array:
+    """Join lists of words with the frequent ones: their ranks, and the words left unmatched."""
+    words, offsets = documents.flatten(), arrays.list_offsets(documents)
+    ranks = pc.index_in(words, frequent_words.value).fill_null(-1).to_numpy() + 1
+    gaps = np.flatnonzero(ranks == _GAP)
+    rare_words = arrays.list_array(words.take(gaps), np.searchsorted(gaps, offsets))
+    parts = [_varints(ranks, offsets), rare_words]
+    return pa.StructArray.from_arrays(parts, ["outline", "rare_words"])
 
 
-def _concatenate(batches: Batches) -> Batches:
-    """Join the values from one ``head`` to the next, which may be many batches later."""
-    held: list[pa.RecordBatch] = []
+def _fill(frequent_ids: Broadcast[pa.Array], outlines: pa.Array, rare_ids: pa.Array) -> pa.Array:
+    """Replace each rank of an outline by its word's ids, and the gaps by the rare words' ids."""
+    ranks, offsets = _read_varints(outlines)
+    rare = rare_ids.flatten().cast(ID_LISTS)
+    ranks[ranks == _GAP] = len(frequent_ids.value) + 1 + np.arange(len(rare))
+    words = pa.concat_arrays([frequent_ids.value, rare]).take(ranks - 1)
+    return arrays.list_array(words.values, words.offsets.to_numpy()[offsets])
 
-    def joined() -> pa.RecordBatch:
-        rows = pa.concat_batches(held)
-        data, offsets = arrays.flat_bytes(rows["value"])
-        starts = np.flatnonzero(rows["head"].is_valid().to_numpy(zero_copy_only=False))
-        values = arrays.binary_array(data, offsets[np.append(starts, rows.num_rows)])
-        return pa.record_batch({"row": rows["head"].flatten(), "joined": values})
 
-    for batch in batches:
-        if held and batch["head"].null_count < batch.num_rows:
-            first_head = batch["head"].is_valid().index(True).as_py()
-            held.append(batch[:first_head])
-            yield joined()
-            held, batch = [], batch[first_head:]
-        held.append(batch)
-    if held:
-        yield joined()
-
-
-def _varint(number: int) -> bytes:
-    """Seven bits to a byte, the lowest first; all but the last byte have the top bit set."""
-    return bytes([number]) if number < 128 else bytes([128 + number % 128]) + _varint(number >> 7)
+def _varints(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Seven bits to a byte, the lowest first; all but a number's last byte have the top bit set."""
+    shifts = range(0, max(int(numbers.max(initial=0)).bit_length(), 1), 7)
+    rests = [numbers >> shift for shift in shifts]
+    digits = np.column_stack([(rest & 127 | (rest > 127) << 7).astype(np.uint8) for rest in rests])
+    needed = [np.ones(len(numbers), bool), *(rest > 0 for rest in rests[1:])]
+    byte_offsets = arrays.offsets_of(sum(needed))[offsets]
+    return arrays.binary_array(digits[np.column_stack(needed)], byte_offsets)
 
 
 def _read_varints(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -172,14 +150,3 @@ def _read_varints(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         longer = np.flatnonzero(lengths > back)
         numbers[longer] = numbers[longer] * 128 + (data[ends[longer] - back] - 128)
     return numbers, np.searchsorted(ends, offsets)
-
-
-def _fill_outlines(frequent_ids: Broadcast[pa.Array], batches: Batches) -> Batches:
-    """Replace each number of an outline by its word's ids, and the gaps by the rare words' ids."""
-    for batch in batches:
-        numbers, offsets = _read_varints(batch["outline"])
-        rare = batch["rare"].flatten().cast(ID_LISTS)
-        numbers[numbers == _GAP] = len(frequent_ids.value) + 1 + np.arange(len(rare))
-        words = pa.concat_arrays([frequent_ids.value, rare]).take(numbers - 1)
-        ids = arrays.list_array(words.values, words.offsets.to_numpy()[offsets])
-        yield pa.record_batch({"id": batch["id"], "ids": ids})

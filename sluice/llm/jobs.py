@@ -68,11 +68,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and of the decoded text."""
     tokenizer = WordTokenizer.from_file()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(packed_ids("ids"), 256)}
-    )
-    return bpe.decode(encoded, tokenizer).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
+    return bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
     )
 
 

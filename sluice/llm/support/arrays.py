@@ -48,10 +48,14 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def list_offsets(lists: pa.Array) -> np.ndarray:
+    """The offsets of a list array into its flattened items; a null list counts as empty."""
+    return offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
 def flat_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers and offsets of a list array; a null list counts as empty."""
-    lengths = lists.value_lengths().fill_null(0).to_numpy()
-    return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)
+    """The numbers and offsets of a list array."""
+    return lists.flatten().to_numpy(zero_copy_only=False), list_offsets(lists)
 
 
 def binary_array(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
