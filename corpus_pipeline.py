@@ -71,12 +71,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, ids, n_tokens, decoded_sha256) for every row; a null text counts as empty."""
     tokenizer = WordTokenizer.from_file()
-    encoded = bpe.encode(docs, tokenizer)
-    return bpe.decode(encoded.withColumn("to_decode", F.col("ids")), tokenizer, "to_decode").select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+    return bpe.encode(docs, tokenizer).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("long"),
+            "decoded_sha256": F.sha2(bpe.decode("ids", tokenizer), 256),
+        }
     )
 
 
