@@ -114,8 +114,9 @@ def mix_sources(
         )
     )
     band = F.call_function("div", F.col("lot"), F.lit(LOTS_PER_BAND))
+    offsets = with_offset(lots.drop("units"), ["pattern"], band, "lot", "size")
     choices = map_batches(
-        with_offset(lots, ["pattern"], band, "lot", "size"),
+        lots.drop("size").join(offsets, ["pattern", "lot"]),
         partial(_deal_lots, spark.sparkContext.broadcast(plan)),
         "pattern string, draw long, counted_for array<string>",
     )
