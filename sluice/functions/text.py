@@ -2,27 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_json(text: Column | str, data_type: str) -> Column:
+def _whole_value(text: Column | str, data_type: str, marker: str, place: int | str) -> Column:
     """``text`` as one complete JSON value of ``data_type``, or null if it is anything else.
 
-    ``from_json`` ignores whatever follows the first value. Parsing the text as the first of two
-    array elements makes such leftovers a syntax error.
+    ``from_json`` ignores whatever follows the first value. So the text is parsed as the first of
+    two array elements. The second is ``marker`` with the text's digest at ``place``, which a text
+    that closes the array early cannot have supplied itself.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    seal = F.md5(text)
+    before, after = marker.split("%s")
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{before}"), seal, F.lit(f"{after}]"))
     values = F.from_json(wrapped, f"array<{data_type}>", _STRICT_JSON)
-    complete = F.filter(F.array(values), lambda v: (F.size(v) == 2) & F.get(v, 1).isNull())
-    return F.get(F.get(complete, 0), 0)
+
+    def is_sealed(pair: Column) -> Column:
+        end = F.get(pair, 1)
+        found = F.get(end, place) if isinstance(place, int) else end[place]
+        return (F.size(pair) == 2) & (found == seal)
+
+    return F.get(F.get(F.filter(F.array(values), is_sealed), 0), 0)
 
 
 def json_names(text: Column | str) -> Column:
     """The elements of a JSON array, non-strings as compact JSON; null for other text."""
-    return parse_json(text, "array<string>")
+    return _whole_value(text, "array<string>", '["%s"]', 0)
+
+
+def json_fields(text: Column | str, names: Sequence[str]) -> Column:
+    """The named fields of a JSON object, as a struct of texts; null for other text."""
+    fields = ",".join(f"{name}:string" for name in names)
+    return _whole_value(text, f"struct<{fields}>", f'{{"{names[0]}":"%s"}}', names[0])
 
 
 def clean_names(names: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sluice.functions.text import is_blank, parse_json
+from sluice.functions.text import is_blank, json_fields
 from sluice.functions.times import parse_utc
 from sluice.schemas import STATUS_FEED, STATUS_LOG
 from sluice.scratch import materialize
@@ -34,7 +34,6 @@ def judge_messages(feed: DataFrame) -> DataFrame:
     A message is 'malformed' unless its body is a JSON object, has 'no_table_name' if the name is
     blank, and has a 'bad_time' if a time is given but is not a real moment.
     """
-    body_type = ",".join(f"{name}:string" for name in REPORT_FIELDS)
     raw = F.col("raw")
     typed = {name: raw[name] for name in REPORT_FIELDS}
     has_bad_time = F.lit(False)
@@ -49,7 +48,7 @@ def judge_messages(feed: DataFrame) -> DataFrame:
     )
     is_accepted = F.col("verdict") == ACCEPTED
     return (
-        feed.withColumn("raw", parse_json("body", f"struct<{body_type}>"))
+        feed.withColumn("raw", json_fields("body", REPORT_FIELDS))
         .withColumn("verdict", verdict)
         .withColumns({name: F.when(is_accepted, value) for name, value in typed.items()})
         .drop("raw")

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sluice.functions.text import json_names
+from sluice.functions.text import json_fields, json_names
 from sluice.functions.times import format_utc, parse_utc, utc_day
 from tests.support import frame, rows
 
@@ -50,3 +50,12 @@ def test_times_are_written_and_read_in_utc(spark, times):
         (str(time.replace(tzinfo=None)), time.date(), time.replace(microsecond=0))
         for time in sorted(times)
     ]
+
+
+def test_a_text_cannot_pass_as_json_by_closing_a_bracket_itself(spark):
+    # The broken texts are made up for the test.
+    tails = [",null] junk", ',["0"]] junk', ',{"n":"0"}] junk', "]", ",", ""]
+    texts = [(n, f'["a"]{tail}', f'{{"n":"x"}}{tail}') for n, tail in enumerate(tails)]
+    table = frame(spark, "n int, list string, object string", texts)
+    parsed = rows(table.select("n", json_names("list"), json_fields("object", ["n"])))
+    assert [row[1:] for row in parsed] == [(None, None)] * 5 + [(["a"], {"n": "x"})]
