@@ -7,7 +7,7 @@ until all of them end at a table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.control.config import current_statements
@@ -34,7 +34,8 @@ def column_lineage(config: DataFrame) -> DataFrame:
     ``derivation`` is 'copy', 'expression', 'constant' (no source column) or 'star' (all columns of
     the table). A column without a qualifier in a join is listed under each table that could have
     it, with ``is_ambiguous`` set. A statement with MERGE, PIVOT, a lambda or the like is not
-    guessed at: its rows are 'unresolved' and name only the tables.
+    guessed at: its rows are 'unresolved' and name only the tables. So is the row of an item that
+    asks a subquery for a column which it does not seem to have.
     """
     # Matching costs far more than the size of the text suggests, so all partitions are kept.
     texts = (
@@ -48,7 +49,15 @@ def column_lineage(config: DataFrame) -> DataFrame:
     )
     links = materialize(_links(_select_items(statements.where("is_plain"))))
     unresolved = _tables_only(statements.where("NOT is_plain"))
-    return union_all([_follow(links), unresolved]).select(*COLUMNS).distinct()
+    # Of the subqueries that a column could be in, those that lack it matter only if all do.
+    is_ruled_out = (F.col("derivation") == "unresolved") & F.col("is_ambiguous")
+    mention = Window.partitionBy("silver_table_name", "select_position", "mention")
+    followed = (
+        _follow(links)
+        .withColumn("counts", ~is_ruled_out | F.bool_and(is_ruled_out).over(mention))
+        .where("counts")
+    )
+    return union_all([followed, unresolved]).select(*COLUMNS).distinct()
 
 
 def _tables_only(statements: DataFrame) -> DataFrame:
@@ -138,6 +147,7 @@ def _links(items: DataFrame) -> DataFrame:
             (~is_star & (F.size(candidates) > 1)).alias("is_ambiguous"),
             (F.greatest(F.size(candidates), stars) > 1).alias("has_rival_star"),
             "beside_star",
+            "mention",
         )
     )
 
@@ -155,19 +165,20 @@ def _follow(links: DataFrame) -> DataFrame:
 
 def _one_block_deeper(unfinished: DataFrame, links: DataFrame) -> DataFrame:
     inner, wanted, derivation = F.col("inner"), F.col("source_column"), F.col("derivation")
-    inner_links = links.select(
-        "silver_table_name", F.col("block").alias("source_block"), F.struct("*").alias("inner")
+    in_source = (inner["silver_table_name"] == F.col("silver_table_name")) & (
+        inner["block"] == F.col("source_block")
     )
     # A star supplies the columns that no other item of its select names.
     is_named = F.array_contains(inner["beside_star"], F.lower(wanted)).eqNullSafe(True)
     through_star = (inner["derivation"] == "star") & ~is_named
     matches = (wanted == "*") | (F.lower(inner["silver_column"]) == F.lower(wanted)) | through_star
-    takes_all = derivation == "star"
+    takes_all = (derivation == "star") & inner.isNotNull()
+    derivation = _either(inner.isNull(), F.lit("unresolved"), derivation)
     is_decided_inside = takes_all | inner["derivation"].isin("expression", "constant")
     is_guess = through_star & (wanted != "*") & inner["has_rival_star"]
+    is_unclear_inside = (inner["is_ambiguous"] | is_guess).eqNullSafe(True)
     return (
-        unfinished.join(inner_links, ["silver_table_name", "source_block"])
-        .where(matches)
+        unfinished.join(links.select(F.struct("*").alias("inner")), in_source & matches, "left")
         .withColumns(
             {
                 "silver_column": _either(takes_all, inner["silver_column"], F.col("silver_column")),
@@ -176,10 +187,10 @@ def _one_block_deeper(unfinished: DataFrame, links: DataFrame) -> DataFrame:
                 "source_table": inner["source_table"],
                 "source_column": _either(through_star, wanted, inner["source_column"]),
                 "derivation": _either(is_decided_inside, inner["derivation"], derivation),
-                "is_ambiguous": F.col("is_ambiguous") | inner["is_ambiguous"] | is_guess,
+                "is_ambiguous": F.col("is_ambiguous") | is_unclear_inside,
             }
         )
-        .select(*COLUMNS, "source_block")
+        .select(*COLUMNS, "source_block", "mention")
         .distinct()
     )
 

@@ -2,6 +2,7 @@
 
 The statements are data here: there are very many, and their tables need not exist where this
 runs. So they are matched with patterns on the executors instead of being analysed one by one.
+Whatever does not have one of the shapes known here is reported as such and not guessed at.
 """
 
 from __future__ import annotations
@@ -22,7 +23,13 @@ _CLAUSE_WORDS = (
     "select semi sort tablesample using where window"
 ).split()
 
-_MAX_NESTING = 12
+# The units that date functions take as their first argument.
+_TIME_UNITS = (
+    "year quarter month week day dayofyear hour minute second millisecond microsecond"
+).split()
+
+# Each bracket carries its depth, in binary with these two kinds of white space for digits.
+_DEPTH_DIGITS = "\t\f"
 
 _NAME = r"(?:`[^`]++`|[\p{L}_][\p{L}\p{N}_]*+)"
 _PATH = rf"{_NAME}(?:\.{_NAME})*+"
@@ -36,25 +43,21 @@ def _words(*words: str) -> str:
     return rf"(?i:(?=[{initials}]){_WORD_START}(?:{'|'.join(words)})){_WORD_END}"
 
 
-def _brackets(depth: int) -> str:
-    """A pattern for balanced parentheses, nested up to ``depth`` deep."""
-    inner = f"|{_brackets(depth - 1)}" if depth > 1 else ""
-    return rf"\((?:[^()`]++|`[^`]*+`{inner})*+\)"
-
-
+# From an opening bracket to the next closing one of its depth.
+_BRACKETS = rf"\((?<depth>[{_DEPTH_DIGITS}]++)(?s:.*?) \k<depth>\)"
 _STRING = r"""(['"])(?:\\.|(?!\2)[^\\])*+\2"""
 _QUOTED_OR_COMMENT = rf"(?s)(`[^`]*+`)|{_STRING}|--[^\n]*+|/\*.*?\*/"
 
 # A subquery is replaced by this word and its number.
 _BLOCK_WORD = "_block_"
 _BLOCK = rf"{_BLOCK_WORD}(\d++)"
-_SUBQUERY = rf"(?=\(\s*+{_words('select', 'with')}){_brackets(_MAX_NESTING)}"
+_SUBQUERY = rf"(?=\(\s*+{_words('select', 'with')}){_BRACKETS}"
 _NAMED_BLOCK = rf"{_WORD_START}({_NAME})\s++{_words('as')}\s++{_BLOCK}"
 _WITH_CLAUSE = rf"{_words('with')}\s*+{_NAMED_BLOCK}(?:\s*+,\s*+{_NAMED_BLOCK})*+"
 _ONLY_A_BLOCK = rf"(?:\A|{_words('as')})\s*+({_BLOCK})[\s;]*+\z"
 _UNION = rf"{_words('union')}(?:\s*+{_words('all', 'distinct')})?"
 
-_OPAQUE = rf"`[^`]*+`|{_brackets(_MAX_NESTING)}"
+_OPAQUE = rf"`[^`]*+`|{_BRACKETS}"
 _SELECT_LIST = rf"{_words('select')}((?:{_OPAQUE}|(?!{_words('from')})(?:\w++|[^()`]))*+)"
 _ITEM = rf"(?:[^(),`]++|{_OPAQUE})++"
 _ALIASED_TABLE = rf"{_PATH}(?:\s++(?:{_words('as')}\s*+)?+(?!{_words(*_CLAUSE_WORDS)}){_NAME})?+"
@@ -67,16 +70,33 @@ _ITEM_ALIAS = (
 )
 _NOT_A_COLUMN = (
     rf"{_words('as')}\s*+\w++(?:<[^()]*>)?|{_words('interval')}[\s'\d-]++\w++"
-    rf"|{_words('nulls')}(?:\s++\w++)?|{_words('date', 'timestamp')}\s*+''"
-    rf"|{_words('extract')}\s*+\(\s*+\w++|{_words(*_EXPRESSION_WORDS)}"
+    rf"|{_words('nulls')}(?:\s++{_words('first', 'last')})?|{_WORD_START}\w++\s*+''|::\s*+\w++"
+    rf"|{_words('extract', 'timestampadd', 'timestampdiff')}\s*+\(\s*+\w++"
+    rf"|{_words('trim')}\s*+\(\s*+{_words('both', 'leading', 'trailing')}"
+    rf"|{_words('within')}\s++{_words('group')}|{_words('filter')}\s*+\(\s*+{_words('where')}"
+    rf"|{_words(*_EXPRESSION_WORDS)}"
 )
 _COLUMN = rf"{_WORD_START}{_PATH}(?!\s*+\()"
 _STAR = rf"\A(?:{_PATH}\.)?\*\z"
 
-_KEYWORD = _words(*_CLAUSE_WORDS, *_EXPRESSION_WORDS)
-_RENAMED_COLUMNS = rf"{_BLOCK}\s++(?:{_words('as')}\s*+)?+(?!{_KEYWORD}){_NAME}\s*+\("
-_BEYOND_PATTERNS = "|".join(
-    [_words("with", "lateral", "pivot", "unpivot", "except", "merge"), "->", _RENAMED_COLUMNS]
+_BEYOND_PATTERNS = rf"{_words('with', 'lateral', 'pivot', 'unpivot', 'except', 'merge')}|->"
+# A named window, several names for one item, a nested type, or a word that may be unit or column.
+_UNCLEAR_ITEM = (
+    rf"{_words('over')}\s*+(?!\()|{_words('as')}\s*+\(|::\s*+\w++\s*+<"
+    rf"|{_words('dateadd', 'date_add', 'datediff', 'date_diff', 'timediff')}"
+    rf"\s*+\(\s*+{_words(*_TIME_UNITS)}"
+)
+# Once the known words are gone, a name right after a value can only be unknown syntax.
+_UNKNOWN_WORD = rf"`[^`]*+`(?!\s*+{_NAME})|((?:`[^`]*+`|[)\]'\"]|[\p{{L}}\p{{N}}_]\s)\s*+{_NAME})"
+
+_JOIN_KINDS = _words(*"anti cross full inner left natural outer right semi".split())
+_JOIN = rf"(?:{_JOIN_KINDS}\s++)*+{_words('join')}"
+_LATER_CLAUSE = _words(*"cluster distribute group having limit order sort where window".split())
+_CONDITION = rf"{_words('on', 'using')}(?:{_OPAQUE}|(?!{_JOIN}|{_LATER_CLAUSE})(?:\w++|[^(),`]))*+"
+_TABLES = rf"\s*+{_ALIASED_TABLE}(?:\s*+,\s*+{_ALIASED_TABLE})*+\s*+"
+_KNOWN_FROM = (
+    rf"{_words('from')}(?!\s*+{_words('values')}){_TABLES}"
+    rf"(?:{_JOIN}{_TABLES}(?:{_CONDITION})?+)*+(?:{_LATER_CLAUSE}|[\s;]*+\z)"
 )
 
 
@@ -94,8 +114,28 @@ def _last(values: Column) -> Column:
 
 
 def bare(statement: Column | str) -> Column:
-    """The statement on one line, without comments and with its strings emptied."""
-    return F.regexp_replace(F.regexp_replace(statement, _QUOTED_OR_COMMENT, "$1$2$2"), r"\s++", " ")
+    """The statement on one line, without comments, with strings emptied and brackets marked.
+
+    The marks let a pattern pair brackets at any depth, and count as white space to all others.
+    """
+    text = F.regexp_replace(F.regexp_replace(statement, _QUOTED_OR_COMMENT, "$1$2$2"), r"\s++", " ")
+    text = F.regexp_replace(text, rf"{_words('is')} (?i:not )?(?i:distinct from){_WORD_END}", "=")
+
+    def add(so_far: Column, token: Column) -> Column:
+        depth = so_far["depth"] + (token == "(").cast("int")
+        mark = F.translate(F.bin(depth), "01", _DEPTH_DIGITS)
+        marked = (
+            F.when(token == "(", F.concat(token, mark, F.lit(" ")))
+            .when(token == ")", F.concat(F.lit(" "), mark, token))
+            .otherwise(token)
+        )
+        return state(depth - (token == ")").cast("int"), F.concat(so_far["text"], marked))
+
+    def state(depth: Column, marked: Column) -> Column:
+        return F.struct(depth.alias("depth"), marked.alias("text"))
+
+    tokens = _find_all(text, r"[()]|(?:[^()`]++|`[^`]*+`?)++")
+    return F.aggregate(tokens, state(F.lit(0), F.lit("")), add)["text"]
 
 
 def identifiers(text: Column) -> Column:
@@ -147,13 +187,25 @@ def named_blocks(select: Column) -> Column:
 
 def is_plain(select: Column) -> Column:
     """Whether the patterns can read this select in full."""
+
+    def is_known(item: Column) -> Column:
+        unknown_words = _find_all(_without_keywords(without_alias(item)), _UNKNOWN_WORD, 1)
+        return ~item.rlike(_UNCLEAR_ITEM) & F.forall(unknown_words, lambda word: word == "")
+
+    rest = without_items(select)
     return (
         (F.regexp_count(select, F.lit(_words("select"))) == 1)
         & select.rlike(rf"{_SELECT_LIST}(?:{_words('from')}|\z)")
         & ~F.regexp_replace(select, _WITH_CLAUSE, "").rlike(_BEYOND_PATTERNS)
+        & (rest.rlike(_KNOWN_FROM) | ~rest.rlike(_words("from")))
+        & F.array_min(F.transform(items(select), is_known)).eqNullSafe(True)
     )
 
 
+def _without_keywords(expression: Column) -> Column:
+    return F.regexp_replace(expression, _NOT_A_COLUMN, " + ")
+
+
 def tables(text: Column) -> Column:
     """(schema, table, alias) for each table after a FROM or JOIN."""
 
@@ -205,5 +257,5 @@ def is_star(expression: Column) -> Column:
 def column_mentions(expression: Column) -> Column:
     """The columns in an expression, as written; a star is a column with the name ``*``."""
     star = F.array(F.replace(expression, F.lit("*"), F.lit("`*`")))
-    named = _find_all(F.regexp_replace(expression, _NOT_A_COLUMN, " 0 "), _COLUMN)
+    named = _find_all(_without_keywords(expression), _COLUMN)
     return F.when(is_star(expression), star).otherwise(named)

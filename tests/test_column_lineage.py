@@ -74,6 +74,34 @@ CASES = {
     "WITH RECURSIVE r AS (SELECT n FROM r) SELECT n FROM r": ["None unresolved r.None ?"],
     "SELECT sum(x FROM t": ["None unresolved t.None ?"],
     "": ["None unresolved None.None ?"],
+    "SELECT": ["None unresolved None.None ?"],
+    "SELECT a IS DISTINCT FROM b AS d, c FROM bronze.t": [
+        "d expression t.a",
+        "d expression t.b",
+        "c copy t.c",
+    ],
+    "SELECT timestampdiff(HOUR, a, b) AS v FROM t": ["v expression t.a", "v expression t.b"],
+    "SELECT a::int AS v, trim(BOTH 'x' FROM b) w FROM t": ["v expression t.a", "w expression t.b"],
+    "SELECT percentile_cont(0.5) WITHIN GROUP (ORDER BY a) v FROM t": ["v expression t.a"],
+    "SELECT sum(a) FILTER (WHERE b) AS v FROM t": ["v expression t.a", "v expression t.b"],
+    f"SELECT {'abs(' * 50}a{')' * 50} AS v, b FROM t": ["v expression t.a", "b copy t.b"],
+    f"SELECT a FROM {'(SELECT a FROM ' * 14}t{')' * 14}": ["a copy t.a"],
+    "SELECT x FROM (SELECT x FROM t) a JOIN (SELECT y FROM u) b": ["x copy t.x ?"],
+    "SELECT z FROM (SELECT x FROM t) a JOIN (SELECT y FROM u) b": ["z unresolved None.None ?"],
+    "SELECT x + col AS v FROM (SELECT x, explode(m) FROM t)": [
+        "v unresolved None.None",
+        "v expression t.x",
+    ],
+    "SELECT v.x FROM bronze.t JOIN bronze.u ON t.k = u.k, bronze.v": [
+        "None unresolved t.None ?",
+        "None unresolved u.None ?",
+    ],
+    "SELECT sum(a) OVER w FROM t WINDOW w AS (PARTITION BY k)": ["None unresolved t.None ?"],
+    "SELECT k, v FROM (SELECT explode(m) AS (k, v) FROM t) s": ["None unresolved t.None ?"],
+    "SELECT a COLLATE UNICODE AS v FROM t": ["None unresolved t.None ?"],
+    "SELECT overlay(a PLACING b FROM 2) AS v FROM t": ["None unresolved t.None ?"],
+    "SELECT datediff(DAY, a, b) AS v FROM t": ["None unresolved t.None ?"],
+    "SELECT a FROM t q (a, b)": ["None unresolved t.None ?"],
 }
 
 
