@@ -23,6 +23,20 @@ def pack_days(rows: DataFrame, day: str, *keys: str) -> DataFrame:
     return rows.groupBy(*keys, period.alias("period")).agg(F.bit_or(bit).alias("days"))
 
 
+def pack_spans(spans: DataFrame, start: str, end: str, *keys: str) -> DataFrame:
+    """(``keys``, period, days) for the day numbers from ``start`` up to but without ``end``."""
+    first, last = F.col(start), F.col(end) - 1
+    periods = F.sequence(*(whole_units(day, PERIOD_DAYS).cast("int") for day in (first, last)))
+    period_start, every_day = F.col("period") * PERIOD_DAYS, F.lit(-1).cast("long")
+    days_before = F.greatest(first - period_start, F.lit(0))
+    days_after = F.greatest(period_start + (PERIOD_DAYS - 1) - last, F.lit(0))
+    bits = F.call_function("shiftleft", every_day, days_before).bitwiseAND(
+        F.call_function("shiftrightunsigned", every_day, days_after)
+    )
+    by_period = spans.withColumn("period", F.explode(periods)).groupBy(*keys, "period")
+    return by_period.agg(F.bit_or(bits).alias("days"))
+
+
 def unpack_days(packed: DataFrame, day: str) -> DataFrame:
     """The reverse of :func:`pack_days`: one row for each ``day`` of each set."""
     positions = F.explode(F.sequence(F.lit(0), F.lit(PERIOD_DAYS - 1)))

@@ -11,10 +11,9 @@ from sluice.control.dependencies import sources_or_none, target_sources
 from sluice.control.status_log import first_completions
 from sluice.functions.status import status_rank
 from sluice.functions.times import utc_day, utc_midnight
+from sluice.operators.day_sets import PERIOD_DAYS, pack_spans
 from sluice.operators.joins import lookup
 
-MAX_BACKFILL_DAYS = 62
-
 
 def load_date_readiness(dependencies: DataFrame, status: DataFrame) -> DataFrame:
     """Per target and requested ``load_date``, whether all sources completed on that UTC day.
@@ -46,28 +45,21 @@ def _ends_in_requested_period(dependencies: DataFrame) -> Column:
     return (end >= utc_midnight(first)) & (end < utc_midnight(last, days_later=1))
 
 
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
-
-
 def _completed_days(status: DataFrame, first_day: date, days: int) -> DataFrame:
-    """(bronze_table, mask): bit n is set if the source stood at 'Completed' after day n."""
+    """(bronze_table, period, days): when a source stood at 'Completed', from ``first_day`` on."""
     offset = F.date_diff(utc_day("end_time"), F.lit(first_day))
     # One number orders the reports by their end and then by their status.
     last_report = F.max(F.unix_micros("end_time") * 3 + status_rank())
     closing = (
         status.where(F.col("end_time") < utc_midnight(first_day, days_later=days))
-        .groupBy("table_name", F.greatest(offset, F.lit(0)).alias("day"))
+        .withColumnRenamed("table_name", "bronze_table")
+        .groupBy("bronze_table", F.greatest(offset, F.lit(0)).alias("day"))
         .agg((F.pmod(last_report, F.lit(3)) == 1).alias("is_completed"))
     )
     # This window sees at most one row per source and day of the period.
-    until = F.lead("day", default=days).over(Window.partitionBy("table_name").orderBy("day"))
-    return (
-        closing.withColumn("span", _bit(until) - _bit(F.col("day")))
-        .where("is_completed")
-        .groupBy(F.col("table_name").alias("bronze_table"))
-        .agg(F.bit_or("span").alias("mask"))
-    )
+    until = F.lead("day", default=days).over(Window.partitionBy("bronze_table").orderBy("day"))
+    spans = closing.withColumn("until", until).where("is_completed")
+    return pack_spans(spans, "day", "until", "bronze_table")
 
 
 def ready_days(
@@ -76,22 +68,24 @@ def ready_days(
     """Per target, on how many days of a period all of its sources stood at 'Completed'.
 
     A source keeps its state until its next report, however long that takes. Its days are packed
-    into one integer, so the join costs as much for two months as for a single day.
+    into integers, so the join costs as much for two months as for a single day.
     """
     days = (last_day - first_day).days + 1
-    if not 1 <= days <= MAX_BACKFILL_DAYS:
-        raise ValueError(f"A period must have 1 to {MAX_BACKFILL_DAYS} days, not {days}")
-    masks = _completed_days(status, first_day, days)
-    offsets = F.filter(F.lit(list(range(days))), lambda day: F.bit_get("mask", day) == 1)
+    if days < 1:
+        raise ValueError(f"A period cannot end on {last_day}, before its first day")
+    periods = F.sequence(F.lit(0), F.lit((days - 1) // PERIOD_DAYS))
+    asked = target_sources(dependencies).withColumn("period", F.explode(periods))
+    bits = F.filter(F.lit(list(range(PERIOD_DAYS))), lambda bit: F.bit_get("days", bit) == 1)
+    period_start = F.date_add(F.lit(first_day), F.col("period") * PERIOD_DAYS)
     return (
-        lookup(target_sources(dependencies), masks, "bronze_table", "left")
+        lookup(asked, _completed_days(status, first_day, days), ["bronze_table", "period"], "left")
+        .groupBy("silver_table_name", "period")
+        .agg(F.bit_and(F.coalesce("days", F.lit(0))).alias("days"))
+        .withColumn("bits", bits)
         .groupBy("silver_table_name")
-        .agg(F.bit_and(F.coalesce("mask", F.lit(0))).alias("mask"))
-        .withColumn("offsets", offsets)
-        .select(
-            "silver_table_name",
-            F.size("offsets").alias("ready_days"),
-            F.date_add(F.lit(first_day), F.array_min("offsets")).alias("first_ready_day"),
-            F.date_add(F.lit(first_day), F.array_max("offsets")).alias("last_ready_day"),
+        .agg(
+            F.sum(F.size("bits")).cast("int").alias("ready_days"),
+            F.min(F.date_add(period_start, F.array_min("bits"))).alias("first_ready_day"),
+            F.max(F.date_add(period_start, F.array_max("bits"))).alias("last_ready_day"),
         )
     )

@@ -54,16 +54,19 @@ def gate_disagreements(dependencies: DataFrame, status: DataFrame) -> DataFrame:
         F.max(F.struct(*REPORT_ORDER))["load_status"].alias("load_status"),
     )
     passes_standard = F.coalesce(F.bool_and("always_completed"), F.lit(False))
-    return (
-        lookup(target_sources(dependencies), history, "bronze_table", "left")
-        .groupBy("silver_table_name")
+    sources = materialize(lookup(target_sources(dependencies), history, "bronze_table", "left"))
+    disputed = (
+        sources.groupBy("silver_table_name")
         .agg(
             F.when(passes_standard, "false_ready").otherwise("false_block").alias("kind"),
-            _sources_where(~F.col("always_completed").eqNullSafe(True)).alias("causes"),
             (passes_standard != F.bool_and(has_status(COMPLETED))).alias("disputed"),
         )
         .where("disputed")
-        .drop("disputed")
+    )
+    return (
+        lookup(sources, disputed, "silver_table_name")
+        .groupBy("silver_table_name", "kind")
+        .agg(_sources_where(~F.col("always_completed").eqNullSafe(True)).alias("causes"))
     )
 
 

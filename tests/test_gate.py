@@ -1,12 +1,12 @@
 """The gate and the worklists on rows small enough to work out by hand."""
 
 import json
-from datetime import date
+from random import Random
 
 import pytest
 
 from sluice.plans import gate, worklist
-from sluice.plans.dated_gate import MAX_BACKFILL_DAYS, ready_days
+from sluice.plans.dated_gate import ready_days
 from sluice.plans.replay import replay_completed_loads
 from sluice.plans.strict_gate import gate_disagreements, strict_readiness
 from sluice.schemas import DEPENDENCIES, STATUS_LOG
@@ -88,15 +88,32 @@ def test_the_strict_gate_forgives_old_failures_and_waits_for_unreported_sources(
     ]
 
 
-def test_the_backfill_covers_its_longest_period_and_refuses_a_longer_one(spark):
-    dependencies = frame(spark, DEPENDENCIES, [("a", '["b"]')])
-    status = frame(spark, STATUS_LOG, [("b", "Completed", None, at(days=-400))])
-    first, last = date(2025, 7, 1), date(2025, 8, 31)
-    assert rows(ready_days(dependencies, status, first, last)) == [
-        ("a", MAX_BACKFILL_DAYS, first, last)
+def test_a_backfill_over_400_days_equals_looking_at_each_day(spark):
+    random, days = Random(3), range(400)
+    results = {
+        source: {day: random.random() < 0.7 for day in random.sample(range(-30, 430), reports)}
+        for source, reports in {"a": 3, "b": 12, "c": 200, "unreported": 0}.items()
+    } | {"always": {-400: True}}
+    lists = [["a"], ["a", "b"], ["b", "c"], ["always"], ["always", "unreported"]]
+    reports = [
+        (source, "Completed" if done else "Failed", None, at(days=day))
+        for source in results
+        for day, done in results[source].items()
     ]
+
+    def stands_completed(source, day):
+        return results[source].get(max((d for d in results[source] if d <= day), default=None))
+
+    expected = []
+    for names in lists:
+        ready = [at(days=d).date() for d in days if all(stands_completed(n, d) for n in names)]
+        ends = (min(ready, default=None), max(ready, default=None))
+        expected.append((str(names), len(ready), *ends))
+    dependencies = frame(spark, DEPENDENCIES, [(str(names), json.dumps(names)) for names in lists])
+    status, first, last = frame(spark, STATUS_LOG, reports), at().date(), at(days=399).date()
+    assert rows(ready_days(dependencies, status, first, last)) == sorted(expected)
     with pytest.raises(ValueError, match="period"):
-        ready_days(dependencies, status, first, date(2025, 9, 1))
+        ready_days(dependencies, status, last, first)
 
 
 def test_the_replay_copes_with_a_busy_target_and_a_restless_source_at_once(spark):
