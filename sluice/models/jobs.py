@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.models.error_causes import group_by_cause
 from sluice.models.failure_risk import failure_probabilities
-from sluice.models.run_time import predicted_run_times
+from sluice.models.run_time import HORIZON_DAYS, predicted_run_times
 from sluice.models.source_classes import classify_sources
 from sluice.sources.inputs import Inputs
 
@@ -23,13 +23,16 @@ def load_failure_model(
 
 
 def load_duration_model(
-    spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    train_before: datetime = TRAIN_BEFORE,
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Predict each later bronze load's run time, beside the time that it really took."""
-    return predicted_run_times(Inputs(spark, data_dir).bronze_status, train_before)
+    return predicted_run_times(Inputs(spark, data_dir).bronze_status, train_before, horizon_days)
 
 
-def source_behaviour_clusters(spark: SparkSession, data_dir: str, classes: int = 6) -> DataFrame:
+def source_behaviour_clusters(spark: SparkSession, data_dir: str, classes: int = 4) -> DataFrame:
     """Class the sources by rhythm, run time and reliability, with alert limits per class."""
     return classify_sources(Inputs(spark, data_dir).bronze_status, classes)
 

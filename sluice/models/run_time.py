@@ -23,8 +23,8 @@ from sluice.scratch import materialize
 # The weight, in loads, with which a table's level is drawn towards that of all tables.
 PRIOR_LOADS = 0.2
 
-# Growth is followed for this many days on either side of the training cut, and is flat beyond.
-TREND_DAYS = 180
+# How far growth is carried on into the future, unless the caller says otherwise.
+HORIZON_DAYS = 365
 
 # Keeps the regression solvable when the history is too short to show some calendar effect.
 RIDGE = 0.01
@@ -33,10 +33,10 @@ RIDGE = 0.01
 _STEP = 2.0**-16
 
 
-def _calendar(day: Column, train_before: datetime) -> list[Column]:
+def _calendar(day: Column, train_before: datetime, horizon_days: int) -> list[Column]:
     elapsed = F.date_diff(day, utc_day(F.lit(train_before)))
-    trend = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), elapsed / TREND_DAYS))
-    return [trend, *((F.weekday(day) == weekday).cast("double") for weekday in range(1, 7))]
+    half_years = F.least(elapsed, F.lit(horizon_days)) / 180
+    return [half_years, *((F.weekday(day) == weekday).cast("double") for weekday in range(1, 7))]
 
 
 def _totals(loads: DataFrame, values: list[Column]) -> DataFrame:
@@ -63,14 +63,17 @@ def _calendar_weights(totals: DataFrame, features: int) -> np.ndarray:
     return np.linalg.solve(equations[:, :-1] + RIDGE * np.eye(features), equations[:, -1])
 
 
-def predicted_run_times(status: DataFrame, train_before: datetime) -> DataFrame:
+def predicted_run_times(
+    status: DataFrame, train_before: datetime, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
     """Learn from the loads that began before ``train_before``, and predict all later ones.
 
-    A table without training loads gets the level of the average table.
+    A table without training loads gets the level of the average table. Growth is learned from the
+    whole history. Being exponential, it is carried on for only ``horizon_days`` and then held.
     """
     loads = timed_loads(status).withColumn("actual_seconds", F.col("duration") / SECOND)
     is_training, day = F.col("start_time") < train_before, utc_day("start_time")
-    features = _calendar(day, train_before)
+    features = _calendar(day, train_before, horizon_days)
     training = loads.where(is_training).withColumn("load_day", day)
     totals = materialize(_totals(training, [*features, F.log1p("actual_seconds")]))
     weights = _calendar_weights(totals, len(features))

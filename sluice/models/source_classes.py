@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from itertools import pairwise
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,12 +13,18 @@ from pyspark.sql import functions as F
 from sluice.control.status_log import is_timed
 from sluice.functions.status import COMPLETED, FAILED, has_status
 from sluice.functions.times import HOUR, SECOND, micros_between
+from sluice.operators.aggregates import exact_percentiles
+from sluice.operators.measures import following
+from sluice.operators.ordered import Windows, per_key
 from sluice.scratch import materialize
 
 # An alert is due after this many usual intervals of silence, or standard deviations of run time.
 SILENCE_FACTOR = 2.5
 SLOW_DEVIATIONS = 3
 
+# The schedules in use, in hours between loads. A source has the one nearest to its median gap.
+RHYTHM_HOURS = (1, 4, 12, 24, 72, 168, 720)
+
 SOURCES_PER_TASK = 20_000
 
 _DECIMALS = 4
@@ -30,8 +39,14 @@ def _stable(measures: dict[str, Column]) -> list[Column]:
     return [F.round(value, _DECIMALS).alias(name) for name, value in measures.items()]
 
 
+def _median_gaps(starts: DataFrame, windows: Windows) -> DataFrame:
+    ordered = windows.scan(starts.distinct(), ["start_time"], next=following(F.col("start_time")))
+    gaps = ordered.withColumn("gap", micros_between("start_time", "next")).dropna()
+    return exact_percentiles(gaps, windows, "gap", {"median_gap": 50})
+
+
 def behaviour(status: DataFrame) -> DataFrame:
-    """Per source: its rhythm, its run time and that time's spread, and its share of failures.
+    """Per source: its median gap, its run time and that time's spread, and its share of failures.
 
     A measure is null where the source has too few loads to show it.
     """
@@ -41,19 +56,30 @@ def behaviour(status: DataFrame) -> DataFrame:
         F.max(F.when(is_timed(), seconds)).alias("seconds"),
         F.max(failed).alias("failed"),
     )
-    hours = micros_between(F.min("start_time"), F.max("start_time")) / HOUR
     measures = {
-        "interval_hours": F.try_divide(hours, F.count("start_time") - 1),
         "typical_seconds": _geometric_mean("seconds"),
         "log_spread": F.stddev(F.log1p("seconds")),
         "failure_rate": F.avg("failed"),
     }
-    return loads.groupBy("table_name").agg(F.count("start_time").alias("loads"), *_stable(measures))
+    gaps = per_key(status.select("table_name", "start_time").dropna(), ["table_name"], _median_gaps)
+    interval = _stable({"interval_hours": F.col("median_gap") / HOUR})
+    return (
+        loads.groupBy("table_name")
+        .agg(F.count("start_time").alias("loads"), *_stable(measures))
+        .join(gaps, "table_name", "left")
+        .select("table_name", "loads", *interval, *measures)
+    )
+
+
+def _rhythm() -> Column:
+    """The position from 1 of a source's schedule in ``RHYTHM_HOURS``; 0 if it shows none."""
+    borders = [0.0, *(math.sqrt(shorter * longer) for shorter, longer in pairwise(RHYTHM_HOURS))]
+    return F.size(F.filter(F.lit(borders), lambda border: border <= F.col("interval_hours")))
 
 
 def _standardized(sources: DataFrame) -> Column:
-    """Rhythm, run time and reliability as z-scores; an unknown measure counts as average."""
-    measures = [F.log1p("interval_hours"), F.log1p("typical_seconds"), F.sqrt("failure_rate")]
+    """Run time and reliability as z-scores; an unknown measure counts as average."""
+    measures = [F.log1p("typical_seconds"), F.sqrt("failure_rate")]
     scales = sources.select(*(F.array(F.avg(m), F.stddev(m)) for m in measures)).first()
     scores = (
         F.round((measure - (mean or 0.0)) / (deviation or 1.0), _DECIMALS)
@@ -76,19 +102,23 @@ def _assign(sources: DataFrame, classes: int, seed: int) -> DataFrame:
     return materialize(model.transform(points).drop("features"))
 
 
-def classify_sources(status: DataFrame, classes: int = 6, seed: int = 1) -> DataFrame:
-    """Each source's behaviour, its k-means class, and that class's profile and alert limits.
+def classify_sources(status: DataFrame, classes: int = 4, seed: int = 1) -> DataFrame:
+    """Each source's behaviour, its class, and that class's profile and alert limits.
 
-    Classes are numbered from 1, the largest first.
+    Sources with different schedules never share a class. Within a schedule there are at most
+    ``classes``, found by k-means on run time and reliability. The limit on silence follows the
+    slowest source of a class, so none alerts on its usual cycle. Classes are numbered from 1, the
+    largest first.
     """
     assigned = _assign(materialize(behaviour(status)), classes, seed)
-    interval, run_time = _geometric_mean("interval_hours"), F.log1p("typical_seconds")
+    assigned = assigned.withColumn("prediction", _rhythm() * classes + F.col("prediction"))
+    run_time = F.log1p("typical_seconds")
     variance = F.var_pop(run_time) + F.coalesce(F.avg(F.col("log_spread") ** 2), F.lit(0.0))
     profile = {
-        "cluster_interval_hours": interval,
+        "cluster_interval_hours": _geometric_mean("interval_hours"),
         "cluster_typical_seconds": _geometric_mean("typical_seconds"),
         "cluster_failure_rate": F.avg("failure_rate"),
-        "alert_silent_hours": SILENCE_FACTOR * interval,
+        "alert_silent_hours": SILENCE_FACTOR * F.max("interval_hours"),
         "alert_slow_seconds": F.expm1(F.avg(run_time) + SLOW_DEVIATIONS * F.sqrt(variance)),
     }
     sizes = assigned.groupBy("prediction").agg(-F.count("*"), F.min("table_name")).collect()

@@ -1,8 +1,10 @@
 """The models: accuracy on later loads, no look ahead, repeatability and odd input."""
 
 import math
+from collections import defaultdict
+from itertools import pairwise
 from random import Random
-from statistics import fmean
+from statistics import fmean, median
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,10 +66,9 @@ def test_predicted_run_times_halve_the_error_of_the_median(spark, data_dir):
     loads = sql_rows(data_dir, RUN_TIMES)
     predicted = rows(jobs.load_duration_model(spark, data_dir))
     assert [row[:4] for row in predicted] == [load for load in loads if load[1] >= CUT]
-    training = sorted(load[3] for load in loads if load[1] < CUT)
-    median = training[len(training) // 2]
+    usual = median(load[3] for load in loads if load[1] < CUT)
     error = fmean(abs(math.log1p(guess) - math.log1p(actual)) for *_, actual, guess in predicted)
-    assert error < 0.5 * fmean(abs(math.log1p(median) - math.log1p(row[3])) for row in predicted)
+    assert error < 0.5 * fmean(abs(math.log1p(usual) - math.log1p(row[3])) for row in predicted)
 
 
 def test_predicted_run_times_use_only_the_training_loads(status):
@@ -81,6 +82,16 @@ def test_predicted_run_times_use_only_the_training_loads(status):
     assert predictions[0] == predictions[1]
 
 
+def test_growth_over_two_years_is_recovered(spark):
+    loads = [
+        (f"t{n}", "Completed", at(days=day), at(days=day, seconds=n * 1000 * 2 ** (day / 365)))
+        for n in range(1, 4)
+        for day in range(-730, 200)
+    ]
+    predicted = rows(predicted_run_times(frame(spark, STATUS_LOG, loads), CUT))
+    assert [row[4] for row in predicted] == pytest.approx([row[3] for row in predicted], rel=0.01)
+
+
 @pytest.mark.parametrize("training_days", [0, 1, 3])
 def test_too_little_history_still_gives_usable_results(spark, training_days):
     days = [("old", day) for day in range(training_days)] + [("old", 20), ("new", 40_000)]
@@ -134,6 +145,26 @@ def test_planted_classes_of_sources_are_found_again(spark):
         assert 1.25 * seconds < source.alert_slow_seconds < 2 * seconds
 
 
+def test_no_source_alerts_on_its_usual_cycle(status):
+    starts = defaultdict(set)
+    for name, start in rows(status.select("table_name", "start_time").dropna()):
+        starts[name].add(start.timestamp() / 3600)
+    for name, limit in rows(classify_sources(status), "table_name", "alert_silent_hours"):
+        gaps = [later - earlier for earlier, later in pairwise(sorted(starts[name]))]
+        assert len(gaps) < 5 or median(gaps) < limit < 7 * median(gaps)
+
+
+def test_a_paused_daily_source_stays_in_a_daily_class(spark):
+    days = {"daily": range(60), "paused": [*range(6), *range(70, 75)], "weekly": range(0, 70, 7)}
+    loads = [(name, "Completed", at(days=d), at(days=d)) for name in days for d in days[name]]
+    classes = classify_sources(frame(spark, STATUS_LOG, loads))
+    assert rows(classes, "table_name", "cluster_no", "alert_silent_hours") == [
+        ("daily", 1, 60),
+        ("paused", 1, 60),
+        ("weekly", 2, 420),
+    ]
+
+
 def test_source_classes_are_repeatable(status):
     assert rows(classify_sources(status)) == rows(classify_sources(status.repartition(5)))
 
