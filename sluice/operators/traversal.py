@@ -20,6 +20,10 @@ from sluice.scratch import materialize, write_out
 
 # Moving links costs as much as a step, so it begins only when a graph proves deeper than this.
 PLAIN_STEPS = 16
+# The steps' findings are merged into one frame when there are more than this.
+MAX_FINDINGS = 12
+# Up to this many receivers become a filter, which spares the shuffle of all that is known.
+MAX_LISTED_RECEIVERS = 1_000
 
 
 def propagate(
@@ -27,21 +31,41 @@ def propagate(
 ) -> DataFrame:
     """Pass what each ``node`` of ``known`` knows on to its dependants, until nothing is new.
 
-    ``absorb`` gets what is known and the offers: rows of that frame, addressed to a ``node`` that
-    lies ``hops`` links downstream. It merges them and marks the rows that changed as ``fresh``.
-    An offer may come more than once.
+    ``absorb`` gets what the receivers know and the offers: rows of that frame, addressed to a
+    ``node`` that lies ``hops`` links downstream. It merges them and marks the rows that changed as
+    ``fresh``. Only those are stored, so both frames can hold repeated and outdated rows.
     """
     links = links.withColumn("hops", F.lit(1))
-    known = materialize(known.withColumn("fresh", F.lit(True)))
-    for step in count():
-        if known.where("fresh").isEmpty():
-            return known.drop("fresh")
-        if step < PLAIN_STEPS:
-            offers = _send(links, known.where("fresh"))
+    news = known = materialize(known.withColumn("fresh", F.lit(True)))
+    no_offers = _send(links, news).limit(0)
+    for step in count(1):
+        if step <= PLAIN_STEPS:
+            offers = _send(links, news)
+        elif news.isEmpty():
+            break
         else:
             links = write_out(_move_links_on(links))
-            offers = _send(links, known).where("fresh OR has_moved")
-        known = materialize(absorb(known, offers))
+            offers = _send(links, news).union(_send(links.where("has_moved"), known))
+        concerned = _of_receivers(known, offers)
+        if concerned is None:
+            break
+        news = materialize(absorb(concerned, offers).where("fresh"))
+        known = known.unionByName(news)
+        if step % MAX_FINDINGS == 0:
+            known = materialize(absorb(known, no_offers))
+    return absorb(known, no_offers).drop("fresh")
+
+
+def _of_receivers(known: DataFrame, offers: DataFrame) -> DataFrame | None:
+    """The rows of the nodes that get an offer; None if no node does."""
+    receivers = offers.select(F.xxhash64("node").alias("receiver")).distinct()
+    listed = receivers.limit(MAX_LISTED_RECEIVERS + 1).toArrow()["receiver"].to_pylist()
+    if not listed:
+        return None
+    known = known.withColumn("receiver", F.xxhash64("node"))
+    if len(listed) > MAX_LISTED_RECEIVERS:
+        return lookup(known, receivers, "receiver", "left_semi")
+    return known.where(f"receiver IN ({', '.join(map(str, listed))})")
 
 
 def _send(links: DataFrame, senders: DataFrame) -> DataFrame:
@@ -115,7 +139,7 @@ def downstream_sketches(links: DataFrame, nodes: DataFrame, lg_entries: int) ->
             .groupBy("node")
             .agg(
                 F.theta_union_agg("sketch", lg_entries).alias("sketch"),
-                F.first("before", ignorenulls=True).alias("before"),
+                F.theta_union_agg("before", lg_entries).alias("before"),
             )
             .select("node", "sketch", (gained > 0).alias("fresh"))
         )

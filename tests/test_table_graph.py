@@ -54,6 +54,7 @@ def chained_cycles():
 )
 def test_lineage_cycles_and_groups(monkeypatch, spark, links, plain_steps):
     monkeypatch.setattr(traversal, "PLAIN_STEPS", plain_steps)
+    monkeypatch.setattr(traversal, "MAX_FINDINGS", 2 * plain_steps)
     graph = graph_of(spark, links)
     reach = {target: distances_from(links, target) for target in links}
     assert rows(graph.upstream_tables()) == sorted(
@@ -97,6 +98,23 @@ def test_a_long_ring_is_walked_in_few_steps(monkeypatch, spark):
     assert len(steps) < 2 * traversal.PLAIN_STEPS
 
 
+@pytest.mark.parametrize("max_listed", [0, 1_000])
+def test_a_walk_stores_each_pair_once(monkeypatch, spark, max_listed):
+    stored = []
+
+    def store(found):
+        stored.append(materialize(found))
+        return stored[-1]
+
+    monkeypatch.setattr(traversal, "materialize", store)
+    monkeypatch.setattr(traversal, "MAX_LISTED_RECEIVERS", max_listed)
+    layers = [(n, n // 10 * 10 - 10 + (n + side) % 10) for n in range(10, 130) for side in (0, 1)]
+    links = frame(spark, "node int, upstream int", layers)
+    reached = traversal.spread(links, links.toDF("node", "origin"))
+    assert len(stored) == 12
+    assert sum(step.count() for step in stored) == reached.count()
+
+
 def test_longest_paths_through_forks_and_past_cycles(spark):
     random = Random(6)
     weights = {n: random.choice([0, 1, 7, 10**15]) for n in range(300)}
