@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -33,14 +34,70 @@ def finished_writes(spark: SparkSession, parent: str, pattern: str) -> list[str]
     return sorted(marker.getPath().getParent().toString() for marker in markers)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    file_system, location = _open(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def committed_at(spark: SparkSession, folder: str) -> int | None:
+    """When the last write to ``folder`` was committed, in milliseconds; None if none was."""
+    file_system, marker = _open(spark, f"{folder}/_SUCCESS")
+    if not file_system.exists(marker):
+        return None
+    return file_system.getFileStatus(marker).getModificationTime()
+
+
+def data_format(spark: SparkSession, folder: str) -> str | None:
+    """The suffix of the data files at any depth below ``folder``; None if it has none."""
+    file_system, location = _open(spark, folder)
+    found = file_system.listStatusIterator(location)
+    while found.hasNext():
+        entry = found.next()
+        name = entry.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if entry.isFile():
+            return name.rpartition(".")[2]
+        if suffix := data_format(spark, entry.getPath().toString()):
+            return suffix
+    return None
+
+
+def leave_note(spark: SparkSession, path: str, text: str) -> bool:
+    """Store a short text at ``path`` unless there is one already, and say whether it was stored."""
+    file_system, location = _open(spark, path)
+    try:
+        out = file_system.create(location, False)
+    except Py4JJavaError:
+        if file_system.exists(location):
+            return False
+        raise
+    out.write(text.encode())
+    out.close()
+    return True
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text at ``path``; None if there is none, or its writer did not get to finish."""
+    file_system, location = _open(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode() or None
+    finally:
+        stream.close()
+
+
 def discard_at_exit(spark: SparkSession, scratch_folder: str) -> None:
     """Have a scratch folder that this application has just made removed when it ends."""
     file_system, location = _open(spark, scratch_folder)
     file_system.deleteOnExit(location)
 
 
-def discard(spark: SparkSession, scratch_folder: str) -> None:
-    """Remove a scratch folder that this application has made and no longer needs."""
-    file_system, location = _open(spark, scratch_folder)
+def discard(spark: SparkSession, scratch_path: str) -> None:
+    """Remove a scratch file or folder that this application has made and no longer needs."""
+    file_system, location = _open(spark, scratch_path)
     file_system.cancelDeleteOnExit(location)
     file_system.delete(location, True)

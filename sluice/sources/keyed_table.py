@@ -1,4 +1,4 @@
-"""Upserts into partitioned Parquet, for the batches of a stream."""
+"""Upserts into Parquet that is partitioned by day, for the batches of a stream."""
 
 from __future__ import annotations
 
@@ -9,12 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluice.functions.times import whole_units
 from sluice.schemas import conform
 from sluice.sources.parquet import ParquetTable, replace_partitions
 
-DEFAULT_BUCKETS = 8
-
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -30,17 +27,6 @@ def by_day(day: Column) -> Partitioning:
     return Partitioning("day", "date", day)
 
 
-def by_hash(key: str, buckets: int = DEFAULT_BUCKETS) -> Partitioning:
-    """A fixed number of folders, for tables with one row per name."""
-    return Partitioning("bucket", "int", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-
-
-def by_range(key: str, width: int, buckets: int) -> Partitioning:
-    """Runs of ``width`` numbers take turns over the folders, so recent numbers touch only a few."""
-    run = whole_units(F.col(key), width)
-    return Partitioning("bucket", "int", F.pmod(run, F.lit(buckets)).cast("int"))
-
-
 class KeyedTable:
     """A table with one row per key, of which a batch rewrites only the partitions it touches.
 

@@ -12,11 +12,15 @@ from sluice.control.dependencies import listings, target_sources
 from sluice.control.status_log import first_completions
 from sluice.operators.day_sets import pack_days, unpack_days
 from sluice.operators.joins import lookup
-from sluice.plans.gate import gate_from_totals, source_totals
+from sluice.plans.gate import MAX_PUSHED_SOURCES, gate_from_totals, source_totals
 from sluice.scratch import materialize, write_out
-from sluice.sources.keyed_table import KeyedTable, by_day, by_hash
+from sluice.sources.change_table import ChangeTable
+from sluice.sources.keyed_table import KeyedTable, by_day
 from sluice.streaming.live_table import LiveTable
 
+_TOTAL = "total_dependent_bronze_tables"
+_COMPLETED = "total_completed_dependent_bronze_tables"
+
 
 def _of_affected_targets(listed: DataFrame, changed: DataFrame) -> DataFrame:
     """All rows of ``listed`` whose target has a source among the ``changed`` ones."""
@@ -38,42 +42,35 @@ def _complete_days(sources: DataFrame, completions: DataFrame) -> DataFrame:
 class LiveGate(LiveTable):
     """The gate for all targets, equal at any time to the batch gate over the reports so far.
 
-    The stream counts reports per source. Only the targets that list a source whose counts moved
-    are gated again, so a report is never paired with the targets that wait for it.
+    The gate's counts are sums over reports. So each batch is gated on its own, and its counts
+    are added to those of the targets that list one of its sources. No stored count is read.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, dependencies: DataFrame):
         super().__init__(spark, folder)
-        self._listed = write_out(listings(dependencies))
-        self._totals = KeyedTable(
-            spark,
-            f"{folder}/source_totals",
-            "bronze_table string, status_rows bigint, completed_rows bigint",
-            ["bronze_table"],
-            by_hash("bronze_table"),
-        )
-        self._verdicts = KeyedTable(
+        # Sorted, so that a scan for a few sources can skip most of it.
+        self._listed = write_out(listings(dependencies).sortWithinPartitions("bronze_table"))
+        self._counts = ChangeTable(
             spark,
             f"{folder}/readiness",
-            "silver_table_name string, total_dependent_bronze_tables bigint, "
-            "total_completed_dependent_bronze_tables bigint, all_dependent_tables_loaded boolean",
+            f"silver_table_name string, {_TOTAL} bigint, {_COMPLETED} bigint",
             ["silver_table_name"],
-            by_hash("silver_table_name"),
+            {_TOTAL: F.sum, _COMPLETED: F.sum},
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return source_totals(stream)
+        return stream.select("table_name", "load_status")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.upsert(batch, batch_id)
-        affected = _of_affected_targets(self._listed, batch)
-        verdicts = gate_from_totals(affected, self._totals.read())
-        self._verdicts.upsert(materialize(verdicts), batch_id)
+        totals, listed = materialize(source_totals(batch)), self._listed
+        sources = [row.bronze_table for row in totals.take(MAX_PUSHED_SOURCES + 1)]
+        if len(sources) <= MAX_PUSHED_SOURCES:
+            listed = listed.where(F.col("bronze_table").isin(sources))
+        self._counts.add(gate_from_totals(listed, totals), batch_id)
 
     def read(self) -> DataFrame:
-        return self._verdicts.read()
+        is_open = F.col(_TOTAL) == F.col(_COMPLETED)
+        return self._counts.read().withColumn("all_dependent_tables_loaded", is_open)
 
 
 class DailyReleases(LiveTable):

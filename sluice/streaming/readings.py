@@ -6,28 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.loading.metering import DELIVERY_ORDER, with_types
-from sluice.sources.keyed_table import KeyedTable, by_range
+from sluice.sources.change_table import ChangeTable
 from sluice.streaming.live_table import LiveTable
 
 
 class LiveReadings(LiveTable):
     """The last delivery of each reading, equal at any time to a full load of the files so far.
 
-    Ids are expected to rise with time, so a batch rewrites the newest folder and those that its
-    corrections fall in. The raw text is stored, because it decides between tied deliveries.
+    A batch writes only its own readings, however old those are that it corrects. The raw text is
+    stored, because it decides between tied deliveries.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, ids_per_run: int = 2**22, buckets: int = 1024
-    ):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._readings = KeyedTable(
+        self._readings = ChangeTable(
             spark,
             f"{folder}/readings",
             "reading_id bigint, "
             "delivery struct<ingested_at timestamp, kwh string, read_at string, meter_id bigint>",
             ["reading_id"],
-            by_range("reading_id", ids_per_run, buckets),
+            {"delivery": F.max},
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -35,7 +33,7 @@ class LiveReadings(LiveTable):
         return identified.select("reading_id", F.struct(*DELIVERY_ORDER).alias("delivery"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._readings.merge(batch, batch_id, F.max("delivery").alias("delivery"))
+        self._readings.add(batch, batch_id)
 
     def read(self) -> DataFrame:
         return with_types(self._readings.read().select("reading_id", "delivery.*"))

@@ -9,7 +9,8 @@ from sluice.control.status_log import REPORT_ORDER
 from sluice.functions.status import COMPLETED, FAILED, RUNNING, has_status
 from sluice.functions.times import DAY, micros_between, utc_day
 from sluice.loading.ingest import StatusIntake
-from sluice.sources.keyed_table import KeyedTable, by_day, by_hash
+from sluice.sources.change_table import ChangeTable
+from sluice.sources.keyed_table import KeyedTable, by_day
 from sluice.streaming.live_table import LiveTable
 
 
@@ -30,35 +31,32 @@ class LiveIntake(LiveTable):
 class StatusBoard(LiveTable):
     """Per source: its latest load, its last success and its number of reports."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._board = KeyedTable(
+        self._board = ChangeTable(
             spark,
             f"{folder}/status_board",
-            "table_name string, load_status string, start_time timestamp, end_time timestamp, "
+            "table_name string, "
+            "latest struct<start_time timestamp, end_time timestamp, load_status string>, "
             "last_success timestamp, reports bigint",
             ["table_name"],
-            by_hash("table_name"),
+            {"latest": F.max, "last_success": F.max, "reports": F.sum},
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.groupBy("table_name")
-            .agg(
-                F.max(F.struct(*REPORT_ORDER)).alias("latest"),
-                F.max(F.when(has_status(COMPLETED), F.col("end_time"))).alias("last_success"),
-                F.count("*").alias("reports"),
-            )
-            .select("table_name", "latest.*", "last_success", "reports")
+        return stream.select(
+            "table_name",
+            F.struct(*REPORT_ORDER).alias("latest"),
+            F.when(has_status(COMPLETED), F.col("end_time")).alias("last_success"),
+            F.lit(1).alias("reports"),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._board.upsert(batch, batch_id)
+        self._board.add(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self._board.read()
+        latest = (f"latest.{name}" for name in ("load_status", "start_time", "end_time"))
+        return self._board.read().select("table_name", *latest, "last_success", "reports")
 
 
 class LoadPairs(LiveTable):

@@ -2,10 +2,12 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sluice.registry import jobs_of
+from sluice.sources.change_table import ChangeTable
 from sluice.sources.inputs import Inputs
 from sluice.sources.keyed_table import KeyedTable
 from sluice.sources.parquet import ParquetTable
@@ -32,7 +34,8 @@ def fail_after_the_next_write(monkeypatch):
 
         return write_and_fail
 
-    for table, method in [(KeyedTable, "upsert"), (KeyedTable, "merge"), (ParquetTable, "append")]:
+    writes = [(KeyedTable, "upsert"), (KeyedTable, "merge"), (ParquetTable, "append")]
+    for table, method in [*writes, (ChangeTable, "add")]:
         monkeypatch.setattr(table, method, failing(getattr(table, method)))
 
 
@@ -55,6 +58,23 @@ def test_shuffled_deliveries_with_a_crash_in_between(monkeypatch, spark, tmp_pat
     assert assert_matches_sql(deliver_third_and_run(2), complete, job_statements()[name]) > 0
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_readiness", "stream_latest_status", "stream_load_readings"]
+)
+def test_a_small_delivery_writes_only_the_keys_that_it_changes(spark, tmp_path, name):
+    deliver(tmp_path, 0, "silver_dependencies", [(f"t{n}", f'["b{n}"]') for n in range(5_000)])
+
+    def files_after(number, keys):
+        deliver(tmp_path, number, "bronze_load_status", [(f"b{n}", "Completed") for n in keys])
+        deliver(tmp_path, number, "bronze_readings", [(n, 1, None, "1", at()) for n in keys])
+        assert STREAMS[name](spark, str(tmp_path), f"{tmp_path}/work").count() == 5_000
+        return set(tmp_path.glob("work/**/*.parquet"))
+
+    before, after = files_after(0, range(5_000)), files_after(1, range(0, 5_000, 100))
+    assert before < after
+    assert sum(pq.read_metadata(path).num_rows for path in after - before) == 50
+
+
 def test_a_late_failure_joins_two_bursts(spark, tmp_path):
     def failures_at(number, *minutes):
         records = [("b", "Failed", None, at(minutes=minute)) for minute in minutes]
