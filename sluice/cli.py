@@ -70,7 +70,9 @@ def _setup(options: argparse.Namespace) -> None:
 def _workflow(options: argparse.Namespace, transformer: Transformer | None) -> Workflow:
     database, names = _control(options)
     control, audit = ControlTables.read(database, names), AuditLog(database, names.audit)
-    return Workflow(control, audit, transformer, options.concurrency, options.strict)
+    return Workflow(
+        control, audit, transformer, options.concurrency, options.strict, options.chained
+    )
 
 
 def _worklist(options: argparse.Namespace, workflow: Workflow) -> DataFrame | None:
@@ -93,9 +95,11 @@ def _plan(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     if options.target is not None and (options.worklist or options.only):
         raise SystemExit("--target cannot be combined with --worklist or --only")
+    if options.ungated and options.target is None:
+        raise SystemExit("--ungated needs --target")
     workflow = _workflow(options, None if options.stubs else _transformer(options))
     if options.target is not None:
-        outcomes = workflow.run_one(options.target)
+        outcomes = workflow.run_one(options.target, gated=not options.ungated)
     elif options.run_id:
         outcomes = RestartableRun(workflow, options.run_id).attempt(_worklist(options, workflow))
     else:
@@ -180,6 +184,7 @@ def _add_feed(command: argparse.ArgumentParser) -> None:
 
 def _add_selection(command: argparse.ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="gate on the latest reports")
+    command.add_argument("--chained", action="store_true", help="follow links between targets")
     targets = command.add_mutually_exclusive_group()
     targets.add_argument("--worklist", metavar="PARQUET", help="targets from a worklist job")
     targets.add_argument("--only", choices=NEEDS, help="only the targets that need a load")
@@ -193,12 +198,13 @@ def _add_execution(command: argparse.ArgumentParser) -> None:
     command.add_argument("--silver-database", help="its name in the catalog")
     command.add_argument("--bronze", metavar="NAME=PATH", help="a bronze table", **_ASSIGNMENTS)
     command.add_argument(
-        "--loaders", default="sluice.loading.metering:LOADERS", help="MODULE:NAME of the loaders"
+        "--loaders", default="sluice.loading.loaders:LOADERS", help="MODULE:NAME of the loaders"
     )
     command.add_argument(
         "--loader-timeout", type=float, default=LOADER_TIMEOUT_SECONDS, metavar="SECONDS"
     )
     command.add_argument("--concurrency", type=int, help="transformations at a time")
+    command.add_argument("--ungated", action="store_true", help="load --target without the gate")
     scope = command.add_mutually_exclusive_group()
     scope.add_argument("--target", help="handle this silver table instead of a worklist")
     scope.add_argument("--run-id", help="skip the targets that this run has completed already")

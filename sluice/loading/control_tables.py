@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice import schemas
-from sluice.operators.joins import union_all
+from sluice.functions.text import digest
+from sluice.operators.joins import lookup, union_all
+from sluice.scratch import materialize, write_out
 from sluice.sources.database import Database
 
 
@@ -45,12 +47,13 @@ def set_up(database: Database, content: ControlTables, names: TableNames = STAND
 
     Repeating this is safe. The dependency and config tables are definitions, and are rebuilt.
     The two logs are history, and are never emptied: the bronze log only gains the rows it lacks.
-    All content is checked before any table is touched.
+    All content is checked and the definitions are copied before any table is touched, so
+    ``content`` may come from these very tables.
     """
     reports = schemas.validate(content.bronze_status, schemas.STATUS_LOG)
     definitions = [
-        (names.dependencies, schemas.DEPENDENCIES, content.dependencies),
-        (names.config, schemas.CONFIG, content.config),
+        (names.dependencies, schemas.DEPENDENCIES, materialize(content.dependencies)),
+        (names.config, schemas.CONFIG, materialize(content.config)),
     ]
     for _, schema, rows in definitions:
         schemas.validate(rows, schema)
@@ -64,10 +67,22 @@ def set_up(database: Database, content: ControlTables, names: TableNames = STAND
     database.create(names.audit, schemas.STATUS_LOG)
     database.create(names.bronze_status, schemas.STATUS_LOG)
     stored = schemas.only_declared(database.read(names.bronze_status), schemas.STATUS_LOG)
-    lacking = content.bronze_status if stored.isEmpty() else reports.exceptAll(stored)
+    lacking = content.bronze_status if stored.isEmpty() else _beyond(reports, stored)
     database.insert(names.bronze_status, lacking)
 
 
+def _beyond(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Like ``exceptAll``, but only digests are shuffled for the rows that are stored already."""
+    times = (F.unix_micros(name) for name in ("start_time", "end_time", "last_updated"))
+    whole_row = F.struct("table_name", "load_status", "error_message", *times)
+    key = digest(F.to_json(whole_row))
+    offered, stored = (rows.withColumn("digest", key) for rows in (offered, stored))
+    balance = offered.withColumn("n", F.lit(1)).union(stored.withColumn("n", F.lit(-1)))
+    short = write_out(balance.groupBy("digest").agg(F.sum("n").alias("n")).where("n > 0"))
+    offered, stored = (lookup(rows, short, "digest", "left_semi") for rows in (offered, stored))
+    return offered.exceptAll(stored).drop("digest")
+
+
 def describe(database: Database, names: TableNames = STANDARD_NAMES) -> DataFrame:
     """One row per column of the stored control tables: its declaration and how full it is."""
     return union_all(_describe(table, database.read(table)) for table in vars(names).values())

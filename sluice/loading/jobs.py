@@ -8,21 +8,21 @@ command and :class:`~sluice.loading.workflow.Workflow` are the entry points that
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.loading import control_tables, maintenance
+from sluice.loading import control_tables, edit_trial, maintenance
 from sluice.loading.audit import AuditLog, with_record_text
 from sluice.loading.control_tables import ControlTables
 from sluice.loading.ingest import StatusIntake
-from sluice.loading.metering import LOADERS
-from sluice.loading.outcomes import LoadFailed
+from sluice.loading.loaders import LOADERS
+from sluice.loading.metering import READING_CHECKS, checked_deliveries
+from sluice.loading.outcomes import report_of
+from sluice.loading.publishing import publish_days
 from sluice.loading.reconciliation import reconcile_readings
 from sluice.loading.restart import RestartableRun
-from sluice.loading.site_usage import load_site_usage
 from sluice.loading.transformations import LoadRequest, Transformer, find_loader
 from sluice.loading.workflow import Workflow
 from sluice.plans import worklist
@@ -53,19 +53,11 @@ def _core_workflow(tables: Inputs, work_dir: str | None, concurrency: int) -> Wo
     return Workflow(control, audit, _transformer(tables, work_dir, *BRONZE_TABLES), concurrency)
 
 
-def _outcomes_of(run: Callable[..., DataFrame], *arguments: object) -> DataFrame:
-    try:
-        return run(*arguments)
-    except LoadFailed as failure:
-        log.warning("%s", failure)
-        return failure.outcomes
-
-
 def silver_load_run(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, concurrency: int = 4
 ) -> DataFrame:
     """Gate, transform and audit every core target, and return each entry's outcome."""
-    return _outcomes_of(_core_workflow(Inputs(spark, data_dir), work_dir, concurrency).run)
+    return report_of(_core_workflow(Inputs(spark, data_dir), work_dir, concurrency).run)
 
 
 def silver_load_one_target(
@@ -77,7 +69,7 @@ def silver_load_one_target(
     """Gate, transform and audit one core target, and return its new audit row and row count."""
     workflow = _core_workflow(Inputs(spark, data_dir), work_dir, concurrency=1)
     started = workflow.audit.clock()
-    outcome = _outcomes_of(workflow.run_one, target).first()
+    outcome = report_of(workflow.run_one, target).first()
     written = workflow.audit.read().where(F.col("start_time") >= started)
     return written.withColumn("row_count", F.lit(outcome.row_count).cast("long"))
 
@@ -96,10 +88,10 @@ def silver_load_restart(
     targets = worklist.entries(tables.read("core_dependencies"))
 
     stopped = RestartableRun(_core_workflow(tables, work_dir, concurrency), run_id)
-    _outcomes_of(stopped.attempt, worklist.leading_share(targets, stop_after_share))
+    report_of(stopped.attempt, worklist.leading_share(targets, stop_after_share))
 
     restarted = RestartableRun(_core_workflow(tables, work_dir, concurrency), run_id)
-    _outcomes_of(restarted.attempt)
+    report_of(restarted.attempt)
     return restarted.audit().select("table_name", "attempt", "load_status")
 
 
@@ -115,7 +107,7 @@ def fleet_load_run(
     if audit.read().isEmpty():
         audit.database.append(audit.table, tables.audit)
     control = ControlTables(tables.dependencies, tables.config, tables.bronze_status)
-    _outcomes_of(Workflow(control, audit, transformer=None).run)
+    report_of(Workflow(control, audit, transformer=None).run)
     return audit.read()
 
 
@@ -157,7 +149,7 @@ def named_load_readings(
 ) -> DataFrame:
     """Run the loader ``load_readings`` and return the typed table of readings it stores."""
     transformer = _transformer(Inputs(spark, data_dir), work_dir, "bronze_readings")
-    transformer.run_loader("silver_readings", "load_readings")
+    transformer.run_loader("silver_readings", "/load_readings")
     return transformer.silver.read("silver_readings")
 
 
@@ -170,7 +162,7 @@ def named_load_meters(
     """Run the loader ``load_meters`` for an initial load and an increment; return its table."""
     changes = Inputs(spark, data_dir).read("bronze_meters")
     silver = _database(spark, work_dir, "silver")
-    loader = find_loader(LOADERS, "load_meters")
+    loader = find_loader(LOADERS, "/load_meters")
     is_initial = F.coalesce(F.col("changed_at") < increment_from, F.lit(False))
     for delivery in (is_initial, ~is_initial):
         bronze = {"bronze_meters": changes.where(delivery)}
@@ -182,9 +174,42 @@ def named_load_site_usage(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Run the loader ``load_site_usage`` and return the daily consumption that it stores."""
-    silver = _database(spark, work_dir, "silver")
-    load_site_usage(LoadRequest(Inputs(spark, data_dir).read, silver, "silver_site_usage"))
-    return silver.read("silver_site_usage")
+    transformer = _transformer(Inputs(spark, data_dir), work_dir, *BRONZE_TABLES)
+    transformer.run_loader("silver_site_usage", "/load_site_usage")
+    return transformer.silver.read("silver_site_usage")
+
+
+def checked_silver_publish(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_failed_percent: float = 5.0
+) -> DataFrame:
+    """Check each day's readings, publish the good ones, and hold back days with too many bad."""
+    tables = Inputs(spark, data_dir)
+    work_dir = work_dir or new_folder(spark, "publish")
+    return report_of(
+        publish_days,
+        checked_deliveries(*map(tables.read, BRONZE_TABLES)),
+        READING_CHECKS,
+        _database(spark, work_dir, "silver"),
+        "silver_checked_readings",
+        AuditLog(_database(spark, work_dir, "control")),
+        max_failed_percent,
+    )
+
+
+def transformation_edit_diff(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = "silver_meter_activity",
+    keys: tuple[str, ...] = ("meter_id",),
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Run a core target's last edit beside the version before, and compare them row by row."""
+    tables = Inputs(spark, data_dir)
+    statements = edit_trial.last_edit(tables.read("core_config"), target)
+    old, new = _transformer(tables, work_dir, *BRONZE_TABLES).preview(*statements)
+    for change in edit_trial.column_changes(old, new):
+        log.warning("The edit of %s %s", target, change)
+    return edit_trial.row_differences(old, new, keys)
 
 
 def readings_reconciliation(
@@ -193,7 +218,7 @@ def readings_reconciliation(
     """Account for every bronze reading in the silver table, which is loaded if it is absent."""
     transformer = _transformer(Inputs(spark, data_dir), work_dir, "bronze_readings")
     if not transformer.silver.exists("silver_readings"):
-        transformer.run_loader("silver_readings", "load_readings")
+        transformer.run_loader("silver_readings", "/load_readings")
     deliveries = Inputs(spark, data_dir).read("bronze_readings")
     return reconcile_readings(deliveries, transformer.silver.read("silver_readings"))
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.times import parse_utc
-from sluice.loading.transformations import Loader, LoadRequest
+from sluice.functions.times import parse_utc, utc_day
+from sluice.loading.transformations import LoadRequest
 from sluice.operators.aggregates import greatest_row
+from sluice.operators.joins import lookup
 
 # Of the deliveries of one reading, the greatest by these columns counts.
 DELIVERY_ORDER = ["ingested_at", "kwh", "read_at", "meter_id"]
 
+READING_CHECKS = ("no_key", "unknown_meter", "bad_time", "bad_value")
+
 _KWH_TEXT = r"\A-?[0-9]{1,9}(\.[0-9]{1,3})?\z"
 _METER_STATE = ["change_id", "site", "tariff", "changed_at", "is_deleted"]
 
@@ -24,16 +27,36 @@ def typed_readings(deliveries: DataFrame) -> DataFrame:
 
 def with_types(deliveries: DataFrame) -> DataFrame:
     """Deliveries with their time and amount typed. A value that cannot be read becomes null."""
-    kwh = F.trim("kwh")
     return deliveries.select(
         "reading_id",
         "meter_id",
         parse_utc(F.col("read_at")).alias("read_at"),
-        F.when(kwh.rlike(_KWH_TEXT), kwh.try_cast("decimal(12,3)")).alias("kwh"),
+        _parsed_kwh().alias("kwh"),
         "ingested_at",
     )
 
 
+def _parsed_kwh() -> Column:
+    kwh = F.trim("kwh")
+    return F.when(kwh.rlike(_KWH_TEXT), kwh.try_cast("decimal(12,3)"))
+
+
+def checked_deliveries(deliveries: DataFrame, changes: DataFrame) -> DataFrame:
+    """The distinct deliveries with their ``load_day`` and the first ``failed_check``, if any."""
+    meters = changes.select("meter_id", F.lit(True).alias("is_known")).distinct()
+    failures = [
+        F.isnull("reading_id") | F.isnull("meter_id"),
+        F.isnull("is_known"),
+        parse_utc(F.col("read_at")).isNull(),
+        _parsed_kwh().isNull(),
+    ]
+    return lookup(deliveries.distinct(), meters, "meter_id", "left").select(
+        *deliveries.columns,
+        F.coalesce(*map(F.when, failures, READING_CHECKS)).alias("failed_check"),
+        utc_day("ingested_at").alias("load_day"),
+    )
+
+
 def apply_meter_changes(changes: DataFrame, meters: DataFrame | None = None) -> DataFrame:
     """The state of each meter after ``changes``; the greatest ``change_id`` wins.
 
@@ -60,6 +83,3 @@ def load_meters(request: LoadRequest) -> None:
     silver, target = request.silver, request.target
     stored = silver.read(target) if silver.exists(target) else None
     silver.replace(target, apply_meter_changes(request.bronze("bronze_meters"), stored))
-
-
-LOADERS: dict[str, Loader] = {"load_readings": load_readings, "load_meters": load_meters}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,8 @@ from sluice.functions.status import COMPLETED, FAILED, GATE_MESSAGE
 from sluice.loading.transformations import UNSUPPORTED_MESSAGE
 from sluice.plans.actions import BLOCKED, NO_CONFIG, NO_STATUS, RUNNABLE, UNSUPPORTED
 
+log = logging.getLogger(__name__)
+
 # The outcomes besides NO_STATUS, BLOCKED and NO_CONFIG, which the plan already decides.
 LOADED = "loaded"
 ERROR = "error"
@@ -27,7 +31,9 @@ OUTCOME_SCHEMA = (
     .add("end_time", "timestamp")
 )
 
-NAMED_IN_ERROR = 50
+# The error of a run quotes this many of the stored outcomes.
+QUOTED_IN_ERROR = 50
+ENTRIES_AT_ONCE = 10_000
 
 _MESSAGES = {
     NO_STATUS: "Dependency check: no listed bronze table has a status",
@@ -45,6 +51,15 @@ class LoadFailed(RuntimeError):
         self.outcomes = outcomes
 
 
+def report_of(run: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """The outcomes of a run, whether or not it fails; a failure is logged."""
+    try:
+        return run(*arguments)
+    except LoadFailed as failure:
+        log.warning("%s", failure)
+        return failure.outcomes
+
+
 def _load_status() -> Column:
     outcome = F.col("outcome")
     return F.when(outcome == LOADED, COMPLETED).when(outcome.isin(BLOCKED, ERROR), FAILED)
@@ -68,11 +83,14 @@ def without_running(plan: DataFrame, started: datetime, ended: datetime) -> Data
 
 def per_entry(outcomes: DataFrame) -> DataFrame:
     """Repeat each target's outcome for its worklist entries, numbered by ``entry_no``."""
-    numbers = F.sequence(F.lit(1), F.col("entries").cast("int"))
-    return outcomes.withColumn("entry_no", F.explode(numbers))
+    entries, first = F.col("entries").cast("int"), F.col("entry_no")
+    firsts = F.sequence(F.lit(1), entries, F.lit(ENTRIES_AT_ONCE))
+    numbers = F.sequence(first, F.least(first + (ENTRIES_AT_ONCE - 1), entries))
+    blocks = outcomes.withColumn("entry_no", F.explode(firsts)).hint("rebalance")
+    return blocks.withColumn("entry_no", F.explode(numbers))
 
 
-def audit_records(entry_outcomes: DataFrame) -> DataFrame:
+def audit_records(entry_outcomes: DataFrame, *more_columns: str) -> DataFrame:
     """The audit records of entries. One that lacks a gate result or a config has none."""
     return entry_outcomes.select(
         F.col("silver_table_name").alias("table_name"),
@@ -80,10 +98,11 @@ def audit_records(entry_outcomes: DataFrame) -> DataFrame:
         "start_time",
         "end_time",
         "error_message",
+        *more_columns,
     ).where(F.isnotnull("load_status"))
 
 
-def conclude(outcomes: DataFrame) -> DataFrame:
+def conclude(outcomes: DataFrame, stored_in: str) -> DataFrame:
     """One row per worklist entry if all targets were loaded; else raise :class:`LoadFailed`."""
     report = per_entry(outcomes).select(
         "silver_table_name",
@@ -98,9 +117,10 @@ def conclude(outcomes: DataFrame) -> DataFrame:
     if not counts:
         return report
     tally = ", ".join(f"{count} {outcome}" for outcome, count in sorted(counts.items()))
-    named = missed.orderBy("silver_table_name").take(NAMED_IN_ERROR)
+    named = missed.orderBy("silver_table_name").take(QUOTED_IN_ERROR)
     lines = [f"Silver tables not loaded ({tally}):"]
     lines += [f"  {row.silver_table_name}: {row.error_message}" for row in named]
     if unnamed := sum(counts.values()) - len(named):
-        lines.append(f"  and {unnamed} more, listed in the error's outcomes")
+        lines.append(f"  and {unnamed} more")
+    lines.append(f"Every outcome is stored in {stored_in}")
     raise LoadFailed("\n".join(lines), report)

@@ -1,17 +1,26 @@
-"""Runs that can be stopped and picked up again, by another process if need be."""
+"""Runs that can be stopped at any moment and picked up again, by another process if need be."""
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from datetime import datetime
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType, TimestampType
 
-from sluice.functions.status import COMPLETED, has_status
+from sluice.loading import outcomes
+from sluice.loading.audit import AuditLog
+from sluice.loading.journal import RunJournal
 from sluice.loading.workflow import Workflow
 from sluice.plans.worklist import entries
 from sluice.schemas import required
 from sluice.scratch import materialize
+from sluice.sources import folders
+from sluice.sources.database import hashed_name
 
 ATTEMPTS_TABLE = "silver_load_attempts"
 ATTEMPTS = StructType(
@@ -22,12 +31,13 @@ ATTEMPTS = StructType(
     ]
 )
 
+_AUDIT_KEY = ["table_name", "load_status", "start_time", "end_time"]
+
 
 class RestartableRun:
     """The attempts at one run, such as one night's, told apart from other runs by ``run_id``.
 
-    Nothing is kept in memory. When each attempt began is stored beside the audit table, and the
-    audit rows since the first attempt say which targets are finished.
+    Nothing is kept in memory: the run's stored outcomes say which targets are finished.
     """
 
     def __init__(self, workflow: Workflow, run_id: str):
@@ -35,32 +45,93 @@ class RestartableRun:
         self._run_id = run_id
         self._database = workflow.audit.database
         self._database.create(ATTEMPTS_TABLE, ATTEMPTS)
+        self._outcomes = RunJournal(workflow.audit, run_id).outcomes_of_all_attempts
 
     def attempt(self, worklist: DataFrame | None = None) -> DataFrame:
         """Handle, once each, the targets of the worklist that this run has not completed yet.
 
         Returns and raises as :meth:`Workflow.run` does.
         """
-        listed = entries(self._workflow.control.dependencies if worklist is None else worklist)
-        earlier = self._attempts()
-        finished = self._audit_of(earlier).where(has_status(COMPLETED))
-        finished_names = finished.select(F.col("table_name").alias("silver_table_name")).distinct()
-        pending = listed.distinct().join(finished_names, "silver_table_name", "left_anti")
+        workflow, number = self._workflow, self._begin_attempt()
+        listed = workflow.control.dependencies if worklist is None else worklist
+        pending = entries(listed).distinct()
+        if number > 1:
+            # The last attempt may have stopped between storing outcomes and auditing them.
+            unaudited = materialize(self._records("left_anti").drop("attempt"))
+            if not unaudited.isEmpty():
+                workflow.audit.append(unaudited)
+            finished = self._outcomes().where(F.col("outcome") == outcomes.LOADED)
+            pending = pending.join(finished, "silver_table_name", "left_anti")
+        return workflow.run(pending, NotingJournal(workflow.audit, self._run_id, number))
+
+    def audit(self) -> DataFrame:
+        """The audit records of this run, each with the ``attempt`` that it belongs to."""
+        return self._records("left_semi")
 
-        values = [[self._run_id], [len(earlier) + 1], [self._workflow.audit.clock()]]
+    def _begin_attempt(self) -> int:
+        earlier = self._database.read(ATTEMPTS_TABLE).where(F.col("run_id") == self._run_id).count()
+        values = [[self._run_id], [earlier + 1], [self._workflow.audit.clock()]]
         record = self._database.spark.createDataFrame(pa.table(values, ATTEMPTS.names), ATTEMPTS)
         self._database.append(ATTEMPTS_TABLE, record)
-        return self._workflow.run(materialize(pending))
+        return earlier + 1
 
-    def audit(self) -> DataFrame:
-        """The audit rows since this run began, each with the ``attempt`` that was the latest."""
-        return self._audit_of(self._attempts())
+    def _records(self, how: str) -> DataFrame:
+        """The audit records that the run's outcomes call for, joined to those that exist."""
+        due = outcomes.audit_records(self._outcomes(), "attempt")
+        since = F.lit(due.select(F.unix_micros(F.min("start_time"))).first()[0]).cast("long")
+        recent = self._workflow.audit.read().where(F.col("start_time") >= F.timestamp_micros(since))
+        return due.join(recent, _AUDIT_KEY, how)
+
+
+class NotingJournal(RunJournal):
+    """A journal that notes in small files when a transformation begins and how it ends.
+
+    Outcomes are stored in batches, and no write to a silver table is atomic with one of them.
+    The notes cover that gap, and go as soon as the outcome is stored.
+    """
+
+    def __init__(self, audit: AuditLog, run_id: str, attempt: int):
+        super().__init__(audit, run_id, attempt)
+        self._spark = audit.database.spark
+        self._own_notes: dict[str, list[str]] = defaultdict(list)
+
+    def transform_once(
+        self, target: str, transform: Callable[[], None], last_commit: Callable[[], str | None]
+    ) -> datetime:
+        """Have the target transformed, unless an earlier attempt did so without recording it.
+
+        That attempt has then noted its success, or was cut off after the table got a new commit.
+        """
+        for attempt in range(self.attempt - 1, 0, -1):
+            if begun := self._read(target, attempt, "begun"):
+                ended = self._read(target, attempt, "ended")
+                if ended["succeeded"] if ended else last_commit() not in (None, begun["commit"]):
+                    return datetime.fromisoformat(begun["time"])
+                break
+        started = self.audit.clock()
+        self._note(target, "begun", {"time": started.isoformat(), "commit": last_commit()})
+        try:
+            transform()
+        except Exception:
+            self._note(target, "ended", {"succeeded": False})
+            raise
+        self._note(target, "ended", {"succeeded": True})
+        return started
+
+    def forget(self, targets: Iterable[str]) -> None:
+        for target in targets:
+            for path in self._own_notes.pop(target, []):
+                folders.discard(self._spark, path)
+
+    def _path(self, target: str, attempt: int, event: str) -> str:
+        name = hashed_name(json.dumps([self.run_id, target]))
+        return f"{self.audit.database.location}/.progress/{name}.{attempt}.{event}"
 
-    def _attempts(self) -> list[Row]:
-        attempts = self._database.read(ATTEMPTS_TABLE).where(F.col("run_id") == self._run_id)
-        return attempts.select("attempt", F.unix_micros("started_at")).collect()
+    def _note(self, target: str, event: str, content: dict) -> None:
+        path = self._path(target, self.attempt, event)
+        if folders.leave_note(self._spark, path, json.dumps(content)):
+            self._own_notes[target].append(path)
 
-    def _audit_of(self, attempts: list[Row]) -> DataFrame:
-        begun = [F.when(F.unix_micros("start_time") >= start, number) for number, start in attempts]
-        latest = F.array_max(F.array(*begun)).cast("int")
-        return self._workflow.audit.read().withColumn("attempt", latest).dropna(subset="attempt")
+    def _read(self, target: str, attempt: int, event: str) -> dict | None:
+        text = folders.read_note(self._spark, self._path(target, attempt, event))
+        return json.loads(text) if text else None

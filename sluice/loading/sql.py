@@ -162,3 +162,34 @@ STATUS_LOG_COMPACTION = f"""
            count(*) FILTER (NOT superseded) AS rows_after,
            count(DISTINCT table_name) FILTER (NOT superseded) AS table_count
     FROM judged GROUP BY layer, load_day"""
+
+CHECKED_SILVER_PUBLISH = f"""
+    WITH checked AS (
+        SELECT {utc_date("ingested_at")} AS load_day,
+               CASE WHEN reading_id IS NULL OR meter_id IS NULL THEN 'no_key'
+                    WHEN NOT EXISTS (FROM bronze_meters m WHERE m.meter_id = r.meter_id)
+                    THEN 'unknown_meter'
+                    WHEN {clock_time("read_at")} IS NULL THEN 'bad_time'
+                    WHEN NOT regexp_full_match(
+                        coalesce(kwh, ''), ' *-?[0-9]{{1,9}}([.][0-9]{{1,3}})? *')
+                    THEN 'bad_value' END AS failed
+        FROM (SELECT DISTINCT * FROM bronze_readings) r)
+    SELECT load_day,
+           CASE WHEN 20 * count(failed) > count(*) THEN 'Failed' ELSE 'Completed'
+           END AS load_status,
+           count(*) AS checked_rows,
+           count(*) FILTER (failed = 'no_key') AS no_key,
+           count(*) FILTER (failed = 'unknown_meter') AS unknown_meter,
+           count(*) FILTER (failed = 'bad_time') AS bad_time,
+           count(*) FILTER (failed = 'bad_value') AS bad_value,
+           CASE WHEN load_status = 'Failed' THEN 0 ELSE count(*) - count(failed)
+           END AS published_rows,
+           checked_rows - published_rows AS quarantined_rows
+    FROM checked GROUP BY load_day"""
+
+TRANSFORMATION_EDIT_DIFF = """
+    SELECT meter_id, CASE WHEN is_known THEN 'same' ELSE 'removed' END AS difference,
+           count(*) AS old_deliveries, CASE WHEN is_known THEN count(*) END AS new_deliveries
+    FROM (SELECT *, meter_id IN (SELECT meter_id FROM bronze_meters) AS is_known
+          FROM bronze_readings)
+    GROUP BY meter_id, is_known"""

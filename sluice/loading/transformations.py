@@ -38,7 +38,9 @@ Loader = Callable[[LoadRequest], None]
 
 def find_loader(loaders: Mapping[str, Loader], path: str) -> Loader:
     """The loader named by the last part of a configured path."""
-    name = path.rpartition("/")[2]
+    _, slash, name = path.rpartition("/")
+    if not slash:
+        raise LookupError(f"{path!r} is no path; a loader is named as /{path}")
     if name not in loaders:
         raise LookupError(f"No loader named {name!r}; known are {', '.join(sorted(loaders))}")
     return loaders[name]
@@ -96,11 +98,19 @@ class Transformer:
         is expected to write that table itself.
         """
         session = self._session_for(statement)
+        self.silver.claim(target)
         if _is_query(session, statement):
             self.silver.replace(target, session.sql(statement))
         else:
             session.sql(statement)
 
+    def preview(self, *statements: str) -> list[DataFrame]:
+        """The results of queries, without storing them. A statement that would write is refused."""
+        session = self._session_for(" ".join(statements))
+        if not all(_is_query(session, statement) for statement in statements):
+            raise ValueError("Only a query can be tried without writing anything")
+        return [session.sql(statement) for statement in statements]
+
     def run_loader(self, target: str, path: str) -> None:
         """Run the loader that ``path`` names, within the time limit."""
         loader = find_loader(self.loaders, path)

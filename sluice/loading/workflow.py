@@ -2,36 +2,43 @@
 
 Gate and config are resolved for all targets in one query, and everything that this settles is
 audited in one distributed write. Only targets that really run are handled one by one, since each
-is a Spark job of its own.
+is a Spark job of its own. Their results are gathered and stored in a few writes.
 """
 
 from __future__ import annotations
 
 import logging
+import re
+import time
 from collections.abc import Iterator
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from itertools import islice
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sluice.defaults import CONCURRENCY
-from sluice.loading import outcomes
+from sluice.loading import chains, outcomes
 from sluice.loading.audit import AuditLog, with_record_text
 from sluice.loading.control_tables import ControlTables
+from sluice.loading.journal import RunJournal
 from sluice.loading.transformations import Transformer
-from sluice.operators.joins import lookup
 from sluice.plans.actions import RUN_SQL, RUNNABLE, plan_actions
 from sluice.plans.gate import narrow_to, readiness
 from sluice.plans.strict_gate import strict_verdicts
 from sluice.plans.worklist import changed_targets, due_targets, entries, failed_targets
-from sluice.scratch import materialize, new_folder
-from sluice.sources.parquet import ParquetTable
+from sluice.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Results are stored when this many have gathered, or when this long has passed.
 RESULTS_PER_WRITE = 1_000
+SECONDS_BETWEEN_WRITES = 60
+
+_STACK_TRACE = re.compile(r"\n\s*(?:JVM|Driver) stacktrace:|\n\tat ")
 
 # Why a run may handle only some targets.
 NEEDS = ("changed", "failed", "due")
@@ -43,6 +50,7 @@ class Workflow:
     ``concurrency`` transformations run at a time. Without a ``transformer`` they are all stubs
     that do nothing and succeed, which exercises the gate and the audit for any number of targets.
     ``strict`` puts the gate of :mod:`sluice.plans.strict_gate` in place of the standard one.
+    With ``chained``, targets that build on each other run in order: :mod:`sluice.loading.chains`.
     """
 
     def __init__(
@@ -52,17 +60,22 @@ class Workflow:
         transformer: Transformer | None,
         concurrency: int = CONCURRENCY,
         strict: bool = False,
+        chained: bool = False,
     ):
         self.control = control
         self.audit = audit
         self._transformer = transformer
         self._concurrency = concurrency
         self._gate = strict_verdicts if strict else readiness
+        self._chained = chained
         self._spark = audit.database.spark
 
     def plan(self, worklist: DataFrame | None = None) -> DataFrame:
         """What :meth:`run` would do with each target, without running or writing anything."""
-        return self._plan(self._entries(worklist), self.control)
+        control = self.control
+        listed = entries(control.dependencies if worklist is None else worklist)
+        gate = self._gate_of(control.dependencies, control.bronze_status)
+        return plan_actions(listed, gate, control.config)
 
     def targets_in_need(self, need: str) -> DataFrame:
         """A worklist of the targets whose sources have 'changed' since their last success, that
@@ -82,76 +95,93 @@ class Workflow:
         # The run appends to the audit, which must not change the list under its feet.
         return materialize(entries(found))
 
-    def run(self, worklist: DataFrame | None = None) -> DataFrame:
+    def run(
+        self, worklist: DataFrame | None = None, journal: RunJournal | None = None
+    ) -> DataFrame:
         """Handle a worklist of ``silver_table_name`` entries, by default all dependency rows.
 
         A target that is listed twice is transformed once and audited twice. Returns one outcome
         per entry, or raises :class:`~sluice.loading.outcomes.LoadFailed` once all is audited.
         """
-        return self._handle(self._entries(worklist), self.control)
+        return self._carry_out(self.plan(worklist), journal or RunJournal(self.audit))
+
+    def run_one(self, target: str, gated: bool = True) -> DataFrame:
+        """Like :meth:`run` for one target, reading only what concerns it.
 
-    def run_one(self, target: str) -> DataFrame:
-        """Like :meth:`run` for one target, reading only what concerns it."""
+        Unless it is ``gated``, the target is loaded whatever its sources have reported.
+        """
         if not target or target.isspace():
             raise ValueError("The name of the silver table must not be empty")
         worklist = self._spark.createDataFrame(pa.table({"silver_table_name": [target]}))
         control = self.control
-        dependencies, status = narrow_to(control.dependencies, control.bronze_status, [target])
         config = control.config.where(F.col("silver_table_name") == target)
-        return self._handle(worklist, ControlTables(dependencies, config, status))
-
-    def _entries(self, worklist: DataFrame | None) -> DataFrame:
-        return entries(self.control.dependencies if worklist is None else worklist)
+        if gated:
+            gate = self._gate_of(*narrow_to(control.dependencies, control.bronze_status, [target]))
+        else:
+            gate = worklist.withColumn("all_dependent_tables_loaded", F.lit(True))
+        return self._carry_out(plan_actions(worklist, gate, config), RunJournal(self.audit))
 
-    def _plan(self, worklist: DataFrame, control: ControlTables) -> DataFrame:
-        gate = self._gate(control.dependencies, control.bronze_status)
-        return plan_actions(worklist, gate, control.config)
+    def _gate_of(self, dependencies: DataFrame, status: DataFrame) -> DataFrame:
+        gate = self._gate(dependencies, status)
+        if self._chained:
+            return chains.open_for_derived_targets(gate, dependencies, self.control.config)
+        return gate
 
-    def _handle(self, worklist: DataFrame, control: ControlTables) -> DataFrame:
+    def _carry_out(self, plan: DataFrame, journal: RunJournal) -> DataFrame:
         started = self.audit.clock()
-        plan = materialize(self._plan(worklist, control))
+        waves = [materialize(plan)]
+        if self._chained:
+            waves = chains.in_waves(waves[0], self.control.config, journal.outcomes)
         has_work = F.col("planned_action").isin(*RUNNABLE) & F.lit(self._transformer is not None)
-
-        settled = outcomes.without_running(plan.where(~has_work), started, self.audit.clock())
-        if not settled.isEmpty():
-            settled_entries = lookup(worklist, settled, "silver_table_name")
-            self.audit.append(outcomes.audit_records(settled_entries))
-        return outcomes.conclude(settled.unionByName(self._load_all(plan.where(has_work))))
-
-    def _load_all(self, tasks: DataFrame) -> DataFrame:
-        """Run the tasks, auditing each as soon as it ends so that a restart can skip it."""
-        stored = ParquetTable(self._spark, new_folder(self._spark, "run"), outcomes.OUTCOME_SCHEMA)
+        for wave in waves:
+            settled = outcomes.without_running(wave.where(~has_work), started, self.audit.clock())
+            if not settled.isEmpty():
+                journal.record(settled)
+            self._load_all(wave.where(has_work).toLocalIterator(), journal)
+        return outcomes.conclude(journal.outcomes(), journal.whereabouts)
+
+    def _load_all(self, tasks: Iterator[Row], journal: RunJournal) -> None:
+        """Run the tasks. Whatever has finished is stored even if the run is interrupted."""
         unsaved: list[dict] = []
-        for results in self._finished_loads(tasks.toLocalIterator()):
-            self._audit(self._frame(results))
-            unsaved += results
-            if len(unsaved) >= RESULTS_PER_WRITE:
-                stored.append(self._frame(unsaved))
-                unsaved = []
-        return stored.read().unionByName(self._frame(unsaved)) if unsaved else stored.read()
-
-    def _finished_loads(self, tasks: Iterator[Row]) -> Iterator[list[dict]]:
+        last_write = time.monotonic()
+        try:
+            for results in self._finished_loads(tasks, journal):
+                unsaved += results
+                is_due = time.monotonic() - last_write >= SECONDS_BETWEEN_WRITES
+                if is_due or len(unsaved) >= RESULTS_PER_WRITE:
+                    results, unsaved, last_write = unsaved, [], time.monotonic()
+                    self._store(results, journal)
+        finally:
+            self._store(unsaved, journal)
+
+    def _finished_loads(self, tasks: Iterator[Row], journal: RunJournal) -> Iterator[list[dict]]:
         """The results of the tasks as they come, with only a few tasks fetched ahead."""
         pool = ThreadPoolExecutor(self._concurrency, thread_name_prefix="sluice-load")
         running: set[Future] = set()
         try:
             while True:
                 room = 2 * self._concurrency - len(running)
-                running |= {pool.submit(self._load, task) for task in islice(tasks, room)}
+                running |= {pool.submit(self._load, task, journal) for task in islice(tasks, room)}
                 if not running:
                     return
-                finished, running = wait(running, return_when=FIRST_COMPLETED)
+                finished, running = wait(running, SECONDS_BETWEEN_WRITES, FIRST_COMPLETED)
                 yield [future.result() for future in finished]
         finally:
             pool.shutdown(cancel_futures=True)
 
-    def _load(self, task: Row) -> dict:
+    def _load(self, task: Row, journal: RunJournal) -> dict:
         """Transform one target. Its failure is an outcome and does not stop the others."""
         transformer, target = self._transformer, task.silver_table_name
-        run = transformer.run_sql if task.planned_action == RUN_SQL else transformer.run_loader
+        is_sql = task.planned_action == RUN_SQL
+        run = transformer.run_sql if is_sql else transformer.run_loader
         started = self.audit.clock()
         try:
-            run(target, task.transformation_logic)
+            started = journal.transform_once(
+                target,
+                lambda: run(target, task.transformation_logic),
+                # A statement commits once. A loader may commit often, so a commit proves nothing.
+                lambda: transformer.silver.last_commit(target) if is_sql else None,
+            )
             outcome, message, row_count = outcomes.LOADED, None, transformer.row_count(target)
         except Exception as error:
             log.warning("Loading %s failed: %s", target, error)
@@ -166,18 +196,22 @@ class Workflow:
             "end_time": self.audit.clock(),
         }
 
-    def _audit(self, results: DataFrame) -> None:
-        self.audit.append(outcomes.audit_records(outcomes.per_entry(results)))
+    def _store(self, results: list[dict], journal: RunJournal) -> None:
+        if not results:
+            return
+        frame = self._spark.createDataFrame(pa.Table.from_pylist(results), outcomes.OUTCOME_SCHEMA)
+        journal.record(frame.coalesce(1))
+        journal.forget(result["silver_table_name"] for result in results)
         if log.isEnabledFor(logging.INFO):
-            for record in with_record_text(outcomes.audit_records(results)).toLocalIterator():
+            for record in with_record_text(outcomes.audit_records(frame)).toLocalIterator():
                 log.info(record.record_text)
 
-    def _frame(self, results: list[dict]) -> DataFrame:
-        return self._spark.createDataFrame(pa.Table.from_pylist(results), outcomes.OUTCOME_SCHEMA)
-
 
 def _summary(error: Exception) -> str:
     """An error without the query plan and stack trace that Spark appends; the log has those."""
-    cause = getattr(error, "java_exception", error)
-    first_line = str(cause).strip().partition("\n")[0]
-    return f"{type(error).__name__}: {first_line}"
+    message = str(getattr(error, "java_exception", error))
+    if isinstance(error, (PySparkException, Py4JJavaError)):
+        message = _STACK_TRACE.split(message)[0]
+    if isinstance(error, AnalysisException):
+        message = message.partition(";\n")[0]
+    return f"{type(error).__name__}: {message.strip()}"

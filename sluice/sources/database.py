@@ -3,43 +3,61 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
+import threading
 import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sluice.schemas import check_columns, validate, with_standard_names
+from sluice.schemas import SchemaViolation, check_columns, validate, with_standard_names
+from sluice.scratch import release, write_out
 from sluice.sources import folders
-from sluice.sources.parquet import append_options, empty_frame
+from sluice.sources.parquet import empty_frame, own_staging
 
-_PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]{0,99}")
+_CATALOG_NAME = re.compile(r"[A-Za-z0-9_]{1,128}")
 _VERSIONS = ".versions"
+_SPELLINGS = ".names"
+# The formats whose files describe their own columns.
+_SELF_DESCRIBING = ("parquet", "orc")
 
+_claiming = threading.Lock()
 
-def table_identifier(name: str) -> str:
-    """The catalog's name for a free-text table name.
 
-    The catalog ignores case and allows few characters, and the name also becomes a folder. Any
-    name that is not plain lower case gets a hash, so that two names never share a table.
-    """
-    if _PLAIN_NAME.fullmatch(name):
-        return name
+def hashed_name(name: str) -> str:
+    """A name for the catalog that no other text shares."""
     readable = re.sub(r"[^a-z0-9]+", "_", name.lower())[-60:].strip("_")
     return f"t_{readable}_{hashlib.sha256(name.encode()).hexdigest()[:24]}"
 
 
+@dataclass(frozen=True)
+class Definition:
+    """How and where a table is stored."""
+
+    storage_format: str
+    partition_columns: list[str]
+    location: str
+
+
 class Database:
     """A catalog database whose Parquet tables lie below ``location``.
 
     The files are the lasting state. A catalog without a metastore forgets everything when the
     application ends, so a database that is new to the catalog takes in the tables it finds.
+
+    A table goes by its own name wherever the catalog accepts that, so SQL can address it. The
+    catalog ignores case: of names that differ only in case, the first to be stored keeps the name.
+    The others, and names with characters that the catalog refuses, get a :func:`hashed_name`.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
         self.spark = spark
         self.location = folders.absolute(spark, location)
-        self.name = name or table_identifier(self.location)
+        self.name = name or hashed_name(self.location)
+        self._spellings: dict[str, str] = {}
         if not spark.catalog.databaseExists(self.name):
             spark.sql(
                 "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
@@ -49,7 +67,13 @@ class Database:
 
     def qualified(self, table: str) -> str:
         """The table's name for use in SQL."""
-        return f"{self.name}.{table_identifier(table)}"
+        return f"{self.name}.`{self._identifier(table)}`"
+
+    def claim(self, table: str) -> None:
+        """Reserve the table's name for this spelling, unless another spelling has it."""
+        with _claiming:
+            if _CATALOG_NAME.fullmatch(table) and not self._spelling(table):
+                folders.leave_note(self.spark, self._spelling_note(table), table)
 
     def exists(self, table: str) -> bool:
         """Whether the catalog has the table."""
@@ -60,9 +84,28 @@ class Database:
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
-    def create(self, table: str, schema: StructType) -> None:
+    def definition(self, table: str) -> Definition:
+        """What the catalog says about the table's storage."""
+        return _definition(self.spark, self.qualified(table))
+
+    def last_commit(self, table: str) -> str | None:
+        """A text that changes with each committed write to the table; None if there was none."""
+        location = self.exists(table) and self.definition(table).location
+        time = location and folders.committed_at(self.spark, location)
+        return f"{location} {time}" if time else None
+
+    def create(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table unless the catalog has it."""
-        if not self.exists(table):
+        self.claim(table)
+        if self.exists(table):
+            return
+        if partition_by:
+            self.spark.sql(
+                f"CREATE TABLE {self.qualified(table)} ({schema.toDDL()}) USING parquet "
+                f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION :folder",
+                args={"folder": self._folder(table)},
+            )
+        else:
             self._register(table, self._folder(table), schema)
 
     def drop(self, table: str, if_exists: bool = True) -> None:
@@ -71,8 +114,7 @@ class Database:
 
     def truncate(self, table: str) -> None:
         """Empty the table. ``TRUNCATE TABLE`` refuses tables that have their own location."""
-        no_rows = empty_frame(self.spark, self.read(table).schema)
-        no_rows.write.insertInto(self.qualified(table), overwrite=True)
+        self.overwrite(table, empty_frame(self.spark, self.read(table).schema))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """:meth:`insert`, after refusing a null in any column that the table requires."""
@@ -88,23 +130,34 @@ class Database:
         check_columns(rows, standard.schema)
         stored_name = dict(zip(standard.columns, stored.columns, strict=True))
         columns = ", ".join(f"`{stored_name[name]}`" for name in rows.columns)
-        options = ", ".join(f"'{key}' = '{value}'" for key, value in append_options().items())
-        into = f"INSERT INTO {self.qualified(table)} WITH ({options}) ({columns})"
-        self.spark.sql(into + " SELECT * FROM {rows}", rows=rows)
+        with own_staging(self.spark, self.definition(table).location) as options:
+            into = f"INSERT INTO {self.qualified(table)} {_with(options)} ({columns})"
+            self.spark.sql(into + " SELECT * FROM {rows}", rows=rows)
+
+    def overwrite(self, table: str, rows: DataFrame) -> None:
+        """Replace all partitions in place, by column name. The old rows go before the new come."""
+        everything = _with({"partitionOverwriteMode": "static"})
+        statement = f"INSERT OVERWRITE {self.qualified(table)} {everything} BY NAME"
+        rows.sparkSession.sql(statement + " SELECT * FROM {rows}", rows=rows)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the table's content.
+        """Make ``rows`` the table's content; they may read the table, and failing leaves it whole.
 
-        They go to a new folder, and the catalog switches once that is complete. A failed write
-        leaves the table as it was, and ``rows`` may read the table itself. Earlier folders
-        are left for running readers and for the storage's retention rules.
+        A table that this method creates gets a new folder each time, and the catalog switches
+        once that is complete. Earlier folders are left for running readers and for the storage's
+        retention rules. Any other table keeps its columns, format, partitioning and location.
         """
+        self.claim(table)
         history = f"{self._folder(table)}{_VERSIONS}"
+        stored = self.definition(table) if self.exists(table) else None
+        if stored and not stored.location.startswith(f"{history}/"):
+            self._refill(table, rows, stored.partition_columns)
+            return
         versions = folders.finished_writes(self.spark, history, "*")
         number = int(versions[-1].rpartition("/")[2].partition("-")[0]) + 1 if versions else 1
         folder = f"{history}/{number:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(folder)
-        if versions and self.exists(table) and self.read(table).dtypes == rows.dtypes:
+        if stored and self.read(table).dtypes == rows.dtypes:
             # In one step, so that a load that runs beside this one never misses the table.
             switch = f"ALTER TABLE {self.qualified(table)} SET LOCATION :folder"
             self.spark.sql(switch, args={"folder": folder})
@@ -112,8 +165,34 @@ class Database:
             self.drop(table)
             self._register(table, folder, rows.schema)
 
+    def _refill(self, table: str, rows: DataFrame, partition_columns: Sequence[str]) -> None:
+        """Overwrite, but only once all rows are computed and have the table's types."""
+        schema = self.read(table).schema
+        if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, schema.names)):
+            raise SchemaViolation(f"{table} has the columns {schema.names}, not {rows.columns}")
+        typed = rows.to(schema.toNullable())
+        if partition_columns:
+            typed = typed.hint("rebalance", *partition_columns)
+        staged = write_out(typed)
+        self.overwrite(table, staged)
+        release(staged)
+
+    def _spelling_note(self, table: str) -> str:
+        return f"{self.location}/{_SPELLINGS}/{table.lower()}"
+
+    def _spelling(self, table: str) -> str | None:
+        """The spelling that has claimed this name."""
+        if table.lower() not in self._spellings:
+            if claimed := folders.read_note(self.spark, self._spelling_note(table)):
+                self._spellings[table.lower()] = claimed
+        return self._spellings.get(table.lower())
+
+    def _identifier(self, table: str) -> str:
+        is_own = _CATALOG_NAME.fullmatch(table) and self._spelling(table) in (None, table)
+        return table.lower() if is_own else hashed_name(table)
+
     def _folder(self, table: str) -> str:
-        return f"{self.location}/{table_identifier(table)}"
+        return f"{self.location}/{self._identifier(table)}"
 
     def _register(self, table: str, folder: str, schema: StructType) -> None:
         self.spark.catalog.createTable(self.qualified(table), folder, "parquet", schema)
@@ -125,5 +204,22 @@ class Database:
                 below = folder.removeprefix(f"{self.location}/")
                 newest[below.partition(_VERSIONS)[0]] = folder
         for identifier, folder in newest.items():
-            if _PLAIN_NAME.fullmatch(identifier):
-                self.spark.catalog.createTable(self.qualified(identifier), folder, "parquet")
+            storage_format = folders.data_format(self.spark, folder)
+            if _CATALOG_NAME.fullmatch(identifier) and storage_format in _SELF_DESCRIBING:
+                name = f"{self.name}.`{identifier}`"
+                self.spark.catalog.createTable(name, folder, storage_format)
+                if _definition(self.spark, name).partition_columns:
+                    self.spark.catalog.recoverPartitions(name)
+
+
+def _with(options: Mapping[str, str]) -> str:
+    return "WITH ({})".format(", ".join(f"'{key}' = '{value}'" for key, value in options.items()))
+
+
+def _definition(spark: SparkSession, name: str) -> Definition:
+    details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+    return Definition(
+        details.get("provider", "").lower(),
+        details.get("partition_columns", []),
+        details.get("location", ""),
+    )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +19,20 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(0).limit(0).select(), schema)
 
 
-def append_options() -> dict[str, str]:
-    """Write options that give an append a staging folder of its own.
+@contextmanager
+def own_staging(spark: SparkSession, table_folder: str) -> Iterator[dict[str, str]]:
+    """Write options that give an append a staging folder of its own, which goes afterwards.
 
     By default all appends to a table stage their files in the same folder. The next append would
     then commit whatever a killed one has left there, and the first of two simultaneous appends
     would clear away the files of the second.
     """
-    return {
-        "mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30)),
+    number = str(1 + secrets.randbits(30))
+    yield {
+        "mapreduce.job.application.attempt.id": number,
         "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
     }
+    folders.discard(spark, f"{table_folder}/_temporary/{number}")
 
 
 def replace_partitions(
@@ -68,5 +72,5 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name and leaving absent ones null."""
-        writer = conform(rows, self.schema).write.options(**append_options())
-        writer.mode("append").parquet(self.path)
+        with own_staging(self.spark, self.path) as options:
+            conform(rows, self.schema).write.options(**options).mode("append").parquet(self.path)

@@ -2,12 +2,14 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from sluice.operators import ordered
 from sluice.session import build_session
+from tests.installation import Site
 from tests.support import settings
 
 
@@ -36,6 +38,11 @@ def data_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture
+def site(spark: SparkSession, tmp_path: Path) -> Site:
+    return Site(spark, tmp_path)
+
+
 @pytest.fixture
 def many_partitions(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make a few rows behave like many: busy keys are cut, and nothing is merged or broadcast."""

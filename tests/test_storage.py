@@ -19,8 +19,11 @@ from sluice.loading.maintenance import compacted
 from sluice.loading.workflow import Workflow
 from sluice.quality import dependency_lists
 from sluice.schemas import CONFIG, DEPENDENCIES, STATUS_FEED, STATUS_LOG, SchemaViolation
-from sluice.scratch import shared_folder
+from sluice.scratch import release, shared_folder, write_out
+from sluice.sources import change_table
+from sluice.sources.change_table import ChangeTable
 from sluice.sources.database import Database
+from sluice.sources.folders import exists
 from sluice.sources.keyed_table import KeyedTable, by_day
 from sluice.sources.parquet import ParquetTable
 from tests.odd_tables import odd_tables
@@ -110,6 +113,13 @@ def test_setup_is_repeatable_and_keeps_history(spark, database, content, new_pro
     assert len(before) == 28
 
 
+def test_setup_from_its_own_tables_loses_nothing(database, content):
+    set_up(database, content)
+    before = rows(describe(database))
+    set_up(database, ControlTables.read(database))
+    assert rows(describe(database)) == before
+
+
 def test_setup_refuses_bad_content_before_it_drops_anything(spark, database, content):
     set_up(database, content)
     no_logic = frame(spark, CONFIG, [("t", None, "SQL", None)])
@@ -182,6 +192,32 @@ def test_a_batch_that_died_between_two_partitions_counts_once_when_repeated(
     assert rows(counts.read()) == [("a", MONDAY, 3), ("a", TUESDAY, 3)]
 
 
+def test_changes_count_once_through_merges_repeats_and_restarts(monkeypatch, spark, tmp_path):
+    monkeypatch.setattr(change_table, "MERGED_AT_ONCE", 3)
+
+    def opened():
+        return ChangeTable(spark, str(tmp_path), "key int, n bigint", ["key"], {"n": F.sum})
+
+    table = opened()
+    table.add(spark.range(5_000).select(F.col("id").cast("int"), F.lit(1)).toDF("key", "n"), 0)
+    oldest_files = files_below(tmp_path)
+    for batch_id in range(1, 10):
+        for writer in (table, opened()):
+            writer.add(frame(spark, "key int, n bigint", [(0, 1), (-batch_id, 1)]), batch_id)
+    assert dict(rows(opened().read())) == dict.fromkeys(range(-9, 5_000), 1) | {0: 10}
+    assert oldest_files.items() < files_below(tmp_path).items()
+    assert len(list(tmp_path.iterdir())) <= 6
+
+
+def test_release_frees_only_what_was_written_out(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    step = write_out(given)
+    step_file = step.inputFiles()[0]
+    release(given, step)
+    assert given.count() == 3 and not exists(spark, step_file)
+
+
 @pytest.mark.parametrize("by_name", [False, True])
 def test_files_staged_by_a_killed_append_never_join_the_table(spark, tmp_path, database, by_name):
     folder, report = tmp_path / "control" / "log", frame(spark, STATUS_LOG, [("b", "Completed")])

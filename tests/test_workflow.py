@@ -10,56 +10,13 @@ from sluice.control.sql import GATE, current_config_of, elements_of
 from sluice.functions.status import GATE_MESSAGE
 from sluice.loading import jobs
 from sluice.loading import workflow as workflow_module
-from sluice.loading.audit import AuditLog
-from sluice.loading.control_tables import ControlTables
 from sluice.loading.outcomes import LoadFailed
 from sluice.loading.restart import RestartableRun
-from sluice.loading.transformations import Transformer
-from sluice.loading.workflow import NEEDS, Workflow
-from sluice.schemas import CONFIG, DEPENDENCIES, STATUS_LOG, SchemaViolation
+from sluice.loading.workflow import NEEDS
+from sluice.schemas import STATUS_LOG, SchemaViolation
 from sluice.sources.database import Database
-from tests.support import at, frame, reopened, rows, settings, sql_rows, write_file
-
-OPEN, CLOSED, UNREPORTED = '["fine"]', '["fine", "broken"]', '["unheard_of"]'
-
-
-class Site:
-    """A small installation in a folder, with a loader that notes each of its calls."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.calls = spark, []
-        self.silver = Database(spark, f"{folder}/silver")
-        self.audit = AuditLog(Database(spark, f"{folder}/control"))
-        self.meters = folder / "meters.parquet"
-        write_file(self.meters, "bronze_meters", [(n, n % 2, "insert") for n in range(3)])
-        self.loaders = {"copy_meters": self._copy_meters}
-        self.reports = [("fine", "Completed"), ("broken", "Failed")]
-
-    def _copy_meters(self, request):
-        self.calls.append(request.target)
-        request.silver.replace(request.target, request.bronze("meters"))
-
-    def workflow(self, *targets, timeout=1000, **options):
-        """Targets are (name, list, type, logic); one without a type has no config row."""
-        control = ControlTables(
-            frame(self.spark, DEPENDENCIES, [target[:2] for target in targets]),
-            frame(self.spark, CONFIG, [(t[0], None, *t[2:]) for t in targets if t[2:]]),
-            frame(self.spark, STATUS_LOG, self.reports),
-        )
-        transformer = Transformer(self.silver, {"meters": str(self.meters)}, self.loaders, timeout)
-        return Workflow(control, self.audit, transformer, **options)
-
-    def audited(self):
-        return rows(self.audit.read(), "table_name", "load_status")
-
-
-@pytest.fixture
-def site(spark, tmp_path):
-    return Site(spark, tmp_path)
-
-
-def copied(name, sources=OPEN):
-    return (name, sources, "Notebook", "/jobs/copy_meters")
+from tests.installation import CLOSED, OPEN, UNREPORTED, copied
+from tests.support import at, frame, rows, settings, sql_rows
 
 
 def test_a_run_handles_every_target_and_fails_only_after_the_audit(site):
@@ -112,7 +69,7 @@ def test_a_complete_run_returns_its_outcomes_and_a_second_run_appends(monkeypatc
 def test_transformations_run_side_by_side(site):
     both_started = threading.Barrier(2, timeout=60)
     site.loaders["meet"] = lambda request: both_started.wait()
-    site.workflow(*((name, OPEN, "Notebook", "meet") for name in "ab"), concurrency=2).run()
+    site.workflow(*((name, OPEN, "Notebook", "/meet") for name in "ab"), concurrency=2).run()
 
 
 def test_a_query_that_fails_while_running_leaves_the_earlier_table(site):
@@ -146,7 +103,7 @@ def test_a_statement_gets_the_callers_settings_and_cannot_change_them(spark, sit
 def test_a_loader_that_exceeds_its_time_is_cancelled(spark, site):
     site.loaders["endless"] = lambda _: spark.range(10**14).select(F.max(F.hash("id"))).first()
     workflow = site.workflow(
-        ("slow", OPEN, "Notebook", "endless"), ("quick", OPEN, "SQL", "SELECT 1 AS n"), timeout=1
+        ("slow", OPEN, "Notebook", "/endless"), ("quick", OPEN, "SQL", "SELECT 1 AS n"), timeout=1
     )
     with pytest.raises(LoadFailed, match="slow: TimeoutError"):
         workflow.run()
@@ -217,8 +174,9 @@ def test_the_audit_refuses_a_null_name_and_writes_nothing(spark, site):
     assert site.audited() == []
 
 
-def test_a_killed_run_is_finished_from_its_files_alone(spark, site):
-    targets = [copied("a"), ("b", OPEN, "Notebook", "unsteady"), copied("held", CLOSED)]
+def test_a_killed_run_is_finished_from_its_files_alone(monkeypatch, spark, site):
+    monkeypatch.setattr(workflow_module, "SECONDS_BETWEEN_WRITES", 0.2)
+    targets = [copied("a"), ("b", OPEN, "Notebook", "/unsteady"), copied("held", CLOSED)]
     site.audit.append(frame(spark, STATUS_LOG, [("b", "Completed", at(), at(hours=1))]))
 
     def killed(_):
@@ -231,7 +189,7 @@ def test_a_killed_run_is_finished_from_its_files_alone(spark, site):
         RestartableRun(site.workflow(*targets), "tonight").attempt()
     first_rows = rows(site.audit.read())
 
-    site.silver, site.audit = reopened(site.silver), AuditLog(reopened(site.audit.database))
+    site.reopen()
     site.loaders["unsteady"] = site.loaders["copy_meters"]
     restarted = RestartableRun(site.workflow(*targets), "tonight")
     with pytest.raises(LoadFailed, match="held"):
