@@ -129,7 +129,7 @@ class NotingJournal(RunJournal):
 
     def _note(self, target: str, event: str, content: dict) -> None:
         path = self._path(target, self.attempt, event)
-        if folders.leave_note(self._spark, path, json.dumps(content)):
+        if folders.store_once(self._spark, path, json.dumps(content).encode()):
             self._own_notes[target].append(path)
 
     def _read(self, target: str, attempt: int, event: str) -> dict | None:

@@ -73,7 +73,7 @@ class Database:
         """Reserve the table's name for this spelling, unless another spelling has it."""
         with _claiming:
             if _CATALOG_NAME.fullmatch(table) and not self._spelling(table):
-                folders.leave_note(self.spark, self._spelling_note(table), table)
+                folders.store_once(self.spark, self._spelling_note(table), table.encode())
 
     def exists(self, table: str) -> bool:
         """Whether the catalog has the table."""

@@ -64,8 +64,8 @@ def data_format(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def leave_note(spark: SparkSession, path: str, text: str) -> bool:
-    """Store a short text at ``path`` unless there is one already, and say whether it was stored."""
+def store_once(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Write a small file unless there is one at ``path``, and say whether it was written."""
     file_system, location = _open(spark, path)
     try:
         out = file_system.create(location, False)
@@ -73,7 +73,7 @@ def leave_note(spark: SparkSession, path: str, text: str) -> bool:
         if file_system.exists(location):
             return False
         raise
-    out.write(text.encode())
+    out.write(content)
     out.close()
     return True
 

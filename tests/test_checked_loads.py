@@ -44,8 +44,10 @@ def test_publishing_fails_only_after_the_audit(spark, site):
 
 
 def test_an_edit_that_adds_removes_and_changes_rows_and_columns(spark):
-    old = frame(spark, "k int, n int, gone string", [(None, 0), (1, 1), (2, None), (3, None), (4, 4)])
-    new = frame(spark, "k int, N double, fresh date", [(None, 0), (1, 1.5), (2, None), (3, 3), (5, 5)])
+    before = [(None, 0), (1, 1), (2, None), (3, None), (4, 4)]
+    after = [(None, 0), (1, 1.5), (2, None), (3, 3), (5, 5)]
+    old = frame(spark, "k int, n int, gone string", before)
+    new = frame(spark, "k int, N double, fresh date", after)
     assert edit_trial.column_changes(old, new) == [
         "adds fresh date",
         "drops gone string",

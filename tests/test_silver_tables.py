@@ -58,11 +58,13 @@ def test_an_existing_table_keeps_its_definition_and_survives_a_load_that_does_no
     assert (definition.storage_format, definition.partition_columns) == ("orc", ["meter_id"])
 
     site.workflow(("Parts", OPEN, "SQL", "SELECT meter_id, change_id FROM meters")).run()
-    for columns, error in [("change_id", "has the columns"), ("999 change_id, meter_id", "OVERFLOW")]:
+    misfits = {"change_id": "has the columns", "999 AS change_id, meter_id": "OVERFLOW"}
+    for columns, error in misfits.items():
         with pytest.raises(LoadFailed, match=error):
             site.workflow(("Parts", OPEN, "SQL", f"SELECT {columns} FROM Parts")).run()
     site.reopen()
-    assert (site.silver.definition("Parts"), site.silver.read("Parts").dtypes) == (definition, types)
+    assert site.silver.definition("Parts") == definition
+    assert site.silver.read("Parts").dtypes == types
     assert rows(site.silver.read("Parts")) == [(0, 0), (1, 1), (2, 0)]
 
 

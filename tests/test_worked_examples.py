@@ -54,7 +54,8 @@ def test_only_faults_of_the_last_edit_are_reported(spark):
 
 
 def test_an_outage_lasts_from_the_first_failure_to_the_next_success(spark):
-    results = {0: "Completed", 2: "Failed", 3: "Failed", 5: "Completed", 9: "Failed", 11: "Completed"}
+    results = {0: "Completed", 2: "Failed", 3: "Failed", 5: "Completed", 9: "Failed"}
+    results[11] = "Completed"
     status = frame(spark, STATUS_LOG, [("b", r, None, at(hours=h)) for h, r in results.items()])
     assert rows(availability(status, at(hours=10))) == [("b", at(), 2, 4 * 3600, 0.6, True)]
 
@@ -62,7 +63,8 @@ def test_an_outage_lasts_from_the_first_failure_to_the_next_success(spark):
 def test_loads_are_pending_if_they_ended_after_the_last_success_began(spark):
     lists = [("behind", '["a", "b"]'), ("current", '["b"]'), ("never_run", '["b"]')]
     ends = [("a", "Completed", 1), ("a", "Completed", 6), ("a", "Completed", 8), ("a", "Failed", 5)]
-    reports = [(name, result, None, at(hours=h)) for name, result, h in [*ends, ("b", "Completed", 4)]]
+    ends += [("b", "Completed", 4)]
+    reports = [(name, result, None, at(hours=hour)) for name, result, hour in ends]
     runs = [(name, "Completed", at(hours=4)) for name in ("behind", "current")]
     lags = freshness(
         frame(spark, DEPENDENCIES, lists),
