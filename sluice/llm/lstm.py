@@ -113,7 +113,7 @@ class BiLstm:
         for before, step in reversed([(None, run.steps[0]), *links]):
             d_state = d_states[:, step]
             d_cell = d_cells[:, step] + d_state * through_state[:, step]
-            d_gates[:, step] = slopes[:, step] * np.concatenate([d_cell, d_cell, d_state, d_cell], 2)
+            d_gates[:, step] = slopes[:, step] * np.dstack([d_cell, d_cell, d_state, d_cell])
             if before:
                 d_cells[:, before] = d_cell * keep[:, step]
                 d_states[:, before] += d_gates[:, step] @ self.weights["recurrent"].mT

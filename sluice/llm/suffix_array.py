@@ -171,7 +171,8 @@ def common_prefixes(entries: DataFrame, suffixes: DataFrame) -> DataFrame:
     )
     for start, name in (("anchor.position", "ours"), ("other", "theirs")):
         symbols = suffixes.select("position", F.col("head").alias(name))
-        probes = probes.withColumn("position", F.col(start) + F.col("step")).join(symbols, "position")
+        probes = probes.withColumn("position", F.col(start) + F.col("step"))
+        probes = probes.join(symbols, "position")
     differences = (
         probes.where(F.col("ours") != F.col("theirs"))
         .groupBy("anchor")

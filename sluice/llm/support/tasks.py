@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import sluice
-from sluice.llm.support import files
 from sluice.scratch import new_folder
+from sluice.sources import folders
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working arrays take some thirty times the size of a batch of text.
@@ -34,10 +35,12 @@ def prepare(spark: SparkSession) -> None:
     # A package that is not a folder came as an archive, which spark-submit has sent already.
     if spark.sparkContext in _supplied or not package.is_dir():
         return
-    path = f"{new_folder(spark, 'library')}.zip"
-    with files.create(path) as out, zipfile.ZipFile(out, "w") as archive:
+    path, content = f"{new_folder(spark, 'library')}.zip", io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folders.store_once(spark, path, content.getvalue())
+    folders.discard_at_exit(spark, path)
     spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)
 

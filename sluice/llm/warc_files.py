@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 import uuid
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
@@ -114,8 +114,8 @@ def _uri(url: str | None) -> str:
 def _record(kind: str, record_id: str, fields: dict[str, str], block: bytes) -> bytes:
     named = {"WARC-Type": kind, "WARC-Record-ID": record_id, **fields, "Content-Length": len(block)}
     head = "".join(f"{name}: {value}\r\n" for name, value in named.items())
-    packer = zlib.compressobj(level=1, wbits=16 + zlib.MAX_WBITS)
-    return packer.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block)) + packer.flush()
+    record = b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block)
+    return gzip.compress(record, compresslevel=1, mtime=0)
 
 
 def _transaction(page: dict, date: str) -> Iterator[bytes]:

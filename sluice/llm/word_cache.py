@@ -32,7 +32,7 @@ class WordCache:
         self._ids, self._used = np.empty(STORED_IDS, np.int32), 0
 
     def ids_of(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the non-empty words at ``offsets`` in UTF-8 ``data``, and how many each has."""
+        """The ids of the words at ``offsets`` in UTF-8 ``data``, and how many each has."""
         if len(self._ids) > STORED_IDS:
             self._clear()
         lengths = np.diff(offsets)

@@ -33,7 +33,8 @@ def brute_force(vectors):
 
 
 def test_the_job_equals_its_sql(spark, data_dir):
-    assert assert_matches_sql(jobs.embedding_groups(spark, data_dir), data_dir, sql.EMBEDDING_GROUPS)
+    result = jobs.embedding_groups(spark, data_dir)
+    assert assert_matches_sql(result, data_dir, sql.EMBEDDING_GROUPS)
 
 
 def test_recall_of_pairs_just_above_the_threshold(spark):

@@ -49,7 +49,8 @@ def test_wide_segments_crowded_cells_ties_and_odd_rows(spark, monkeypatch):
 def test_few_rows_of_several_lengths(spark):
     codes = [(1, b"\x00"), (2, b"\x0f"), (3, b"a" * 9), (4, b"a" * 8 + b"b")]
     queries = [*codes, (5, b"no such length")]
-    found = nearest_codes(frame(spark, CODES, codes), frame(spark, CODES, queries), exclude_self=False)
+    table, asked = frame(spark, CODES, codes), frame(spark, CODES, queries)
+    found = nearest_codes(table, asked, exclude_self=False)
     assert rows(found) == brute_force(codes, queries, 10, exclude_self=False)
 
 

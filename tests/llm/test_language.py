@@ -31,7 +31,7 @@ def model(spark):
 
 def test_held_out_accuracy(spark, data_dir):
     truth = dict(table_rows(data_dir, "documents", "doc_id", "lang"))
-    found = rows(jobs.document_languages(spark, data_dir), "doc_id", "held_out", "lang_pred", "score")
+    found = rows(jobs.document_languages(spark, data_dir).drop("spans"))
     assert [row[:2] for row in found] == [(n, zlib.crc32(b"%d" % n) % 4 == 2) for n in truth]
     assert np.mean([truth[doc_id] == lang for doc_id, held, lang, _ in found if held]) > 0.98
     assert all(0 <= score <= 1 for *_, score in found)
@@ -50,7 +50,8 @@ def test_scripts_narrow_the_candidates(spark, model):
     assert model.languages == ["en", "de", "ru"]
     unseen_letters, unseen_script = verdicts(spark, model, "щъэ", "ελληνικά")
     assert (unseen_letters["lang"], unseen_letters["score"]) == ("ru", 1)
-    assert unseen_script == {"lang": "en", "score": 0, "spans": [{"start": 0, "end": 8, "lang": "und"}]}
+    assert (unseen_script["lang"], unseen_script["score"]) == ("en", 0)
+    assert unseen_script["spans"] == [{"start": 0, "end": 8, "lang": "und"}]
 
 
 def test_odd_texts(spark, model):

@@ -50,7 +50,8 @@ def symbols(spark, suffixes):
 
 
 def test_ranks_are_those_of_the_sorted_suffixes(symbols, suffixes):
-    found = rows(suffix_array.sort_suffixes(symbols, len(suffixes), 200), "position", "head", "rank")
+    ranked = suffix_array.sort_suffixes(symbols, len(suffixes), task_rows=200)
+    found = rows(ranked, "position", "head", "rank")
     order = {suffixes[position][0]: head for position, head, _ in found}
     spelt = [[order[symbol] for symbol in suffix] for suffix in suffixes]
     assert [rank for *_, rank in found] == list(map(sorted(spelt).index, spelt))

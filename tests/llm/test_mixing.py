@@ -72,7 +72,8 @@ def test_overlapping_sources_fill_their_quotas_whatever_the_partitioning(spark,
     monkeypatch.setattr(mixing, "LOT_DOCUMENTS", 60)
     monkeypatch.setattr(mixing, "LOTS_PER_BAND", 3)
     draw = random.Random(5)
-    choices = [["web"]] * 3 + [["wiki", "web"], ["web", "wiki", "web"], ["books", "wiki"], ["books"]]
+    choices = [["web"]] * 3 + [["wiki", "web"], ["web", "wiki", "web"]]
+    choices += [["books", "wiki"], ["books"]]
     documents = [(n, draw.choice(choices), draw.randint(1, 200)) for n in range(3_000)]
 
     def mixed(table, seed):
@@ -88,7 +89,8 @@ def test_overlapping_sources_fill_their_quotas_whatever_the_partitioning(spark,
             taken[source] += words
     for source, _, target, routed in rows(mix.sources):
         assert routed == round(target) and abs(taken[source] - target) < 200
-    assert rows(mixed(table.repartition(5), 0).documents) == chosen != rows(mixed(table, 1).documents)
+    assert rows(mixed(table.repartition(5), 0).documents) == chosen
+    assert rows(mixed(table, 1).documents) != chosen
 
 
 def test_odd_rows(spark):

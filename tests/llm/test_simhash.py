@@ -64,7 +64,8 @@ def test_some_mask_avoids_any_few_bits(size, flipped):
 
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     documents = [(None, "a b c"), (None, "x"), (3, "A b  c"), (3, "A b  c"), (5, None), (6, " ")]
-    table = frame(spark, DOCUMENTS, documents).withColumns({"fingerprint": F.lit(1), "id": F.lit(2)})
+    clashing = {"fingerprint": F.lit(1), "id": F.lit(2)}
+    table = frame(spark, DOCUMENTS, documents).withColumns(clashing)
     assert rows(simhash.near_duplicate_groups(table), "doc_id", "component_id") == [
         (None, None),
         (None, 3),
