@@ -15,8 +15,8 @@ from sluice.llm.support.columns import unwrap, wrap
 from sluice.llm.tokenizer import WordTokenizer
 from sluice.scratch import release, write_out
 
-# Below this, not even a third of a text can be put down to one language.
-MIN_LANGUAGE_SCORE = 1 / 3
+# Below this, no language can be said to make up half of a text.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
