@@ -26,7 +26,7 @@ from sluice.loading.audit import AuditLog, with_record_text
 from sluice.loading.control_tables import ControlTables
 from sluice.loading.journal import RunJournal
 from sluice.loading.transformations import Transformer
-from sluice.plans.actions import RUN_SQL, RUNNABLE, plan_actions
+from sluice.plans.actions import RUN_SQL, RUNNABLE, plan_actions, with_logic
 from sluice.plans.gate import narrow_to, readiness
 from sluice.plans.strict_gate import strict_verdicts
 from sluice.plans.worklist import changed_targets, due_targets, entries, failed_targets
@@ -137,7 +137,8 @@ class Workflow:
             settled = outcomes.without_running(wave.where(~has_work), started, self.audit.clock())
             if not settled.isEmpty():
                 journal.record(settled)
-            self._load_all(wave.where(has_work).toLocalIterator(), journal)
+            tasks = with_logic(wave.where(has_work), self.control.config)
+            self._load_all(tasks.toLocalIterator(), journal)
         return outcomes.conclude(journal.outcomes(), journal.whereabouts)
 
     def _load_all(self, tasks: Iterator[Row], journal: RunJournal) -> None:

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.control.config import NOTEBOOK, SQL, TRANSFORMATION, current_transformations
+from sluice.control.config import (
+    NOTEBOOK,
+    SQL,
+    TRANSFORMATION,
+    current_transformations,
+    current_values,
+)
 
 # What a run does with a target.
 NO_STATUS = "no_status"
@@ -19,8 +25,9 @@ RUNNABLE = (RUN_SQL, RUN_NOTEBOOK)
 
 
 def plan_actions(worklist: DataFrame, gate: DataFrame, config: DataFrame) -> DataFrame:
-    """Per distinct target of the worklist: its ``entries``, the ``planned_action`` and, if that
-    is to run something, the ``transformation_logic``.
+    """Per distinct target of the worklist: its ``entries`` and the ``planned_action``.
+
+    The logic, which can be long, only breaks ties between edits of one type and is not read.
     """
     is_open, logic_type = F.col("all_dependent_tables_loaded"), F.col("transformation_logic_type")
     action = (
@@ -31,21 +38,22 @@ def plan_actions(worklist: DataFrame, gate: DataFrame, config: DataFrame) -> Dat
         .when(logic_type == NOTEBOOK, RUN_NOTEBOOK)
         .otherwise(UNSUPPORTED)
     )
-    logic = F.when(action.isin(*RUNNABLE), F.col("transformation_logic"))
     return (
         worklist.groupBy("silver_table_name")
         .agg(F.count("*").alias("entries"))
         .join(gate, "silver_table_name", "left")
-        .join(current_transformations(config), "silver_table_name", "left")
-        .select(
-            "silver_table_name",
-            "entries",
-            action.alias("planned_action"),
-            logic.alias("transformation_logic"),
-        )
+        .join(current_values(config, "transformation_logic_type"), "silver_table_name", "left")
+        .select("silver_table_name", "entries", action.alias("planned_action"))
     )
 
 
+def with_logic(plan: DataFrame, config: DataFrame) -> DataFrame:
+    """Add the current ``transformation_logic`` where the plan is to run something."""
+    runnable = plan.where(F.col("planned_action").isin(*RUNNABLE))
+    needed = config.join(runnable, "silver_table_name", "left_semi")
+    return plan.join(current_transformations(needed), "silver_table_name", "left")
+
+
 def look_up_transformations(worklist: DataFrame, config: DataFrame) -> DataFrame:
     """Per distinct target, its current transformation and how many rows and variants compete."""
     variants = config.groupBy("silver_table_name", *TRANSFORMATION).agg(

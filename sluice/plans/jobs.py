@@ -11,7 +11,7 @@ from sluice.control.dependencies import list_elements
 from sluice.defaults import AS_OF
 from sluice.functions.status import COMPLETED, FAILED
 from sluice.plans import actions, dated_gate, gate, replay, strict_gate, worklist
-from sluice.scratch import job_folder
+from sluice.scratch import job_folder, materialize
 from sluice.sources.database import Database
 from sluice.sources.inputs import Inputs
 
@@ -144,4 +144,4 @@ def load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Inputs(spark, data_dir)
     verdicts = gate.readiness(tables.dependencies, tables.bronze_status)
     plan = actions.plan_actions(worklist.entries(tables.dependencies), verdicts, tables.config)
-    return plan.drop("entries")
+    return actions.with_logic(materialize(plan.drop("entries")), tables.config)
