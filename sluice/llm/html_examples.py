@@ -7,6 +7,7 @@ the usual furniture are put together at random, with telling tags, telling class
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, islice
 from random import Random
 from typing import NamedTuple
 
@@ -34,12 +35,12 @@ FURNITURE = {
     "header": Furniture(
         "header",
         "header masthead banner topbar logo branding",
-        "Welcome to our website|Your daily source of news|Sign in or register",
+        "Welcome to …|Your daily source of news|Sign in or register",
     ),
     "footer": Furniture(
         "footer",
         "footer foot copyright legal contentinfo colophon",
-        "© Copyright. All rights reserved.|Privacy policy · Terms of use|Powered by us|Imprint",
+        "© …|© … · …|© … All rights reserved.|Copyright …|Privacy policy · Terms|Powered by …",
     ),
     "sidebar": Furniture(
         "aside",
@@ -55,7 +56,7 @@ FURNITURE = {
     "advert": Furniture(
         "aside",
         "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion",
-        "Advertisement|Sponsored content|Buy now and save 50%!|Click here for a special offer",
+        "Advertisement|Sponsored: …|Buy now and save 50%!|Click here for a special offer",
     ),
     "form": Furniture(
         "form",
@@ -88,8 +89,10 @@ COMMON_WORDS = (
     " not but what all were when we there can an your which their said if will each about how up"
     " out them then many some so these would other into has more two like time our us you may use"
 ).split()
+PROSE_WORDS = 500_000
 
 _LANDMARKS = frozenset(["article", "main"])
+_ARTICLE_NAMES = _LANDMARKS | {".article", ".post", ".entry", ".story"}
 _FURNITURE_NAMES = frozenset(
     name
     for part in FURNITURE.values()
@@ -115,23 +118,28 @@ class PageComposer:
 
     def __init__(self, texts: Sequence[str], seed: int):
         self._random = Random(seed)
-        self._sample_words = " ".join(texts).split()
+        self._sample_words = list(islice(chain.from_iterable(map(str.split, texts)), PROSE_WORDS))
         self._words = COMMON_WORDS
         self._style = "bare"
+        self._box = "div"
 
     def page(self) -> Labelled:
         """One more page."""
         random = self._random
-        self._style = random.choice(["tags", "classes", "mixed", "mixed", "bare"])
+        self._style = random.choice(["tags", "classes", "mixed", "mixed", "bare", "bare"])
         self._words = random.choice([self._sample_words or COMMON_WORDS] * 2 + [COMMON_WORDS])
-        root = self._wrapped(frozenset())
+        self._box = "td" if self._maybe(0.15) else "div"
+        root = self._wrapped(frozenset(["table", "tr"] if self._box == "td" else []))
+        # Some frameworks put the whole page into one form.
+        root |= {"form", random.choice(["form", ".form"])} if self._maybe(0.1) else set()
         column = self._wrapped(root | ({"main"} if self._uses("tags") and self._maybe() else set()))
-        above = self._some(["notice", "header", "menu", "form", "advert", "sidebar"], root, 0.5)
-        beside = self._some(["sharing", "sidebar", "advert", "comments", "form"], column, 0.3)
-        below = self._some(["sidebar", "advert", "menu", "footer", "notice"], root, 0.45)
         if self._maybe(0.08):
-            return self._article(column)
-        return above + self._article(column) + beside + below
+            return self._article(column - {"form", ".form"})
+        above = self._some(["notice", "header", "menu", "form", "advert", "sidebar"], root, 0.4)
+        beside = self._some(["sharing", "sidebar", "advert", "form"], column, 0.2)
+        beside += self._some(["comments"], column, 0.45)
+        below = self._some(["sidebar", "advert", "menu", "notice"], root, 0.3)
+        return above + self._article(column) + beside + below + self._some(["footer"], root, 0.7)
 
     def _maybe(self, chance: float = 0.5) -> bool:
         return self._random.random() < chance
@@ -144,82 +152,85 @@ class PageComposer:
             path |= {self._random.choice(["div", "div", "section"])}
             if self._style != "bare":
                 path |= {f".{self._random.choice(WRAPPER_CLASSES)}"}
-        return path | {"table", "tr", "td"} if self._maybe(0.03) else path
+        return path
 
     def _prose(self, fewest: int, most: int) -> str:
         length = round(fewest * (most / fewest) ** self._random.random())
         start = self._random.randrange(len(self._words))
         words = self._words[start : start + length]
         words += self._random.choices(self._words, k=length - len(words))
-        return " ".join(words).rstrip(".,") + ("." if most > 12 and self._maybe(0.85) else "")
+        return " ".join(words).rstrip(".,") + "." * self._maybe(0.85 if most > 12 else 0.2) or "."
+
+    def _phrase(self, part: Furniture) -> str:
+        phrase = self._random.choice(part.phrases.split("|"))
+        return phrase.replace("…", self._prose(1, 16))
 
     def _some(self, kinds: Sequence[str], around: frozenset[str], chance: float) -> Labelled:
-        chosen = (kind for kind in kinds if self._maybe(chance))
+        chosen = (kind for kind in kinds if kind not in around and self._maybe(chance))
         return [(block, False) for kind in chosen for block in self._furniture(kind, around)]
 
     def _furniture(self, kind: str, around: frozenset[str]) -> list[Block]:
         random, part = self._random, FURNITURE[kind]
-        is_marked = self._style != "bare"
+        is_marked, box, names = self._style != "bare", self._box, set()
         if self._uses("tags"):
-            path = around | {part.tag}
+            box = part.tag
         elif is_marked:
-            name = f".{random.choice(part.classes.split())}"
-            path = around | {random.choice(["div", "div", "section", "p"]), name}
-        else:
-            path = around | {"div"}
-        path = self._wrapped(path)
+            box = random.choice([box, box, "section", "p"])
+            names = {f".{random.choice(part.classes.split())}"}
+        path = self._wrapped(around | {box} | names)
 
         def block(text: str, tags: str, link_share: float = 0.0) -> Block:
             tag = random.choice(tags.split())
             return Block(text, tag, path | {tag} | ({"ul"} if tag == "li" else set()), link_share)
 
-        phrases = part.phrases.split("|")
         blocks = []
         # Where the markup does not tell, the wording or the links must.
-        if not is_marked or self._maybe(0.4):
-            blocks.append(block(random.choice(phrases), "div p h2 h3", float(kind == "menu")))
+        if self._maybe(0.3) or not (is_marked or part.is_links):
+            blocks.append(block(self._phrase(part), f"{box} {box} p h2 h3", float(kind == "menu")))
         if is_marked and kind in ("comments", "sidebar") and self._maybe(0.2):
             path |= {"article"}
-        if self._maybe(0.85 if part.is_links else 0.15):
-            tag = random.choice(["li", "li", "div", "p"])
-            for _ in range(random.randint(1, 7)):
-                text = random.choice(phrases) if self._maybe(0.3) else self._prose(1, 8)
-                blocks.append(block(text, tag, random.choice([1.0, 1.0, 0.85])))
-        if kind == "comments" or is_marked and (not blocks or self._maybe()):
-            tags = "p p div li blockquote h3" + " h1" * (kind == "header")
-            blocks += [block(self._prose(3, 120), tags) for _ in range(random.randint(1, 3))]
+        if part.is_links and not is_marked or self._maybe(0.7 if part.is_links else 0.15):
+            tag, share = random.choice(["li", "li", box, box, "p"]), random.choice([1, 1, 0.8, 0.6])
+            links = [self._prose(1, 8) for _ in range(random.randint(1, 7))]
+            links[0] = self._phrase(part) if self._maybe(0.3) else links[0]
+            lines = links if tag == "li" or self._maybe(0.3) else [" | ".join(links)]
+            blocks += [block(line, tag, share) for line in lines]
+        if is_marked and kind == "header" and self._maybe():
+            blocks.append(block(self._prose(1, 12), "h1"))
+        if kind == "comments" or is_marked and (not blocks or self._maybe(0.4)):
+            tags = f"{box} {box} p p p p div li blockquote h3"
+            blocks += [block(self._prose(3, 200), tags) for _ in range(random.randint(1, 3))]
         return blocks
 
     def _article(self, around: frozenset[str]) -> Labelled:
         random = self._random
         if self._uses("tags"):
-            path = around | {"article" if self._maybe(0.85) else "main"}
+            path = around | {random.choice(["article"] * 5 + ["main", "section"])}
         elif self._style == "bare":
-            path = around | ({"div"} if self._maybe(0.7) else set())
+            path = around | ({self._box} if self._maybe(0.8) else set())
         else:
-            path = around | {"div", *(f".{word}" for word in random.sample(ARTICLE_CLASSES, 2))}
+            path = around | {self._box, *(f".{w}" for w in random.choices(ARTICLE_CLASSES, k=2))}
         page = []
         if self._maybe(0.85):
-            in_header = "article" in path and self._maybe(0.25)
-            heading = path | {"h1"} | ({"header", ".header"} if in_header else set())
-            heading -= {".header"} if self._maybe() else set()
+            header = {random.choice(["header", ".header"])} if self._maybe(0.35) else set()
+            heading = path | {"h1"} | (header if path & _ARTICLE_NAMES else set())
             page.append((Block(self._prose(1, 12), "h1", heading, 0.0), True))
-        path = self._wrapped(path)
+        path, usual = self._wrapped(path), "p" if self._maybe(0.75) else self._box
+        clutter = 0 if self._style == "bare" else random.choice([0, 0, 0.03, 0.15])
         for _ in range(random.choice([1, 2, 3, 5, 8, 12])):
-            tags = ["p"] if self._maybe(0.6) else random.choice(ARTICLE_PARTS).split("/")
-            tag = tags[-1]
-            for _ in range(random.randint(2, 4) if tag in ("li", "td", "dd") else 1):
-                is_long = tag in ("p", "div", "pre") and self._maybe(0.8)
-                text = self._prose(10, 300) if is_long else self._prose(1, 20 if tag == "p" else 12)
-                link_share = random.uniform(0, 0.4) if self._maybe(0.2) else 0.0
-                # Where the markup tells, an article may sound like anything.
-                if path & _LANDMARKS and self._maybe(0.3):
-                    phrases = random.choice([*FURNITURE.values()]).phrases.split("|")
-                    text = random.choice(phrases) if self._maybe() else self._prose(1, 2)
-                    link_share = float(self._maybe(0.05))
-                page.append((Block(text, tag, path.union(tags), link_share), True))
-            if self._style != "bare":
-                page += self._some(["advert", "sidebar", "form", "notice"], path, 0.03)
-        if self._style != "bare":
-            page += self._some(["sharing", "footer", "comments"], path, 0.15)
-        return page
+            page += self._some(["advert", "sidebar", "form", "notice"], path, clutter)
+            tags = (usual if self._maybe(0.7) else random.choice(ARTICLE_PARTS)).split("/")
+            repeats = random.randint(1, 4) if tags[-1] in ("li", "td", "dd") else 1
+            page += [(self._paragraph(path.union(tags), tags[-1]), True) for _ in range(repeats)]
+        return page + self._some(["sharing", "footer", "comments"], path, 3 * clutter)
+
+    def _paragraph(self, path: frozenset[str], tag: str) -> Block:
+        is_long = tag in ("p", "pre", self._box) and self._maybe(0.75)
+        text = self._prose(10, 300) if is_long else self._prose(1, 12 if tag[0] == "h" else 20)
+        link_share = self._random.uniform(0, 0.35) if self._maybe(0.2) else 0.0
+        # Where the markup tells, an article may sound like anything.
+        if path & _ARTICLE_NAMES and self._maybe(0.3):
+            part = self._random.choice([*FURNITURE.values()])
+            text = self._phrase(part) if self._maybe() else self._prose(1, 2)
+            link_share = float(self._maybe(0.05))
+        return Block(text, tag, path, link_share)

@@ -27,13 +27,14 @@ from sluice.llm.support.columns import readable
 from sluice.llm.support.tasks import batch_column
 
 PATH_NAMES = 512
-WORD_BUCKETS = 256
+WORD_BUCKETS = 512
 PROJECTED_WIDTH = 24
 HIDDEN_UNITS = 16
-COMPOSED_PAGES = 1_500
-TRAINING_STEPS = 400
-# Longer pages are cut into sequences of this many blocks for training, but labelled whole.
+COMPOSED_PAGES = 3_000
+TRAINING_STEPS = 700
+# Training reads a long page as a few evenly spaced sequences of blocks. Labelling reads it whole.
 TRAINING_BLOCKS = 64
+SEQUENCES_PER_PAGE = 4
 BLOCKS_AT_ONCE = 4_096
 
 
@@ -55,9 +56,11 @@ class BlockLabeller:
         names = {name: column for column, name in enumerate(common)}
         examples = []
         for page in pages:
-            for at in range(0, len(page), TRAINING_BLOCKS):
+            stride = max(TRAINING_BLOCKS, math.ceil(len(page) / SEQUENCES_PER_PAGE))
+            for at in range(0, len(page), stride):
                 blocks, labels = zip(*page[at : at + TRAINING_BLOCKS])
-                examples.append((_vectors(blocks, names), np.array(labels, np.float32)))
+                vectors = _vectors(blocks, names).astype(np.float16)
+                examples.append((vectors, np.array(labels, np.float32)))
         network = BiLstm.untrained(examples[0][0].shape[1], PROJECTED_WIDTH, HIDDEN_UNITS, seed)
         network.fit(examples, TRAINING_STEPS, seed)
         return cls(names, network)
@@ -133,10 +136,12 @@ def _vectors(blocks: Sequence[Block], names: dict[str, int]) -> np.ndarray:
     # Each half of a word's hash picks a bucket, so that few words look entirely alike.
     buckets = np.fromiter(map(zlib.crc32, chain(*words)), np.uint32).view("<u2") % WORD_BUCKETS
     cells = arrays.owners(2 * counts) * WORD_BUCKETS + buckets
-    bags = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(len(blocks), -1)
+    # How a block begins says most, so the first word weighs as much as all words together.
+    shares = np.repeat(0.5 / counts, counts) + 0.5 * (arrays.ranges(0, counts) == 0)
+    bags = np.bincount(cells, np.repeat(shares, 2), len(blocks) * WORD_BUCKETS)
 
     shapes = [
         (math.log(len(block.text)) / 2 - 2, 2 * block.link_share, block.text[-1] in ".!?。")
         for block in blocks
     ]
-    return np.hstack([paths, bags / counts[:, None], shapes], dtype=np.float32)
+    return np.hstack([paths, bags.reshape(len(blocks), -1), shapes], dtype=np.float32)

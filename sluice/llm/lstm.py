@@ -140,7 +140,8 @@ class BiLstm:
         for step in range(1, steps + 1):
             features, labels = zip(*(examples[n] for n in random.choice(len(examples), batch_size)))
             lengths = np.array([len(sequence) for sequence in labels])
-            gradients = self.gradients(np.concatenate(features), lengths, np.concatenate(labels))
+            features = np.concatenate(features, dtype=np.float32)
+            gradients = self.gradients(features, lengths, np.concatenate(labels))
             pace = rate * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             for name, gradient in gradients.items():
                 means[name] = 0.9 * means[name] + 0.1 * gradient
