@@ -8,6 +8,7 @@ triangle inequality tells which members can still be close; only for those is th
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluice.llm.quantizer import CODEWORDS, DISTANCES_AT_ONCE, ProductQuantizer, to_width
 from sluice.llm.support import arrays
@@ -23,6 +25,7 @@ from sluice.llm.support.tasks import Batches, map_batches
 from sluice.llm.support.tiles import compare_in_tiles
 from sluice.operators.joins import lookup
 from sluice.scratch import write_out
+from sluice.sources.parquet import empty_frame
 
 TILE_ROWS = 4_096
 SAMPLE_ROWS_PER_CENTRE = 32
@@ -67,7 +70,7 @@ def near_duplicate_vectors(
         .groupBy("vector")
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     )
-    findings = rows.sparkSession.createDataFrame([], _FINDINGS)
+    findings = empty_frame(rows.sparkSession, StructType.fromDDL(_FINDINGS))
     if quantizer := _fit(distinct, sample_rows, seed):
         findings = write_out(_find_links(distinct, quantizer, threshold, probe_sigmas))
     groups = (
@@ -98,6 +101,11 @@ def _digest() -> Column:
     return F.array(F.xxhash64("vector"), F.xxhash64(F.size("vector"), "vector"))
 
 
+def _radius(threshold: float) -> float:
+    """No two unit vectors with that cosine are further apart than this."""
+    return math.sqrt(2 - 2 * threshold) + ROUNDING
+
+
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     """Usable vectors of one length, scaled to length one in double precision."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -124,8 +132,7 @@ def _find_links(
     distinct: DataFrame, quantizer: ProductQuantizer, threshold: float, probe_sigmas: float
 ) -> DataFrame:
     """Rows of ``_FINDINGS``: shares of each vector's link count, and links that span its group."""
-    radius = math.sqrt(2 - 2 * threshold) + ROUNDING
-    margin = radius / 2 * min(1, probe_sigmas / math.sqrt(quantizer.width))
+    margin = _radius(threshold) / 2 * min(1, probe_sigmas / math.sqrt(quantizer.width))
     shared = distinct.sparkSession.sparkContext.broadcast(quantizer)
     index = write_out(
         map_batches(
@@ -140,7 +147,7 @@ def _find_links(
     return compare_in_tiles(
         index.withColumn("cell", first_cell + F.col("home")),
         visits.withColumn("cell", first_cell + F.col("cell")),
-        partial(_compare, shared, threshold, radius),
+        partial(_compare, shared, threshold),
         _FINDINGS,
         TILE_ROWS,
     )
@@ -174,52 +181,46 @@ def _index(shared: Broadcast[ProductQuantizer], margin: float, batches: Batches)
 def _compare(
     shared: Broadcast[ProductQuantizer],
     threshold: float,
-    radius: float,
     members: pa.RecordBatch,
     probes: pa.RecordBatch,
 ) -> Batches:
-    """Screen a tile by code distance and rerank what is left by exact cosine."""
-    quantizer, home = shared.value, members["home"][0].as_py()
+    """Reduce the links within a tile to at most two rows per vector."""
+    nodes, copies = (np.concatenate([members[name], probes[name]]) for name in ("node", "copies"))
+    partners, forest = np.zeros_like(copies), np.zeros((2, 0), np.int64)
+    for member, probe in _links(shared.value, threshold, members, probes):
+        ends = np.stack([member, members.num_rows + probe])
+        np.add.at(partners, ends, copies[ends[::-1]])
+        forest = np.stack(spanning_links(*np.hstack([forest, nodes[ends]])))
+    counts = pa.table({"node": nodes, "partners": partners}).filter(partners > 0)
+    links = pa.table({"node": forest[0], "upstream": forest[1]})
+    yield from pa.concat_tables([counts, links], promote_options="default").to_batches()
+
+
+def _links(
+    quantizer: ProductQuantizer, threshold: float, members: pa.RecordBatch, probes: pa.RecordBatch
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Screen by code distance and rerank by exact cosine, a bounded number of pairs at a time."""
+    home = members["home"][0].as_py()
     codes = arrays.flat_bytes(members["code"])[0].reshape(members.num_rows, -1)
-    reach = np.square(radius + members["error"].to_numpy())[:, None]
-    vectors = _unit_vectors(members["vector"])
+    reach = np.square(_radius(threshold) + members["error"].to_numpy())[:, None]
+    vectors, queries = _unit_vectors(members["vector"]), _unit_vectors(probes["vector"])
     cost = max(members.num_rows, CODEWORDS * codes.shape[1])
     for part in arrays.slices(np.full(probes.num_rows, cost), DISTANCES_AT_ONCE // 4):
-        visitors = probes[part]
-        queries = _unit_vectors(visitors["vector"])
-        distances = quantizer.code_distances(to_width(queries, quantizer.width), home, codes)
-        pairs = np.argwhere(distances <= reach)
-        pairs = pairs[_is_counted_here(members, visitors, pairs, len(quantizer.centres))]
-        cosines = np.empty(len(pairs))
+        distances = quantizer.code_distances(to_width(queries[part], quantizer.width), home, codes)
+        pairs = np.argwhere(distances <= reach) + [0, part.start]
+        pairs = pairs[_is_counted_here(members, probes, pairs, len(quantizer.centres))]
         for some in arrays.slices(np.full(len(pairs), vectors.shape[1]), DISTANCES_AT_ONCE):
-            member, query = pairs[some].T
-            cosines[some] = np.einsum("ij,ij->i", vectors[member], queries[query])
-        yield from _findings(members, visitors, pairs[cosines >= threshold])
+            member, probe = pairs[some].T
+            close = np.einsum("ij,ij->i", vectors[member], queries[probe]) >= threshold
+            yield member[close], probe[close]
 
 
 def _is_counted_here(
-    members: pa.RecordBatch, visitors: pa.RecordBatch, pairs: np.ndarray, lists: int
+    members: pa.RecordBatch, probes: pa.RecordBatch, pairs: np.ndarray, lists: int
 ) -> np.ndarray:
     """Two vectors that visit each other's lists meet twice; the smaller id's visit counts."""
-    member, visitor = pairs.T
+    member, probe = pairs.T
     probed, offsets = arrays.flat_values(members["lists"])
     visits = arrays.owners(np.diff(offsets)) * lists + probed
-    mutual = np.isin(member * lists + visitors["home"].to_numpy()[visitor], visits)
-    return ~mutual | (visitors["node"].to_numpy()[visitor] < members["node"].to_numpy()[member])
-
-
-def _findings(members: pa.RecordBatch, visitors: pa.RecordBatch, links: np.ndarray) -> Batches:
-    """Reduce the links of a tile to at most two rows per vector."""
-    if not len(links):
-        return
-    sides = list(zip((members, visitors), links.T))
-    ends = [side["node"].to_numpy()[chosen] for side, chosen in sides]
-    copies = [side["copies"].to_numpy()[chosen] for side, chosen in sides]
-    halves = pa.table({"node": np.concatenate(ends), "partners": np.concatenate(copies[::-1])})
-    counts = halves.group_by("node", use_threads=False).aggregate([("partners", "sum")])
-    node, upstream = spanning_links(*ends)
-    parts = [
-        counts.rename_columns(["node", "partners"]),
-        pa.table({"node": node, "upstream": upstream}),
-    ]
-    yield from pa.concat_tables(parts, promote_options="default").to_batches()
+    mutual = np.isin(member * lists + probes["home"].to_numpy()[probe], visits)
+    return ~mutual | (probes["node"].to_numpy()[probe] < members["node"].to_numpy()[member])

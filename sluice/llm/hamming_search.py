@@ -9,6 +9,7 @@ job to the next, and a query leaves as soon as its k-th verified distance lies w
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, count, pairwise
@@ -228,7 +229,7 @@ def _verify(
             )
 
 
-def _visits(probes: pa.RecordBatch, bits: int, radii: range):
+def _visits(probes: pa.RecordBatch, bits: int, radii: range) -> Iterator[tuple[np.ndarray, ...]]:
     """Arrays of probe numbers and of the slots that they look at, a bounded number at a time."""
     own_slots, spent = probes["slot"].to_numpy(), probes["spent"].to_numpy()
     for used in np.unique(spent).tolist():

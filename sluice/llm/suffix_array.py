@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sluice.llm.support.prefix_sums import with_offset
@@ -57,7 +57,7 @@ def _divide(column: str, divisor: int) -> Column:
     return F.call_function("div", F.col(column), F.lit(divisor))
 
 
-def _within_sequence() -> Window:
+def _within_sequence() -> WindowSpec:
     return Window.partitionBy(F.col("position") + F.col("left"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -65,7 +65,7 @@ def compare_in_tiles(
 def _tiles(batches: Batches) -> Batches:
     """Regroup batches that are sorted by tile into one batch per tile."""
 
-    def pieces():
+    def pieces() -> Iterator[tuple[list, pa.RecordBatch]]:
         for batch in batches:
             keys = [batch[name].to_numpy() for name in TILE]
             for begin, end in pairwise([*run_starts(*keys), batch.num_rows]):
