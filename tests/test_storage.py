@@ -94,6 +94,7 @@ def test_a_database_can_lie_in_a_folder_with_an_awkward_name(spark, tmp_path, co
     for size in (2, 3):
         database.replace("t", spark.range(size))
         assert database.read("t").count() == size
+    assert len(list(tmp_path.glob("*/t.versions/*"))) == 2
     database = reopened(database)
     assert database.read("t").count() == 3
     assert ControlTables.read(database).bronze_status.count() == 2
