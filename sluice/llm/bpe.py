@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.huffman import CODED_DOCUMENT, BlockCode, code_lengths, concatenate
 from sluice.llm.support import arrays
 from sluice.llm.support.tasks import batch_column
 from sluice.llm.tokenizer import ID_LISTS, WordTokenizer, split_words
@@ -26,8 +27,10 @@ from sluice.scratch import release, write_out
 BROADCAST_WORDS = 400_000
 BROADCAST_WORD_BYTES = 32
 
-# A document's outline has the rank of each of its words, or this for one that is not broadcast.
+# While it waits for its rare words, a document is an outline: the Huffman-coded ranks of its words,
+# counted from 1, with a gap for each word that is not broadcast.
 _GAP = 0
+_RANK_BITS = 22
 
 
 def word_table(
@@ -51,14 +54,18 @@ def encode(
     """(id, ids) for every row, with the ids that the library gives for the whole text.
 
     A null or empty text has no ids. Ids of documents may be null or repeat: each row is answered
-    for its own text. Other columns are ignored. ``broadcast_words`` does not affect the result.
+    for its own text. Other columns are ignored. ``broadcast_words``, which can be up to four
+    million, does not affect the result.
     """
     broadcast = documents.sparkSession.sparkContext.broadcast
     table = write_out(word_table(documents, tokenizer, text_column))
     frequent = _most_frequent(table, broadcast_words)
+    counts = frequent["count"].to_numpy()
+    gaps = (table.select(F.sum("count")).first()[0] or 0) - counts.sum()
+    code = broadcast(BlockCode(code_lengths(np.append(gaps, counts), _RANK_BITS), block_ids=512))
     outlined = batch_column(
-        partial(_outline, broadcast(frequent["word"].combine_chunks())),
-        "struct<outline:binary,rare_words:array<string>>",
+        partial(_outline, broadcast(frequent["word"].combine_chunks()), code),
+        f"struct<outline:{CODED_DOCUMENT},rare_words:array<string>>",
         split_words(text_column),
     )
     outlines = write_out(
@@ -66,16 +73,9 @@ def encode(
             F.monotonically_increasing_id().alias("row"), "id", "parts.*"
         )
     )
-    occurrences = outlines.select("row", F.posexplode("rare_words").alias("position", "word"))
-    rare_ids = write_out(
-        lookup(occurrences, table, "word")
-        # A task sees few words of any one document, so gathering before the shuffle gains nothing.
-        .repartition("row")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("rare_ids"))
-    )
+    rare_ids = _rare_ids(outlines, table)
     release(table)
-    fill = partial(_fill, broadcast(frequent["ids"].cast(ID_LISTS).combine_chunks()))
+    fill = partial(_fill, broadcast(frequent["ids"].cast(ID_LISTS).combine_chunks()), code)
     return outlines.join(rare_ids, "row", "left").select(
         F.col("id").alias(id_column),
         batch_column(fill, "array<int>", "outline", "rare_ids").alias("ids"),
@@ -112,41 +112,40 @@ def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
     return chosen.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
 
-def _outline(frequent_words: Broadcast[pa.Array], documents: pa.Array) -> pa.Array:
-    """Join lists of words with the frequent ones: their ranks, and the words left unmatched."""
-    words, offsets = documents.flatten(), arrays.list_offsets(documents)
-    ranks = pc.index_in(words, frequent_words.value).fill_null(-1).to_numpy() + 1
+def _rare_ids(outlines: DataFrame, table: DataFrame) -> DataFrame:
+    """(row, rare_ids): the ids of each document's rare words, by position."""
+    occurrences = outlines.select("row", F.posexplode("rare_words").alias("position", "word"))
+    # Stored in between, so that the two shuffles never take up the disks at the same time.
+    joined = write_out(lookup(occurrences, table, "word").select("row", "position", "ids"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
+    # A task sees few words of any one document, so gathering before the shuffle gains nothing.
+    gathered = write_out(joined.repartition("row").groupBy("row").agg(in_order.alias("rare_ids")))
+    release(joined)
+    return gathered
+
+
+def _outline(
+    frequent: Broadcast[pa.Array], code: Broadcast[BlockCode], texts: pa.Array
+) -> pa.Array:
+    """Join lists of words with the frequent ones: their outlines, and the words left unmatched."""
+    words, offsets = texts.flatten(), arrays.list_offsets(texts)
+    ranks = pc.index_in(words, frequent.value).fill_null(-1).to_numpy() + 1
     gaps = np.flatnonzero(ranks == _GAP)
     rare_words = arrays.list_array(words.take(gaps), np.searchsorted(gaps, offsets))
-    parts = [_varints(ranks, offsets), rare_words]
+    parts = [code.value.encode(ranks, offsets), rare_words]
     return pa.StructArray.from_arrays(parts, ["outline", "rare_words"])
 
 
-def _fill(frequent_ids: Broadcast[pa.Array], outlines: pa.Array, rare_ids: pa.Array) -> pa.Array:
+def _fill(
+    frequent_ids: Broadcast[pa.Array],
+    code: Broadcast[BlockCode],
+    outlines: pa.Array,
+    rare_ids: pa.Array,
+) -> pa.Array:
     """Replace each rank of an outline by its word's ids, and the gaps by the rare words' ids."""
-    ranks, offsets = _read_varints(outlines)
+    sizes, checkpoints, data = concatenate(outlines)
+    ranks = code.value.decode(data, checkpoints, code.value.block_sizes(sizes))
     rare = rare_ids.flatten().cast(ID_LISTS)
     ranks[ranks == _GAP] = len(frequent_ids.value) + 1 + np.arange(len(rare))
     words = pa.concat_arrays([frequent_ids.value, rare]).take(ranks - 1)
-    return arrays.list_array(words.values, words.offsets.to_numpy()[offsets])
-
-
-def _varints(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Seven bits to a byte, the lowest first; all but a number's last byte have the top bit set."""
-    shifts = range(0, max(int(numbers.max(initial=0)).bit_length(), 1), 7)
-    rests = [numbers >> shift for shift in shifts]
-    digits = np.column_stack([(rest & 127 | (rest > 127) << 7).astype(np.uint8) for rest in rests])
-    needed = [np.ones(len(numbers), bool), *(rest > 0 for rest in rests[1:])]
-    byte_offsets = arrays.offsets_of(sum(needed))[offsets]
-    return arrays.binary_array(digits[np.column_stack(needed)], byte_offsets)
-
-
-def _read_varints(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = arrays.flat_bytes(values)
-    ends = np.flatnonzero(data < 128)
-    lengths = np.diff(ends, prepend=-1)
-    numbers = data[ends].astype(np.int32)
-    for back in range(1, lengths.max(initial=0)):
-        longer = np.flatnonzero(lengths > back)
-        numbers[longer] = numbers[longer] * 128 + (data[ends[longer] - back] - 128)
-    return numbers, np.searchsorted(ends, offsets)
+    return arrays.list_array(words.values, words.offsets.to_numpy()[arrays.offsets_of(sizes)])

@@ -6,12 +6,15 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
 from sluice.llm.support import arrays
 
 # A code word and its offset within a byte must fit the 32 bits that the decoder reads at once.
 MAX_CODE_BITS = 24
 
+CODED_DOCUMENT = "struct<size:long,checkpoints:array<long>,data:binary>"
+
 
 def code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
     """The best code lengths up to ``max_bits``, by package-merge (Larmore and Hirschberg, 1990).
@@ -76,8 +79,8 @@ class BlockCode:
         remaining = np.repeat(sizes, blocks) - self.block_ids * arrays.ranges(0, blocks)
         return np.minimum(remaining, self.block_ids)
 
-    def encode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The documents' bytes, their byte offsets, and checkpoints from each document's start."""
+    def encode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """One ``CODED_DOCUMENT`` for each sequence, with checkpoints counted from its own start."""
         sizes = np.diff(offsets)
         positions = arrays.offsets_of(self.lengths[ids])
         document_bits = positions[offsets]
@@ -93,7 +96,9 @@ class BlockCode:
         cells = np.zeros(byte_offsets[-1] // 4 + 2, np.uint32)
         cells[cell[first]] = sums >> np.uint64(32)
         cells[cell[first] + 1] |= sums.astype(np.uint32)
-        return cells.astype(">u4").view(np.uint8)[: byte_offsets[-1]], byte_offsets, checkpoints
+        lists = arrays.list_array(checkpoints, arrays.offsets_of(self.blocks_of(sizes)))
+        data = arrays.binary_array(cells.astype(">u4").view(np.uint8), byte_offsets)
+        return pa.StructArray.from_arrays([sizes, lists, data], ["size", "checkpoints", "data"])
 
     def decode(self, data: bytes, checkpoints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The ids of the blocks that begin at these bit offsets and have these sizes."""
@@ -107,3 +112,11 @@ class BlockCode:
             ids[step] = found = self._table[ahead & ((1 << self._longest) - 1)]
             cursors += self.lengths[found]
         return blocks.unpack(ids)
+
+
+def concatenate(documents: pa.Array) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """Coded documents as one stream: their sizes, all checkpoints into it, and its bytes."""
+    data, byte_offsets = arrays.flat_bytes(documents.field("data"))
+    within_documents, block_offsets = arrays.flat_values(documents.field("checkpoints"))
+    checkpoints = within_documents + np.repeat(8 * byte_offsets[:-1], np.diff(block_offsets))
+    return documents.field("size").to_numpy(), checkpoints, data.tobytes()

@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.huffman import BlockCode, code_lengths
+from sluice.llm.huffman import CODED_DOCUMENT, BlockCode, code_lengths, concatenate
 from sluice.llm.support import arrays, files
 from sluice.llm.support.tasks import Batches, map_batches
 from sluice.llm.tokenizer import packed_ids
@@ -74,13 +74,9 @@ def write_token_files(
     code = spark.sparkContext.broadcast(BlockCode(lengths, block_ids))
     bounds = _file_bounds(staged, int(counts.sum()))
     coded = map_batches(
-        staged,
-        partial(_encode, code, dtype, bounds),
-        "part int, id long, size long, checkpoints array<long>, data binary",
-    )
-    in_order = coded.repartitionById(len(bounds) + 1, "part").sortWithinPartitions(
-        "id", "size", "data"
+        staged, partial(_encode, code, dtype, bounds), f"part int, id long, coded {CODED_DOCUMENT}"
     )
+    in_order = coded.repartitionById(len(bounds) + 1, "part").sortWithinPartitions("id", "coded")
     written = map_batches(
         in_order, partial(_write_file, folder), "name string, documents long, ids long"
     )
@@ -155,18 +151,9 @@ def _encode(
     code: Broadcast[BlockCode], dtype: np.dtype, bounds: list[float], batches: Batches
 ) -> Batches:
     for batch in batches:
-        ids, offsets = _unpacked(batch["ids"], dtype)
-        data, byte_offsets, checkpoints = code.value.encode(ids, offsets)
-        blocks = code.value.blocks_of(np.diff(offsets))
-        yield pa.record_batch(
-            {
-                "part": np.searchsorted(bounds, batch["id"].to_numpy()).astype(np.int32),
-                "id": batch["id"],
-                "size": np.diff(offsets),
-                "checkpoints": arrays.list_array(checkpoints, arrays.offsets_of(blocks)),
-                "data": arrays.binary_array(data, byte_offsets),
-            }
-        )
+        part = np.searchsorted(bounds, batch["id"].to_numpy()).astype(np.int32)
+        coded = code.value.encode(*_unpacked(batch["ids"], dtype))
+        yield pa.record_batch({"part": part, "id": batch["id"], "coded": coded})
 
 
 def _write_file(folder: str, batches: Batches) -> Batches:
@@ -176,7 +163,7 @@ def _write_file(folder: str, batches: Batches) -> Batches:
     name, documents, ids = f"part-{first['part'][0].as_py():08d}.huff", 0, 0
     with files.create(f"{folder}/{name}") as out:
         for batch in chain([first], batches):
-            sizes = batch["size"].to_numpy()
+            sizes = batch["coded"].field("size").to_numpy()
             for frame in arrays.slices(sizes, FRAME_IDS):
                 _write_frame(out, batch[frame])
             documents, ids = documents + len(sizes), ids + int(sizes.sum())
@@ -184,12 +171,10 @@ def _write_file(folder: str, batches: Batches) -> Batches:
 
 
 def _write_frame(out: BinaryIO, rows: pa.RecordBatch) -> None:
-    data, byte_offsets = arrays.flat_bytes(rows["data"])
-    within_documents, block_offsets = arrays.flat_values(rows["checkpoints"])
-    checkpoints = within_documents + np.repeat(8 * byte_offsets[:-1], np.diff(block_offsets))
-    index = [[rows.num_rows, len(data)], rows["id"], rows["size"], checkpoints]
+    sizes, checkpoints, data = concatenate(rows["coded"])
+    index = [[rows.num_rows, len(data)], rows["id"], sizes, checkpoints]
     out.write(np.concatenate(index).astype(_NUMBER).tobytes())
-    out.write(data.tobytes())
+    out.write(data)
 
 
 def _read_frames(file: BinaryIO, code: BlockCode, start: int, as_values: Callable) -> Batches:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sluice.llm import jobs, token_files
-from sluice.llm.huffman import BlockCode, code_lengths
+from sluice.llm.huffman import BlockCode, code_lengths, concatenate
 from sluice.llm.support import arrays
 from sluice.llm.token_files import read_token_files, write_token_files
 from tests.llm.support import ODD_TEXTS, library_ids, table_rows
@@ -49,8 +49,8 @@ def test_a_loose_limit_costs_nothing_and_a_tight_one_holds():
 
 def test_words_are_canonical():
     code = BlockCode(np.array([3, 1, 0, 3, 2], np.uint8), block_ids=2)
-    data, _, checkpoints = code.encode(np.array([1, 4, 0, 3]), np.array([0, 4]))
-    assert data.tobytes() == bytes([0b0_10_110_11, 0b1_0000000])
+    _, checkpoints, data = concatenate(code.encode(np.array([1, 4, 0, 3]), np.array([0, 4])))
+    assert data == bytes([0b0_10_110_11, 0b1_0000000])
     assert checkpoints.tolist() == [0, 3]
 
 
@@ -60,11 +60,10 @@ def test_each_block_decodes_on_its_own(documents, block_ids):
     code = BlockCode(code_lengths(2 ** np.arange(30), 17), block_ids)
     sizes = np.array([len(ids) for ids in documents])
     flat = np.array([token for ids in documents for token in ids], np.int64)
-    data, byte_offsets, checkpoints = code.encode(flat, arrays.offsets_of(sizes))
-    checkpoints += np.repeat(8 * byte_offsets[:-1], code.blocks_of(sizes))
+    _, checkpoints, data = concatenate(code.encode(flat, arrays.offsets_of(sizes)))
     blocks = [ids[at : at + block_ids] for ids in documents for at in range(0, len(ids), block_ids)]
     for block, checkpoint in zip(blocks, checkpoints, strict=True):
-        alone = code.decode(data.tobytes(), np.array([checkpoint]), np.array([len(block)]))
+        alone = code.decode(data, np.array([checkpoint]), np.array([len(block)]))
         assert alone.tolist() == block
 
 
