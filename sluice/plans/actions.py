@@ -51,7 +51,8 @@ def with_logic(plan: DataFrame, config: DataFrame) -> DataFrame:
     """Add the current ``transformation_logic`` where the plan is to run something."""
     runnable = plan.where(F.col("planned_action").isin(*RUNNABLE))
     needed = config.join(runnable, "silver_table_name", "left_semi")
-    return plan.join(current_transformations(needed), "silver_table_name", "left")
+    logic = current_transformations(needed).drop("transformation_logic_type")
+    return plan.join(logic, "silver_table_name", "left")
 
 
 def look_up_transformations(worklist: DataFrame, config: DataFrame) -> DataFrame:
