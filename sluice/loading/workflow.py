@@ -26,7 +26,7 @@ from sluice.loading.audit import AuditLog, with_record_text
 from sluice.loading.control_tables import ControlTables
 from sluice.loading.journal import RunJournal
 from sluice.loading.transformations import Transformer
-from sluice.plans.actions import RUN_SQL, RUNNABLE, plan_actions, with_logic
+from sluice.plans.actions import RUN_SQL, RUNNABLE, plan_actions
 from sluice.plans.gate import narrow_to, readiness
 from sluice.plans.strict_gate import strict_verdicts
 from sluice.plans.worklist import changed_targets, due_targets, entries, failed_targets
@@ -72,10 +72,7 @@ class Workflow:
 
     def plan(self, worklist: DataFrame | None = None) -> DataFrame:
         """What :meth:`run` would do with each target, without running or writing anything."""
-        control = self.control
-        listed = entries(control.dependencies if worklist is None else worklist)
-        gate = self._gate_of(control.dependencies, control.bronze_status)
-        return plan_actions(listed, gate, control.config)
+        return self._plan(worklist, self.control.config)
 
     def targets_in_need(self, need: str) -> DataFrame:
         """A worklist of the targets whose sources have 'changed' since their last success, that
@@ -103,7 +100,11 @@ class Workflow:
         A target that is listed twice is transformed once and audited twice. Returns one outcome
         per entry, or raises :class:`~sluice.loading.outcomes.LoadFailed` once all is audited.
         """
-        return self._carry_out(self.plan(worklist), journal or RunJournal(self.audit))
+        config = self.control.config
+        if self._transformer is None:
+            # Stubs have no use for the logic, which is most of the config.
+            config = config.withColumn("transformation_logic", F.lit(""))
+        return self._carry_out(self._plan(worklist, config), journal or RunJournal(self.audit))
 
     def run_one(self, target: str, gated: bool = True) -> DataFrame:
         """Like :meth:`run` for one target, reading only what concerns it.
@@ -121,6 +122,11 @@ class Workflow:
             gate = worklist.withColumn("all_dependent_tables_loaded", F.lit(True))
         return self._carry_out(plan_actions(worklist, gate, config), RunJournal(self.audit))
 
+    def _plan(self, worklist: DataFrame | None, config: DataFrame) -> DataFrame:
+        dependencies, status = self.control.dependencies, self.control.bronze_status
+        listed = entries(dependencies if worklist is None else worklist)
+        return plan_actions(listed, self._gate_of(dependencies, status), config)
+
     def _gate_of(self, dependencies: DataFrame, status: DataFrame) -> DataFrame:
         gate = self._gate(dependencies, status)
         if self._chained:
@@ -137,8 +143,8 @@ class Workflow:
             settled = outcomes.without_running(wave.where(~has_work), started, self.audit.clock())
             if not settled.isEmpty():
                 journal.record(settled)
-            tasks = with_logic(wave.where(has_work), self.control.config)
-            self._load_all(tasks.toLocalIterator(), journal)
+            if self._transformer:
+                self._load_all(wave.where(has_work).toLocalIterator(), journal)
         return outcomes.conclude(journal.outcomes(), journal.whereabouts)
 
     def _load_all(self, tasks: Iterator[Row], journal: RunJournal) -> None:
