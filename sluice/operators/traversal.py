@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.joins import lookup, union_all
-from sluice.scratch import materialize, write_out
+from sluice.scratch import GrowingTable, write_out
 
 # Moving links costs as much as a step, so it begins only when a graph proves deeper than this.
 PLAIN_STEPS = 16
-# The steps' findings are merged into one frame when there are more than this.
-MAX_FINDINGS = 12
+# While less is known, merging all of it is cheaper than finding out who gets an offer.
+MIN_NARROWED_BYTES = 1 << 20
 # Up to this many receivers become a filter, which spares the shuffle of all that is known.
 MAX_LISTED_RECEIVERS = 1_000
 
@@ -36,36 +36,28 @@ def propagate(
     ``fresh``. Only those are stored, so both frames can hold repeated and outdated rows.
     """
     links = links.withColumn("hops", F.lit(1))
-    news = known = materialize(known.withColumn("fresh", F.lit(True)))
-    no_offers = _send(links, news).limit(0)
-    for step in count(1):
-        if step <= PLAIN_STEPS:
-            offers = _send(links, news)
-        elif news.isEmpty():
-            break
-        else:
+    findings = GrowingTable()
+    news = findings.add(known)
+    for step in count():
+        known, offers = findings.read(), _send(links, news)
+        if news.isEmpty():
+            return absorb(known, offers.limit(0)).drop("fresh")
+        if step >= PLAIN_STEPS:
             links = write_out(_move_links_on(links))
             offers = _send(links, news).union(_send(links.where("has_moved"), known))
-        concerned = _of_receivers(known, offers)
-        if concerned is None:
-            break
-        news = materialize(absorb(concerned, offers).where("fresh"))
-        known = known.unionByName(news)
-        if step % MAX_FINDINGS == 0:
-            known = materialize(absorb(known, no_offers))
-    return absorb(known, no_offers).drop("fresh")
-
-
-def _of_receivers(known: DataFrame, offers: DataFrame) -> DataFrame | None:
-    """The rows of the nodes that get an offer; None if no node does."""
+        if findings.stored_bytes >= MIN_NARROWED_BYTES:
+            known = _of_receivers(known, offers)
+        news = findings.add(absorb(known, offers).where("fresh").drop("fresh"))
+
+
+def _of_receivers(known: DataFrame, offers: DataFrame) -> DataFrame:
+    """The rows of the nodes that get an offer."""
     receivers = offers.select(F.xxhash64("node").alias("receiver")).distinct()
-    listed = receivers.limit(MAX_LISTED_RECEIVERS + 1).toArrow()["receiver"].to_pylist()
-    if not listed:
-        return None
+    listed = [str(row.receiver) for row in receivers.take(MAX_LISTED_RECEIVERS + 1)]
     known = known.withColumn("receiver", F.xxhash64("node"))
     if len(listed) > MAX_LISTED_RECEIVERS:
         return lookup(known, receivers, "receiver", "left_semi")
-    return known.where(f"receiver IN ({', '.join(map(str, listed))})")
+    return known.where(f"receiver IN ({', '.join(listed) or 'NULL'})")
 
 
 def _send(links: DataFrame, senders: DataFrame) -> DataFrame:

@@ -65,6 +65,26 @@ def write_out(rows: DataFrame) -> DataFrame:
     return stored
 
 
+class GrowingTable:
+    """Frames of one schema that are written out one by one, and read in a single scan."""
+
+    def __init__(self) -> None:
+        self._steps: list[DataFrame] = []
+        self.stored_bytes = 0
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """:func:`write_out` the rows as part of the table."""
+        step = write_out(rows)
+        self._steps.append(step)
+        self.stored_bytes += folders.size(step.sparkSession, _step_folders[step])
+        return step
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        reader = self._steps[0].sparkSession.read.schema(self._steps[0].schema)
+        return reader.parquet(*(_step_folders[step] for step in self._steps))
+
+
 def release(*steps: DataFrame) -> None:
     """Free the files of frames that :func:`write_out` returned; other frames are left alone."""
     for step in steps:

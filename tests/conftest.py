@@ -5,9 +5,10 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import ordered
+from sluice.scratch import GrowingTable
 from sluice.session import build_session
 from tests.installation import Site
 from tests.support import settings
@@ -43,6 +44,19 @@ def site(spark: SparkSession, tmp_path: Path) -> Site:
     return Site(spark, tmp_path)
 
 
+@pytest.fixture
+def walk_steps(monkeypatch: pytest.MonkeyPatch) -> list[tuple[DataFrame, DataFrame]]:
+    """For each step of a graph walk, its query and the rows that it has stored."""
+    steps, add = [], GrowingTable.add
+
+    def add_and_note(table: GrowingTable, rows: DataFrame) -> DataFrame:
+        steps.append((rows, add(table, rows)))
+        return steps[-1][1]
+
+    monkeypatch.setattr(GrowingTable, "add", add_and_note)
+    return steps
+
+
 @pytest.fixture
 def many_partitions(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make a few rows behave like many: busy keys are cut, and nothing is merged or broadcast."""

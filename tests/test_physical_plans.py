@@ -9,7 +9,6 @@ from sluice.operators import traversal
 from sluice.operators.joins import lookup
 from sluice.plans import jobs
 from sluice.plans.gate import readiness
-from sluice.scratch import materialize
 from tests.support import settings
 
 # Thresholds so low that a few thousand rows count as a skewed partition.
@@ -66,13 +65,11 @@ def test_the_gate_splits_a_source_that_a_third_of_all_rows_name(spark, skewed, f
         assert "skew=true" in final_plan(gate)
 
 
-def test_a_walk_splits_a_hub_that_a_third_of_all_links_name(monkeypatch, spark, skewed, final_plan):
-    steps = []
-    monkeypatch.setattr(traversal, "materialize", lambda f: steps.append(f) or materialize(f))
+def test_a_walk_splits_a_hub_that_a_third_of_all_links_name(spark, skewed, walk_steps, final_plan):
     seeds = skewed.select("key", F.lit("bz")).distinct().toDF("node", "origin")
     with settings(spark, TINY_SKEW):
         traversal.spread(skewed.toDF("node", "upstream"), seeds)
-        assert "skew=true" in final_plan(steps[1])
+        assert "skew=true" in final_plan(walk_steps[1][0])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

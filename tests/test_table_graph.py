@@ -8,7 +8,6 @@ from sluice.lineage.table_graph import TableGraph
 from sluice.operators import traversal
 from sluice.operators.paths import longest_paths
 from sluice.schemas import CONFIG
-from sluice.scratch import materialize
 from tests.support import frame, rows
 
 
@@ -54,7 +53,6 @@ def chained_cycles():
 )
 def test_lineage_cycles_and_groups(monkeypatch, spark, links, plain_steps):
     monkeypatch.setattr(traversal, "PLAIN_STEPS", plain_steps)
-    monkeypatch.setattr(traversal, "MAX_FINDINGS", 2 * plain_steps)
     graph = graph_of(spark, links)
     reach = {target: distances_from(links, target) for target in links}
     assert rows(graph.upstream_tables()) == sorted(
@@ -88,31 +86,26 @@ def test_a_chain_may_be_longer_than_any_recursion_limit_of_sql(spark):
     assert rows(graph.cycles()) == []
 
 
-def test_a_long_ring_is_walked_in_few_steps(monkeypatch, spark):
-    steps = []
-    monkeypatch.setattr(traversal, "materialize", lambda f: steps.append(f) or materialize(f))
+def test_a_long_ring_is_walked_in_few_steps(spark, walk_steps):
     size = 1_000
     ring = frame(spark, "node int, upstream int", [(n, (n - 1) % size) for n in range(size)])
     reached = traversal.spread(ring, frame(spark, "node int, origin string", [(0, "bz")]))
     assert rows(reached) == [(n, "bz", n + 1) for n in range(size)]
-    assert len(steps) < 2 * traversal.PLAIN_STEPS
+    assert len(walk_steps) < 2 * traversal.PLAIN_STEPS
 
 
 @pytest.mark.parametrize("max_listed", [0, 1_000])
-def test_a_walk_stores_each_pair_once(monkeypatch, spark, max_listed):
-    stored = []
-
-    def store(found):
-        stored.append(materialize(found))
-        return stored[-1]
-
-    monkeypatch.setattr(traversal, "materialize", store)
+def test_a_walk_stores_each_pair_once(monkeypatch, spark, walk_steps, max_listed):
+    monkeypatch.setattr(traversal, "MIN_NARROWED_BYTES", 0)
     monkeypatch.setattr(traversal, "MAX_LISTED_RECEIVERS", max_listed)
     layers = [(n, n // 10 * 10 - 10 + (n + side) % 10) for n in range(10, 130) for side in (0, 1)]
     links = frame(spark, "node int, upstream int", layers)
     reached = traversal.spread(links, links.toDF("node", "origin"))
-    assert len(stored) == 12
-    assert sum(step.count() for step in stored) == reached.count()
+    upstreams = {node: [up for other, up in layers if other == node] for node, _ in layers}
+    assert rows(reached) == sorted(
+        (node, *found) for node in upstreams for found in distances_from(upstreams, node).items()
+    )
+    assert sum(step.count() for _, step in walk_steps) == reached.count()
 
 
 def test_longest_paths_through_forks_and_past_cycles(spark):
