@@ -40,6 +40,8 @@ MANIFEST = "manifest.json"
 CODE_LENGTHS = "code_lengths.bin"
 FRAME_IDS = 1 << 19
 FILE_IDS = 1 << 28
+SAMPLES_PER_FILE = 32
+
 _NUMBER = np.dtype("<i8")
 
 
@@ -63,12 +65,11 @@ def write_token_files(
     spark = tokens.sparkSession
     folder = files.claim_folder(spark, folder)
     dtype = np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
-    staged = write_out(
-        tokens.where(F.col(id_column).isNotNull()).select(
-            F.col(id_column).cast("long").alias("id"),
-            packed_ids(ids_column, dtype.str, vocabulary_size).alias("ids"),
-        )
+    packed = tokens.where(F.col(id_column).isNotNull()).select(
+        F.col(id_column).cast("long").alias("id"),
+        packed_ids(ids_column, dtype.str, vocabulary_size).alias("ids"),
     )
+    staged = write_out(packed.withColumn("size", F.length("ids") / dtype.itemsize))
     counts = _count_ids(staged, dtype, vocabulary_size)
     lengths = code_lengths(counts, max_bits)
     code = spark.sparkContext.broadcast(BlockCode(lengths, block_ids))
@@ -135,20 +136,20 @@ def _count_ids(staged: DataFrame, dtype: np.dtype, vocabulary_size: int) -> np.n
     return counts
 
 
-def _file_bounds(staged: DataFrame, total_ids: int) -> list[float]:
-    """The last document id of each file but the last.
+def _file_bounds(staged: DataFrame, total_ids: int) -> np.ndarray:
+    """The last document id of each file but the last, from a sample that is weighted by size.
 
     A range partitioner would find such bounds too, but by encoding everything a second time.
     """
     for_speed = min(shuffle_partitions(staged.sparkSession), total_ids // FRAME_IDS)
-    parts = max(math.ceil(total_ids / FILE_IDS), for_speed)
-    if parts <= 1:
-        return []
-    return staged.approxQuantile("id", [part / parts for part in range(1, parts)], 0.1 / parts)
+    parts = max(math.ceil(total_ids / FILE_IDS), for_speed, 1)
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 + total_ids // (parts * SAMPLES_PER_FILE)))
+    sample = np.sort(staged.where(draw < F.col("size")).select("id").distinct().toArrow()["id"])
+    return np.array([ids[-1] for ids in np.array_split(sample, parts)[:-1] if len(ids)], np.int64)
 
 
 def _encode(
-    code: Broadcast[BlockCode], dtype: np.dtype, bounds: list[float], batches: Batches
+    code: Broadcast[BlockCode], dtype: np.dtype, bounds: np.ndarray, batches: Batches
 ) -> Batches:
     for batch in batches:
         part = np.searchsorted(bounds, batch["id"].to_numpy()).astype(np.int32)
