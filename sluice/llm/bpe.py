@@ -54,8 +54,8 @@ def encode(
     """(id, ids) for every row, with the ids that the library gives for the whole text.
 
     A null or empty text has no ids. Ids of documents may be null or repeat: each row is answered
-    for its own text. Other columns are ignored. ``broadcast_words``, which can be up to four
-    million, does not affect the result.
+    for its own text. Other columns are ignored, and an empty table gives no rows.
+    ``broadcast_words``, which can be up to four million, does not affect the result.
     """
     broadcast = documents.sparkSession.sparkContext.broadcast
     table = write_out(word_table(documents, tokenizer, text_column))

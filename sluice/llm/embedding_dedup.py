@@ -54,7 +54,7 @@ def near_duplicate_vectors(
     counts the other rows linked directly, ``component_id`` is the smallest id that links lead to,
     and ``kept`` says whether that is the row's own. Repeated rows link with each other. A row
     links with nothing if its id is null or its vector is null, empty, zero or has a null or
-    non-finite component. Vectors of different lengths never link.
+    non-finite component. Vectors of different lengths never link. An empty table gives no rows.
 
     Of two close vectors in different lists, one is within half their distance of the border.
     Across a given border they typically differ by that distance over the root of the dimension,

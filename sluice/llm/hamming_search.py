@@ -66,7 +66,7 @@ def nearest_codes(
     smaller id. With ``exclude_self`` a row is no neighbour of the query that has its id and code.
     Repeated rows count once. Rows and queries with a null id or a null or empty code take no part.
     Only codes of equal length are compared, and a query gets fewer than ``k`` rows only if there
-    are no more such codes.
+    are no more such codes. If either input is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -57,7 +57,8 @@ def train(
 
     Rows with a null label or without a letter teach nothing, repeated rows count each time, and
     other columns are ignored. N-grams are hashed, so the model takes 1 MB per language whatever
-    the size of the corpus. More than ``MAX_LANGUAGES`` labels are an error.
+    the size of the corpus. More than ``MAX_LANGUAGES`` labels are an error, and an empty table
+    gives a model without languages.
     """
     labelled = documents.select(F.col(label_column).cast("string"), readable(text_column))
     labelled = labelled.toDF("lang", "text").where(F.col("lang").isNotNull())

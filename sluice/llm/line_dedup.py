@@ -38,7 +38,7 @@ def remove_repeated_runs(
     A text without such a run is returned as it is, null included, and a complete copy becomes
     empty. Rows that agree in id and text are one document and get the same result; other rows
     with one id are ordered by a hash of the text, and null ids come first. Other columns are kept,
-    unless they have the name of a result.
+    unless they have the name of a result. Runs may have any length; an empty table gives no rows.
     """
     # A struct lets null ids join.
     keys = {"id": F.struct(F.col(id_column).alias("id")), "content": F.xxhash64(text_column)}

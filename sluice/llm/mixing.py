@@ -86,6 +86,7 @@ def mix_sources(
     id, null included, and in sources are all counted and are chosen together. A row without
     sources, or whose size is null or not positive, gets no copy. Columns called ``copies`` or
     ``counted_for`` are replaced. More than ``MAX_PATTERNS`` different sets of sources are an error.
+    An empty table gives an empty mix. However large a document is, it is taken whole or not at all.
     """
     spark = documents.sparkSession
     names = F.coalesce(sources.cast("array<string>"), F.array())

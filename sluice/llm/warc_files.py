@@ -56,7 +56,7 @@ def write_archives(
 
     Null HTML is an empty payload, a null URL becomes ``about:blank``, and a null id is the
     smallest and has no field. Rows that agree in id, URL and HTML are one capture. Other columns
-    are ignored.
+    are ignored. Payloads are never cut, and an empty table leaves the folder empty.
     """
     folder = files.claim_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
