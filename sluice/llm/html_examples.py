@@ -119,7 +119,11 @@ class PageComposer:
     def __init__(self, texts: Sequence[str], seed: int):
         self._random = Random(seed)
         self._sample_words = list(islice(chain.from_iterable(map(str.split, texts)), PROSE_WORDS))
-        self._words = COMMON_WORDS
+        # Words that mean nothing fill all hash buckets, so that no unknown word looks telling.
+        self._made_up_words = [
+            self._random.choice(COMMON_WORDS) if self._maybe() else f"w{n}" for n in range(20_000)
+        ]
+        self._words = self._made_up_words
         self._style = "bare"
         self._box = "div"
 
@@ -127,7 +131,8 @@ class PageComposer:
         """One more page."""
         random = self._random
         self._style = random.choice(["tags", "classes", "mixed", "mixed", "bare", "bare"])
-        self._words = random.choice([self._sample_words or COMMON_WORDS] * 2 + [COMMON_WORDS])
+        from_sample = self._sample_words and self._maybe(0.6)
+        self._words = self._sample_words if from_sample else self._made_up_words
         self._box = "td" if self._maybe(0.15) else "div"
         root = self._wrapped(frozenset(["table", "tr"] if self._box == "td" else []))
         # Some frameworks put the whole page into one form.
