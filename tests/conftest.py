@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,6 +21,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Without its native library, Hadoop starts a process for every local file it writes.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC "
+            + ("-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""),
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
