@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents of which that leaves no word.
+    """Delete later copies of runs of lines and of boilerplate, and documents left without words.
 
     ``n_chars`` follows a changed text. Null and empty texts stay as they are.
     """

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -26,14 +27,19 @@ def remove_repeated_runs(
     text_column: str = "text",
     min_lines: int = 2,
     min_words: int = 50,
+    boilerplate_copies: float = 7,
+    boilerplate_words: int = 2,
 ) -> DataFrame:
     """Every row with its text cleaned, and with ``removed_runs`` and ``removed_lines``.
 
     A maximal run of lines goes if the same run begins earlier, by id and then by line, and if it
-    has at least ``min_lines`` lines or ``min_words`` words. So a short line that recurs alone
-    stays. Lines compare without the ASCII white space around them. Blank lines are skipped in
-    comparing and counting, and go only from within a run. ``removed_runs`` lists (first_line,
-    n_lines), counting all lines of the original text from zero.
+    has at least ``min_lines`` lines or ``min_words`` words. A shorter run may be chance, and loses
+    only its boilerplate: the lines of at least ``boilerplate_words`` words that the corpus has at
+    least ``boilerplate_copies`` times. With ``math.inf`` no line is boilerplate.
+
+    Lines compare without the ASCII white space around them. Blank lines are skipped in comparing
+    and counting, and go only from within a run. ``removed_runs`` lists (first_line, n_lines),
+    counting all lines of the original text from zero.
 
     A text without such a run is returned as it is, null included, and a complete copy becomes
     empty. Rows that agree in id and text are one document and get the same result; other rows
@@ -45,18 +51,24 @@ def remove_repeated_runs(
     wrapped = wrap(documents, **keys)
     text = F.col("row")[text_column]
     lines = _recurring_lines(wrapped.select(*_DOCUMENT, text.alias("text")))
+    begins_run, is_frequent = F.col("length").isNotNull(), F.col("count") >= boilerplate_copies
     repeats = write_out(
         maximal_repeats(lines.select("position", "symbol", "left"))
-        .join(lines, "position")
+        .join(lines, "position", "right")
+        .where(begins_run | is_frequent)
         .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_list(F.array("line", "length"))).alias("runs"))
+        .agg(
+            F.collect_list(F.when(begins_run, F.array("line", "length"))).alias("runs"),
+            F.collect_list(F.when(is_frequent, F.col("line"))).alias("frequent"),
+        )
     )
     release(lines)
     cut = batch_column(
-        partial(_cut_texts, min_lines, min_words),
+        _Cutter(min_lines, min_words, boilerplate_words).cut_texts,
         "struct<text:binary,removed:array<array<int>>>",
         F.when(F.col("runs").isNotNull(), text.cast("binary")),
         "runs",
+        "frequent",
     )
     removed = F.transform(
         "cut.removed", lambda run: F.struct(run[0].alias("first_line"), run[1].alias("n_lines"))
@@ -73,7 +85,8 @@ def _recurring_lines(texts: DataFrame) -> DataFrame:
     """The lines that occur more than once, as the input of the suffix array.
 
     No repeat can contain a line that is unique, so such lines just end a sequence. ``line`` counts
-    a document's lines that are not blank, and ``symbol`` is a 128-bit digest.
+    a document's lines that are not blank, ``symbol`` is a 128-bit digest, and ``count`` says how
+    often that occurs.
     """
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     filled = F.posexplode(F.array_remove(trimmed, "")).alias("line", "symbol")
@@ -84,7 +97,7 @@ def _recurring_lines(texts: DataFrame) -> DataFrame:
     backwards = Window.partitionBy(*_DOCUMENT).orderBy(F.desc("line"))
     is_last = ~F.lag("line").over(backwards).eqNullSafe(F.col("line") + 1)
     sequences = write_out(
-        lookup(lines, recurring, "symbol", "left_semi")
+        lookup(lines, recurring, "symbol")
         .repartitionByRange(*_DOCUMENT)
         .withColumn("last", F.when(is_last, F.col("line")))
         .withColumn("left", F.min("last").over(backwards) - F.col("line") + 1)
@@ -96,28 +109,47 @@ def _recurring_lines(texts: DataFrame) -> DataFrame:
     return sequences
 
 
-def _cut_texts(min_lines: int, min_words: int, texts: pa.Array, runs: pa.Array) -> pa.Array:
-    results = (
-        _cut(text, found, min_lines, min_words) if found else (None, [])
-        for text, found in zip(texts.to_pylist(), runs.to_pylist())
-    )
-    return pa.array(results, _CUT)
-
-
-def _cut(
-    text: bytes, runs: list[list[int]], min_lines: int, min_words: int
-) -> tuple[bytes, list[list[int]]]:
-    """The text without those of the ascending ``runs`` that are long enough, and what went."""
-    lines = text.split(b"\n")
-    filled = [number for number, line in enumerate(lines) if line.strip()]
-    spans = []
-    for first, length in runs:
-        begin, end = filled[first], filled[first + length - 1] + 1
-        if length < min_lines and sum(len(line.split()) for line in lines[begin:end]) < min_words:
-            continue
-        if spans and begin <= spans[-1][1]:
-            begin = spans.pop()[0]
-        spans.append((begin, end))
-    for begin, end in reversed(spans):
-        del lines[begin:end]
-    return b"\n".join(lines), [[begin, end - begin] for begin, end in spans]
+@dataclass(frozen=True)
+class _Cutter:
+    """Takes repeated runs, each given as [line, length], out of their texts."""
+
+    min_lines: int
+    min_words: int
+    boilerplate_words: int
+
+    def cut_texts(self, texts: pa.Array, runs: pa.Array, frequent: pa.Array) -> pa.Array:
+        """Each text without what has to go, and what went; a null text where there is no run."""
+        rows = zip(texts.to_pylist(), runs.to_pylist(), frequent.to_pylist())
+        results = (
+            self._cut(text, found, set(common)) if found else (None, [])
+            for text, found, common in rows
+        )
+        return pa.array(results, _CUT)
+
+    def _cut(
+        self, text: bytes, runs: list[list[int]], frequent: set[int]
+    ) -> tuple[bytes, list[list[int]]]:
+        lines, spans = text.split(b"\n"), []
+        for begin, end in sorted(self._unwanted(lines, runs, frequent)):
+            if spans and begin <= spans[-1][1]:
+                spans[-1][1] = max(spans[-1][1], end)
+            else:
+                spans.append([begin, end])
+        for begin, end in reversed(spans):
+            del lines[begin:end]
+        return b"\n".join(lines), [[begin, end - begin] for begin, end in spans]
+
+    def _unwanted(
+        self, lines: list[bytes], runs: list[list[int]], frequent: set[int]
+    ) -> Iterator[tuple[int, int]]:
+        """(begin, end) in ``lines`` of the long runs, and of the boilerplate in the short ones."""
+        filled = [number for number, line in enumerate(lines) if line.strip()]
+        for first, length in runs:
+            run = range(first, first + length)
+            words = {line: len(lines[filled[line]].split()) for line in run[: self.min_lines]}
+            if length >= self.min_lines or sum(words.values()) >= self.min_words:
+                yield filled[first], filled[run[-1]] + 1
+                continue
+            for line in frequent.intersection(run):
+                if words[line] >= self.boilerplate_words:
+                    yield filled[line], filled[line] + 1

@@ -1,7 +1,8 @@
 """The suffix array equals a sort of the suffixes, and deletion equals a search for each run."""
 
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import takewhile
 
 import pytest
@@ -19,8 +20,9 @@ def common_length(left, right):
     return sum(takewhile(bool, (a == b for a, b in zip(left, right))))
 
 
-def brute_force(documents, min_lines=2, min_words=50):
+def brute_force(documents, min_lines=2, min_words=50, boilerplate_copies=7):
     earlier, cleaned = defaultdict(list), []
+    copies = Counter(line.strip() for _, text in documents for line in text.encode().split(b"\n"))
     for doc_id, text in documents:
         lines = text.encode().split(b"\n")
         numbers = [number for number, line in enumerate(lines) if line.strip()]
@@ -30,6 +32,8 @@ def brute_force(documents, min_lines=2, min_words=50):
             earlier[line].append(filled[at:])
             if length >= min_lines or len(b" ".join(filled[at:][:length]).split()) >= min_words:
                 gone.update(range(numbers[at], numbers[at + length - 1] + 1))
+            elif length and copies[line] >= boilerplate_copies and len(line.split()) > 1:
+                gone.add(numbers[at])
         kept = (line for number, line in enumerate(lines) if number not in gone)
         cleaned.append((doc_id, b"\n".join(kept).decode(), len(gone)))
     return cleaned
@@ -75,6 +79,28 @@ def test_the_job_equals_brute_force(spark, data_dir):
     assert rows(found, "doc_id", "text", "removed_lines") == expected
 
 
+def test_boilerplate_goes_but_rare_lines_and_single_words_stay(spark):
+    def text(n, footer):
+        quote = ["said by few"] if n < 6 else []
+        return "\n".join([f"title {n}", *quote, f"body {n}", "}", f"end {n}", *footer])
+
+    table = frame(spark, DOCUMENTS, [(n, text(n, ["All rights reserved"])) for n in range(7)])
+    assert rows(remove_repeated_runs(table), "doc_id", "text") == [
+        (0, text(0, ["All rights reserved"])),
+        *((n, text(n, [])) for n in range(1, 7)),
+    ]
+
+
+@pytest.mark.parametrize("boilerplate_copies", [30, math.inf])
+def test_other_limits_equal_brute_force(spark, boilerplate_copies):
+    draw = random.Random(3)
+    pool = ["", "one", *["a b"] * 4, *["c d e"] * 3, *(f"rare line {n} x" for n in range(6))]
+    documents = [(n, "\n".join(draw.choices(pool, k=draw.randint(1, 8)))) for n in range(60)]
+    limits = {"min_lines": 4, "min_words": 8, "boilerplate_copies": boilerplate_copies}
+    found = remove_repeated_runs(frame(spark, DOCUMENTS, documents), **limits)
+    assert rows(found, "doc_id", "text", "removed_lines") == brute_force(documents, **limits)
+
+
 def test_odd_rows(spark):
     passage, huge = "word " * 50, "x" * 3_000_000
     cases = [
