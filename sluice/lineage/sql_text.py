@@ -93,6 +93,7 @@ _JOIN_KINDS = _words(*"anti cross full inner left natural outer right semi".spli
 _JOIN = rf"(?:{_JOIN_KINDS}\s++)*+{_words('join')}"
 _LATER_CLAUSE = _words(*"cluster distribute group having limit order sort where window".split())
 _CONDITION = rf"{_words('on', 'using')}(?:{_OPAQUE}|(?!{_JOIN}|{_LATER_CLAUSE})(?:\w++|[^(),`]))*+"
+_CONDITION_AND_COMMA = rf"(?={_words('on')}|{_words('using')}\s*+\()({_CONDITION}),"
 _TABLES = rf"\s*+{_ALIASED_TABLE}(?:\s*+,\s*+{_ALIASED_TABLE})*+\s*+"
 _KNOWN_FROM = (
     rf"{_words('from')}(?!\s*+{_words('values')}){_TABLES}"
@@ -222,8 +223,12 @@ def tables(text: Column) -> Column:
 
 
 def without_items(select: Column) -> Column:
-    """A select without its list, in which FROM can also be part of a function call."""
-    return F.regexp_replace(select, _SELECT_LIST, " ")
+    """A select without its list, in which FROM can also be part of a function call.
+
+    A comma after a join's condition brings in one more table, and is spelt JOIN.
+    """
+    rest = F.regexp_replace(select, _SELECT_LIST, " ")
+    return F.regexp_replace(rest, _CONDITION_AND_COMMA, "$1 JOIN ")
 
 
 def items(select: Column) -> Column:

@@ -92,10 +92,12 @@ CASES = {
         "v unresolved None.None",
         "v expression t.x",
     ],
-    "SELECT v.x FROM bronze.t JOIN bronze.u ON t.k = u.k, bronze.v": [
-        "None unresolved t.None ?",
-        "None unresolved u.None ?",
-    ],
+    "SELECT v.x FROM bronze.t JOIN bronze.u ON t.k = u.k, bronze.v": ["x copy v.x"],
+    "SELECT a.x, w.y FROM t JOIN u USING (k, j), v a, w": ["x copy v.x", "y copy w.y"],
+    "SELECT q.x FROM t JOIN u ON t.k = nvl(u.k, u.j), (SELECT y AS x FROM v) q": ["x copy v.y"],
+    "SELECT x FROM t JOIN u ON t.k = u.k GROUP BY x, y": ["x copy t.x ?", "x copy u.x ?"],
+    "CREATE TABLE s USING parquet AS "
+    "WITH a AS (SELECT x FROM t), b AS (SELECT x FROM u) SELECT x FROM a": ["x copy t.x"],
     "SELECT sum(a) OVER w FROM t WINDOW w AS (PARTITION BY k)": ["None unresolved t.None ?"],
     "SELECT k, v FROM (SELECT explode(m) AS (k, v) FROM t) s": ["None unresolved t.None ?"],
     "SELECT a COLLATE UNICODE AS v FROM t": ["None unresolved t.None ?"],
