@@ -76,7 +76,8 @@ def near_duplicate_groups(
     smallest id that links lead to. Null and empty texts have fingerprint zero and link like any
     other. Repeated rows are returned as often as they came. A row with a null id joins its group
     but never names it, and if no row with its fingerprint has an id, its ``component_id`` is null.
-    Rows that share an id share a group. Texts are read whole, and an empty table gives no rows.
+    Different texts under one id are grouped each by its own fingerprint, except that fingerprints
+    with the same smallest id form one group. Texts are read whole; an empty table gives no rows.
     """
     prints = documents.select(id_column, fingerprint(text_column, shingle_words))
     groups = group_fingerprints(write_out(prints.toDF("id", "fingerprint")), max_distance)

@@ -75,3 +75,10 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
         (6, 5),
     ]
     assert rows(simhash.near_duplicate_groups(table.limit(0))) == []
+
+
+def test_different_texts_under_one_id(spark):
+    documents = [(1, "a"), (5, "a"), (5, "b"), (7, "c"), (7, "d"), (8, "c"), (9, "d")]
+    found = simhash.near_duplicate_groups(frame(spark, DOCUMENTS, documents))
+    expected = [(1, 1), (5, 1), (5, 5), (7, 7), (7, 7), (8, 7), (9, 7)]
+    assert rows(found, "doc_id", "component_id") == expected
