@@ -14,6 +14,10 @@ from sluice.schemas import conform
 from sluice.sources import folders
 
 
+class AppendDisturbed(RuntimeError):
+    """An append lost its staging folder, so some of its rows may not have reached the table."""
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan that uses it."""
     return conform(spark.range(0).limit(0).select(), schema)
@@ -26,13 +30,30 @@ def own_staging(spark: SparkSession, table_folder: str) -> Iterator[dict[str, st
     By default all appends to a table stage their files in the same folder. The next append would
     then commit whatever a killed one has left there, and the first of two simultaneous appends
     would clear away the files of the second.
+
+    A write that fails still clears all staging folders of its table, and an append beside it can
+    then commit only its later tasks, without an error. A marker that goes with those folders
+    reveals this, and :class:`AppendDisturbed` is raised.
     """
     number = str(1 + secrets.randbits(30))
-    yield {
-        "mapreduce.job.application.attempt.id": number,
-        "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
-    }
-    folders.discard(spark, f"{table_folder}/_temporary/{number}")
+    staging = f"{table_folder}/_temporary/{number}"
+    # Beside the folder, because whatever lies within it is committed.
+    marker = f"{staging}.intact"
+    if not folders.store_once(spark, marker, b""):
+        raise FileExistsError(f"{staging} belongs to another append")
+    try:
+        yield {
+            "mapreduce.job.application.attempt.id": number,
+            "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
+        }
+        if not folders.exists(spark, marker):
+            raise AppendDisturbed(
+                f"Another write to {table_folder} cleared the files that this append had staged; "
+                "some of its rows may be missing"
+            )
+    finally:
+        folders.discard(spark, marker)
+    folders.discard(spark, staging)
 
 
 def replace_partitions(

@@ -25,7 +25,7 @@ from sluice.sources.change_table import ChangeTable
 from sluice.sources.database import Database
 from sluice.sources.folders import exists
 from sluice.sources.keyed_table import KeyedTable, by_day
-from sluice.sources.parquet import ParquetTable
+from sluice.sources.parquet import AppendDisturbed, ParquetTable, own_staging
 from tests.odd_tables import odd_tables
 from tests.support import at, frame, reopened, rows, write_inputs
 
@@ -236,6 +236,17 @@ def test_files_staged_by_a_killed_append_never_join_the_table(spark, tmp_path, d
     assert database.read("log").count() == 2
 
 
+def test_an_append_notices_when_a_failing_one_clears_its_files(spark, tmp_path):
+    table = ParquetTable(spark, f"{tmp_path}/log", STATUS_LOG)
+    failing = spark.range(1).selectExpr("CAST(1 div id AS string) AS table_name")
+    with pytest.raises(AppendDisturbed), own_staging(spark, table.path):
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            table.append(failing)
+    table.append(frame(spark, STATUS_LOG, [("b", "Completed")]))
+    assert rows(table.read(), "table_name") == [("b",)]
+    assert list(tmp_path.glob("log/_temporary/*")) == []
+
+
 def test_appends_that_run_at_the_same_time_all_arrive(spark, database):
     database.create("log", STATUS_LOG)
     names = [f"t{n:02d}" for n in range(24)]
