@@ -26,16 +26,17 @@ def remove_repeated_runs(
     id_column: str = "doc_id",
     text_column: str = "text",
     min_lines: int = 2,
-    min_words: int = 50,
+    min_words: int = 8,
     boilerplate_copies: float = 7,
     boilerplate_words: int = 2,
 ) -> DataFrame:
     """Every row with its text cleaned, and with ``removed_runs`` and ``removed_lines``.
 
     A maximal run of lines goes if the same run begins earlier, by id and then by line, and if it
-    has at least ``min_lines`` lines or ``min_words`` words. A shorter run may be chance, and loses
-    only its boilerplate: the lines of at least ``boilerplate_words`` words that the corpus has at
-    least ``boilerplate_copies`` times. With ``math.inf`` no line is boilerplate.
+    has at least ``min_lines`` lines or ``min_words`` words, or is a complete copy of an earlier
+    document. Any other run may be chance, and loses only its boilerplate: the lines of at least
+    ``boilerplate_words`` words that the corpus has at least ``boilerplate_copies`` times. With
+    ``math.inf`` no line is boilerplate.
 
     Lines compare without the ASCII white space around them. Blank lines are skipped in comparing
     and counting, and go only from within a run. ``removed_runs`` lists (first_line, n_lines),
@@ -50,7 +51,7 @@ def remove_repeated_runs(
     keys = {"id": F.struct(F.col(id_column).alias("id")), "content": F.xxhash64(text_column)}
     wrapped = wrap(documents, **keys)
     text = F.col("row")[text_column]
-    lines = _recurring_lines(wrapped.select(*_DOCUMENT, text.alias("text")))
+    lines = _recurring_lines(wrapped.select(*_DOCUMENT, text.alias("text")), min_lines)
     begins_run, is_frequent = F.col("length").isNotNull(), F.col("count") >= boilerplate_copies
     repeats = write_out(
         maximal_repeats(lines.select("position", "symbol", "left"))
@@ -81,17 +82,25 @@ def remove_repeated_runs(
     )
 
 
-def _recurring_lines(texts: DataFrame) -> DataFrame:
+def _recurring_lines(texts: DataFrame, min_lines: int) -> DataFrame:
     """The lines that occur more than once, as the input of the suffix array.
 
     No repeat can contain a line that is unique, so such lines just end a sequence. ``line`` counts
     a document's lines that are not blank, ``symbol`` is a 128-bit digest, and ``count`` says how
     often that occurs.
+
+    A document of fewer than ``min_lines`` lines ends in one more symbol, which stands for all of
+    it. That equals no real line, so only the run of a complete copy reaches it.
     """
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
-    filled = F.posexplode(F.array_remove(trimmed, "")).alias("line", "symbol")
+    whole = F.concat(F.array_join("filled", "\n"), F.lit("\n"))
+    is_short = (F.size("filled") > 0) & (F.size("filled") < min_lines)
+    symbols = F.when(is_short, F.array_append("filled", whole)).otherwise(F.col("filled"))
     lines = write_out(
-        texts.select(*_DOCUMENT, filled).withColumn("symbol", F.unhex(F.md5("symbol"))).distinct()
+        texts.select(*_DOCUMENT, F.array_remove(trimmed, "").alias("filled"))
+        .select(*_DOCUMENT, F.posexplode(symbols).alias("line", "symbol"))
+        .withColumn("symbol", F.unhex(F.md5("symbol")))
+        .distinct()
     )
     recurring = lines.groupBy("symbol").count().where(F.col("count") > 1)
     backwards = Window.partitionBy(*_DOCUMENT).orderBy(F.desc("line"))
@@ -142,9 +151,12 @@ class _Cutter:
     def _unwanted(
         self, lines: list[bytes], runs: list[list[int]], frequent: set[int]
     ) -> Iterator[tuple[int, int]]:
-        """(begin, end) in ``lines`` of the long runs, and of the boilerplate in the short ones."""
+        """(begin, end) in ``lines`` of complete copies, long runs and boilerplate."""
         filled = [number for number, line in enumerate(lines) if line.strip()]
         for first, length in runs:
+            if first + length > len(filled):
+                yield filled[0], filled[-1] + 1
+                continue
             run = range(first, first + length)
             words = {line: len(lines[filled[line]].split()) for line in run[: self.min_lines]}
             if length >= self.min_lines or sum(words.values()) >= self.min_words:

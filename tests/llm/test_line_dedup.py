@@ -20,13 +20,16 @@ def common_length(left, right):
     return sum(takewhile(bool, (a == b for a, b in zip(left, right))))
 
 
-def brute_force(documents, min_lines=2, min_words=50, boilerplate_copies=7):
-    earlier, cleaned = defaultdict(list), []
+def brute_force(documents, min_lines=2, min_words=8, boilerplate_copies=7):
+    earlier, complete, cleaned = defaultdict(list), set(), []
     copies = Counter(line.strip() for _, text in documents for line in text.encode().split(b"\n"))
     for doc_id, text in documents:
         lines = text.encode().split(b"\n")
         numbers = [number for number, line in enumerate(lines) if line.strip()]
         filled, gone = [lines[number].strip() for number in numbers], set()
+        if filled and tuple(filled) in complete:
+            gone.update(range(numbers[0], numbers[-1] + 1))
+        complete.add(tuple(filled))
         for at, line in enumerate(filled):
             length = max((common_length(filled[at:], other) for other in earlier[line]), default=0)
             earlier[line].append(filled[at:])
@@ -91,6 +94,27 @@ def test_boilerplate_goes_but_rare_lines_and_single_words_stay(spark):
     ]
 
 
+def test_a_lone_line_of_eight_words_goes_from_its_second_copy(spark):
+    seven, eight, many = (" ".join(["word"] * count) for count in (7, 8, 49))
+    first, second = (f"{seven}\nb{n}\n{eight}\nc{n}\n{many}" for n in range(2))
+    found = remove_repeated_runs(frame(spark, DOCUMENTS, [(0, first), (1, second)]))
+    assert rows(found, "doc_id", "text") == [(0, first), (1, f"{seven}\nb1\nc1")]
+
+
+def test_a_complete_copy_becomes_empty_however_short(spark):
+    cases = [
+        (0, "a\nyes\nb", "a\nyes\nb", 0),
+        (1, "yes", "yes", 0),
+        (2, "yes", "", 1),
+        (3, " yes\r\n", "", 1),
+        (4, "c\nyes", "c\nyes", 0),
+        (5, " ", " ", 0),
+        (6, " ", " ", 0),
+    ]
+    found = remove_repeated_runs(frame(spark, DOCUMENTS, [case[:2] for case in cases]))
+    assert rows(found, "doc_id", "text", "removed_lines") == [(n, *rest) for n, _, *rest in cases]
+
+
 @pytest.mark.parametrize("boilerplate_copies", [30, math.inf])
 def test_other_limits_equal_brute_force(spark, boilerplate_copies):
     draw = random.Random(3)
