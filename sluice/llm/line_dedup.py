@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,14 @@ _PADDING = " \t\r\v\f"
 _DOCUMENT = ["id", "content"]
 _CUT = pa.struct([("text", pa.binary()), ("removed", pa.list_(pa.list_(pa.int32())))])
 
+# In characters. A longer stretch without spaces is no single word, but a URL or a Thai phrase.
+_LONGEST_WORD = 20
+_USUAL_WORD = 5
+_USUAL_HAN_OR_KANA_WORD = 2
+_HAN_OR_KANA = re.compile(
+    r"[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
+
 
 def remove_repeated_runs(
     documents: DataFrame,
@@ -38,6 +47,9 @@ def remove_repeated_runs(
     ``boilerplate_words`` words that the corpus has at least ``boilerplate_copies`` times. With
     ``math.inf`` no line is boilerplate.
 
+    Words lie between ASCII white space. Text without spaces counts by its characters: a stretch of
+    more than 20 as a word for every five, and Chinese or Japanese as a word for every two.
+
     Lines compare without the ASCII white space around them. Blank lines are skipped in comparing
     and counting, and go only from within a run. ``removed_runs`` lists (first_line, n_lines),
     counting all lines of the original text from zero.
@@ -118,6 +130,16 @@ def _recurring_lines(texts: DataFrame, min_lines: int) -> DataFrame:
     return sequences
 
 
+def _count_words(line: bytes) -> int:
+    """The words of a line, estimated from the characters where no spaces set them apart."""
+    total = 0
+    for stretch in line.split():
+        text = stretch.decode(errors="replace")
+        by_length = len(text) // _USUAL_WORD if len(text) > _LONGEST_WORD else 1
+        total += max(by_length, len(_HAN_OR_KANA.findall(text)) // _USUAL_HAN_OR_KANA_WORD)
+    return total
+
+
 @dataclass(frozen=True)
 class _Cutter:
     """Takes repeated runs, each given as [line, length], out of their texts."""
@@ -157,9 +179,9 @@ class _Cutter:
             if first + length > len(filled):
                 yield filled[0], filled[-1] + 1
                 continue
-            run = range(first, first + length)
-            words = {line: len(lines[filled[line]].split()) for line in run[: self.min_lines]}
-            if length >= self.min_lines or sum(words.values()) >= self.min_words:
+            run, has_enough_lines = range(first, first + length), length >= self.min_lines
+            words = {} if has_enough_lines else {n: _count_words(lines[filled[n]]) for n in run}
+            if has_enough_lines or sum(words.values()) >= self.min_words:
                 yield filled[first], filled[run[-1]] + 1
                 continue
             for line in frequent.intersection(run):

@@ -2,6 +2,7 @@
 
 import math
 import random
+import unicodedata
 from collections import Counter, defaultdict
 from itertools import takewhile
 
@@ -20,6 +21,15 @@ def common_length(left, right):
     return sum(takewhile(bool, (a == b for a, b in zip(left, right))))
 
 
+def words_in(lines):
+    def worth(stretch):
+        names = [unicodedata.name(character, "") for character in stretch]
+        dense = sum(name.startswith(("CJK", "HIRAGANA", "KATAKANA")) for name in names)
+        return max(1, dense // 2, len(stretch) // 5 * (len(stretch) > 20))
+
+    return sum(worth(stretch.decode()) for line in lines for stretch in line.split())
+
+
 def brute_force(documents, min_lines=2, min_words=8, boilerplate_copies=7):
     earlier, complete, cleaned = defaultdict(list), set(), []
     copies = Counter(line.strip() for _, text in documents for line in text.encode().split(b"\n"))
@@ -33,9 +43,9 @@ def brute_force(documents, min_lines=2, min_words=8, boilerplate_copies=7):
         for at, line in enumerate(filled):
             length = max((common_length(filled[at:], other) for other in earlier[line]), default=0)
             earlier[line].append(filled[at:])
-            if length >= min_lines or len(b" ".join(filled[at:][:length]).split()) >= min_words:
+            if length >= min_lines or words_in(filled[at:][:length]) >= min_words:
                 gone.update(range(numbers[at], numbers[at + length - 1] + 1))
-            elif length and copies[line] >= boilerplate_copies and len(line.split()) > 1:
+            elif length and copies[line] >= boilerplate_copies and words_in([line]) > 1:
                 gone.add(numbers[at])
         kept = (line for number, line in enumerate(lines) if number not in gone)
         cleaned.append((doc_id, b"\n".join(kept).decode(), len(gone)))
@@ -115,6 +125,33 @@ def test_a_complete_copy_becomes_empty_however_short(spark):
     assert rows(found, "doc_id", "text", "removed_lines") == [(n, *rest) for n, _, *rest in cases]
 
 
+def test_lines_without_spaces_count_by_their_characters(spark):
+    # The sentences and addresses are made up for the test.
+    going = {
+        "今天早上河边的小市场里有很多人在买菜": 2,
+        "けさは川のそばの市場にたくさんの人がいました": 2,
+        "เช้านี้มีคนจำนวนมากมาซื้อผักที่ตลาดเล็กริมแม่น้ำ": 2,
+        "https://example.org/archive/2020/a-long-path": 2,
+        "x" * 40: 2,
+        "版权所有": 7,
+        "https://example.org/terms": 7,
+    }
+    staying = {"é" * 39: 2, "谢谢大家": 6, "目录": 7, "Introduction": 7}
+
+    def text(n, lines):
+        pieces = (
+            [f"own {n} {place}", *[line] * (n < lines.get(line, 0))]
+            for place, line in enumerate(going | staying)
+        )
+        return "\n".join(line for piece in pieces for line in piece)
+
+    documents = [(n, text(n, going | staying)) for n in range(7)]
+    assert rows(remove_repeated_runs(frame(spark, DOCUMENTS, documents)), "doc_id", "text") == [
+        documents[0],
+        *((n, text(n, staying)) for n in range(1, 7)),
+    ]
+
+
 @pytest.mark.parametrize("boilerplate_copies", [30, math.inf])
 def test_other_limits_equal_brute_force(spark, boilerplate_copies):
     draw = random.Random(3)
