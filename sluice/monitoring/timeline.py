@@ -12,6 +12,7 @@ from sluice.functions.status import RUNNING, has_status
 from sluice.functions.times import HOUR, MINUTE, SECOND, micros_between, period_start, whole_units
 from sluice.operators.measures import following, row_number, running_sum, total
 from sluice.operators.ordered import Windows, per_key
+from sluice.session import shuffle_partitions
 
 
 def _boundaries(intervals: DataFrame) -> DataFrame:
@@ -114,44 +115,70 @@ def _count_overlaps(audit: DataFrame, windows: Windows) -> DataFrame:
 def hourly_peaks(logs: DataFrame) -> DataFrame:
     """Per layer and UTC hour, the most loads active at any of that hour's starts, and when.
 
-    The count of active loads is followed through the instants of each minute, then the minutes of
-    each hour, then the hours. The calendar bounds each of these windows, not the number of loads.
+    The count of active loads is followed through the starts and ends of each minute, then the
+    minutes of each hour, then the hours. Adding up each instant first takes another shuffle, so
+    that is done only if many times coincide. The result is the same either way.
     """
-    change = F.sum(2 * F.col("opens") - 1)
-    instants = (
-        _boundaries(busy_intervals(logs, "layer"))
-        .groupBy("layer", "time")
-        .agg(
-            F.sum("opens").alias("starts"),
-            change.alias("change"),
-            F.when(F.sum("opens") > 0, change).alias("peak"),
-            F.col("time").alias("peak_at"),
+    changes = _boundaries(busy_intervals(logs, "layer")).select(
+        "layer", "time", (2 * F.col("opens") - 1).alias("change")
+    )
+    starts = F.greatest("change", F.lit(0))
+    if _times_coincide(logs):
+        changes = changes.groupBy("layer", "time").agg(
+            F.sum(starts).alias("starts"), F.sum("change").alias("change")
         )
+        starts = F.col("starts")
+    by_minute = changes.repartition(
+        shuffle_partitions(logs.sparkSession), period_start("time", MINUTE), "layer"
     )
-    hours = _in_periods(_in_periods(instants, MINUTE), HOUR)
+    rise = F.when(starts > 0, F.col("change"))
+    minutes = _in_periods(by_minute, MINUTE, starts, rise, F.col("time"))
+    hours = _in_periods(minutes, HOUR, F.col("starts"), F.col("peak"), F.col("peak_at"))
     return (
-        hours.select("layer", "time", "starts", _peak_within("layer"), "peak_at")
+        hours.select("layer", "time", "starts", _peak_within(F.col("peak"), "layer"), "peak_at")
         .toDF("layer", "hour_start", "loads_started", "peak_active", "peak_at")
         .where(F.col("loads_started") > 0)
     )
 
 
-def _peak_within(*span: str) -> Column:
+def _times_coincide(logs: DataFrame) -> bool:
+    """Whether starts and ends bunch up, as under a schedule, judged by one task's share of them.
+
+    They do if the task could merge away a quarter of its rows, or if one minute of the whole log
+    would fill an eighth of a partition.
+    """
+    partitions = shuffle_partitions(logs.sparkSession)
+    share = logs.where(F.col("end_time") > F.col("start_time")).sample(1 / partitions, seed=0)
+    rows, instants, busiest = (
+        _boundaries(share)
+        .groupBy(period_start("time", MINUTE), "layer")
+        .agg(F.count("*").alias("rows"), F.size(F.collect_set("time")).alias("instants"))
+        .agg(F.sum("rows"), F.sum("instants"), F.max("rows"))
+        .first()
+    )
+    return rows is not None and (rows - instants >= rows / 4 or busiest * partitions >= rows / 8)
+
+
+def _peak_within(peak: Column, *span: str) -> Column:
     """A period's ``peak``, counted from the start of a longer span instead of from its own."""
-    so_far = Window.partitionBy(*span).orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("change").over(so_far) - F.col("change") + F.col("peak")
+    # At one instant, ends sort before starts.
+    in_order = Window.partitionBy(*span).orderBy("time", "change")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("change").over(so_far) - F.col("change") + peak
 
 
-def _in_periods(shorter: DataFrame, length: int) -> DataFrame:
+def _in_periods(
+    shorter: DataFrame, length: int, starts: Column, peak: Column, peak_at: Column
+) -> DataFrame:
     """Join periods into longer ones, each with its net ``change`` and its ``peak`` rise."""
     # Of equal peaks the earliest wins, so times are negated.
-    top = F.max(F.struct("peak", (-F.unix_micros("peak_at")).alias("earliness")))
+    top = F.max(F.struct("peak", (-F.unix_micros(peak_at)).alias("earliness")))
     return (
         shorter.withColumn("period", period_start("time", length))
-        .withColumn("peak", _peak_within("period", "layer"))
+        .withColumn("peak", _peak_within(peak, "period", "layer"))
         .groupBy(F.col("period").alias("time"), "layer")
         .agg(
-            F.sum("starts").alias("starts"),
+            F.sum(starts).alias("starts"),
             F.sum("change").alias("change"),
             top["peak"].alias("peak"),
             F.timestamp_micros(-top["earliness"]).alias("peak_at"),

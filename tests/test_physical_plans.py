@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.monitoring.jobs import load_concurrency_peaks
+from sluice.monitoring.timeline import hourly_peaks
 from sluice.operators import traversal
 from sluice.operators.joins import lookup
 from sluice.plans import jobs
@@ -57,6 +59,26 @@ def test_the_dated_gates_push_their_period_into_the_scan(spark, data_dir, final_
     assert "LessThan(end_time," in final_plan(job(spark, data_dir))
 
 
+def test_the_peaks_shuffle_starts_and_ends_only_by_minute(spark, data_dir, final_plan):
+    plan = final_plan(load_concurrency_peaks(spark, data_dir))
+    # By load, by minute, by hour and by layer.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
+@pytest.mark.parametrize(
+    "start", ["id % 61 * 86400", "if(id % 5 = 0, 0, id * 60)"], ids=["nightly", "one hot instant"]
+)
+def test_the_peaks_add_up_coinciding_starts_before_they_are_sorted(spark, final_plan, start):
+    logs = spark.range(30_000).selectExpr(
+        "'bronze' AS layer",
+        "string(id) AS table_name",
+        f"timestamp_seconds({start}) AS start_time",
+        f"timestamp_seconds({start} + id + 1) AS end_time",
+    )
+    # The instants get a shuffle of their own.
+    assert re.search(r"Exchange hashpartitioning\([^()]*\btime#", final_plan(hourly_peaks(logs)))
+
+
 def test_the_gate_splits_a_source_that_a_third_of_all_rows_name(spark, skewed, final_plan):
     dependencies = skewed.select("name", F.to_json(F.array("key")))
     status = skewed.select("key", F.lit("Completed")).toDF("table_name", "load_status")
