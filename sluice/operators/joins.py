source_usage_rules: mine rules on numbers instead of names

Symptom: source_usage_rules wrote 129 MB and read 145 MB of shuffle for 3 MB of dependency lists.
Evidence: Target and source names rode through every step of a plan with 35 exchanges; the named members were joined to their sets twice, and all named pairs were shuffled once more just to fetch a count.
Fix: Number sets and sources once, store the numbered members and join names back only to the finished rules. The count now follows from a source's support. The pair join keeps the session's partitions, so that narrower rows do not make larger tasks.
Effect: at 1 GB of input CPU 580 -> 534 s, shuffle 1.33 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 115 -> 101 MB; at 6 GB of input CPU 1626 -> 1194 s, shuffle 7.97 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 436 -> 176 MB; with hot keys, at 1 GB of input CPU 628 -> 528 s, shuffle 1.33 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 115 -> 101 MB.

@@ -33,12 +33,17 @@ def lookup(
 
 
 def block_join(
-    left: DataFrame, right: DataFrame, on: str, block_rows: int = BLOCK_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    block_rows: int = BLOCK_ROWS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Inner join for keys that are frequent on both sides, where the output outgrows the input.
 
     Each side of a key is salted into blocks of about ``block_rows`` rows, and each pair of
-    blocks meets under its own join key. Keys that fit one block are not copied.
+    blocks meets under its own join key. Keys that fit one block are not copied. With
+    ``partitions``, the blocks meet in that many tasks, however few bytes they take.
     """
     sides = union_all(
         [left.select(on, F.lit(1).alias("_left")), right.select(on, F.lit(1).alias("_right"))]
@@ -56,8 +61,8 @@ def block_join(
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other),
         )
 
-    return (
-        salted(left, "_left", "_right")
-        .join(salted(right, "_right", "_left"), [on, "_left", "_right"])
-        .drop("_left", "_right")
-    )
+    block = [on, "_left", "_right"]
+    left_blocks = salted(left, "_left", "_right")
+    if partitions:
+        left_blocks = left_blocks.repartition(partitions, *block)
+    return left_blocks.join(salted(right, "_right", "_left"), block).drop("_left", "_right")

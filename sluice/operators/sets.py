@@ -15,6 +15,7 @@ from sluice.operators.joins import block_join, lookup
 from sluice.operators.measures import row_number, running_sum
 from sluice.operators.ordered import SlicedWindows
 from sluice.scratch import materialize
+from sluice.session import shuffle_partitions
 
 
 def _share(value: float) -> Fraction:
@@ -127,60 +128,82 @@ def _similar_distinct_sets(members: DataFrame, threshold: Fraction) -> DataFrame
     )
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Each row with a number of its own, stored so that all readers see the same numbers."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def association_rules(members: DataFrame, min_together: int, min_confidence: float) -> DataFrame:
     """(if_item, then_item, together, confidence, lift) for all rules between two items.
 
     A rule may miss only a few of the owners that have ``if_item``. So its ``then_item`` must
     occur in most of any selection of twice that many owners. Candidates are read from the
     smallest such sets alone and then counted in the others, which spares the large sets from
-    being expanded into pairs.
+    being expanded into pairs. Sets and items go through these steps as numbers, not as names.
     """
-    owners = materialize(equal_sets(members))
-    weighted = _representative_members(members, owners)
+    owners = _numbered(equal_sets(members), "set_id")
+    weighted = materialize(_representative_members(members, owners).drop("owner"))
     supports = weighted.groupBy("item").agg(F.sum("copies").alias("support"))
-    frequent = materialize(
-        SlicedWindows("item").scan(
-            lookup(weighted, supports.where(F.col("support") >= min_together), "item"),
-            ["size", "owner"],
-            seen=running_sum(F.col("copies")),
+    items = _numbered(supports.where(F.col("support") >= min_together), "item_id")
+    # Stored because slicing reads its rows twice: to draw the cuts, and to deal them out.
+    frequent = materialize(lookup(weighted, items, "item").drop("item"))
+    rules = _confident_pairs(frequent, min_together, _share(min_confidence))
+
+    def names(side: str) -> DataFrame:
+        return items.select("item_id", "item").toDF(f"{side}_id", f"{side}_item")
+
+    confidence = F.col("together") / F.col("support")
+    base_rate = F.col("then_support") / F.lit(owners.count())
+    return lookup(lookup(rules, names("if"), "if_id"), names("then"), "then_id").select(
+        "if_item",
+        "then_item",
+        "together",
+        confidence.alias("confidence"),
+        (confidence / base_rate).alias("lift"),
+    )
+
+
+def _confident_pairs(members: DataFrame, min_together: int, confidence: Fraction) -> DataFrame:
+    """(if_id, then_id, support, then_support, together) for the rules that hold.
+
+    ``members`` has (set_id, copies, size, item_id, support) for each item of each distinct set.
+    """
+    ordered = materialize(
+        SlicedWindows("item_id").scan(
+            members, ["size", "set_id"], seen=running_sum(F.col("copies"))
         )
     )
-    premises = frequent.select("owner", F.col("item").alias("if_item"), "copies", "support", "seen")
-    outcomes = frequent.select(
-        "owner", F.col("item").alias("then_item"), F.col("support").alias("then_support")
+    outcomes = ordered.select(
+        "set_id", F.col("item_id").alias("then_id"), F.col("support").alias("then_support")
     )
-    needed = F.greatest(F.lit(min_together), _at_least(_share(min_confidence), F.col("support")))
+
+    def premises(most_copies: Column) -> DataFrame:
+        copies = F.least("copies", most_copies).alias("copies")
+        return ordered.where(most_copies > 0).select(
+            "set_id", F.col("item_id").alias("if_id"), "support", copies
+        )
+
+    needed = F.greatest(F.lit(min_together), _at_least(confidence, F.col("support")))
     spare = F.col("support") - needed
-    is_probed = F.col("seen") - F.col("copies") <= 2 * spare
+    # An item's first 2 * spare + 1 owners are probed; the cut may fall among the copies of a set.
+    past_cut = F.col("seen") - (2 * spare + 1)
+    probed, unprobed = premises(F.col("copies") - past_cut), premises(past_cut)
 
-    rule = ["if_item", "then_item", "support", "then_support"]
-    hits = (
-        block_join(premises.where(is_probed), outcomes, "owner")
-        .where((F.col("if_item") != F.col("then_item")) & (F.col("then_support") >= needed))
+    rule = ["if_id", "then_id", "support", "then_support"]
+    # Numbers compress so well that Spark would give a task too many rows to both sort and count.
+    # So the first join keeps all partitions, and the second is stored before it is counted.
+    candidates = materialize(
+        block_join(probed, outcomes, "set_id", partitions=shuffle_partitions(members.sparkSession))
+        .where((F.col("if_id") != F.col("then_id")) & (F.col("then_support") >= needed))
         .groupBy(*rule)
         .agg(F.sum("copies").alias("copies"))
+        .where(F.col("copies") >= F.least(needed, spare + 1))
     )
-    probed = premises.where(is_probed).groupBy("if_item").agg(F.max("seen").alias("probed"))
-    candidates = materialize(
-        lookup(hits, probed, "if_item").where(F.col("probed") - F.col("copies") <= spare)
-    )
-    unprobed = premises.where(~is_probed)
-    checks = lookup(unprobed, candidates.select("if_item", "then_item"), "if_item")
-    later_hits = lookup(checks, outcomes, ["owner", "then_item"])
-
-    confidence = F.col("together") / F.col("support")
-    base_rate = F.col("then_support") / F.lit(owners.count())
+    checks = lookup(unprobed, candidates.select("if_id", "then_id"), "if_id")
+    later_hits = lookup(checks, outcomes, ["set_id", "then_id"]).select(*rule, "copies")
     return (
-        candidates.select(*rule, "copies")
-        .unionByName(later_hits.select(*rule, "copies"))
+        candidates.unionByName(materialize(later_hits))
         .groupBy(*rule)
         .agg(F.sum("copies").alias("together"))
         .where(F.col("together") >= needed)
-        .select(
-            "if_item",
-            "then_item",
-            "together",
-            confidence.alias("confidence"),
-            (confidence / base_rate).alias("lift"),
-        )
     )

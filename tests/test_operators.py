@@ -127,6 +127,13 @@ def test_a_block_join_equals_a_plain_join(points):
     assert rows(block_join(left, right, "key", block_rows=16)) == rows(left.join(right, "key"))
 
 
+def test_a_block_join_runs_in_the_partitions_asked_for(points):
+    left, right = points.select("key", "value"), points.select("key", "n")
+    joined = block_join(left, right, "key", block_rows=16, partitions=11)
+    assert joined.rdd.getNumPartitions() == 11
+    assert rows(joined) == rows(left.join(right, "key"))
+
+
 def random_sets(seed):
     """Variations of a few sets, with copies, one item in most of them and one very long set."""
     random = Random(seed)
@@ -168,6 +175,19 @@ def test_association_rules_finds_exactly_the_confident_rules(spark, seed, thresh
     assert rows(sets.association_rules(members_of(spark, owners), 3, float(threshold))) == expected
 
 
+def test_association_rules_make_their_pairs_without_names(spark, monkeypatch):
+    paired_types = set()
+
+    def noting_types(left, right, *arguments, **options):
+        paired_types.update(kind for _, kind in left.dtypes + right.dtypes)
+        return block_join(left, right, *arguments, **options)
+
+    monkeypatch.setattr(sets, "block_join", noting_types)
+    members = members_of(spark, {owner: "ab" for owner in "xyz"})
+    assert sets.association_rules(members, 3, 0.75).count() == 2
+    assert paired_types == {"bigint"}
+
+
 def test_nearest_words_on_all_short_words(spark):
     alphabet = "a\U0001f600é"
     words = ["".join(letters) for size in range(5) for letters in product(alphabet, repeat=size)]
