readiness_for_load_date: drop unrequested completions early

Symptom: readiness_for_load_date shuffled 59 MB for 0.06 GB of input.
Evidence: The daily completions were shuffled to aggregate them (22 MB) and all 840,402 again for the join (22 MB), although targets asked for only 47,278.
Fix: When the requests span several days, semi-join the completions to the distinct requested (source, day) pairs in the aggregate's own partitions. Nothing is broadcast for it, and the join to the targets can still split a hot source.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 276 -> 260 s, shuffle 0.61 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.22 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 157 -> 135 MB; at 6 GB of input CPU 734 -> 684 s, shuffle 3.67 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.31 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 277 MB; with hot keys, at 1 GB of input CPU 247 -> 274 s, shuffle 0.54 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.21 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 157 -> 135 MB.

@@ -21,12 +21,20 @@ def load_date_readiness(dependencies: DataFrame, status: DataFrame) -> DataFrame
     ``ready_at`` is when the last of them first did. A failure on the same day undoes nothing.
     """
     requests = sources_or_none(dependencies.where(F.isnotnull("load_date")), "load_date")
-    relevant = status.where(_ends_in_requested_period(dependencies))
+    first, last = dependencies.select(F.min("load_date"), F.max("load_date")).first()
+    relevant = status.where(_ends_in_requested_period(first, last))
     completions = first_completions(relevant).withColumnRenamed("load_day", "load_date")
+    source_day = ["bronze_table", "load_date"]
+    if first != last:
+        # The period lets through a source's other days too. They are dropped in the partitions of
+        # the aggregate, before the lookup shuffles them again. Both sides have each key once, so
+        # this join has no hot key, and hashing the requested keys spares sorting the completions.
+        requested = requests.select(*source_day).distinct()
+        completions = completions.join(requested.hint("shuffle_hash"), source_day, "left_semi")
     sources, loaded = F.count("bronze_table"), F.count("completed_at")
     is_ready = (sources > 0) & (sources == loaded)
     return (
-        lookup(requests, completions, ["bronze_table", "load_date"], "left")
+        lookup(requests, completions, source_day, "left")
         .groupBy("silver_table_name", "load_date")
         .agg(
             sources.alias("sources"),
@@ -37,8 +45,7 @@ def load_date_readiness(dependencies: DataFrame, status: DataFrame) -> DataFrame
     )
 
 
-def _ends_in_requested_period(dependencies: DataFrame) -> Column:
-    first, last = dependencies.select(F.min("load_date"), F.max("load_date")).first()
+def _ends_in_requested_period(first: date | None, last: date | None) -> Column:
     if first is None:
         return F.lit(False)
     end = F.col("end_time")

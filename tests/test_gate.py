@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from sluice.plans import gate, worklist
-from sluice.plans.dated_gate import ready_days
+from sluice.plans.dated_gate import load_date_readiness, ready_days
 from sluice.plans.replay import replay_completed_loads
 from sluice.plans.strict_gate import gate_disagreements, strict_readiness
 from sluice.schemas import DEPENDENCIES, STATUS_LOG
@@ -142,3 +142,39 @@ def test_a_repeated_name_straddles_batches_and_nothing_is_lost(spark, many_parti
     assert rows(batches) == [(n, len(batch), batch) for n, batch in enumerate(expected, start=1)]
     for handed_over in (batches, worklist.as_single_list(entries)):
         assert rows(worklist.from_lists(handed_over)) == rows(entries)
+
+
+@pytest.mark.parametrize("days", [1, 3])
+def test_a_load_date_takes_only_its_own_days_first_completions(spark, many_partitions, days):
+    first, last = at(days=0).date(), at(days=days - 1).date()
+    lists = [
+        ("twice", '["b1", "b1", null]', first),
+        ("twice", '["b1", "b2"]', first),
+        (None, '["b1"]', first),
+        ("waiting", '["b2", "b3", "zz"]', last),
+        ("empty", "[]", first),
+        ("no list", None, last),
+        ("no date", '["b1"]', None),
+    ]
+    reports = [
+        ("b1", "Completed", None, at(hours=1)),
+        ("b1", "Completed", None, at(hours=5)),
+        ("b1", "Completed", None, at(days=1)),
+        ("b2", "Completed", None, at(hours=2)),
+        ("b2", "Completed", None, at(days=2)),
+        ("b2", "Failed", None, at(hours=3)),
+        ("b3", "Completed", None, at(days=1)),
+        ("b3", "Completed", None, None),
+        (None, "Completed", None, at(hours=9)),
+    ]
+    requests = [(name, text, None, None, day) for name, text, day in lists]
+    verdicts = load_date_readiness(
+        frame(spark, DEPENDENCIES, requests * 2), frame(spark, STATUS_LOG, reports * 2)
+    )
+    assert rows(verdicts) == [
+        (None, first, 1, 1, True, at(hours=1)),
+        ("empty", first, 0, 0, False, None),
+        ("no list", last, 0, 0, False, None),
+        ("twice", first, 2, 2, True, at(hours=2)),
+        ("waiting", last, 3, 1, False, None),
+    ]

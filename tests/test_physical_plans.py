@@ -10,8 +10,9 @@ from sluice.monitoring.timeline import hourly_peaks
 from sluice.operators import traversal
 from sluice.operators.joins import lookup
 from sluice.plans import jobs
+from sluice.plans.dated_gate import load_date_readiness
 from sluice.plans.gate import readiness
-from tests.support import settings
+from tests.support import at, settings
 
 # Thresholds so low that a few thousand rows count as a skewed partition.
 TINY_SKEW = {
@@ -59,6 +60,26 @@ def test_the_dated_gates_push_their_period_into_the_scan(spark, data_dir, final_
     assert "LessThan(end_time," in final_plan(job(spark, data_dir))
 
 
+def test_unrequested_completions_are_dropped_before_the_lookup(spark, data_dir, final_plan):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(jobs.readiness_for_load_date(spark, data_dir))
+    # The aggregate feeds the join directly, with no shuffle or sort in between.
+    assert re.search(r"ShuffledHashJoin.*LeftSemi.*\n.*HashAggregate.*\[min\(end_time", plan)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_gate_for_load_dates_splits_a_popular_source(spark, skewed, final_plan):
+    day = F.when(F.col("key") == "hot", at(days=0).date()).otherwise(at(days=1).date())
+    dependencies = skewed.select("name", F.to_json(F.array("key")), day)
+    status = skewed.select("key", F.lit("Completed"), F.lit(at(hours=1)))
+    with settings(spark, TINY_SKEW):
+        gate = load_date_readiness(
+            dependencies.toDF("silver_table_name", "bronze_tables", "load_date"),
+            status.toDF("table_name", "load_status", "end_time"),
+        )
+        assert "skew=true" in final_plan(gate)
+
+
 def test_the_peaks_shuffle_starts_and_ends_only_by_minute(spark, data_dir, final_plan):
     plan = final_plan(load_concurrency_peaks(spark, data_dir))
     # By load, by minute, by hour and by layer.
